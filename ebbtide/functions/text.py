@@ -20,6 +20,11 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def line_position() -> Column:
+    """A value that sorts lines read from files by file name, then by their place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
 def read_json_document(text: Column, value_type: DataType) -> Column:
     """Parse text that should be one JSON value; take it apart with ``json_value`` and ``is_mistyped``.
 

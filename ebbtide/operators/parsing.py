@@ -21,7 +21,7 @@ def with_calendar_parts(events: DataFrame) -> DataFrame:
     return events.withColumns(calendar_parts(F.col("event_timestamp")))
 
 
-def decode_event_lines(lines: DataFrame) -> DataFrame:
+def _decode_event_lines(lines: DataFrame) -> DataFrame:
     """Add the raw event fields of ``line``, plus ``is_object`` and ``is_mistyped``, keeping every row."""
     document = F.col("_document")
     parsed = lines.withColumn("_document", read_json_document(F.col("line"), RAW_EVENT))
@@ -35,7 +35,7 @@ def decode_event_lines(lines: DataFrame) -> DataFrame:
 
 def inspect_event_lines(lines: DataFrame) -> DataFrame:
     """Add the typed event of every ``line`` and its first ``defect``, which is null for a valid line."""
-    timed = decode_event_lines(lines).withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
+    timed = _decode_event_lines(lines).withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
     defect = (
         F.when(is_blank(F.col("line")), "blank")
         .when(~F.col("is_object"), "not_json")

@@ -74,8 +74,7 @@ def stream_score_users(spark: SparkSession, data_dir: str, as_of: datetime = HIS
 
 def stream_inactivity_spells(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """When users went quiet for two weeks or more, and when they came back."""
-    path = _replay_event_log(spark, data_dir, lambda events, to: inactivity_writer(events, to, as_of))
-    return read_spells(spark, path)
+    return read_spells(spark, _replay_event_log(spark, data_dir, inactivity_writer), as_of)
 
 
 def _replay_event_log(

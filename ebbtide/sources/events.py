@@ -5,21 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from ebbtide.functions.text import is_blank
+from ebbtide.functions.text import line_position
 from ebbtide.functions.times import format_event_time
-from ebbtide.operators.parsing import decode_event_lines, with_calendar_parts
+from ebbtide.operators.parsing import parse_event_lines, with_calendar_parts
 from ebbtide.schemas import RAW_EVENT, STORED_EVENT
 from ebbtide.sources.files import Folder
 from ebbtide.sources.keyed_table import KeyedTable
 
 DELIVERY_FOLDERS = "date=*"
 DELIVERY_FILES = "*.{jsonl,json,txt}{,.gz,.bz2,.zst}"
-_LINE_IN_FOLDER = "line string, date date"
 
 
 def list_deliveries(spark: SparkSession, raw_path: str) -> list[str]:
@@ -35,25 +33,22 @@ def read_delivery_lines(
 ) -> DataFrame:
     """``line`` and ``drop_date`` for every line in the named delivery folders; in all by default."""
     folders = list_deliveries(spark, raw_path) if folders is None else folders
-    return _delivery_lines(spark.read, raw_path, [f"{raw_path}/{folder}" for folder in folders])
+    reader = spark.read.schema("line string").options(basePath=raw_path, pathGlobFilter=DELIVERY_FILES)
+    lines = reader.text([f"{raw_path}/{folder}" for folder in folders])
+    folder_date = F.col("date") if "date" in lines.columns else F.lit(None)
+    return lines.select("line", folder_date.cast("date").alias("drop_date"))
 
 
 def stream_delivery_lines(spark: SparkSession, raw_path: str, **options: str) -> DataFrame:
     """The lines of delivery files as they land. ``options`` go to Spark's file source."""
-    return _delivery_lines(spark.readStream.options(**options), raw_path, f"{raw_path}/{DELIVERY_FOLDERS}")
+    reader = spark.readStream.schema("line string, date date")
+    reader = reader.options(basePath=raw_path, pathGlobFilter=DELIVERY_FILES, **options)
+    return reader.text(f"{raw_path}/{DELIVERY_FOLDERS}").withColumnRenamed("date", "drop_date")
 
 
-def _delivery_lines(
-    reader: DataFrameReader | DataStreamReader, raw_path: str, paths: str | list[str]
-) -> DataFrame:
-    reader = reader.schema(_LINE_IN_FOLDER).options(basePath=raw_path, pathGlobFilter=DELIVERY_FILES)
-    return reader.text(paths).withColumnRenamed("date", "drop_date")
-
-
-def read_raw_events(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Delivered events in the raw schema, their time still as text, with ``drop_date``."""
-    lines = read_delivery_lines(spark, raw_path).where(~is_blank(F.col("line")))
-    return decode_event_lines(lines).select("drop_date", *RAW_EVENT.names)
+def read_delivered_events(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Typed events with their ``drop_date`` and a ``line_id`` that sorts each delivery in file order."""
+    return parse_event_lines(read_delivery_lines(spark, raw_path).withColumn("line_id", line_position()))
 
 
 def write_daily_jsonl(events: DataFrame, raw_path: str) -> None:
@@ -65,6 +60,11 @@ def write_daily_jsonl(events: DataFrame, raw_path: str) -> None:
     raw.hint("rebalance", "date").write.partitionBy("date").json(raw_path, "overwrite")
 
 
+def read_daily_jsonl(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Read an export as it was written: the raw fields, time still as text, and the folder's ``date``."""
+    return spark.read.schema(StructType([*RAW_EVENT, StructField("date", DateType())])).json(raw_path)
+
+
 def by_event_date(events: DataFrame) -> DataFrame:
     """Arrange rows for a partitioned write: small dates share a task and large ones get several."""
     return events.hint("rebalance", "event_date")

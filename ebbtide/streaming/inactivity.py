@@ -3,6 +3,9 @@
 Per user, only the *stretches* between spells are remembered: the first and last time of each run of
 activity. An event inside a stretch cannot open a spell, so the times in between are never needed.
 Stretches are at least a spell apart, which bounds their number by the calendar, not by traffic.
+
+A user's last stretch turns into an open spell by the mere passing of time, with no event to announce it.
+The table therefore stores the pause after every stretch, and is read as of a given time.
 """
 
 from __future__ import annotations
@@ -21,25 +24,28 @@ from ebbtide.streaming.running import upsert_each_batch
 QUIET_DAYS = 14
 
 
-def inactivity_writer(
-    events: DataFrame, table_path: str, as_of: datetime, quiet_days: int = QUIET_DAYS
-) -> DataStreamWriter:
-    """Keep each user's spells of at least ``quiet_days`` without an event, up to ``as_of``."""
-    timed = events.where(F.isnotnull(USER) & (F.col("event_timestamp") < moment(as_of)))
+def inactivity_writer(events: DataFrame, table_path: str, quiet_days: int = QUIET_DAYS) -> DataStreamWriter:
+    """Keep each user's pauses of at least ``quiet_days``, and the one that they are in now."""
 
     def changed_users(batch: DataFrame, table: KeyedTable) -> DataFrame:
         spans = _gapless_spans(batch, quiet_days)
         if table.exists():
             known = table.read().join(batch.select(USER).distinct(), USER, "left_semi")
-            spans = spans.unionByName(known.select(USER, F.inline("stretches")))
-        return _stretches_and_spells(spans, as_of, quiet_days)
+            spans = spans.unionByName(known.select(USER, F.inline("stretches")).drop("returned_at"))
+        return _stretches(spans, quiet_days).withColumn("min_quiet_days", F.lit(quiet_days))
 
-    return upsert_each_batch(timed.select(USER, "event_timestamp"), table_path, [USER], changed_users)
+    return upsert_each_batch(events.select(USER, "event_timestamp").dropna(), table_path, [USER], changed_users)
 
 
-def read_spells(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per spell; ``returned_at`` is null while it is still open."""
-    return KeyedTable(spark, table_path).read().select(USER, F.inline("spells"))
+def read_spells(spark: SparkSession, table_path: str, as_of: datetime) -> DataFrame:
+    """One row per spell among the events before ``as_of``; ``returned_at`` is null while it is open."""
+    returned_at = F.when(F.col("returned_at") < moment(as_of), F.col("returned_at"))
+    pauses = KeyedTable(spark, table_path).read().select(USER, "min_quiet_days", F.inline("stretches"))
+    return (
+        pauses.withColumn("quiet_days", whole_days(F.col("last_seen"), F.coalesce(returned_at, moment(as_of))))
+        .where(F.col("quiet_days") >= F.col("min_quiet_days"))
+        .select(USER, F.col("last_seen").alias("quiet_since"), returned_at.alias("returned_at"), "quiet_days")
+    )
 
 
 def _gapless_spans(events: DataFrame, quiet_days: int) -> DataFrame:
@@ -52,20 +58,16 @@ def _gapless_spans(events: DataFrame, quiet_days: int) -> DataFrame:
     )
 
 
-def _stretches_and_spells(spans: DataFrame, as_of: datetime, quiet_days: int) -> DataFrame:
-    """Per user, the ``stretches`` that possibly overlapping spans join into, and the ``spells`` after them."""
+def _stretches(spans: DataFrame, quiet_days: int) -> DataFrame:
+    """Per user, the ``stretches`` that possibly overlapping spans join into, each with the next one's start."""
     in_order = Window.partitionBy(USER).orderBy("first_seen", "last_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (
+    return (
         spans.withColumn("ends_spell", whole_days(seen_until, F.col("first_seen")) >= quiet_days)
         .withColumn("stretch", F.count_if("ends_spell").over(in_order))
         .groupBy(USER, "stretch")
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .withColumn("returned_at", F.lead("first_seen").over(in_order))
-    )
-    days = whole_days(F.col("last_seen"), F.coalesce("returned_at", moment(as_of)))
-    spell = F.struct(F.col("last_seen").alias("quiet_since"), "returned_at", days.alias("quiet_days"))
-    return stretches.groupBy(USER).agg(
-        F.collect_list(F.struct("first_seen", "last_seen")).alias("stretches"),
-        F.collect_list(F.when(days >= quiet_days, spell)).alias("spells"),
+        .groupBy(USER)
+        .agg(F.collect_list(F.struct("first_seen", "last_seen", "returned_at")).alias("stretches"))
     )
