@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """Sum of one or more columns, added pairwise so that wide sums stay shallow expressions."""
-    terms = list(terms)
-    if len(terms) <= 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return add_up(terms[:middle]) + add_up(terms[middle:])
-
-
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,6 +22,11 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV line ends in a quoted field that is still open."""
+    return line.rlike(_ENDS_INSIDE_QUOTES)
+
+
 def line_position() -> Column:
     """A value that sorts lines read from files by file name, then by their place in the file."""
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

@@ -20,7 +20,6 @@ from ebbtide.operators.features import (
     sightings,
     summarize,
 )
-from ebbtide.operators.frames import without_keys
 from ebbtide.runtime import collect_at_most
 from ebbtide.sources.keyed_table import KeyedTable
 
@@ -76,15 +75,13 @@ class FeatureState:
         return features_from_summaries(self._summaries.read(), accounts, as_of, self._categories)
 
     def _store_first_sightings(self, events: DataFrame, earlier_folders: list[str], folder: str) -> DataFrame:
-        seen = sightings(events).distinct()
-
-        def stored(*folders: str) -> DataFrame:
-            paths = (f"{self._path}/sightings/{name}" for name in folders)
-            return self._spark.read.schema(seen.schema).parquet(*paths)
-
-        new = without_keys(seen, stored(*earlier_folders), SIGHTING) if earlier_folders else seen
-        new.write.parquet(f"{self._path}/sightings/{folder}")
-        return stored(folder)
+        seen, root = sightings(events), f"{self._path}/sightings"
+        reader = self._spark.read.schema(seen.schema)
+        earlier = reader.parquet(*(f"{root}/{name}" for name in earlier_folders))
+        marked = seen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        verdicts = marked.groupBy(*SIGHTING).agg(F.bool_and("is_new").alias("is_new"))
+        verdicts.where("is_new").drop("is_new").write.parquet(f"{root}/{folder}")
+        return reader.parquet(f"{root}/{folder}")
 
 
 def refresh_feature_table(

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ebbtide.functions.sql import array_of
 from ebbtide.models.stages import SavedStage, setting
 from ebbtide.operators.scaling import Scale, fit_scale
 
@@ -33,4 +33,4 @@ class StandardizerModel(SavedStage, Model, HasInputCols):
         if missing:
             raise ValueError(f"The table lacks these model inputs: {', '.join(missing)}")
         scale = Scale(self.getInputCols(), self["centres"], self["spreads"])
-        return dataset.withColumn("features", array_to_vector(F.array(*scale.columns())))
+        return dataset.withColumn("features", array_to_vector(array_of(scale.expressions())))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import FOLDS, HOLDOUT, HOLDOUT_FRACTION, LABEL, SEED, USER
-from ebbtide.functions.arithmetic import add_up, reported
+from ebbtide.functions.arithmetic import reported
 from ebbtide.models.boosting import (
     AdaBoost,
     BoostedTrees,
@@ -126,11 +126,10 @@ def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:
     """Per model: the array ``fold_f1``, and its unrounded mean and population deviation."""
     per_fold = predictions.groupBy("model", "fold").agg(*confusion_counts())
     f1_by_fold = [F.zeroifnull(F.max(F.when(F.col("fold") == fold, f1_score()))) for fold in range(folds)]
-    scores = [F.col("fold_f1")[fold] for fold in range(folds)]
-    mean = add_up(scores) / folds
-    deviation = F.sqrt(add_up((score - mean) ** 2 for score in scores) / folds)
+    mean = F.aggregate("fold_f1", F.lit(0.0), lambda total, f1: total + f1) / folds
+    scatter = F.aggregate("fold_f1", F.lit(0.0), lambda total, f1: total + (f1 - F.col("cv_f1_mean")) ** 2)
     per_model = per_fold.groupBy("model").agg(F.array(*f1_by_fold).alias("fold_f1"))
-    return per_model.withColumns({"cv_f1_mean": mean, "cv_f1_std": deviation})
+    return per_model.withColumn("cv_f1_mean", mean).withColumn("cv_f1_std", F.sqrt(scatter / folds))
 
 
 def cross_validate(

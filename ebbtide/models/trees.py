@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,21 +45,27 @@ class Tree(NamedTuple):
             raise ValueError(f"A tree lacks its nodes {sorted(missing)}")
         return cls(
             input=np.array([node.input or 0 for node in nodes], np.int32),
-            threshold=np.array([np.inf if node.input is None else node.threshold for node in nodes]),
+            threshold=np.array([np.inf if node.input is None else node.threshold for node in nodes], np.float64),
             left=np.array([position[node.number * (1 if node.input is None else 2)] for node in nodes], np.int32),
             value=np.array([node.value for node in nodes], np.float64),
             depth=nodes[-1].number.bit_length() - 1,
         )
 
-    def nodes(self, splits: set[int] | None = None, index: int = 0, number: int = 1) -> Iterator[Node]:
+    def nodes(self, splits: set[int] | None = None) -> Iterator[Node]:
         """The tree as saved nodes. Given ``splits``, every other node is cut back to a leaf."""
-        left = int(self.left[index])
-        if left == index or (splits is not None and index not in splits):
-            yield Node(number, None, 0.0, float(self.value[index]))
-        else:
-            yield Node(number, int(self.input[index]), float(self.threshold[index]), 0.0)
-            yield from self.nodes(splits, left, 2 * number)
-            yield from self.nodes(splits, left + 1, 2 * number + 1)
+        inputs, thresholds, lefts, values = (array.tolist() for array in self[:-1])
+        waiting = [(0, 1)]
+        while waiting:
+            index, number = waiting.pop()
+            if lefts[index] == index or (splits is not None and index not in splits):
+                yield Node(number, None, 0.0, values[index])
+            else:
+                yield Node(number, inputs[index], thresholds[index], 0.0)
+                waiting += [(lefts[index], 2 * number), (lefts[index] + 1, 2 * number + 1)]
+
+    def __reduce__(self) -> tuple:
+        """Hundreds of trees travel with every training pass, and bytes pickle much faster than arrays."""
+        return _from_bytes, (*(array.tobytes() for array in self[:-1]), self.depth)
 
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
@@ -74,3 +81,8 @@ class Tree(NamedTuple):
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self.value[self.route(columns)]
+
+
+def _from_bytes(inputs: bytes, thresholds: bytes, lefts: bytes, values: bytes, depth: int) -> Tree:
+    whole, real = partial(np.frombuffer, dtype=np.int32), partial(np.frombuffer, dtype=np.float64)
+    return Tree(whole(inputs), real(thresholds), whole(lefts), real(values), depth)

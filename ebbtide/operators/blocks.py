@@ -32,24 +32,24 @@ class RowBlocks[B]:
     def __init__(self, frame: DataFrame, rows: int, pack: Callable[[Sequence[Row]], B], min_partition_rows: int):
         self._spark = frame.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
-        self.partitions = max(
-            1, min(rows // min_partition_rows, self._cores), math.ceil(rows / _MAX_PARTITION_ROWS)
-        )
+        worthwhile = max(1, rows // min_partition_rows)
+        lanes = math.ceil(self._cores / worthwhile)
+        self.partitions = max(self._cores // lanes, math.ceil(rows / _MAX_PARTITION_ROWS))
         checkpoint_root(self._spark)
         ship_package(self._spark)
         evenly_spread = frame.repartition(self.partitions).rdd
-        self._blocks = _stored(evenly_spread.mapPartitions(lambda part: map(pack, batched(part, _BLOCK_ROWS))))
+        self._versions: list[RDD] = []
+        self._keep(evenly_spread.mapPartitions(lambda part: map(pack, batched(part, _BLOCK_ROWS))))
 
     def __enter__(self) -> RowBlocks[B]:
         return self
 
     def __exit__(self, *_) -> None:
-        self._release(self._blocks)
+        self._release(keep=0)
 
     def update(self, change: Callable[[B], B]) -> None:
-        """Replace every block by ``change(block)``."""
-        previous, self._blocks = self._blocks, _stored(self._blocks.map(change))
-        self._release(previous)
+        """Replace every block by ``change(block)``, as part of the next pass."""
+        self._keep(self._versions[-1].map(change))
 
     def aggregate[Q, P, A](
         self,
@@ -63,7 +63,7 @@ class RowBlocks[B]:
         Measurements are merged on the executors, a bounded number at a time, and only the answers are
         collected. If there are more cores than partitions, the questions are dealt out over the spare ones.
         """
-        partitions = self.partitions
+        current, partitions = self._versions[-1], self.partitions
         lanes = max(1, min(len(questions), self._cores // partitions))
 
         def measure_partition(task: int, blocks: Iterable[B]) -> Iterator[tuple[tuple[int, int], P]]:
@@ -75,7 +75,7 @@ class RowBlocks[B]:
                     totals[number] = merge(totals[number], part) if number in totals else part
             return (((number, partition), total) for number, total in totals.items())
 
-        copies = self._blocks.context.union([self._blocks] * lanes) if lanes > 1 else self._blocks
+        copies = current.context.union([current] * lanes) if lanes > 1 else current
         totals = copies.mapPartitionsWithIndex(measure_partition)
         groups = partitions
         while groups > 1:
@@ -88,17 +88,19 @@ class RowBlocks[B]:
         by_number = answers.collectAsMap()
         if partitions > 1:
             answers.cleanShuffleDependencies()
+        self._release(keep=1)
         return [by_number[number] for number in range(len(questions))]
 
-    def _release(self, blocks: RDD) -> None:
-        blocks.unpersist()
-        remove_checkpoint(self._spark, blocks)
+    def _keep(self, blocks: RDD) -> None:
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._versions.append(blocks)
 
-
-def _stored(blocks: RDD) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks
+    def _release(self, keep: int) -> None:
+        """Drop all but the latest ``keep`` versions of the blocks from the cache and from storage."""
+        while len(self._versions) > keep:
+            blocks = self._versions.pop(0).unpersist()
+            if blocks.isCheckpointed():
+                remove_checkpoint(self._spark, blocks)
 
 
 def _dealer(questions: int) -> Callable[[tuple[int, int]], int]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ebbtide.defaults import CHANNELS, EVENT_TYPES, LABEL, USER
-from ebbtide.functions.arithmetic import nan_to_null, ratio_or_zero
+from ebbtide.functions.sql import array_of, identifier, literal
 from ebbtide.functions.text import escape_name, unescape_name
 from ebbtide.functions.tiers import encode_subscription
 from ebbtide.functions.times import moment, whole_days
@@ -58,28 +58,29 @@ def discover_categories(events: DataFrame, max_categories: int = 2000) -> Catego
 
 def event_totals(categories: Categories) -> list[Column]:
     """The aggregates of a summary, but for the distinct counts. A row of nulls changes none of them."""
-    hour = F.hour("event_timestamp")
-    identified = F.isnotnull("event_id")
-    event_type = F.when(identified, F.col("event_type"))
-    channel = F.when(identified, F.col("channel"))
-    return [
-        F.count("event_id").alias("total_events"),
-        F.count(event_type).alias("typed_events"),
-        F.count_if(event_type == "purchase").alias("purchases"),
-        F.sum(nan_to_null("revenue")).alias("revenue_sum"),
-        F.count("session_duration_s").alias("duration_count"),
-        F.sum("session_duration_s").alias("duration_sum"),
-        F.max("session_duration_s").alias("max_session_duration"),
-        F.count("pages_viewed").alias("pages_count"),
-        F.sum("pages_viewed").alias("pages_sum"),
-        F.count("event_timestamp").alias("hour_count"),
-        F.sum(hour).alias("hour_sum"),
-        F.sum(hour * hour).alias("hour_square_sum"),
-        F.min("event_timestamp").alias("first_event"),
-        F.max("event_timestamp").alias("last_event"),
-        *(F.count_if(event_type == name).alias(_column("count", name)) for name in categories.event_types),
-        *(F.count_if(channel == name).alias(_column("channel", name)) for name in categories.channels),
-    ]
+
+    def events_with(field: str, value: str) -> str:
+        return f"count_if(event_id IS NOT NULL AND {field} = {literal(value)})"
+
+    totals = {
+        "total_events": "count(event_id)",
+        "typed_events": "count(event_id, event_type)",
+        "purchases": events_with("event_type", "purchase"),
+        "revenue_sum": "sum(nanvl(revenue, 0))",
+        "duration_count": "count(session_duration_s)",
+        "duration_sum": "sum(session_duration_s)",
+        "max_session_duration": "max(session_duration_s)",
+        "pages_count": "count(pages_viewed)",
+        "pages_sum": "sum(pages_viewed)",
+        "hour_count": "count(event_timestamp)",
+        "hour_sum": "sum(hour(event_timestamp))",
+        "hour_square_sum": "sum(hour(event_timestamp) * hour(event_timestamp))",
+        "first_event": "min(event_timestamp)",
+        "last_event": "max(event_timestamp)",
+        **{_column("count", name): events_with("event_type", name) for name in categories.event_types},
+        **{_column("channel", name): events_with("channel", name) for name in categories.channels},
+    }
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items()]
 
 
 def sightings(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -87,16 +88,8 @@ def sightings(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Deduplicating these once yields all three distinct counts.
     """
-    seen = {
-        "seen_page": F.col("page"),
-        "seen_device": F.col("device"),
-        "seen_date": F.col("event_timestamp").cast("date"),
-    }
-    rows = [
-        F.struct(*((value if name == held else F.lit(None)).alias(name) for name, value in seen.items()))
-        for held in seen
-    ]
-    return events.where(F.isnotnull(USER)).select(USER, *keep, F.inline(F.array(*rows)))
+    rows = "stack(3, page, NULL, NULL, NULL, device, NULL, NULL, NULL, date(event_timestamp))"
+    return events.where(F.isnotnull(USER)).select(USER, *keep, F.expr(rows).alias(*DISTINCT_COUNTS.values()))
 
 
 def distinct_counts() -> list[Column]:
@@ -133,31 +126,31 @@ def behaviour_features(
     summaries: DataFrame, as_of: Column, categories: Categories = CATEGORIES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Engagement, event-type, channel and time features. Whatever is undefined for a user is 0."""
-    hours, hour_sum = F.col("hour_count").cast("double"), F.col("hour_sum").cast("double")
-    hour_variance = ratio_or_zero(hours * F.col("hour_square_sum") - hour_sum * hour_sum, hours * (hours - 1))
-    return summaries.select(
-        *keep,
-        USER,
-        "total_events",
-        F.zeroifnull("unique_pages").alias("unique_pages"),
-        F.zeroifnull("unique_devices").alias("unique_devices"),
-        F.zeroifnull(nan_to_null("revenue_sum")).alias("total_revenue"),
-        ratio_or_zero("duration_sum", "duration_count").alias("avg_session_duration"),
-        F.zeroifnull("max_session_duration").alias("max_session_duration"),
-        ratio_or_zero("pages_sum", "pages_count").alias("avg_pages_per_session"),
-        F.zeroifnull("days_active").alias("days_active"),
-        *(_column("count", name) for name in categories.event_types),
-        *(
-            ratio_or_zero(_column("count", name), "typed_events").alias(_column("ratio", name))
-            for name in categories.event_types
-        ),
-        ratio_or_zero("purchases", "typed_events").alias("purchase_rate"),
-        *(_column("channel", name) for name in categories.channels),
-        ratio_or_zero("hour_sum", "hour_count").alias("avg_hour"),
-        F.sqrt(F.greatest(hour_variance, F.lit(0.0))).alias("std_hour"),
-        F.zeroifnull(whole_days(F.col("first_event"), F.col("last_event"))).alias("tenure_days"),
-        F.zeroifnull(whole_days(F.col("last_event"), as_of)).alias("recency_days"),
-    )
+    counts = [_column("count", name) for name in categories.event_types]
+    ratios = [_column("ratio", name) for name in categories.event_types]
+    channels = [_column("channel", name) for name in categories.channels]
+    hour_scatter = "greatest(double(hour_count) * hour_square_sum - double(hour_sum) * hour_sum, 0)"
+    features = {
+        "total_events": "total_events",
+        "unique_pages": "unique_pages",
+        "unique_devices": "unique_devices",
+        "total_revenue": "nanvl(revenue_sum, 0)",
+        "avg_session_duration": "try_divide(duration_sum, duration_count)",
+        "max_session_duration": "max_session_duration",
+        "avg_pages_per_session": "try_divide(pages_sum, pages_count)",
+        "days_active": "days_active",
+        **{count: count for count in counts},
+        **{ratio: f"try_divide({count}, typed_events)" for ratio, count in zip(ratios, counts)},
+        "purchase_rate": "try_divide(purchases, typed_events)",
+        **{channel: channel for channel in channels},
+        "avg_hour": "try_divide(hour_sum, hour_count)",
+        "std_hour": f"sqrt(try_divide({hour_scatter}, double(hour_count) * (hour_count - 1)))",
+        "tenure_days": "tenure_days",
+        "recency_days": "recency_days",
+    }
+    first, last = F.col("first_event"), F.col("last_event")
+    spans = summaries.withColumns({"tenure_days": whole_days(first, last), "recency_days": whole_days(last, as_of)})
+    return spans.selectExpr(*keep, USER, *(f"coalesce({value}, 0) AS {name}" for name, value in features.items()))
 
 
 def with_account_features(users: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -199,7 +192,7 @@ def model_inputs(features: DataFrame) -> list[str]:
 
 
 def input_array(inputs: Sequence[str]) -> Column:
-    return F.array(*inputs).cast("array<double>")
+    return array_of(f"double({identifier(name)})" for name in inputs)
 
 
 def feature_matrix(features: DataFrame) -> DataFrame:
@@ -212,10 +205,10 @@ def feature_matrix(features: DataFrame) -> DataFrame:
 def feature_values(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The model inputs in long form: ``feature`` (its unescaped name) and ``value``, beside ``keep``."""
     inputs = model_inputs(features)
-    names = F.lit([unescape_name(name) for name in inputs])
+    names = array_of(literal(unescape_name(name)) for name in inputs)
     values = features.select(*keep, F.posexplode(input_array(inputs)).alias("_input", "value"))
     return values.select(*keep, names[F.col("_input")].alias("feature"), "value")
 
 
 def _column(prefix: str, category: str) -> str:
-    return f"{prefix}_{escape_name(category)}"
+    return identifier(f"{prefix}_{escape_name(category)}")

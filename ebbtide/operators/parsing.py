@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import LABEL
-from ebbtide.functions.text import is_blank, is_mistyped, json_value, read_json_document
+from ebbtide.functions.text import ends_inside_quotes, is_blank, is_mistyped, json_value, read_json_document
 from ebbtide.functions.times import calendar_parts, parse_event_time
 from ebbtide.schemas import ACCOUNT, CALENDAR, EVENT, RAW_EVENT
 
 ACCOUNT_HEADER = ",".join(ACCOUNT.names)
 ACCOUNT_TEXT_FIELDS = ", ".join(f"{name} string" for name in ACCOUNT.names)
 
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-
 
 def with_calendar_parts(events: DataFrame) -> DataFrame:
     return events.withColumns(calendar_parts(F.col("event_timestamp")))
@@ -64,7 +61,7 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
     A record never spans lines, so a quote that is still open at the end of its line is closed there.
     """
     line = F.col("line")
-    closed = F.when(line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"'))).otherwise(line)
+    closed = F.when(ends_inside_quotes(line), F.concat(line, F.lit('"'))).otherwise(line)
     fields = F.from_csv(closed, ACCOUNT_TEXT_FIELDS, {"escape": '"'})
     records = lines.where(~is_blank(line) & (line != ACCOUNT_HEADER)).withColumn("_fields", fields)
     return type_account_fields(records.select("_fields.*", *lines.columns).drop("line"))

@@ -6,9 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.sql import identifier, literal
 from ebbtide.operators.features import input_array
 
 
@@ -21,10 +22,10 @@ class Scale:
     spreads: Sequence[float]
     users: int = 0
 
-    def columns(self) -> list[Column]:
-        """The standardized inputs; constant ones are only centred."""
+    def expressions(self) -> list[str]:
+        """The standardized inputs as SQL; constant ones are only centred."""
         return [
-            (F.col(name) - centre) / (spread or 1.0)
+            f"({identifier(name)} - {literal(centre)}) / {literal(spread or 1.0)}"
             for name, centre, spread in zip(self.inputs, self.centres, self.spreads)
         ]
 

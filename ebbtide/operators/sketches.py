@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import LABEL, USER
+from ebbtide.functions.sql import array_of, literal
 from ebbtide.operators.features import feature_values
 from ebbtide.operators.metrics import area_under_curve
 
@@ -80,7 +81,7 @@ def heavy_hitters(
 
 def feature_percentiles(features: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Percentiles 1 to 99 of every model input; each is a value that some user has."""
-    levels = F.lit([pct / 100 for pct in range(1, 100)])
+    levels = array_of(literal(pct / 100) for pct in range(1, 100))
     percentiles = F.percentile_approx("value", levels, math.ceil(1 / rank_error))
     return (
         feature_values(features)
@@ -98,7 +99,7 @@ def approximate_roc_auc(predictions: DataFrame, keys: Sequence[str], tolerance:
     in rank, not in value, so the bound holds however tightly the probabilities crowd together.
     """
     points = math.ceil(2 / tolerance)
-    midpoints = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
+    midpoints = array_of(literal((point + 0.5) / points) for point in range(points))
     churned = F.col(LABEL) == 1
     stand_ins = (
         predictions.where(F.isnotnull("probability"))

@@ -1,11 +1,11 @@
 """The tables of a data folder, each stored as ``<name>.parquet``, and the views most queries start from.
 
 ``event_log``          stored events with their ``drop_date``
-``event_lines``        raw JSON lines of the deliveries that follow: ``line_id``, ``drop_date``, ``line``
+``event_lines``        raw JSON lines of the deliveries that follow
 ``user_accounts``      the user dimension with the churn label
-``account_lines``      raw CSV lines of the next user export: ``line_id``, ``line``
+``account_lines``      raw CSV lines of the next user export
 ``model_predictions``  the prediction log of past training runs
-``comparison_files``   model comparisons of past experiments: ``comparison_id``, ``body``
+``comparison_files``   model comparisons of past experiments
 ``saved_scaler``, ``saved_trees``  the model in use
 ``segment_centres``    segment centres set by analysts, in unscaled units
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ebbtide.defaults import SEGMENT_INPUTS, USER
 from ebbtide.functions.times import moment
@@ -22,6 +23,7 @@ from ebbtide.jobs.features import build_feature_table
 from ebbtide.operators.features import behaviour_features, summarize, user_features
 from ebbtide.operators.scoring import score_users
 from ebbtide.runtime import materialize, scratch_folder
+from ebbtide.schemas import ACCOUNT, EVENT, STORED_EVENT
 from ebbtide.segments.points import UserPoints, user_points
 from ebbtide.sources.models import load_model
 
@@ -29,13 +31,26 @@ from ebbtide.sources.models import load_model
 HISTORY_END = datetime(2025, 4, 1)
 DELIVERIES_END = datetime(2025, 5, 1)
 
+_SCHEMAS = {
+    "event_log": StructType([*EVENT, STORED_EVENT["drop_date"]]),
+    "event_lines": "line_id bigint, drop_date date, line string",
+    "user_accounts": ACCOUNT,
+    "account_lines": "line_id bigint, line string",
+    "model_predictions": (
+        "run_id bigint, model string, model_order int, user_id string, fold int, churned int, prediction int, "
+        "probability double"
+    ),
+    "comparison_files": "comparison_id bigint, body string",
+    "segment_centres": ", ".join(["segment_id bigint", *(f"{name} double" for name in SEGMENT_INPUTS)]),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def behaviour(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import USER
-from ebbtide.functions.arithmetic import add_up
+from ebbtide.functions.sql import sum_of
 from ebbtide.operators.components import connected_components
 from ebbtide.runtime import materialize
 from ebbtide.segments.points import UserPoints
@@ -24,8 +24,8 @@ from ebbtide.segments.points import UserPoints
 _CELLS_PER_TILE = 8
 # Keeps rounding errors in cell and tile numbers on the safe side of the radius.
 _MARGIN = 1e-9
-# When two crowds must be compared point by point, a task takes this many points of one of them.
-_POINTS_PER_SHARE = 2000
+# A crowd's distinct points are dealt into shares of about this many, so no task gets a large crowd whole.
+POINTS_PER_SHARE = 20_000
 
 
 def default_radius(users: int) -> float:
@@ -43,7 +43,8 @@ def density_segments(points: UserPoints, radius: float | None = None, min_neighb
     grid = _Grid(len(points.axes), default_radius(points.scale.users) if radius is None else radius)
     located = points.users.select(USER, F.array(*points.axes).alias("point"))
     members, sites = _find_sites(located, grid, min_neighbours)
-    crowd_points = members.where("is_crowd").groupBy("site", "point").agg(F.count("*").alias("users"))
+    share = F.pmod(F.xxhash64("point"), "shares").alias("share")
+    crowd_points = members.where("is_crowd").groupBy("site", share, "point").agg(F.count("*").alias("users"))
     pairs = materialize(_nearby_pairs(sites, grid))
     reach = materialize(_reach(pairs, crowd_points, grid))
 
@@ -86,12 +87,12 @@ class _Grid:
 
     def are_near(self, box: tuple[str, str], other: tuple[str, str]) -> Column:
         """Whether two boxes, each given by its low and high corner, come within the radius."""
-        low, high, other_low, other_high = map(F.col, (*box, *other))
-        gaps = (
-            F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0))
+        (low, high), (other_low, other_high) = box, other
+        squared_gaps = (
+            f"pow(greatest({low}[{axis}] - {other_high}[{axis}], {other_low}[{axis}] - {high}[{axis}], 0), 2)"
             for axis in range(self.dimensions)
         )
-        return F.sqrt(add_up(gap**2 for gap in gaps)) <= self.radius
+        return F.sqrt(F.expr(sum_of(squared_gaps))) <= self.radius
 
 
 _BOX, _OTHER_BOX = ("low", "high"), ("other_low", "other_high")
@@ -107,6 +108,7 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
         .agg(
             F.min(USER).alias("crowd"),
             F.count("*").alias("size"),
+            F.ceil(F.count_distinct("point") / POINTS_PER_SHARE).alias("shares"),
             F.array(*(F.min(point[axis]) for axis in axes)).alias("low"),
             F.array(*(F.max(point[axis]) for axis in axes)).alias("high"),
         )
@@ -118,7 +120,7 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
             "point",
             F.coalesce("crowd", USER).alias("site"),
             F.isnotnull("crowd").alias("is_crowd"),
-            F.coalesce("size", F.lit(1)).alias("size"),
+            "shares",
             F.coalesce("low", "point").alias("low"),
             F.coalesce("high", "point").alias("high"),
         )
@@ -136,7 +138,7 @@ def _nearby_pairs(sites: DataFrame, grid: _Grid) -> DataFrame:
     residents = sites.select(
         *(grid.tile(F.col("low")[axis]).alias(tile) for axis, tile in enumerate(tiles)),
         F.col("site").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("is_crowd", "low", "high")),
+        *(F.col(name).alias(f"other_{name}") for name in ("is_crowd", "shares", "low", "high")),
     )
     return visitors.join(residents, tiles).where(grid.are_near(_BOX, _OTHER_BOX)).drop(*tiles)
 
@@ -146,7 +148,8 @@ def _reach(pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
     single_users = pairs.where(~F.col("other_is_crowd")).select("site", "other", F.lit(1).alias("users"))
     in_crowds = (
         pairs.where(F.col("other_is_crowd") & grid.are_near(_ANCHOR, _OTHER_BOX))
-        .join(crowd_points.withColumnRenamed("site", "other"), "other")
+        .withColumn("share", _each_share("other_shares"))
+        .join(crowd_points.withColumnRenamed("site", "other"), ["other", "share"])
         .where(grid.are_near(_ANCHOR, _POINT))
         .groupBy("site", "other")
         .agg(F.sum("users").alias("users"))
@@ -154,6 +157,10 @@ def _reach(pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
     return single_users.unionByName(in_crowds)
 
 
+def _each_share(shares: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(shares) - 1))
+
+
 def _components(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("site").alias("a"), F.col("other").alias("b"))
     return materialize(connected_components(edges).toDF("site", "segment"))
@@ -163,7 +170,7 @@ def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: D
     """Merge segments whose crowds touch somewhere else than at an anchor.
 
     Only nearby crowds that no chain has linked yet are compared, and only at the points that face the
-    other crowd's box. Each such comparison is cut into shares, so no task gets a large crowd whole.
+    other crowd's box. A task compares one share of each.
     """
     other_segments = segments.toDF("other", "other_segment")
     undecided = materialize(
@@ -171,21 +178,22 @@ def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: D
         .join(segments, "site")
         .join(other_segments, "other")
         .where(F.col("segment") != F.col("other_segment"))
-        .withColumn("shares", F.ceil(F.col("size") / _POINTS_PER_SHARE))
     )
     if undecided.isEmpty():
         return segments
     near_side = (
-        undecided.join(crowd_points, "site")
+        undecided.withColumn("share", _each_share("shares"))
+        .join(crowd_points, ["site", "share"])
         .where(grid.are_near(_POINT, _OTHER_BOX))
-        .select("site", "other", "point", F.pmod(F.xxhash64("point"), "shares").alias("share"))
+        .select("site", "other", "point", "share", _each_share("other_shares").alias("other_share"))
     )
     far_side = (
-        undecided.join(crowd_points.toDF("other", "other_point", "users"), "other")
+        undecided.withColumn("other_share", _each_share("other_shares"))
+        .join(crowd_points.toDF("other", "other_share", "other_point", "users"), ["other", "other_share"])
         .where(grid.are_near(_OTHER_POINT, _BOX))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("share", _each_share("shares"))
     )
-    same_share = [F.col(f"far.{name}") == F.col(f"near.{name}") for name in ("site", "other", "share")]
+    same_share = [F.col(f"far.{key}") == F.col(f"near.{key}") for key in ("site", "other", "share", "other_share")]
     touching = (
         far_side.alias("far")
         .join(near_side.alias("near"), [*same_share, grid.are_near(_POINT, _OTHER_POINT)], "left_semi")

@@ -7,17 +7,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import SEED, USER
-from ebbtide.functions.arithmetic import add_up, ratio_or_zero
+from ebbtide.functions.arithmetic import ratio_or_zero
+from ebbtide.functions.sql import literal
 from ebbtide.operators.frames import small_table
 from ebbtide.runtime import materialize, ship_package
 from ebbtide.segments.kmeans import assign_segments, fit_kmeans
 from ebbtide.segments.points import Point, UserPoints
 
-_USERS_PER_CHUNK = 64
+_CENTRE_COLUMNS = "k int, cluster int, centre array<double>"
+_USERS_PER_CHUNK = 16
 
 
 def sweep_segment_counts(points: UserPoints, counts: Sequence[int], **kmeans_settings) -> DataFrame:
@@ -27,53 +29,38 @@ def sweep_segment_counts(points: UserPoints, counts: Sequence[int], **kmeans_set
     to a cluster's users is the squared distance to their mean plus their variance.
     """
     spark = points.users.sparkSession
-    fits = {k: centres for k, centres in fit_kmeans(points, counts, **kmeans_settings).items() if len(centres) == k}
-    listed = [(k, list(enumerate(centres))) for k, centres in fits.items()]
-    one_row_per_k = small_table(spark, listed, "k int, centres array<struct<cluster int, centre array<double>>>")
+    fitted = fit_kmeans(points, counts, **kmeans_settings)
+    fits = {k: centres for k, centres in fitted.items() if len(centres) == k}
+    if not fits:
+        return small_table(spark, [], f"{_CENTRE_COLUMNS}, size bigint, within_ss double, silhouette double")
 
-    def squared_distance(centre: Column) -> Column:
-        return add_up((F.col(axis) - centre[position]) ** 2 for position, axis in enumerate(points.axes))
-
-    def candidate(entry: Column) -> Column:
-        return F.struct(squared_distance(entry["centre"]).alias("ss"), entry["cluster"].alias("cluster"))
-
-    assigned = (
-        points.users.select(*points.axes, F.explode(F.lit(list(counts))).alias("k"))
-        .join(F.broadcast(one_row_per_k), "k")
-        .select(*points.axes, "k", F.inline(F.array(F.array_min(F.transform("centres", candidate)))))
+    nearest_per_k = (
+        points.nearest(dict(enumerate(centres))).withField("k", F.lit(k)) for k, centres in fits.items()
     )
-    spread = F.struct(
-        "cluster",
+    assigned = points.users.select(*points.axes, F.inline(F.array(*nearest_per_k)))
+    assigned = assigned.withColumn("cluster", F.col("id").cast("int"))
+    spreads = assigned.groupBy("k", "cluster").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, points.axes)).alias("mean"),
-        add_up(map(F.var_pop, points.axes)).alias("variance"),
+        F.array(*map(F.var_pop, points.axes)).alias("variances"),
     )
-    spreads_per_k = (
-        assigned.groupBy("k", "cluster")
-        .agg(spread.alias("spread"))
-        .groupBy("k")
-        .agg(F.collect_list("spread").alias("spreads"))
-    )
-
-    def mean_distance(to: Column) -> Column:
-        return squared_distance(to["mean"]) + to["variance"]
-
-    own = F.col("own")
-    others = F.filter("spreads", lambda other: other["cluster"] != F.col("cluster"))
-    distances = {
-        "within": F.try_divide(mean_distance(own) * own["size"], own["size"] - 1),
-        "between": F.array_min(F.transform(others, mean_distance)),
-    }
     clusters = (
-        assigned.join(F.broadcast(spreads_per_k), "k")
-        .withColumn("own", F.filter("spreads", lambda other: other["cluster"] == F.col("cluster"))[0])
-        .withColumns(distances)
+        assigned.withColumns(_mean_squared_distances(points, sorted(spreads.collect())))
         .groupBy("k", "cluster")
-        .agg(F.count("*").alias("size"), F.sum("ss").alias("within_ss"), _mean_silhouette())
+        .agg(F.count("*").alias("size"), F.sum("squared_distance").alias("within_ss"), _mean_silhouette())
     )
-    centre = F.col("centres")[F.col("cluster")]["centre"].alias("centre")
-    with_centres = clusters.join(F.broadcast(one_row_per_k), "k")
-    return with_centres.select("k", "cluster", centre, "size", "within_ss", "silhouette")
+    listed = [(k, cluster, centre) for k, centres in fits.items() for cluster, centre in enumerate(centres)]
+    return small_table(spark, listed, _CENTRE_COLUMNS).join(clusters, ["k", "cluster"])
+
+
+def _mean_squared_distances(points: UserPoints, spreads: Sequence[Row]) -> dict[str, Column]:
+    """A user's mean squared distance ``within`` their cluster, and the least one ``between`` clusters."""
+    within, between = [], ["double(NULL)"]
+    for k, cluster, size, mean, variances in spreads:
+        distance = f"({points.squared_distance(mean)} + {literal(sum(variances))})"
+        within.append(f"WHEN k = {k} AND cluster = {cluster} THEN try_divide({distance} * {size}, {size - 1})")
+        between.append(f"CASE WHEN k = {k} AND cluster != {cluster} THEN {distance} END")
+    return {"within": F.expr(f"CASE {' '.join(within)} END"), "between": F.expr(f"least({', '.join(between)})")}
 
 
 def best_segment_count(sweep: DataFrame) -> int | None:
@@ -92,11 +79,13 @@ class _Panel(NamedTuple):
     correction: float
 
     def mean_distances(self, users: np.ndarray) -> np.ndarray:
-        norms, means = (self.members**2).sum(axis=1), np.empty(len(users))
+        # With squared norms as two more coordinates, one matrix product gives all squared distances.
+        left = np.column_stack([-2 * users, (users**2).sum(axis=1), np.ones(len(users))])
+        right = np.vstack([self.members.T, np.ones(len(self.members)), (self.members**2).sum(axis=1)])
+        means = np.empty(len(users))
         for first in range(0, len(users), _USERS_PER_CHUNK):
-            chunk = users[first : first + _USERS_PER_CHUNK]
-            squares = (-2 * chunk) @ self.members.T + norms + (chunk**2).sum(axis=1, keepdims=True)
-            means[first : first + _USERS_PER_CHUNK] = np.sqrt(np.abs(squares)).mean(axis=1)
+            squares = left[first : first + _USERS_PER_CHUNK] @ right
+            means[first : first + _USERS_PER_CHUNK] = np.sqrt(np.abs(squares, out=squares), out=squares).mean(axis=1)
         return np.maximum(means + self.correction, 0.0)
 
 

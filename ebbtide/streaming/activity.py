@@ -11,6 +11,7 @@ from ebbtide.functions.arithmetic import nan_to_null
 from ebbtide.functions.tiers import encode_subscription
 from ebbtide.functions.times import hour_start
 from ebbtide.sources.keyed_table import KeyedTable
+from ebbtide.streaming.repeats import drop_repeats
 from ebbtide.streaming.running import upsert_each_batch
 
 _TIER_DAY = ["event_date", "subscription_tier_encoded"]
@@ -39,7 +40,7 @@ def subscription_activity_writer(events: DataFrame, accounts: DataFrame, table_p
     """
     visits = events.select(USER, F.col("event_timestamp").cast("date").alias("event_date")).dropna()
     marked = visits.withColumn("is_mark", F.lit(False)).unionByName(
-        visits.dropDuplicates().withColumn("is_mark", F.lit(True))
+        drop_repeats(visits).withColumn("is_mark", F.lit(True))
     )
     tiers = accounts.select(USER, "subscription_tier", F.lit(True).alias("has_account"))
 

@@ -10,6 +10,7 @@ from ebbtide.operators.audits import key_counts
 from ebbtide.operators.parsing import parse_event_lines
 from ebbtide.schemas import EVENT
 from ebbtide.sources.events import by_event_date
+from ebbtide.streaming.repeats import drop_repeats
 
 
 def ingest_writer(lines: DataFrame, table_path: str) -> DataStreamWriter:
@@ -30,11 +31,7 @@ def deduplicating_writer(events: DataFrame, table_path: str) -> DataStreamWriter
         .withField("event_timestamp", F.col("event_timestamp").cast("string"))
         .withField("revenue", F.col("revenue") + 0.0)
     )
-    first_copies = (
-        events.where(F.isnotnull("event_id"))
-        .withColumn("_version", F.unhex(F.sha2(F.to_json(content), 256)))
-        .dropDuplicates(["_version"])
-        .drop("_version")
-    )
+    identified = events.where(F.isnotnull("event_id")).withColumn("_version", F.unhex(F.sha2(F.to_json(content), 256)))
+    first_copies = drop_repeats(identified, ["_version"]).drop("_version")
     survivors = first_copies.unionByName(events.where(F.isnull("event_id")))
     return survivors.writeStream.format("parquet").option("path", table_path)

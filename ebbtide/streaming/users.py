@@ -22,6 +22,7 @@ from ebbtide.operators.features import (
 )
 from ebbtide.operators.frames import union_all
 from ebbtide.operators.scoring import score_users
+from ebbtide.streaming.repeats import drop_repeats
 from ebbtide.streaming.running import upsert_each_batch
 
 
@@ -31,7 +32,7 @@ def running_summaries(events: DataFrame, categories: Categories = CATEGORIES) ->
     Only the first sighting of a page, device or date reaches the aggregation, which keeps distinct counts
     exact with a state of fixed size per user. The sightings are remembered one by one, across all tasks.
     """
-    contributions = union_all([events.where(F.isnotnull(USER)), sightings(events).dropDuplicates()])
+    contributions = union_all([events.where(F.isnotnull(USER)), drop_repeats(sightings(events))])
     return contributions.groupBy(USER).agg(*event_totals(categories), *distinct_counts())
 
 
