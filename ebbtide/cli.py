@@ -230,14 +230,16 @@ def _stream_hourly(spark, args):
 def _stream_subscriptions(spark, args):
     """Keep daily activity per subscription tier."""
     stream, dimension = events.stream_event_table(spark, args.events), accounts.read_accounts(spark, args.accounts)
-    run_stream(spark, activity.subscription_activity_writer(stream, dimension, args.output), args.checkpoint, args.interval)
+    writer = activity.subscription_activity_writer(stream, dimension, args.output)
+    run_stream(spark, writer, args.checkpoint, args.interval)
 
 
 @_command("stream-features", "events accounts features checkpoint --as-of --interval")
 def _stream_features(spark, args):
     """Keep the feature table current."""
     stream, dimension = events.stream_event_table(spark, args.events), accounts.read_accounts(spark, args.accounts)
-    run_stream(spark, users.feature_writer(stream, dimension, args.features, args.as_of), args.checkpoint, args.interval)
+    writer = users.feature_writer(stream, dimension, args.features, args.as_of)
+    run_stream(spark, writer, args.checkpoint, args.interval)
 
 
 @_command("stream-scores", "events accounts model scores checkpoint --as-of --interval")

@@ -77,7 +77,8 @@ class FeatureState:
     def _store_first_sightings(self, events: DataFrame, earlier_folders: list[str], folder: str) -> DataFrame:
         seen, root = sightings(events), f"{self._path}/sightings"
         reader = self._spark.read.schema(seen.schema)
-        earlier = reader.parquet(*(f"{root}/{name}" for name in earlier_folders))
+        earlier_paths = [f"{root}/{name}" for name in earlier_folders]
+        earlier = reader.parquet(*earlier_paths) if earlier_paths else seen.limit(0)
         marked = seen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         verdicts = marked.groupBy(*SIGHTING).agg(F.bool_and("is_new").alias("is_new"))
         verdicts.where("is_new").drop("is_new").write.parquet(f"{root}/{folder}")

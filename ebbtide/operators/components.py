@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.runtime import materialize, ship_package
@@ -18,9 +18,9 @@ EDGES_PER_CHUNK = 1 << 20
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``), with the least node of its ``component``.
 
-    Every round contracts the graph. A task merges what each chunk of its edges connects, and every node
+    Every step contracts the graph. A task merges what each chunk of its edges connects, and every node
     then joins the leader with the lowest random priority that any task found for it. That removes a
-    constant share of the nodes per round, even on a long chain (Bögeholz, Brand and Todor, 2020), and
+    constant share of the nodes per step, even on a long chain (Bögeholz, Brand and Todor, 2020), and
     nearly all of them where edges that are close in the graph are close in the table.
     """
     spark = edges.sparkSession
@@ -32,9 +32,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         return map(_stars, _chunks(batches, edges_per_chunk))
 
     membership = None
-    for round_number in count():
-        ranked = edges.select("a", "b", *(F.xxhash64(F.lit(round_number), end).alias(f"{end}_priority") for end in "ab"))
-        stars = materialize(ranked.mapInArrow(local_stars, star_schema))
+    for step in count():
+        priorities = (F.xxhash64(F.lit(step), end).alias(f"{end}_priority") for end in ("a", "b"))
+        stars = materialize(edges.select("a", "b", *priorities).mapInArrow(local_stars, star_schema))
         parents = stars.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("parent"))
         membership = parents if membership is None else _follow(membership, "parent", parents)
         links = stars.select(F.col("node").alias("a"), F.col("leader").alias("b"))
@@ -51,8 +51,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _follow(frame: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their parents, where they have one."""
     step = parents.select(F.col("node").alias(column), F.col("parent").alias("_next"))
-    followed: Column = F.coalesce("_next", column)
-    return frame.join(step, column, "left").withColumn(column, followed).drop("_next")
+    return frame.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from ebbtide.jobs.segment import build_segment_table
 from ebbtide.operators.scoring import risk_mix, score_users
 from ebbtide.plans.tables import features, points, store_features, table
 from ebbtide.runtime import materialize, scratch_folder
-from ebbtide.segments import density, kmeans, silhouette
+from ebbtide.segments import density, kmeans, silhouette, sweep
 from ebbtide.segments.points import Point, UserPoints, user_points
 from ebbtide.sources.models import load_model
 
@@ -51,9 +51,9 @@ def refine_segments(spark: SparkSession, data_dir: str, rounds: int = 20) -> Dat
 
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
     """Compactness and silhouette of every cluster for two to eight segments, to check the choice of five."""
-    sweep = materialize(silhouette.sweep_segment_counts(points(spark, data_dir), counts))
-    log.info("The mean silhouette is highest for %s segments", silhouette.best_segment_count(sweep))
-    return sweep
+    clusters = sweep.sweep_segment_counts(points(spark, data_dir), counts)
+    log.info("The mean silhouette is highest for %s segments", sweep.best_segment_count(clusters))
+    return clusters
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

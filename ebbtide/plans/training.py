@@ -55,11 +55,12 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = Standardizer(inputCols=model_inputs(users)).fit(users)
     figures = GaussianNaiveBayes().class_figures(scaler.transform(training.with_label(users)))
     inputs, everyone = scaler.getInputCols(), sum(row.users for row in figures if row.input == 0)
-    return small_table(
-        spark,
-        [(int(row.label), inputs[row.input], row.users, row.users / everyone, row.mean, row.variance) for row in figures],
-        f"{LABEL} int, feature string, users bigint, prior double, class_mean double, class_variance double",
-    )
+    parameters = [
+        (int(label), inputs[position], class_size, class_size / everyone, mean, variance)
+        for label, position, class_size, mean, variance in figures
+    ]
+    schema = f"{LABEL} int, feature string, users bigint, prior double, class_mean double, class_variance double"
+    return small_table(spark, parameters, schema)
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,74 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import SEED, USER
 from ebbtide.functions.arithmetic import ratio_or_zero
-from ebbtide.functions.sql import literal
-from ebbtide.operators.frames import small_table
 from ebbtide.runtime import materialize, ship_package
-from ebbtide.segments.kmeans import assign_segments, fit_kmeans
+from ebbtide.segments.kmeans import assign_segments
 from ebbtide.segments.points import Point, UserPoints
 
-_CENTRE_COLUMNS = "k int, cluster int, centre array<double>"
 _USERS_PER_CHUNK = 16
 
 
-def sweep_segment_counts(points: UserPoints, counts: Sequence[int], **kmeans_settings) -> DataFrame:
-    """Per ``k`` and ``cluster``: centre, size, within-segment sum of squares and mean silhouette.
-
-    This silhouette uses squared distances, which makes it exact in two passes: the mean squared distance
-    to a cluster's users is the squared distance to their mean plus their variance.
-    """
-    spark = points.users.sparkSession
-    fitted = fit_kmeans(points, counts, **kmeans_settings)
-    fits = {k: centres for k, centres in fitted.items() if len(centres) == k}
-    if not fits:
-        return small_table(spark, [], f"{_CENTRE_COLUMNS}, size bigint, within_ss double, silhouette double")
-
-    nearest_per_k = (
-        points.nearest(dict(enumerate(centres))).withField("k", F.lit(k)) for k, centres in fits.items()
-    )
-    assigned = points.users.select(*points.axes, F.inline(F.array(*nearest_per_k)))
-    assigned = assigned.withColumn("cluster", F.col("id").cast("int"))
-    spreads = assigned.groupBy("k", "cluster").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, points.axes)).alias("mean"),
-        F.array(*map(F.var_pop, points.axes)).alias("variances"),
-    )
-    clusters = (
-        assigned.withColumns(_mean_squared_distances(points, sorted(spreads.collect())))
-        .groupBy("k", "cluster")
-        .agg(F.count("*").alias("size"), F.sum("squared_distance").alias("within_ss"), _mean_silhouette())
-    )
-    listed = [(k, cluster, centre) for k, centres in fits.items() for cluster, centre in enumerate(centres)]
-    return small_table(spark, listed, _CENTRE_COLUMNS).join(clusters, ["k", "cluster"])
-
-
-def _mean_squared_distances(points: UserPoints, spreads: Sequence[Row]) -> dict[str, Column]:
-    """A user's mean squared distance ``within`` their cluster, and the least one ``between`` clusters."""
-    within, between = [], ["double(NULL)"]
-    for k, cluster, size, mean, variances in spreads:
-        distance = f"({points.squared_distance(mean)} + {literal(sum(variances))})"
-        within.append(f"WHEN k = {k} AND cluster = {cluster} THEN try_divide({distance} * {size}, {size - 1})")
-        between.append(f"CASE WHEN k = {k} AND cluster != {cluster} THEN {distance} END")
-    return {"within": F.expr(f"CASE {' '.join(within)} END"), "between": F.expr(f"least({', '.join(between)})")}
-
-
-def best_segment_count(sweep: DataFrame) -> int | None:
-    """The ``k`` of a sweep with the highest mean silhouette over all users; the smallest on a tie."""
-    overall = F.sum(F.col("silhouette") * F.col("size")) / F.sum("size")
-    best = sweep.groupBy("k").agg(overall.alias("silhouette")).orderBy(F.desc("silhouette"), "k").first()
-    return best.k if best else None
-
-
 class _Panel(NamedTuple):
     """Users that stand in for a segment, and the known error of their mean distance to its centre."""
 

@@ -17,8 +17,8 @@ def folder(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("commands")
     for day in ("2025-04-01", "2025-04-02"):
         events = (
-            {"event_id": f"{day}/{user}", "user_id": f"u{user}", "timestamp": f"{day}T08:00:00", "session_duration_s": user}
-            for user in range(USERS)
+            {"event_id": f"{day}/{n}", "user_id": f"u{n}", "timestamp": f"{day}T08:00:00", "session_duration_s": n}
+            for n in range(USERS)
         )
         deliver(root / "raw", day, map(json.dumps, events))
     accounts = (f"u{user},2024-01-01T00:00:00,free,DE,{int(user >= 10)}\n" for user in range(USERS))

@@ -20,9 +20,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_running_totals_of_a_group_that_spans_many_slices(spark):
     random = np.random.default_rng(0)
-    rows = pd.DataFrame(
-        {"group": random.choice(3, 3000, p=[0.9, 0.09, 0.01]), "place": random.permutation(3000), "n": random.integers(9, size=3000)}
-    )
+    groups = random.choice(3, 3000, p=[0.9, 0.09, 0.01])
+    rows = pd.DataFrame({"group": groups, "place": random.permutation(3000), "n": random.integers(9, size=3000)})
     result = running_totals(frame_of(spark, **rows), ["group"], F.desc("place"), ["n"]).toPandas()
     result = result.sort_values("place", ascending=False)
     assert len(result) == len(rows)
@@ -129,7 +128,8 @@ def test_active_users_of_a_small_table_are_exact_and_count_the_empty_id(spark, m
 def test_heavy_hitters_stand_out_of_a_tail_longer_than_the_sketch(spark):
     frequent = {"kiosk": 100_000, "": 1_500, "just under": 1_199}
     tail = np.arange(300_000 - sum(frequent.values())).astype(str)
-    pages = np.random.default_rng(3).permutation(np.concatenate([np.repeat(list(frequent), list(frequent.values())), tail]))
+    head = np.repeat(list(frequent), list(frequent.values()))
+    pages = np.random.default_rng(3).permutation(np.concatenate([head, tail]))
     found = dict(sketches.heavy_hitters(frame_of(spark, page=pages), ["page"]).drop("field").collect())
     assert found == pytest.approx({"kiosk": 100_000, "": 1_500}, abs=150)
 

@@ -126,7 +126,8 @@ def test_csv_fields_agree_with_the_standard_library_on_every_short_line(spark):
 
 def test_long_csv_fields_and_labels(spark):
     long_field = 'x""' * 20_000
-    lines = [f'a,,"{long_field}', "b,,,,1", "c,,,,0,more", "d,,,,yes", "e,,,,1.0", ",".join(ACCOUNT.names), "f" + "," * 20_000]
+    labelled = ["b,,,,1", "c,,,,0,more", "d,,,,yes", "e,,,,1.0"]
+    lines = [f'a,,"{long_field}', *labelled, ",".join(ACCOUNT.names), "f" + "," * 20_000]
     accounts = by_key(parse_account_lines(lines_frame(spark, lines)))
     assert {user: row["churned"] for user, row in accounts.items()} == dict.fromkeys("adef") | {"b": 1, "c": 0}
     assert accounts["a"]["subscription_tier"] == 'x"' * 20_000

@@ -56,10 +56,12 @@ def test_ingest_reports_every_batch_resumes_and_feeds_other_streams(spark, tmp_p
     deliver(raw, "2025-04-01", [valid, "{}"])
     writer = ingest_writer(stream_delivery_lines(spark, str(raw)), table)
 
-    assert run_stream(spark, writer, checkpoint) == [{"batch": 0, "event_rows": 2, "null_event_id": 1, "null_user_id": 1}]
+    (report,) = run_stream(spark, writer, checkpoint)
+    assert report == {"batch": 0, "event_rows": 2, "null_event_id": 1, "null_user_id": 1}
     assert run_stream(spark, writer, checkpoint) == []
     deliver(raw, "2025-04-02", [valid])
-    assert run_stream(spark, writer, checkpoint) == [{"batch": 1, "event_rows": 1, "null_event_id": 0, "null_user_id": 0}]
+    (report,) = run_stream(spark, writer, checkpoint)
+    assert report == {"batch": 1, "event_rows": 1, "null_event_id": 0, "null_user_id": 0}
     assert read_event_table(spark, table).count() == 3
 
     hourly = str(tmp_path / "hourly")

@@ -22,23 +22,27 @@ from ebbtide.plans.tables import table
 from ebbtide.sources.accounts import write_accounts_csv
 from ebbtide.sources.models import load_model, model_from_tables, save_model
 from ebbtide.sources.replay import deliver_lines
-from tests.support import assert_same_rows, by_key, data_dir, frame_of, pairwise_auc, stopped_at
+from tests.support import assert_same_rows, by_key, data_dir, frame_of, stopped_at
 
 
 @pytest.fixture(scope="module")
 def users(spark):
     random = np.random.default_rng(0)
     churned = (random.random(400) < 0.35).astype(np.int32)
-    return frame_of(
-        spark, user_id=np.arange(400), churned=churned, signal=2.5 * churned + random.normal(size=400), constant=[0.1] * 400
-    )
+    signal = 2.5 * churned + random.normal(size=400)
+    return frame_of(spark, user_id=np.arange(400), churned=churned, signal=signal, constant=[0.1] * 400)
 
 
 def test_any_estimator_joins_the_comparison_and_the_best_is_saved_as_tested(spark, users, tmp_path):
-    features, segments, model, comparison = (str(tmp_path / name) for name in ("features", "segments", "model", "comparison"))
+    features, segments = str(tmp_path / "features"), str(tmp_path / "segments")
+    model, comparison = str(tmp_path / "model"), str(tmp_path / "comparison")
     users.limit(0).write.parquet(features)
     users.withColumn("cluster", users.churned).write.parquet(segments)
-    models = {"majority": MajorityClass(), "from MLlib": LogisticRegression(maxIter=5), "trees": DepthwiseBoosting(numTrees=2, maxDepth=2)}
+    models = {
+        "majority": MajorityClass(),
+        "from MLlib": LogisticRegression(maxIter=5),
+        "trees": DepthwiseBoosting(numTrees=2, maxDepth=2),
+    }
 
     result = train_models(spark, features, model, comparison, segments, models, folds=2)
 
@@ -74,7 +78,8 @@ def test_a_reloaded_model_replaces_the_older_save_and_matches_inputs_by_name(spa
         save_model(model, str(tmp_path))
         reordered = users.selectExpr("1.0 AS extra", "constant", "user_id", "signal")
         fresh, reloaded = predict(model, users), predict(load_model(spark, str(tmp_path)), reordered)
-        assert dict(reloaded.select("user_id", "probability").collect()) == dict(fresh.select("user_id", "probability").collect())
+        scores = [dict(scored.select("user_id", "probability").collect()) for scored in (fresh, reloaded)]
+        assert scores[0] == scores[1]
     with pytest.raises(ValueError, match="lacks these model inputs: signal"):
         predict(model, users.drop("signal"))
     with pytest.raises(FileNotFoundError):
@@ -83,7 +88,12 @@ def test_a_reloaded_model_replaces_the_older_save_and_matches_inputs_by_name(spa
 
 def test_a_model_from_tables_sends_the_threshold_itself_left(spark):
     scaler = small_table(spark, [(1, "x", 10.0, 2.0)], "input_no long, feature string, centre double, spread double")
-    nodes = [(5, 3, True, "", 0.0, 1.0), (5, 1, False, "x", 0.5, 0.0), (5, 2, True, "", 0.0, -1.0), (9, 1, True, "", 0.0, 1.0)]
+    nodes = [
+        (5, 3, True, "", 0.0, 1.0),
+        (5, 1, False, "x", 0.5, 0.0),
+        (5, 2, True, "", 0.0, -1.0),
+        (9, 1, True, "", 0.0, 1.0),
+    ]
     trees = small_table(
         spark, nodes, "tree_id long, node_no long, is_leaf boolean, feature string, threshold double, leaf_value double"
     )
@@ -117,7 +127,7 @@ def test_reports_hold_the_comparison_table_and_skip_unreadable_files(spark, tmp_
     reports = report_on_folder(spark, str(folder), str(tmp_path / "reports"))
 
     assert (reports.written, reports.unreadable) == (1, 1)
-    (report,) = (json.loads(line) for path in (tmp_path / "reports").glob("part-*") for line in path.read_text().splitlines())
+    report = json.loads("".join(path.read_text() for path in (tmp_path / "reports").glob("part-*")))
     assert report.pop("source").endswith("whole.json")
     assert report == {
         "best_model": "b",
