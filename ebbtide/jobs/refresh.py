@@ -49,13 +49,14 @@ class FeatureState:
         if notes["categories"] != categories:
             raise ValueError(f"The feature state at {self._path} counts other event types or channels")
         known = notes["deliveries"].get(source, [])
-        fresh = events.where(~F.col("drop_date").isin([date.fromisoformat(day) for day in known]))
-        days = collect_at_most(fresh.select("drop_date").distinct(), _MAX_DELIVERIES, "deliveries")
-        added = sorted(row.drop_date for row in days)
+        offered = collect_at_most(events.select("drop_date").distinct(), _MAX_DELIVERIES, "deliveries")
+        if any(day is None for (day,) in offered):
+            raise ValueError("Every event needs a drop_date to be taken in exactly once")
+        added = sorted(day for (day,) in offered if day.isoformat() not in known)
         if not added and self._summaries.exists():
             return []
 
-        folder = uuid.uuid4().hex
+        fresh, folder = events.where(F.col("drop_date").isin(added)), uuid.uuid4().hex
         first_sightings = self._store_first_sightings(fresh, notes["sightings"], folder)
         changed = summarize(fresh, self._categories, first_sightings=first_sightings)
         if self._summaries.exists():

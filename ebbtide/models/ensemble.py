@@ -1,8 +1,12 @@
-"""The model that scores users with a sum of trees, whichever method grew them."""
+"""The model that scores users with a sum of trees, whichever method grew them.
+
+Hundreds of trees are too large for one generated expression, so they are broadcast and applied to Arrow
+batches. Scoring needs no shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,56 +14,50 @@ from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.arithmetic import logistic
 from ebbtide.models.stages import SavedStage, setting
-from ebbtide.models.trees import Tree
+from ebbtide.models.trees import Tree, as_columns
 from ebbtide.runtime import ship_package
 
-# The largest ensemble that is sent to the executors: about 50 MB.
-MAX_NODES = 2_000_000
+# The most tree nodes that are sent to the executors at once: about 100 MB.
+MAX_NODES = 4_000_000
 
 
 class TreeEnsembleModel(SavedStage, Model):
-    """The log odds of churn are ``intercept`` plus the leaf that the user reaches in each tree.
-
-    Hundreds of trees are too large for one generated expression, so they are broadcast and applied to
-    Arrow batches. Scoring needs no shuffle.
-    """
+    """The log odds of churn are ``intercept`` plus the leaf that the user reaches in each tree."""
 
-    trees = setting("trees", "per tree, its nodes as (number, input, threshold, value)")
+    savedTrees = setting("savedTrees", "the trees, as lists")
     intercept = setting("intercept", "the log odds before the first tree", TypeConverters.toFloat)
     treeIds = setting("treeIds", "the trees' ids, if not 1, 2, 3 and so on", TypeConverters.toListInt)
     defaults = {"intercept": 0.0, "treeIds": []}
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, intercept = self._broadcast_trees(dataset), self["intercept"]
+    @classmethod
+    def of(cls, trees: Iterable[Tree], **settings) -> TreeEnsembleModel:
+        return cls(savedTrees=[tree.to_lists() for tree in trees], **settings)
 
-        @F.arrow_udf("double")
-        def sum_of_leaves(inputs: pa.Array) -> pa.Array:
-            columns = _as_columns(inputs)
-            return pa.array(sum((tree.predict(columns) for tree in trees.value), np.full(len(inputs), intercept)))
+    def trees(self) -> list[Tree]:
+        return [Tree.from_lists(*lists) for lists in self["savedTrees"]]
 
-        probability = logistic(F.col("log_odds"))
-        return dataset.withColumn("log_odds", sum_of_leaves(vector_to_array("features"))).withColumns(
-            {"probability": probability, "prediction": (probability > 0.5).cast("double")}
-        )
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return apply_ensembles(dataset, [self], F.lit(0))
 
     def loss_curve(self, dataset: DataFrame) -> DataFrame:
         """Log loss, predicted churners and accuracy against ``label`` after each number of ``trees``.
 
         Each batch of users walks the ensemble once and yields one row of sums per tree.
         """
-        trees, intercept = self._broadcast_trees(dataset), self["intercept"]
-        tree_ids = self["treeIds"] or range(1, len(self["trees"]) + 1)
+        ensembles = _broadcast(dataset.sparkSession, [self])
+        tree_ids = self["treeIds"] or range(1, len(self["savedTrees"]) + 1)
 
         def sums_per_tree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ((intercept, trees),) = ensembles.value
             for batch in batches:
-                columns, churned = _as_columns(batch["inputs"]), batch["label"].to_numpy() == 1
+                columns, churned = as_columns(batch["inputs"]), batch["label"].to_numpy() == 1
                 log_odds, sums = np.full(len(batch), intercept), []
-                for tree_id, tree in zip(tree_ids, trees.value):
+                for tree_id, tree in zip(tree_ids, trees):
                     log_odds += tree.predict(columns)
                     flagged = 1 / (1 + np.exp(-log_odds.clip(-1, 1))) > 0.5
                     sums.append(
@@ -87,14 +85,29 @@ class TreeEnsembleModel(SavedStage, Model):
             )
         )
 
-    def _broadcast_trees(self, dataset: DataFrame) -> Broadcast:
-        if sum(map(len, self["trees"])) > MAX_NODES:
-            raise ValueError(f"The ensemble has more than {MAX_NODES} nodes")
-        ship_package(dataset.sparkSession)
-        return dataset.sparkSession.sparkContext.broadcast([Tree.from_nodes(nodes) for nodes in self["trees"]])
+
+def apply_ensembles(dataset: DataFrame, models: Sequence[TreeEnsembleModel], choice: Column) -> DataFrame:
+    """Add ``log_odds``, ``probability`` and ``prediction``, each row's under the model numbered ``choice``."""
+    ensembles = _broadcast(dataset.sparkSession, models)
+
+    @F.arrow_udf("double")
+    def sum_of_leaves(choices: pa.Array, inputs: pa.Array) -> pa.Array:
+        log_odds = np.empty(len(inputs))
+        for number, (intercept, trees) in enumerate(ensembles.value):
+            rows = np.flatnonzero(choices.to_numpy() == number)
+            if len(rows):
+                columns = as_columns(inputs.take(rows))
+                log_odds[rows] = sum((tree.predict(columns) for tree in trees), intercept)
+        return pa.array(log_odds)
+
+    probability = logistic(F.col("log_odds"))
+    scored = dataset.withColumn("log_odds", sum_of_leaves(choice, vector_to_array("features")))
+    return scored.withColumns({"probability": probability, "prediction": (probability > 0.5).cast("double")})
 
 
-def _as_columns(inputs: pa.ListArray) -> np.ndarray:
-    """Equally long lists, one per user, as a matrix with one row per input."""
-    values = inputs.flatten().to_numpy()
-    return np.ascontiguousarray(values.reshape(len(inputs), len(values) // max(len(inputs), 1)).T)
+def _broadcast(spark: SparkSession, models: Sequence[TreeEnsembleModel]) -> Broadcast:
+    ensembles = [(model["intercept"], model.trees()) for model in models]
+    if sum(len(tree.left) for _, trees in ensembles for tree in trees) > MAX_NODES:
+        raise ValueError(f"The trees have more than {MAX_NODES} nodes")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(ensembles)

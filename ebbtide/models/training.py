@@ -7,6 +7,7 @@ classifier. It is saved and loaded like any other pipeline.
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -28,11 +29,12 @@ from ebbtide.models.boosting import (
     LeafwiseBoosting,
     fit_together,
 )
+from ebbtide.models.ensemble import TreeEnsembleModel, apply_ensembles
 from ebbtide.models.naive_bayes import GaussianNaiveBayes
 from ebbtide.models.stages import require_both_classes
 from ebbtide.models.standardizer import Standardizer
 from ebbtide.operators.features import model_inputs
-from ebbtide.operators.frames import union_all, with_every_value
+from ebbtide.operators.frames import small_table, union_all, with_every_value
 from ebbtide.operators.metrics import classification_metrics, confusion_counts, f1_score, roc_auc
 from ebbtide.operators.splits import assign_folds, is_holdout
 from ebbtide.runtime import in_parallel, materialize
@@ -113,13 +115,25 @@ def fit_folds(users: DataFrame, models: Mapping[str, Estimator], left_out: Seque
 
 
 def left_out_predictions(users: DataFrame, fits: Sequence[FoldFit]) -> DataFrame:
-    """The prediction log of ``fits``: each one's predictions for the fold that it did not see."""
-    return union_all(
-        predict(fit.model, users.where(F.col("fold") == fit.left_out)).select(
-            F.lit(fit.name).alias("model"), USER, LABEL, "fold", "prediction", "probability"
-        )
-        for fit in fits
-    )
+    """The prediction log of ``fits``: each one's predictions for the fold that it did not see.
+
+    Tree ensembles that share a scaler are all applied in one pass over the users.
+    """
+    parts, ensembles = [], defaultdict(list)
+    for fit in fits:
+        scaler, classifier = fit.model.stages
+        if isinstance(classifier, TreeEnsembleModel):
+            ensembles[scaler].append(fit)
+        else:
+            left_out = users.where(F.col("fold") == fit.left_out)
+            parts.append(predict(fit.model, left_out).withColumn("model", F.lit(fit.name)))
+    for scaler, sharing in ensembles.items():
+        listed = [(fit.left_out, fit.name, number) for number, fit in enumerate(sharing)]
+        one_row_per_fit = small_table(users.sparkSession, listed, "fold int, model string, _fit int")
+        paired = scaler.transform(users).join(F.broadcast(one_row_per_fit), "fold")
+        parts.append(apply_ensembles(paired, [fit.model.stages[-1] for fit in sharing], F.col("_fit")))
+    prediction = F.col("prediction").cast("int")
+    return union_all(part.select("model", USER, LABEL, "fold", prediction, "probability") for part in parts)
 
 
 def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:
@@ -189,7 +203,8 @@ def compare_models(
 
     best = table.orderBy(F.desc(choose_by), "model_order").first().model
     final_models = {fit.name: fit.model for fit in fits if fit.left_out == HOLDOUT}
-    return Comparison(table.withColumn("is_best", F.col("model") == best), dealt, final_models, best)
+    marked = table.withColumn("is_best", F.col("model") == best).orderBy("model_order")
+    return Comparison(marked, dealt, final_models, best)
 
 
 def _by_model(values: Mapping[str, float]) -> Column:

@@ -1,16 +1,22 @@
-"""Decision trees as flat arrays, which a task applies to a whole batch of users at once."""
+"""Decision trees as flat arrays, which a task applies to a whole batch of users at once.
+
+Every Python worker that trains or scores imports this module, so it depends on NumPy alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from functools import partial
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 
 class Node(NamedTuple):
-    """A tree node as it is saved. The root is number 1 and the children of n are 2n and 2n + 1."""
+    """The root is number 1 and the children of n are 2n and 2n + 1. A leaf has no input."""
 
     number: int
     input: int | None
@@ -35,33 +41,43 @@ class Tree(NamedTuple):
         return cls.from_nodes([Node(1, None, 0.0, value)])
 
     @classmethod
-    def from_nodes(cls, nodes: Iterable[Sequence]) -> Tree:
-        """Build a tree from ``Node`` tuples in any order; a leaf has no input."""
-        nodes = sorted((Node(*node) for node in nodes), key=lambda node: node.number)
+    def from_nodes(cls, nodes: Iterable[Node]) -> Tree:
+        """Build a tree from its nodes, in any order."""
+        nodes = sorted(nodes, key=lambda node: node.number)
         position = {node.number: index for index, node in enumerate(nodes)}
         splits = [node.number for node in nodes if node.input is not None]
         missing = {1, *(2 * number + side for number in splits for side in (0, 1))} - position.keys()
         if missing:
             raise ValueError(f"A tree lacks its nodes {sorted(missing)}")
-        return cls(
-            input=np.array([node.input or 0 for node in nodes], np.int32),
-            threshold=np.array([np.inf if node.input is None else node.threshold for node in nodes], np.float64),
-            left=np.array([position[node.number * (1 if node.input is None else 2)] for node in nodes], np.int32),
-            value=np.array([node.value for node in nodes], np.float64),
+        return cls.from_lists(
+            [node.input or 0 for node in nodes],
+            [node.threshold for node in nodes],
+            [position[node.number if node.input is None else 2 * node.number] for node in nodes],
+            [node.value for node in nodes],
             depth=nodes[-1].number.bit_length() - 1,
         )
 
-    def nodes(self, splits: set[int] | None = None) -> Iterator[Node]:
-        """The tree as saved nodes. Given ``splits``, every other node is cut back to a leaf."""
-        inputs, thresholds, lefts, values = (array.tolist() for array in self[:-1])
-        waiting = [(0, 1)]
+    @classmethod
+    def from_lists(cls, inputs: list, thresholds: list, lefts: list, values: list, depth: int) -> Tree:
+        left = np.array(lefts, np.int32)
+        threshold = np.where(left == np.arange(len(left)), np.inf, thresholds)
+        return cls(np.array(inputs, np.int32), threshold, left, np.array(values, np.float64), depth)
+
+    def to_lists(self) -> list:
+        """The arguments of ``from_lists``, in values that JSON can hold."""
+        thresholds = np.where(self.is_leaf(), 0.0, self.threshold)
+        return [self.input.tolist(), thresholds.tolist(), self.left.tolist(), self.value.tolist(), self.depth]
+
+    def cut_back(self, splits: set[int]) -> Tree:
+        """The tree with only the nodes at the positions ``splits`` still splitting."""
+        inputs, thresholds, lefts, values, _ = self.to_lists()
+        nodes, waiting = [], [(0, 1)]
         while waiting:
             index, number = waiting.pop()
-            if lefts[index] == index or (splits is not None and index not in splits):
-                yield Node(number, None, 0.0, values[index])
-            else:
-                yield Node(number, inputs[index], thresholds[index], 0.0)
+            nodes.append(Node(number, inputs[index] if index in splits else None, thresholds[index], values[index]))
+            if index in splits:
                 waiting += [(lefts[index], 2 * number), (lefts[index] + 1, 2 * number + 1)]
+        return Tree.from_nodes(nodes)
 
     def __reduce__(self) -> tuple:
         """Hundreds of trees travel with every training pass, and bytes pickle much faster than arrays."""
@@ -76,13 +92,18 @@ class Tree(NamedTuple):
         values, column_start = columns.reshape(-1), self.input.astype(np.intp) * len(rows)
         left, node = self.left.astype(np.intp), np.zeros_like(rows)
         for _ in range(self.depth):
-            node = left[node] + (values[column_start[node] + rows] > self.threshold[node])
+            node = left.take(node) + (values.take(column_start.take(node) + rows) > self.threshold.take(node))
         return node
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self.value[self.route(columns)]
 
 
+def as_columns(inputs: pa.ListArray) -> np.ndarray:
+    """Equally long lists, one per user, as the matrix that trees take."""
+    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
+
+
 def _from_bytes(inputs: bytes, thresholds: bytes, lefts: bytes, values: bytes, depth: int) -> Tree:
     whole, real = partial(np.frombuffer, dtype=np.int32), partial(np.frombuffer, dtype=np.float64)
     return Tree(whole(inputs), real(thresholds), whole(lefts), real(values), depth)

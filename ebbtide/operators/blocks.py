@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from ebbtide.runtime import checkpoint_root, ship_package
 from ebbtide.sources.files import remove_checkpoint
 
-_BLOCK_ROWS = 1 << 15
+_BLOCK_ROWS = 1 << 14
 _MAX_PARTITION_ROWS = 1 << 20
 _MERGE_FAN_IN = 32
 

@@ -22,6 +22,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     then joins the leader with the lowest random priority that any task found for it. That removes a
     constant share of the nodes per step, even on a long chain (Bögeholz, Brand and Todor, 2020), and
     nearly all of them where edges that are close in the graph are close in the table.
+
+    A giant component makes its leader a hot join key. Both sides of those joins are materialized, which
+    is the shape that adaptive execution needs to split a skewed partition.
     """
     spark = edges.sparkSession
     ship_package(spark)
@@ -35,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     for step in count():
         priorities = (F.xxhash64(F.lit(step), end).alias(f"{end}_priority") for end in ("a", "b"))
         stars = materialize(edges.select("a", "b", *priorities).mapInArrow(local_stars, star_schema))
-        parents = stars.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("parent"))
+        parents = materialize(stars.groupBy("node").agg(F.min_by("leader", "priority").alias("parent")))
         membership = parents if membership is None else _follow(membership, "parent", parents)
         links = stars.select(F.col("node").alias("a"), F.col("leader").alias("b"))
         contracted = _follow(_follow(links, "a", parents).distinct(), "b", parents)

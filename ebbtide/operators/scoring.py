@@ -107,7 +107,8 @@ def tier_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def top_risk_users(scored: DataFrame, group: str = "subscription_tier", count: int = 100) -> DataFrame:
     """The ``count`` likeliest churners of each group, numbered by ``risk_rank``.
 
-    Spark applies the rank filter before the shuffle as well, so each task sends ``count`` rows per group.
+    For counts of up to 1000, Spark applies the rank filter before the shuffle as well, so each task sends
+    only that many rows per group.
     """
     riskiest_first = Window.partitionBy(group).orderBy(F.round("churn_probability", 9).desc(), USER)
     return scored.withColumn("risk_rank", F.row_number().over(riskiest_first)).where(F.col("risk_rank") <= count)

@@ -44,7 +44,8 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, path = ["f1", "folds", "cv_f1_mean", "cv_f1_std", "f1_rank"], scratch_folder(spark, "comparisons")
     ranked = metrics.rank_logged_models(table(spark, data_dir, "model_predictions"))
     write_comparison_files(comparisons.comparison_documents(ranked, stored, ["run_id"]), path)
-    files = read_comparison_files(spark, path, "run_id bigint").drop("source")
+    run_id = F.regexp_extract("source", r"/run_id=([^/]+)/[^/]+$", 1).cast("bigint")
+    files = read_comparison_files(spark, path).select(run_id.alias("run_id"), "body")
     whole_numbers = {name: F.col(name).cast("int") for name in ("folds", "f1_rank")}
     read_back = comparisons.model_metrics(comparisons.parse_comparisons(files), stored)
     return read_back.withColumns(whole_numbers).withColumn("is_best", F.col("f1_rank") == 1)

@@ -43,10 +43,10 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.assign_segments(space, _given_centres(space, data_dir)).select(USER, "segment_id", "distance")
 
 
-def refine_segments(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def refine_segments(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """The given centres moved to fit today's users; their ids stay, so segments compare over time."""
     space = points(spark, data_dir)
-    return kmeans.describe_centres(space, kmeans.refine_centres(space, _given_centres(space, data_dir), rounds))
+    return kmeans.describe_centres(space, kmeans.refine_centres(space, _given_centres(space, data_dir), iterations))
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import SEED, USER
 from ebbtide.functions.arithmetic import ratio_or_zero
-from ebbtide.runtime import materialize, ship_package
+from ebbtide.runtime import collect_at_most, ship_package
 from ebbtide.segments.kmeans import assign_segments
 from ebbtide.segments.points import Point, UserPoints
 
+_SMALLEST_PANEL = 100
 _USERS_PER_CHUNK = 16
 
 
@@ -48,23 +49,12 @@ def estimate_silhouettes(
     is bounded by the user's own distance to that centre, so far outliers cannot distort the estimate by
     being in or out of a panel. Segments no larger than a panel are measured exactly.
     """
+    if panel_size < _SMALLEST_PANEL:
+        raise ValueError(f"A panel needs at least {_SMALLEST_PANEL} users")
     spark = points.users.sparkSession
-    assigned = materialize(
-        assign_segments(points, centres).select(USER, "segment_id", "distance", *points.axes)
-    )
-    shuffled = Window.partitionBy("segment_id").orderBy(F.xxhash64(F.lit(seed), USER), USER)
-    drawn = assigned.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= panel_size)
-    members = drawn.groupBy("segment_id").agg(
-        F.sort_array(F.collect_list(F.array(*points.axes))).alias("members"), F.avg("distance").alias("drawn")
-    )
-    segments = assigned.groupBy("segment_id").agg(F.count("*").alias("size"), F.avg("distance").alias("exact"))
+    assigned = assign_segments(points, centres)
     ship_package(spark)
-    panels = spark.sparkContext.broadcast(
-        [
-            _Panel(row.segment_id, row.size, np.array(row.members), row.exact - row.drawn)
-            for row in segments.join(members, "segment_id").collect()
-        ]
-    )
+    panels = spark.sparkContext.broadcast(_draw_panels(assigned, points.axes, panel_size, seed))
 
     @F.arrow_udf("within double, between double")
     def mean_distances(segment_ids: pa.Array, *axes: pa.Array) -> pa.Array:
@@ -86,6 +76,22 @@ def estimate_silhouettes(
     )
 
 
+def _draw_panels(assigned: DataFrame, axes: Sequence[str], panel_size: int, seed: int) -> list[_Panel]:
+    """About ``panel_size`` users per segment, drawn by a hash of their id so that nothing has to be sorted."""
+    segments = sorted(assigned.groupBy("segment_id").agg(F.count("*"), F.avg("distance")).collect())
+    chance = F.coalesce(
+        *(F.when(F.col("segment_id") == segment_id, panel_size / size) for segment_id, size, _ in segments), F.lit(0.0)
+    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), USER), 11) / 2.0**53
+    drawn = assigned.where(draw < chance).select("segment_id", "distance", *axes)
+    members = sorted(collect_at_most(drawn, 2 * panel_size * len(segments), "panel members"))
+    panels = []
+    for segment_id, size, mean_distance in segments:
+        own = np.array([member[1:] for member in members if member.segment_id == segment_id])
+        panels.append(_Panel(segment_id, size, own[:, 1:], mean_distance - own[:, 0].mean()))
+    return panels
+
+
 def _mean_silhouette() -> Column:
     """From ``within``, null for a lone user who then counts 0, and ``between``, null without a rival."""
     within, between = F.col("within"), F.col("between")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.functions.text import escape_name
 from ebbtide.models.ensemble import MAX_NODES, TreeEnsembleModel
 from ebbtide.models.standardizer import StandardizerModel
-from ebbtide.models.trees import Node
+from ebbtide.models.trees import Node, Tree
 from ebbtide.runtime import collect_at_most
 from ebbtide.sources.files import Folder
 
@@ -69,5 +69,5 @@ def model_from_tables(scaler: DataFrame, trees: DataFrame) -> PipelineModel:
             raise ValueError(f"Tree {tree_id} splits on {feature}, which the scaler does not list")
         nodes[tree_id].append(Node(number, split_input, threshold, value))
     tree_ids = sorted(nodes)
-    ensemble = TreeEnsembleModel(trees=[nodes[tree_id] for tree_id in tree_ids], treeIds=tree_ids)
+    ensemble = TreeEnsembleModel.of((Tree.from_nodes(nodes[tree_id]) for tree_id in tree_ids), treeIds=tree_ids)
     return PipelineModel([standardizer, ensemble])

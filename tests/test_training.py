@@ -117,16 +117,18 @@ def test_scoring_without_probabilities_falls_back_to_the_class(spark, users, tmp
     assert scoring.predicted_churn_rate == pytest.approx(scores.churn_prediction.mean())
 
 
-def test_reports_hold_the_comparison_table_and_skip_unreadable_files(spark, tmp_path):
+def test_reports_hold_the_comparison_table_and_skip_unreadable_files(spark, tmp_path, caplog):
     folder = tmp_path / "comparisons"
     folder.mkdir()
     (folder / "whole.json").write_text(json.dumps({"a": {"f1": 0.5, "accuracy": 0.9}, "b": {"f1": 0.7}}, indent=2))
     # Made up for the test: a file that was cut off while being written.
     (folder / "cut.json").write_text('{\n  "a": {"f1": 0.')
+    (folder / "empty.json").touch()
 
     reports = report_on_folder(spark, str(folder), str(tmp_path / "reports"))
 
-    assert (reports.written, reports.unreadable) == (1, 1)
+    assert [row.source.rpartition("/")[2] for row in reports.unreadable.collect()] == ["cut.json"]
+    assert "1 comparison files" in caplog.text and "are empty" in caplog.text
     report = json.loads("".join(path.read_text() for path in (tmp_path / "reports").glob("part-*")))
     assert report.pop("source").endswith("whole.json")
     assert report == {
