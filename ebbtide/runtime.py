@@ -22,24 +22,27 @@ _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may go without a checkpoint folder; it then gets a temporary one.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and context.master.split("[")[0] != "local":
+            if not shared and not is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ebbtide-"))
-        return context.getCheckpointDir()
+    return (shared or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing else uses."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

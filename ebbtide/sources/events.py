@@ -13,7 +13,7 @@ from ebbtide.functions.text import line_position
 from ebbtide.functions.times import format_event_time
 from ebbtide.operators.parsing import parse_event_lines, with_calendar_parts
 from ebbtide.schemas import RAW_EVENT, STORED_EVENT
-from ebbtide.sources.files import Folder
+from ebbtide.sources.files import Folder, replacing
 from ebbtide.sources.keyed_table import KeyedTable
 
 DELIVERY_FOLDERS = "date=*"
@@ -57,7 +57,7 @@ def write_daily_jsonl(events: DataFrame, raw_path: str) -> None:
     raw = events.withColumn("timestamp", format_event_time(time)).select(
         *RAW_EVENT.names, F.coalesce(time.cast("date"), "drop_date").alias("date")
     )
-    raw.hint("rebalance", "date").write.partitionBy("date").json(raw_path, "overwrite")
+    replacing(raw, "date").json(raw_path)
 
 
 def read_daily_jsonl(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -65,26 +65,20 @@ def read_daily_jsonl(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(StructType([*RAW_EVENT, StructField("date", DateType())])).json(raw_path)
 
 
-def by_event_date(events: DataFrame) -> DataFrame:
-    """Arrange rows for a partitioned write: small dates share a task and large ones get several."""
-    return events.hint("rebalance", "event_date")
-
-
 def write_event_table(events: DataFrame, path: str) -> None:
     """Replace the event table at ``path``, with one folder per event date."""
-    by_event_date(with_calendar_parts(events)).write.parquet(path, "overwrite", partitionBy="event_date")
+    replacing(with_calendar_parts(events), "event_date").parquet(path)
 
 
 def write_hourly_event_table(events: DataFrame, path: str) -> None:
     """Replace the event table at ``path``, with one folder per event date and hour."""
-    hourly = with_calendar_parts(events).hint("rebalance", "event_date", "hour")
-    hourly.write.parquet(path, "overwrite", partitionBy=["event_date", "hour"])
+    replacing(with_calendar_parts(events), "event_date", "hour").parquet(path)
 
 
 def rewrite_hourly_date(events: DataFrame, path: str, day: date) -> None:
     """Replace one date of an hourly event table by that date's rows of ``events``."""
     hours = with_calendar_parts(events).where(F.col("event_date") == day).drop("event_date")
-    hours.hint("rebalance", "hour").write.parquet(f"{path}/event_date={day}", "overwrite", partitionBy="hour")
+    replacing(hours, "hour").parquet(f"{path}/event_date={day}")
 
 
 def read_event_table(spark: SparkSession, path: str, schema: StructType = STORED_EVENT) -> DataFrame:

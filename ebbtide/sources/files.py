@@ -1,12 +1,13 @@
-"""Listings and small bookkeeping files on whichever file system a path names (HDFS, S3, local)."""
+"""Listings, partitioned writes and bookkeeping files on whichever file system a path names (HDFS, S3, local)."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark import RDD
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -60,6 +61,16 @@ class Folder:
             raise OSError(f"Could not move {source} to {target} in {self.path}")
 
 
+def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that replaces a whole partitioned table, whichever overwrite mode the session has.
+
+    Small partitions share a task and large ones are split over several, so neither tiny files nor one
+    busy day hold up the write.
+    """
+    arranged = rows.hint("rebalance", *partition_by)
+    return arranged.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def remove_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
     """Delete the files that checkpointing this RDD wrote. The library deletes nothing else."""
     own_files = spark._jvm.org.apache.hadoop.fs.Path(checkpointed.getCheckpointFile())
@@ -78,10 +89,23 @@ class Journal:
 
     def latest(self) -> dict:
         """The last recorded state; empty before the first."""
-        entries = self._folder.names("*.json")
-        return json.loads(self._folder.read(entries[-1])) if entries else {}
+        entries = self._entries()
+        return json.loads(self._folder.read(self._name(entries - 1))) if entries else {}
 
     def record(self, state: dict) -> None:
-        entries = self._folder.names("*.json")
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        self._folder.write(f"{number:010d}.json", json.dumps(state).encode())
+        self._folder.write(self._name(self._entries()), json.dumps(state).encode())
+
+    def _entries(self) -> int:
+        """Counted by bisection, because a long-running stream leaves too many to list for every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_missing)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

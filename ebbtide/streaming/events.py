@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from ebbtide.operators.audits import key_counts
 from ebbtide.operators.parsing import parse_event_lines
 from ebbtide.schemas import EVENT
-from ebbtide.sources.events import by_event_date
 from ebbtide.streaming.repeats import drop_repeats
 
 
 def ingest_writer(lines: DataFrame, table_path: str) -> DataStreamWriter:
     """Parse delivered lines into the date-partitioned event table, observing rows and missing keys."""
-    events = by_event_date(parse_event_lines(lines)).observe("keys", *key_counts())
+    events = parse_event_lines(lines).hint("rebalance", "event_date").observe("keys", *key_counts())
     return events.writeStream.format("parquet").partitionBy("event_date").option("path", table_path)
 
 

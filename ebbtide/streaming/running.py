@@ -12,8 +12,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbtide.runtime import is_local
 from ebbtide.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 _REPORT_EVERY_SECONDS = 10
 _REPORTS_KEPT = 1000
 
@@ -38,21 +40,15 @@ def run_stream(
     with the metrics that the stream observes, and the latest of these reports are returned.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_configured(spark, _STATE_ON_DISK):
+    # A stream keeps its state partitions for life and cannot merge small ones, so they follow the cores.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    with _unless_configured(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
-    reports: deque[dict] = deque(maxlen=_REPORTS_KEPT)
     try:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
-            for progress in query.recentProgress:
-                if "addBatch" in progress.durationMs and (not reports or progress.batchId > reports[-1]["batch"]):
-                    observed = [row.asDict() for row in progress.observedMetrics.values()]
-                    reports.append({"batch": progress.batchId, **{k: v for row in observed for k, v in row.items()}})
-                    log.info("Finished %s", reports[-1])
+        return list(deque(_batch_reports(query), maxlen=_REPORTS_KEPT))
     finally:
         query.stop()
-    return list(reports)
 
 
 def upsert_each_batch(
@@ -86,6 +82,20 @@ def upsert_each_batch(
     return stream.writeStream.outputMode("update").foreachBatch(apply)
 
 
+def _batch_reports(query: StreamingQuery) -> Iterator[dict]:
+    """Wait for the query to end, logging and yielding each batch's number and observed metrics."""
+    last_batch, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
+        for progress in query.recentProgress:
+            if progress.batchId > last_batch and "addBatch" in progress.durationMs:
+                last_batch, report = progress.batchId, {"batch": progress.batchId}
+                for metrics in progress.observedMetrics.values():
+                    report |= metrics.asDict()
+                log.info("Finished %s", report)
+                yield report
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves open; a stream copies them as it starts."""

@@ -96,6 +96,11 @@ def test_a_table_refuses_a_stream_with_another_checkpoint(spark, feed, tmp_path)
     feed.run(writer, [event()])
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run_stream(spark, writer, str(tmp_path / "fresh"))
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, feed, tmp_path):
+    feed.run(hourly_activity_writer(feed.events, feed.table), [event()])
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
