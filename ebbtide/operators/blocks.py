@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark import RDD, StorageLevel
@@ -19,22 +20,22 @@ from ebbtide.sources.files import remove_checkpoint
 _BLOCK_ROWS = 1 << 14
 _MAX_PARTITION_ROWS = 1 << 20
 _MERGE_FAN_IN = 32
+_MAX_COLLECTED_BYTES = 4 << 20
 
 
 class RowBlocks[B]:
     """The rows of a DataFrame, packed into NumPy blocks that stay cached on the executors.
 
     Blocks are checkpointed to shared storage, so a lost executor only has to read its share again.
-    Partitions are no smaller than ``min_partition_rows``, below which merging their partial results
-    would cost more than computing them, and never larger than about a million rows.
+    The rows are spread over all cores, within two limits: a partition has at most about a million rows, and
+    at least ``min_partition_rows``, below which merging partial results costs more than computing them.
     """
 
     def __init__(self, frame: DataFrame, rows: int, pack: Callable[[Sequence[Row]], B], min_partition_rows: int):
         self._spark = frame.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
-        worthwhile = max(1, rows // min_partition_rows)
-        lanes = math.ceil(self._cores / worthwhile)
-        self.partitions = max(self._cores // lanes, math.ceil(rows / _MAX_PARTITION_ROWS))
+        cores_per_partition = math.ceil(self._cores / max(1, rows // min_partition_rows))
+        self.partitions = max(self._cores // cores_per_partition, math.ceil(rows / _MAX_PARTITION_ROWS))
         checkpoint_root(self._spark)
         ship_package(self._spark)
         evenly_spread = frame.repartition(self.partitions).rdd
@@ -51,45 +52,62 @@ class RowBlocks[B]:
         """Replace every block by ``change(block)``, as part of the next pass."""
         self._keep(self._versions[-1].map(change))
 
-    def aggregate[Q, P, A](
+    def aggregate[Q, M, A](
         self,
         questions: Sequence[Q],
-        measure: Callable[[Q, B], P],
-        merge: Callable[[P, P], P],
-        answer: Callable[[Q, P], A],
+        measure: Callable[[Q, B], M],
+        merge: Callable[[M, M], M],
+        answer: Callable[[Q, M], A],
+        measured_bytes: int = 0,
     ) -> list[A]:
         """Answer all ``questions`` in one pass: measure every block, merge the measurements, conclude.
 
-        Measurements are merged on the executors, a bounded number at a time, and only the answers are
-        collected. If there are more cores than partitions, the questions are dealt out over the spare ones.
+        Measurements are merged on the executors, a bounded number at a time, until what is left is small
+        enough to collect; ``measured_bytes`` is their size for one partition, where that matters. Once a
+        question is down to one measurement it is answered on the executor that holds it.
         """
+        count, groups = len(questions), self.partitions
+        totals = self._measure(questions, measure, merge)
+        while groups > 1 and (groups > _MERGE_FAN_IN or groups * measured_bytes > _MAX_COLLECTED_BYTES):
+            groups = math.ceil(groups / _MERGE_FAN_IN)
+            regrouped = totals.map(lambda item: ((item[0][0], item[0][1] // _MERGE_FAN_IN), item[1]))
+            tasks = min(groups * count, self._cores)
+            totals = regrouped.reduceByKey(merge, tasks, partitionFunc=lambda key: key[1] * count + key[0])
+
+        if groups == 1:
+            answered = totals.map(lambda item: (item[0][0], answer(questions[item[0][0]], item[1]))).collectAsMap()
+            answers = [answered[number] for number in range(count)]
+        else:
+            collected = sorted(totals.collect(), key=lambda item: item[0])
+            answers = [
+                answer(question, reduce(merge, (total for (asked, _), total in collected if asked == number)))
+                for number, question in enumerate(questions)
+            ]
+        if groups < self.partitions:
+            totals.cleanShuffleDependencies()
+        self._release(keep=1)
+        return answers
+
+    def _measure[Q, M](self, questions: Sequence[Q], measure: Callable[[Q, B], M], merge: Callable[[M, M], M]) -> RDD:
+        """One measurement per (question number, partition). Cores beyond the partitions share the questions."""
         current, partitions = self._versions[-1], self.partitions
         lanes = max(1, min(len(questions), self._cores // partitions))
 
-        def measure_partition(task: int, blocks: Iterable[B]) -> Iterator[tuple[tuple[int, int], P]]:
+        def measure_partition(task: int, blocks: Iterable[B]) -> Iterator[tuple[tuple[int, int], M]]:
             lane, partition = divmod(task, partitions)
-            totals: dict[int, P] = {}
+            totals: dict[int, M] = {}
             for block in blocks:
                 for number in range(lane, len(questions), lanes):
                     part = measure(questions[number], block)
                     totals[number] = merge(totals[number], part) if number in totals else part
             return (((number, partition), total) for number, total in totals.items())
 
-        copies = current.context.union([current] * lanes) if lanes > 1 else current
-        totals = copies.mapPartitionsWithIndex(measure_partition)
-        groups = partitions
-        while groups > 1:
-            groups = math.ceil(groups / _MERGE_FAN_IN)
-            regrouped = totals.map(lambda item: ((item[0][0], item[0][1] // _MERGE_FAN_IN), item[1]))
-            totals = regrouped.reduceByKey(
-                merge, min(groups * len(questions), self._cores), _dealer(len(questions))
-            )
-        answers = totals.map(lambda item: (item[0][0], answer(questions[item[0][0]], item[1])))
-        by_number = answers.collectAsMap()
-        if partitions > 1:
-            answers.cleanShuffleDependencies()
-        self._release(keep=1)
-        return [by_number[number] for number in range(len(questions))]
+        if lanes == 1:
+            return current.mapPartitionsWithIndex(measure_partition)
+        if not current.isCheckpointed():
+            # Computed ahead, or the lanes of a partition would race to cache it.
+            current.count()
+        return current.context.union([current] * lanes).mapPartitionsWithIndex(measure_partition)
 
     def _keep(self, blocks: RDD) -> None:
         blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
@@ -101,8 +119,3 @@ class RowBlocks[B]:
             blocks = self._versions.pop(0).unpersist()
             if blocks.isCheckpointed():
                 remove_checkpoint(self._spark, blocks)
-
-
-def _dealer(questions: int) -> Callable[[tuple[int, int]], int]:
-    """Numbers (question, group) pairs consecutively, which spreads them evenly over merge tasks."""
-    return lambda key: key[1] * questions + key[0]

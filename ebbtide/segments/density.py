@@ -4,12 +4,16 @@ Space is cut into cells so small that all users of a cell are neighbours. A cell
 each of them a core user becomes one *crowd*; every other user is a *site* of their own. Only sites are
 paired up, and a site can have only so many others nearby, so the work stays linear even when a third of
 all users share one spot. A site is named after its least user id.
+
+Users meet their cell and their site in plain lookups of materialized tables, where adaptive execution
+splits a crowded key.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +50,33 @@ def density_segments(points: UserPoints, radius: float | None = None, min_neighb
     share = F.pmod(F.xxhash64("point"), "shares").alias("share")
     crowd_points = members.where("is_crowd").groupBy("site", share, "point").agg(F.count("*").alias("users"))
     pairs = materialize(_nearby_pairs(sites, grid))
-    reach = materialize(_reach(pairs, crowd_points, grid))
-
-    core = reach.groupBy("site").agg(F.sum("users").alias("neighbours")).where(F.col("neighbours") >= min_neighbours)
-    to_core = materialize(reach.join(core.select(F.col("site").alias("other")), "other", "left_semi"))
-    segments = _components(to_core.join(core, "site", "left_semi"))
-    segments = _join_touching_crowds(segments, pairs, crowd_points, grid)
-
-    outcomes = (
-        to_core.join(segments.withColumnRenamed("site", "other"), "other")
+    reach = _reach(pairs, crowd_points, grid)
+
+    neighbours = reach.groupBy("site").agg(F.sum("users").alias("neighbours"))
+    core = materialize(neighbours.where(F.col("neighbours") >= min_neighbours).select("site"))
+    segments = _join_touching_crowds(_core_segments(reach, core), pairs, crowd_points, grid)
+    borders = (
+        reach.join(core, "site", "left_anti")
+        .join(segments.withColumnRenamed("site", "other"), "other")
         .groupBy("site")
-        .agg(F.min("segment").alias("segment"), F.bool_or(F.col("site") == F.col("other")).alias("is_core"))
+        .agg(F.min("segment").alias("segment"))
     )
-    role = F.when(F.col("is_core"), "core").when(F.isnotnull("segment"), "border").otherwise("noise")
-    return members.join(materialize(outcomes), "site", "left").select(USER, role.alias("role"), "segment")
+    roles = segments.withColumn("role", F.lit("core")).unionByName(borders.withColumn("role", F.lit("border")))
+    return members.join(materialize(roles), "site", "left").select(USER, "role", "segment").fillna({"role": "noise"})
+
+
+class _Box(NamedTuple):
+    """The corners of a box as SQL, with ``{0}`` for the axis. A point is a box with equal corners."""
+
+    low: str
+    high: str
+
+
+_BOX = _Box("low[{0}]", "high[{0}]")
+_OTHER_BOX = _Box("other_low[{0}]", "other_high[{0}]")
+_ANCHOR = _Box("anchor[{0}]", "anchor[{0}]")
+_POINT = _Box("point[{0}]", "point[{0}]")
+_OTHER_POINT = _Box("other_point[{0}]", "other_point[{0}]")
 
 
 @dataclass(frozen=True)
@@ -85,18 +102,10 @@ class _Grid:
         reach = self.radius * (1 + _MARGIN)
         return F.sequence(self.tile(low - reach), self.tile(high + reach))
 
-    def are_near(self, box: tuple[str, str], other: tuple[str, str]) -> Column:
-        """Whether two boxes, each given by its low and high corner, come within the radius."""
-        (low, high), (other_low, other_high) = box, other
-        squared_gaps = (
-            f"pow(greatest({low}[{axis}] - {other_high}[{axis}], {other_low}[{axis}] - {high}[{axis}], 0), 2)"
-            for axis in range(self.dimensions)
-        )
-        return F.sqrt(F.expr(sum_of(squared_gaps))) <= self.radius
-
-
-_BOX, _OTHER_BOX = ("low", "high"), ("other_low", "other_high")
-_ANCHOR, _POINT, _OTHER_POINT = ("anchor", "anchor"), ("point", "point"), ("other_point", "other_point")
+    def are_near(self, box: _Box, other: _Box) -> Column:
+        """Whether two boxes come within the radius of each other."""
+        squared_gap = f"pow(greatest({box.low} - {other.high}, {other.low} - {box.high}, 0), 2)"
+        return F.sqrt(F.expr(sum_of(map(squared_gap.format, range(self.dimensions))))) <= self.radius
 
 
 def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[DataFrame, DataFrame]:
@@ -130,40 +139,66 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
 
 
 def _nearby_pairs(sites: DataFrame, grid: _Grid) -> DataFrame:
-    """Every site with each site, itself included, whose box comes within the radius of its own."""
-    tiles = [f"tile_{axis}" for axis in range(grid.dimensions)]
-    visitors = sites
+    """Every site with each ``other``, itself included, whose box comes within the radius of its own.
+
+    For two single users that already makes them neighbours. Where the other is a crowd its points have yet
+    to be looked at, so only those pairs keep their ``geometry``. A single user and a crowd are paired once,
+    in that order.
+    """
+    axes = range(grid.dimensions)
+    tiles = [f"tile_{axis}" for axis in axes]
+    # A join compares plain numbers several times faster than elements of arrays.
+    flat = sites.withColumns({f"{corner}_{axis}": F.col(corner)[axis] for corner in ("low", "high") for axis in axes})
+    visitors = flat
     for axis, tile in enumerate(tiles):
         visitors = visitors.withColumn(tile, F.explode(grid.tiles_in_reach(F.col("low")[axis], F.col("high")[axis])))
-    residents = sites.select(
+    residents = flat.select(
         *(grid.tile(F.col("low")[axis]).alias(tile) for axis, tile in enumerate(tiles)),
-        F.col("site").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("is_crowd", "shares", "low", "high")),
+        *(F.col(name).alias("other" if name == "site" else f"other_{name}") for name in flat.columns),
     )
-    return visitors.join(residents, tiles).where(grid.are_near(_BOX, _OTHER_BOX)).drop(*tiles)
+    geometry = F.struct("is_crowd", "anchor", "shares", "low", "high", "other_shares", "other_low", "other_high")
+    return (
+        visitors.join(residents, tiles)
+        .where(grid.are_near(_Box("low_{0}", "high_{0}"), _Box("other_low_{0}", "other_high_{0}")))
+        .where(F.col("other_is_crowd") | ~F.col("is_crowd"))
+        .select("site", "other", F.when(F.col("other_is_crowd"), geometry).alias("geometry"))
+    )
+
+
+def _pairs_with_crowds(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.isnotnull("geometry")).select("site", "other", "geometry.*")
 
 
 def _reach(pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
-    """How many ``users`` of the ``other`` site are neighbours of a site's anchor, where any are."""
-    single_users = pairs.where(~F.col("other_is_crowd")).select("site", "other", F.lit(1).alias("users"))
+    """How many ``users`` of the ``other`` site are neighbours of a site's anchor, where any are.
+
+    ``is_mutual`` marks the rows that also occur the other way round.
+    """
+    single_users = pairs.where(F.isnull("geometry")).selectExpr("site", "other", "1 AS users", "true AS is_mutual")
     in_crowds = (
-        pairs.where(F.col("other_is_crowd") & grid.are_near(_ANCHOR, _OTHER_BOX))
+        _pairs_with_crowds(pairs)
+        .where(grid.are_near(_ANCHOR, _OTHER_BOX))
         .withColumn("share", _each_share("other_shares"))
         .join(crowd_points.withColumnRenamed("site", "other"), ["other", "share"])
         .where(grid.are_near(_ANCHOR, _POINT))
         .groupBy("site", "other")
-        .agg(F.sum("users").alias("users"))
+        .agg(F.sum("users").alias("users"), F.lit(False).alias("is_mutual"))
     )
-    return single_users.unionByName(in_crowds)
+    return single_users.unionByName(materialize(in_crowds))
 
 
 def _each_share(shares: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(shares) - 1))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.select(F.col("site").alias("a"), F.col("other").alias("b"))
-    return materialize(connected_components(edges).toDF("site", "segment"))
+def _core_segments(reach: DataFrame, core: DataFrame) -> DataFrame:
+    """Each core site with the least site that chains of ``reach`` connect it to."""
+    links = (
+        reach.where(~F.col("is_mutual") | (F.col("site") <= F.col("other")))
+        .join(core, "site", "left_semi")
+        .join(core.toDF("other"), "other", "left_semi")
+    )
+    return materialize(connected_components(links.select("site", "other").toDF("a", "b")).toDF("site", "segment"))
 
 
 def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
@@ -174,7 +209,8 @@ def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: D
     """
     other_segments = segments.toDF("other", "other_segment")
     undecided = materialize(
-        pairs.where(F.col("is_crowd") & F.col("other_is_crowd") & (F.col("site") < F.col("other")))
+        _pairs_with_crowds(pairs)
+        .where(F.col("is_crowd") & (F.col("site") < F.col("other")))
         .join(segments, "site")
         .join(other_segments, "other")
         .where(F.col("segment") != F.col("other_segment"))
