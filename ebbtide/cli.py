@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -17,13 +17,14 @@ from ebbtide.functions.times import utc_now
 from ebbtide.jobs import end_to_end, features, ingest, merge, refresh, report, score, segment, train
 from ebbtide.models.training import standard_models
 from ebbtide.operators.features import Categories
+from ebbtide.plans.catalogue import ready_made_queries
 from ebbtide.sources import accounts, events
 from ebbtide.sources.models import load_model
 from ebbtide.streaming import activity, inactivity, users
 from ebbtide.streaming.events import deduplicating_writer, ingest_writer
 from ebbtide.streaming.running import run_stream
 
-type Job = Callable[[SparkSession, argparse.Namespace], object]
+Job = Callable[[SparkSession, argparse.Namespace], object]
 
 _ARGUMENTS = {
     "raw": {"help": "folder of date=YYYY-MM-DD deliveries of JSON lines"},
@@ -39,13 +40,13 @@ _ARGUMENTS = {
     "scores": {"help": "scored table"},
     "output": {"help": "output folder"},
     "checkpoint": {"help": "the stream's checkpoint folder, on shared storage"},
-    "name": {"help": "module and function in ebbtide.plans, such as scoring.top_risk_users"},
+    "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "see --list-queries"},
     "data": {"help": "folder of Parquet tables"},
     "--history": {"help": "event table to start from, if the merged table does not exist yet"},
     "--initial": {"help": "user dimension to start from, if the user table does not exist yet"},
     "--segments": {"help": "segmented table, read instead of the feature table if it exists"},
     "--output": {"help": "write the result here as Parquet instead of showing it"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the time that recency is measured to; default now"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the time that recency is measured to"},
     "--date": {"type": date.fromisoformat, "help": "rewrite only this date"},
     "--cutoffs": {"type": date.fromisoformat, "nargs": "+", "required": True, "metavar": "DATE"},
     "--event-types": {"nargs": "+", "default": defaults.EVENT_TYPES, "metavar": "TYPE"},
@@ -66,7 +67,8 @@ _ARGUMENTS = {
 }
 
 _parser = argparse.ArgumentParser(prog="ebbtide", description="Churn analytics jobs on Spark.")
-_commands = _parser.add_subparsers(required=True, metavar="command")
+_parser.add_argument("--list-queries", action="store_true", help="describe the ready-made queries and exit")
+_commands = _parser.add_subparsers(metavar="command")
 
 
 def _command(name: str, arguments: str) -> Callable[[Job], Job]:
@@ -258,11 +260,13 @@ def _stream_inactivity(spark, args):
     run_stream(spark, writer, args.checkpoint, args.interval)
 
 
-@_command("query", "name data --output")
+@_command("query", "name data --as-of --output")
 def _query(spark, args):
-    """Run one of the ready-made queries on a folder of tables."""
-    module, _, function = args.name.rpartition(".")
-    result = getattr(importlib.import_module(f"ebbtide.plans.{module}"), function)(spark, args.data)
+    """Run a ready-made query on a folder of tables."""
+    query = ready_made_queries()[args.name]
+    if args.as_of and "as_of" not in inspect.signature(query).parameters:
+        _parser.error(f"{args.name} takes no --as-of")
+    result = query(spark, args.data, **({"as_of": args.as_of} if args.as_of else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -271,6 +275,11 @@ def _query(spark, args):
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser.parse_args(argv)
+    if args.list_queries:
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in ready_made_queries().items()))
+        return
+    if "job" not in args:
+        _parser.error("a command is required")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ebbtide").setLevel(logging.INFO)
     args.job(SparkSession.builder.appName("ebbtide").getOrCreate(), args)

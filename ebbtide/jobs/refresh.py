@@ -21,12 +21,11 @@ from ebbtide.operators.features import (
     summarize,
 )
 from ebbtide.runtime import collect_at_most
+from ebbtide.sources.events import MAX_DELIVERIES
 from ebbtide.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_MAX_DELIVERIES = 100_000
-
 
 class FeatureState:
     """What later refreshes need to know per user: their summary, and the pages, devices and dates seen.
@@ -49,7 +48,7 @@ class FeatureState:
         if notes["categories"] != categories:
             raise ValueError(f"The feature state at {self._path} counts other event types or channels")
         known = notes["deliveries"].get(source, [])
-        offered = collect_at_most(events.select("drop_date").distinct(), _MAX_DELIVERIES, "deliveries")
+        offered = collect_at_most(events.select("drop_date").distinct(), MAX_DELIVERIES, "deliveries")
         if any(day is None for (day,) in offered):
             raise ValueError("Every event needs a drop_date to be taken in exactly once")
         added = sorted(day for (day,) in offered if day.isoformat() not in known)

@@ -33,7 +33,7 @@ from ebbtide.models.ensemble import TreeEnsembleModel, apply_ensembles
 from ebbtide.models.naive_bayes import GaussianNaiveBayes
 from ebbtide.models.stages import require_both_classes
 from ebbtide.models.standardizer import Standardizer
-from ebbtide.operators.features import model_inputs
+from ebbtide.operators.features import Categories, model_inputs
 from ebbtide.operators.frames import small_table, union_all, with_every_value
 from ebbtide.operators.metrics import classification_metrics, confusion_counts, f1_score, roc_auc
 from ebbtide.operators.splits import assign_folds, is_holdout
@@ -61,6 +61,11 @@ def fit_model(users: DataFrame, classifier: Estimator) -> PipelineModel:
     return PipelineModel([scaler, classifier.fit(scaler.transform(with_label(users)))])
 
 
+def categories_of(model: PipelineModel) -> Categories:
+    """The event types and channels that a fitted model needs features for."""
+    return Categories.counted_by(model.stages[0].getInputCols())
+
+
 def predict(model: PipelineModel, users: DataFrame) -> DataFrame:
     """Add ``prediction`` and the class-1 ``probability``, which is null if the model gives none."""
     scored = model.transform(users)
@@ -146,9 +151,7 @@ def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:
     return per_model.withColumn("cv_f1_mean", mean).withColumn("cv_f1_std", F.sqrt(scatter / folds))
 
 
-def cross_validate(
-    users: DataFrame, classifier: Estimator, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
+def cross_validate(users: DataFrame, classifier: Estimator, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Every user's out-of-fold prediction, with the F1 of their fold and its mean and deviation."""
     dealt = materialize(assign_folds(materialize(users), folds, holdout_fraction=0.0, seed=seed))
     fits = fit_folds(dealt, {"classifier": classifier}, range(folds))
@@ -185,6 +188,8 @@ def compare_models(
     """
     if not models:
         raise ValueError("There are no models to compare")
+    if folds == 1 or (folds == 0 and choose_by.startswith("cv_")):
+        raise ValueError("Cross-validation needs at least two folds")
     dealt = materialize(assign_folds(users, max(folds, 1), holdout_fraction, seed))
     require_both_classes(dict(dealt.where(~is_holdout()).groupBy(LABEL).count().collect()))
     fits = fit_folds(dealt, models, [HOLDOUT, *range(folds)])

@@ -9,7 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import islice
+from typing import Generic, TypeVar
 
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
@@ -17,13 +18,19 @@ from pyspark.sql import DataFrame, Row
 from ebbtide.runtime import checkpoint_root, ship_package
 from ebbtide.sources.files import remove_checkpoint
 
+# A block, a question, a measurement and an answer.
+B = TypeVar("B")
+Q = TypeVar("Q")
+M = TypeVar("M")
+A = TypeVar("A")
+
 _BLOCK_ROWS = 1 << 14
 _MAX_PARTITION_ROWS = 1 << 20
 _MERGE_FAN_IN = 32
 _MAX_COLLECTED_BYTES = 4 << 20
 
 
-class RowBlocks[B]:
+class RowBlocks(Generic[B]):
     """The rows of a DataFrame, packed into NumPy blocks that stay cached on the executors.
 
     Blocks are checkpointed to shared storage, so a lost executor only has to read its share again.
@@ -38,9 +45,14 @@ class RowBlocks[B]:
         self.partitions = max(self._cores // cores_per_partition, math.ceil(rows / _MAX_PARTITION_ROWS))
         checkpoint_root(self._spark)
         ship_package(self._spark)
-        evenly_spread = frame.repartition(self.partitions).rdd
+
+        def pack_partition(partition: Iterable[Row]) -> Iterator[B]:
+            remaining = iter(partition)
+            while block := list(islice(remaining, _BLOCK_ROWS)):
+                yield pack(block)
+
         self._versions: list[RDD] = []
-        self._keep(evenly_spread.mapPartitions(lambda part: map(pack, batched(part, _BLOCK_ROWS))))
+        self._keep(frame.repartition(self.partitions).rdd.mapPartitions(pack_partition))
 
     def __enter__(self) -> RowBlocks[B]:
         return self
@@ -52,7 +64,7 @@ class RowBlocks[B]:
         """Replace every block by ``change(block)``, as part of the next pass."""
         self._keep(self._versions[-1].map(change))
 
-    def aggregate[Q, M, A](
+    def aggregate(
         self,
         questions: Sequence[Q],
         measure: Callable[[Q, B], M],
@@ -88,7 +100,7 @@ class RowBlocks[B]:
         self._release(keep=1)
         return answers
 
-    def _measure[Q, M](self, questions: Sequence[Q], measure: Callable[[Q, B], M], merge: Callable[[M, M], M]) -> RDD:
+    def _measure(self, questions: Sequence[Q], measure: Callable[[Q, B], M], merge: Callable[[M, M], M]) -> RDD:
         """One measurement per (question number, partition). Cores beyond the partitions share the questions."""
         current, partitions = self._versions[-1], self.partitions
         lanes = max(1, min(len(questions), self._cores // partitions))

@@ -42,6 +42,15 @@ class Categories:
     event_types: tuple[str, ...] = EVENT_TYPES
     channels: tuple[str, ...] = CHANNELS
 
+    @classmethod
+    def counted_by(cls, inputs: Sequence[str]) -> Categories:
+        """The categories behind a model's input columns, so that its features can be built again."""
+
+        def after(prefix: str) -> tuple[str, ...]:
+            return tuple(unescape_name(name.removeprefix(prefix)) for name in inputs if name.startswith(prefix))
+
+        return cls(event_types=after("count_"), channels=after("channel_"))
+
 
 CATEGORIES = Categories()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ebbtide.models.training import with_label
 from ebbtide.operators import comparisons, metrics
 from ebbtide.operators.sketches import approximate_roc_auc
 from ebbtide.operators.splits import is_holdout
-from ebbtide.plans.tables import features, table
+from ebbtide.plans.tables import HISTORY_END, features, table
 from ebbtide.runtime import scratch_folder
 from ebbtide.sources.comparisons import read_comparison_files, write_comparison_files
 from ebbtide.sources.models import load_model
@@ -62,7 +64,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.leaderboard(comparisons.parse_comparisons(table(spark, data_dir, "comparison_files")))
 
 
-def ensemble_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_loss_curve(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Loss and accuracy of the model in use on today's users, tree by tree, to choose how many to keep."""
     scaler, ensemble = load_model(spark, data_dir).stages
-    return ensemble.loss_curve(scaler.transform(with_label(features(spark, data_dir))))
+    return ensemble.loss_curve(scaler.transform(with_label(features(spark, data_dir, as_of))))

@@ -13,6 +13,7 @@ from ebbtide.jobs.features import build_feature_table, write_snapshots
 from ebbtide.jobs.refresh import FeatureState, refresh_feature_table
 from ebbtide.operators import audits, feature_checks, sketches
 from ebbtide.operators import features as feature_operators
+from ebbtide.operators.features import Categories
 from ebbtide.operators.parsing import parse_event_lines
 from ebbtide.operators.periods import Period
 from ebbtide.plans.ingestion import FIRST_LOAD_END
@@ -75,20 +76,20 @@ def refresh_user_features(spark: SparkSession, data_dir: str, as_of: datetime =
     return refresh_feature_table(state, delivered.where(~in_first_load), accounts, features_path, as_of)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Each user's label and ordered input vector, stored with the input names in the column's metadata."""
-    matrix = feature_operators.feature_matrix(features(spark, data_dir))
+    matrix = feature_operators.feature_matrix(features(spark, data_dir, as_of))
     return write_user_table(matrix, scratch_folder(spark, "feature-matrix"))
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Range, mean, deviation and zeros of every model input, to spot constant or outlier-ridden ones."""
-    return feature_checks.feature_summary(features(spark, data_dir))
+    return feature_checks.feature_summary(features(spark, data_dir, as_of))
 
 
-def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_auc(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """How well each input alone separates churners from stayers, to find drivers of churn and leaks."""
-    return feature_checks.feature_auc(features(spark, data_dir))
+    return feature_checks.feature_auc(features(spark, data_dir, as_of))
 
 
 def feature_drift(
@@ -101,12 +102,12 @@ def feature_drift(
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types and channels that the model in use has no input for."""
     inputs = scaler_from_table(read_scaler_table(spark, data_dir)).getInputCols()
-    return audits.unseen_categories(table(spark, data_dir, "event_log"), inputs)
+    return audits.unseen_categories(table(spark, data_dir, "event_log"), Categories.counted_by(inputs))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Estimated percentiles 1 to 99 of every model input."""
-    return sketches.feature_percentiles(features(spark, data_dir))
+    return sketches.feature_percentiles(features(spark, data_dir, as_of))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

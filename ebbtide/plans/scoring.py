@@ -19,16 +19,17 @@ from ebbtide.runtime import scratch_folder
 from ebbtide.sources.models import load_model
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Every user's churn prediction, probability and risk tier, from the stored scored table."""
-    result = build_scored_table(spark, store_features(spark, data_dir), data_dir, scratch_folder(spark, "scores"))
+    features_path, scores_path = store_features(spark, data_dir, as_of), scratch_folder(spark, "scores")
+    result = build_scored_table(spark, features_path, model_path=data_dir, scores_path=scores_path)
     return result.table.select(USER, "subscription_tier", LABEL, *scoring.SCORE_COLUMNS)
 
 
 def rescore_new_activity(spark: SparkSession, data_dir: str, as_of: datetime = DELIVERIES_END) -> DataFrame:
     """The scored table after rescoring just the users in the new deliveries, with their previous tier."""
     model, scores_path = load_model(spark, data_dir), scratch_folder(spark, "scores")
-    upsert_scores(features(spark, data_dir), model, scores_path, HISTORY_END.date())
+    upsert_scores(features(spark, data_dir, HISTORY_END), model, scores_path, HISTORY_END.date())
     history, accounts = table(spark, data_dir, "event_log"), table(spark, data_dir, "user_accounts")
     delivered = parse_event_lines(table(spark, data_dir, "event_lines"))
     return rescore_active_users(history, delivered, accounts, model, scores_path, as_of)
@@ -45,35 +46,37 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.tier_distribution(risk_tiers(spark, data_dir), MODEL_OF_RUN)
 
 
-def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_calibration(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The risk tiers against known outcomes: predicted and observed churn, and lift."""
-    labelled = labelled_only(features(spark, data_dir), table(spark, data_dir, "user_accounts"))
+    labelled = labelled_only(features(spark, data_dir, as_of), table(spark, data_dir, "user_accounts"))
     return scoring.tier_calibration(scoring.score_users(labelled, load_model(spark, data_dir)))
 
 
-def risk_tier_migration(spark: SparkSession, data_dir: str, days_between: int = 7) -> DataFrame:
+def risk_tier_migration(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, days_between: int = 7
+) -> DataFrame:
     """How users moved between risk tiers since the scoring of a week before."""
-    model, earlier = load_model(spark, data_dir), HISTORY_END - timedelta(days_between)
+    model, earlier = load_model(spark, data_dir), as_of - timedelta(days_between)
     delivered_by_then = table(spark, data_dir, "event_log").where(F.col("drop_date") < earlier.date())
     features_then = user_features(delivered_by_then, table(spark, data_dir, "user_accounts"), earlier)
     return scoring.tier_migration(
-        scoring.score_users(features_then, model), scoring.score_users(features(spark, data_dir), model)
+        scoring.score_users(features_then, model), scoring.score_users(features(spark, data_dir, as_of), model)
     )
 
 
-def top_risk_users(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def top_risk_users(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, count: int = 100) -> DataFrame:
     """The likeliest churners of each subscription tier, for retention work."""
-    return scoring.top_risk_users(scored(spark, data_dir), count=count).select(
+    return scoring.top_risk_users(scored(spark, data_dir, as_of), count=count).select(
         "subscription_tier", "risk_rank", USER, "churn_probability", "risk_tier", "total_revenue", "recency_days"
     )
 
 
-def risk_by_account_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_by_account_group(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Predicted churn and revenue at risk by subscription tier and country."""
-    return scoring.risk_by_account_group(scored(spark, data_dir), table(spark, data_dir, "user_accounts"))
+    return scoring.risk_by_account_group(scored(spark, data_dir, as_of), table(spark, data_dir, "user_accounts"))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The headline figures of a run in one row."""
     events, accounts = table(spark, data_dir, "event_log"), table(spark, data_dir, "user_accounts")
-    return scoring.run_summary(events, accounts, scored(spark, data_dir))
+    return scoring.run_summary(events, accounts, scored(spark, data_dir, as_of))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.defaults import LABEL, SEGMENT_INPUTS, USER
 from ebbtide.jobs.segment import build_segment_table
 from ebbtide.operators.scoring import risk_mix, score_users
-from ebbtide.plans.tables import features, points, store_features, table
+from ebbtide.plans.tables import HISTORY_END, features, points, store_features, table
 from ebbtide.runtime import materialize, scratch_folder
 from ebbtide.segments import density, kmeans, silhouette, sweep
 from ebbtide.segments.points import Point, UserPoints, user_points
@@ -25,15 +26,16 @@ def standardize_segment_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.users.select(USER, *space.axes)
 
 
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_users(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Each user's k-means segment, from the stored segmented table."""
-    segmented = build_segment_table(spark, store_features(spark, data_dir), scratch_folder(spark, "segments"))
+    features_path, segments_path = store_features(spark, data_dir, as_of), scratch_folder(spark, "segments")
+    segmented = build_segment_table(spark, features_path, segments_path)
     return segmented.table.select(USER, *SEGMENT_INPUTS, LABEL, "cluster")
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Size, churn rate and mean behaviour of each k-means segment."""
-    users = materialize(features(spark, data_dir).select(USER, LABEL, *SEGMENT_INPUTS))
+    users = materialize(features(spark, data_dir, as_of).select(USER, LABEL, *SEGMENT_INPUTS))
     return kmeans.segment_profiles(kmeans.segment_users(users))
 
 
@@ -67,9 +69,9 @@ def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.density_segments(points(spark, data_dir))
 
 
-def segment_risk_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_risk_mix(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """How churn risk and revenue are spread within each given segment."""
-    space = user_points(materialize(features(spark, data_dir)))
+    space = user_points(materialize(features(spark, data_dir, as_of)))
     assigned = kmeans.assign_segments(space, _given_centres(space, data_dir))
     return risk_mix(score_users(assigned, load_model(spark, data_dir)), "segment_id")
 

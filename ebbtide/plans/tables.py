@@ -53,27 +53,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def behaviour(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
-    """The features that come from events alone."""
-    return behaviour_features(summarize(table(spark, data_dir, "event_log")), moment(as_of))
-
-
-def features(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return user_features(table(spark, data_dir, "event_log"), table(spark, data_dir, "user_accounts"), as_of)
 
 
-def store_features(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> str:
+def store_features(spark: SparkSession, data_dir: str, as_of: datetime) -> str:
     """Write the feature table to scratch space and return its path."""
     path = scratch_folder(spark, "features")
     build_feature_table(spark, table_path(data_dir, "event_log"), table_path(data_dir, "user_accounts"), path, as_of)
     return path
 
 
-def scored(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+def scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """Every user's features and their scores under the model in use."""
     return score_users(features(spark, data_dir, as_of), load_model(spark, data_dir))
 
 
 def points(spark: SparkSession, data_dir: str) -> UserPoints:
     """Every user in the standardized space of the segmentation inputs."""
-    return user_points(materialize(behaviour(spark, data_dir).select(USER, *SEGMENT_INPUTS)))
+    behaviour = behaviour_features(summarize(table(spark, data_dir, "event_log")), moment(HISTORY_END))
+    return user_points(materialize(behaviour.select(USER, *SEGMENT_INPUTS)))

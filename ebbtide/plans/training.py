@@ -21,7 +21,7 @@ from ebbtide.operators.features import labelled_only, model_inputs, with_account
 from ebbtide.operators.frames import small_table, union_all
 from ebbtide.operators.scoring import SCORE_COLUMNS
 from ebbtide.operators.splits import assign_folds, is_holdout
-from ebbtide.plans.tables import DELIVERIES_END, features, store_features, table
+from ebbtide.plans.tables import DELIVERIES_END, HISTORY_END, features, store_features, table
 from ebbtide.runtime import materialize, scratch_folder
 from ebbtide.sources.accounts import write_accounts_csv
 from ebbtide.sources.models import load_model, save_model
@@ -41,17 +41,17 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS, see
     return assign_folds(_labels(spark, data_dir), folds, seed=seed)
 
 
-def scale_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_model_inputs(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Everyone's inputs under a scaler that was fitted on training users only, saved and reloaded."""
-    users = _dealt_features(spark, data_dir)
+    users = _dealt_features(spark, data_dir, as_of)
     scaler = Standardizer(inputCols=model_inputs(users)).fit(users.where(~is_holdout()))
     scaled = _saved_and_reloaded(spark, PipelineModel([scaler])).transform(users)
     return scaled.select(USER, LABEL, _is_test(), vector_to_array("features").alias("scaled"))
 
 
-def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_fit(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """The parameters of the naive Bayes baseline, fitted on users whose label is known."""
-    users = materialize(_labelled_features(spark, data_dir))
+    users = materialize(_labelled_features(spark, data_dir, as_of))
     scaler = Standardizer(inputCols=model_inputs(users)).fit(users)
     figures = GaussianNaiveBayes().class_figures(scaler.transform(training.with_label(users)))
     inputs, everyone = scaler.getInputCols(), sum(row.users for row in figures if row.input == 0)
@@ -63,9 +63,9 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, parameters, schema)
 
 
-def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_scores(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Everyone's score under the naive Bayes baseline, after saving and reloading it with its scaler."""
-    users = materialize(features(spark, data_dir))
+    users = materialize(features(spark, data_dir, as_of))
     labelled = labelled_only(users, table(spark, data_dir, "user_accounts"))
     model = _saved_and_reloaded(spark, training.fit_model(labelled, GaussianNaiveBayes()))
     return model.transform(users).select(
@@ -76,43 +76,45 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cross_validate(spark: SparkSession, data_dir: str, classifier: Estimator | None = None) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, classifier: Estimator | None = None
+) -> DataFrame:
     """Out-of-fold predictions and F1 scores on the labelled users; of naive Bayes by default."""
-    validated = training.cross_validate(_labelled_features(spark, data_dir), classifier or GaussianNaiveBayes())
+    validated = training.cross_validate(_labelled_features(spark, data_dir, as_of), classifier or GaussianNaiveBayes())
     prediction = F.col("prediction").alias("churn_prediction")
     return validated.select(USER, LABEL, "fold", prediction, "fold_f1", "cv_f1_mean", "cv_f1_std")
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def gradient_boosting(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, **settings) -> DataFrame:
     """Predictions of gradient-boosted regression trees, for training and holdout users."""
-    return _train_and_predict(spark, data_dir, GradientBoosting(**settings))
+    return _train_and_predict(spark, data_dir, as_of, GradientBoosting(**settings))
 
 
-def boost_depthwise(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def boost_depthwise(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, **settings) -> DataFrame:
     """Predictions of regularized second-order boosting, for training and holdout users."""
-    return _train_and_predict(spark, data_dir, DepthwiseBoosting(**settings))
+    return _train_and_predict(spark, data_dir, as_of, DepthwiseBoosting(**settings))
 
 
-def boost_leafwise(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def boost_leafwise(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, **settings) -> DataFrame:
     """Predictions of best-leaf-first second-order boosting, for training and holdout users."""
-    return _train_and_predict(spark, data_dir, LeafwiseBoosting(**settings))
+    return _train_and_predict(spark, data_dir, as_of, LeafwiseBoosting(**settings))
 
 
-def adaboost(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def adaboost(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, **settings) -> DataFrame:
     """Predictions of AdaBoost over one-split trees, for training and holdout users."""
-    return _train_and_predict(spark, data_dir, AdaBoost(**settings))
+    return _train_and_predict(spark, data_dir, as_of, AdaBoost(**settings))
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Holdout and cross-validation metrics of the five standard classifiers; the best one is saved."""
     outputs = scratch_folder(spark, "model"), scratch_folder(spark, "comparison")
-    return train_models(spark, store_features(spark, data_dir), *outputs).table.select(
+    return train_models(spark, store_features(spark, data_dir, as_of), *outputs).table.select(
         *("model", "model_order", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "roc_auc"),
         *("fold_f1", "cv_f1_mean", "cv_f1_std", "is_best"),
     )
 
 
-def custom_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_model_comparison(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Three rules of thumb put through the comparison job, with every user's prediction under each."""
     rules = {
         "majority": MajorityClass(),
@@ -120,7 +122,7 @@ def custom_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "tier_rate": GroupRate(inputCol="subscription_tier_encoded"),
     }
     outputs = scratch_folder(spark, "model"), scratch_folder(spark, "comparison")
-    comparison = train_models(spark, store_features(spark, data_dir), *outputs, models=rules, folds=0)
+    comparison = train_models(spark, store_features(spark, data_dir, as_of), *outputs, models=rules, folds=0)
     predictions = union_all(
         training.predict(model, comparison.users).select(F.lit(name).alias("model"), *_prediction_columns())
         for name, model in comparison.models.items()
@@ -149,12 +151,12 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_account_features(users, table(spark, data_dir, "user_accounts")).select(USER, LABEL))
 
 
-def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_only(features(spark, data_dir), table(spark, data_dir, "user_accounts"))
+def _labelled_features(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return labelled_only(features(spark, data_dir, as_of), table(spark, data_dir, "user_accounts"))
 
 
-def _dealt_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(assign_folds(materialize(features(spark, data_dir))))
+def _dealt_features(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return materialize(assign_folds(materialize(features(spark, data_dir, as_of))))
 
 
 def _saved_and_reloaded(spark: SparkSession, model: PipelineModel) -> PipelineModel:
@@ -163,8 +165,8 @@ def _saved_and_reloaded(spark: SparkSession, model: PipelineModel) -> PipelineMo
     return load_model(spark, path)
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, classifier: Estimator) -> DataFrame:
-    users = _dealt_features(spark, data_dir)
+def _train_and_predict(spark: SparkSession, data_dir: str, as_of: datetime, classifier: Estimator) -> DataFrame:
+    users = _dealt_features(spark, data_dir, as_of)
     model = _saved_and_reloaded(spark, training.fit_model(users.where(~is_holdout()), classifier))
     return training.predict(model, users).select(_prediction_columns())
 

@@ -12,12 +12,16 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbtide.sources.files import Folder
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -59,7 +63,7 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, under the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

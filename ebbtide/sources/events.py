@@ -18,14 +18,16 @@ from ebbtide.sources.keyed_table import KeyedTable
 
 DELIVERY_FOLDERS = "date=*"
 DELIVERY_FILES = "*.{jsonl,json,txt}{,.gz,.bz2,.zst}"
+# There is one delivery a day, so more than this points to damaged dates.
+MAX_DELIVERIES = 100_000
 
 
 def list_deliveries(spark: SparkSession, raw_path: str) -> list[str]:
-    """Names of the ``date=YYYY-MM-DD`` folders under ``raw_path``."""
+    """Names of the ``date=YYYY-MM-DD`` folders under ``raw_path`` that hold a delivery file."""
     raw = Folder(spark, raw_path)
     if not raw.exists():
         raise FileNotFoundError(f"No raw event folder at {raw_path}")
-    return raw.names(DELIVERY_FOLDERS)
+    return [name for name in raw.names(DELIVERY_FOLDERS) if raw.has(f"{name}/{DELIVERY_FILES}")]
 
 
 def read_delivery_lines(
@@ -77,14 +79,19 @@ def write_hourly_event_table(events: DataFrame, path: str) -> None:
 
 def rewrite_hourly_date(events: DataFrame, path: str, day: date) -> None:
     """Replace one date of an hourly event table by that date's rows of ``events``."""
-    hours = with_calendar_parts(events).where(F.col("event_date") == day).drop("event_date")
+    dated = events if "event_date" in events.columns else with_calendar_parts(events)
+    hours = with_calendar_parts(dated.where(F.col("event_date") == day)).drop("event_date")
     replacing(hours, "hour").parquet(f"{path}/event_date={day}")
 
 
 def read_event_table(spark: SparkSession, path: str, schema: StructType = STORED_EVENT) -> DataFrame:
-    """Read a daily, hourly or merged event table. Filters on ``event_date`` skip whole folders."""
+    """Read a daily, hourly, merged or unpartitioned event table. Filters on ``event_date`` skip its folders."""
     merged = KeyedTable(spark, path)
-    events = merged.read() if merged.exists() else spark.read.schema(schema).parquet(path)
+    if merged.exists():
+        return merged.read().select(schema.names)
+    events = spark.read.schema(schema).parquet(path)
+    if "event_timestamp" in schema.names and not Folder(spark, path).has("event_date=*"):
+        events = with_calendar_parts(events)
     return events.select(schema.names)
 
 

@@ -28,6 +28,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 
+    def has(self, pattern: str) -> bool:
+        """Whether any name matches a glob."""
+        return bool(self._files.globStatus(self._at(pattern)))
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names that match a glob, which may span several levels."""
         levels = pattern.count("/") + 1

@@ -83,6 +83,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, earlier_folders: list[str], notes: dict) -> None:
         if not self._keys:
             raise ValueError("A keyed table needs its key columns to be written")
+        if Folder(self.spark, self.path).has("{*.parquet,*.csv,*=*}"):
+            raise FileExistsError(f"{self.path} holds a plain table, which a keyed table would hide")
         folder = f"rows-{uuid.uuid4().hex}"
         laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
         laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ebbtide.defaults import USER
 from ebbtide.functions.tiers import RISK_TIERS, RiskTiers
 from ebbtide.functions.times import utc_now
+from ebbtide.models.training import categories_of
 from ebbtide.operators.features import (
     CATEGORIES,
     Categories,
@@ -57,10 +58,10 @@ def score_writer(
     model: PipelineModel,
     table_path: str,
     as_of: datetime | None = None,
-    categories: Categories = CATEGORIES,
     tiers: RiskTiers = RISK_TIERS,
 ) -> DataStreamWriter:
     """Keep the scored table current, rescoring users on their whole history whenever they are active."""
+    categories = categories_of(model)
 
     def scores(summaries: DataFrame, _) -> DataFrame:
         features = features_from_summaries(summaries, accounts, as_of or utc_now(), categories)

@@ -73,5 +73,7 @@ def test_exports_feed_a_whole_run_and_its_report(spark, folder):
 
 
 def test_a_ready_made_query_is_shown(folder, messy_dir, capsys):
-    run(folder, f"query ingestion.account_coverage {messy_dir}")
+    run(folder, f"query account_coverage {messy_dir}")
     assert "no_account" in capsys.readouterr().out
+    run(folder, "--list-queries")
+    assert "account_coverage: How many users" in capsys.readouterr().out

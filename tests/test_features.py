@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.features import build_feature_table, write_snapshots
 from ebbtide.operators.feature_checks import feature_auc, feature_drift, feature_summary
-from ebbtide.operators.features import discover_categories, feature_matrix, model_inputs, user_features
+from ebbtide.operators.features import Categories, discover_categories, feature_matrix, model_inputs, user_features
 from ebbtide.operators.periods import Period
 from ebbtide.sources.accounts import write_accounts_csv
 from ebbtide.sources.events import write_event_table
@@ -86,10 +86,12 @@ def test_missing_values_and_day_boundaries(spark):
 
 
 def test_discovery_keeps_a_purchase_rate_and_refuses_too_many_columns(spark):
-    events = events_frame(spark, [event(event_type="discount_used"), event(user_id=None, event_type="purchase")])
+    rows = [event(event_type="discount_used", channel="Paid Search"), event(user_id=None, event_type="purchase")]
+    events = events_frame(spark, rows)
     (user,) = records(user_features(events, accounts_frame(spark), AS_OF, discover_categories(events)))
     assert (user["ratio_discount_used"], user["purchase_rate"]) == (1.0, 0.0)
     assert "count_purchase" not in user
+    assert Categories.counted_by(list(user)) == Categories(("discount_used",), ("Paid Search",))
     with pytest.raises(ValueError, match="more than 1 event types"):
         discover_categories(events, max_categories=1)
 

@@ -65,6 +65,7 @@ def test_strict_ingest_accepts_or_rejects_every_line(spark, tmp_path):
     assert counts == {"accepted": 1, "rejected": 2}
     assert stored_ids(spark, table) == ["a"]
     assert spark.read.parquet(quarantine).select("line", "reason").collect() == [(bad, "bad_number")] * 2
+    assert append_new_deliveries(spark, str(tmp_path / "raw"), table) == []
 
 
 def test_an_export_can_be_ingested_without_loss(spark, tmp_path):
@@ -93,6 +94,21 @@ def test_a_stopped_append_is_completed_without_loss_or_double_rows(spark, tmp_pa
     assert stored_ids(spark, table) == ["a", "b", "b", "c", "late"]
 
 
+def test_a_folder_that_is_still_empty_is_loaded_once_it_has_files(spark, tmp_path):
+    raw, table = tmp_path / "raw", str(tmp_path / "events")
+    (raw / "date=2025-04-01").mkdir(parents=True)
+    assert append_new_deliveries(spark, str(raw), table) == []
+    deliver(raw, "2025-04-01", [line("a")])
+    assert append_new_deliveries(spark, str(raw), table) == ["date=2025-04-01"]
+    with pytest.raises(FileExistsError, match="plain table"):
+        merge_delivery(read_delivered_events(spark, str(raw)), table)
+
+
+def test_an_unpartitioned_event_table_gets_its_dates_from_the_times(spark, tmp_path):
+    events_frame(spark, [event()]).write.parquet(str(tmp_path / "log"))
+    assert read_event_table(spark, str(tmp_path / "log")).first().event_date == date(2025, 3, 10)
+
+
 def test_merging_is_repeatable_and_survives_a_stop(spark, tmp_path):
     table = str(tmp_path / "merged")
     history = events_frame(spark, [event(event_id="old"), event(event_id="resent"), event(event_id=None)])
