@@ -50,7 +50,11 @@ def read_json_document(text: Column, value_type: DataType) -> Column:
 
 def json_value(document: Column) -> Column:
     """The document's value, with mistyped fields as nulls; null unless the text was exactly one value."""
-    return F.when(document["closed"] & (F.size(document["values"]) == 1), F.get(document["values"], 0))
+    # The parser also steps over a bad escape as if it were a mistyped field. The few texts in which it
+    # stepped over anything are therefore read once more, skipping the value, which forgives nothing.
+    reread = F.from_json(document["mistyped"], "closed boolean", _STRICT_JSON)
+    is_well_formed = document["closed"] & (~is_mistyped(document) | reread["closed"])
+    return F.when(is_well_formed & (F.size(document["values"]) == 1), F.get(document["values"], 0))
 
 
 def is_mistyped(document: Column) -> Column:

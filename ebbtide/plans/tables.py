@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.defaults import SEGMENT_INPUTS, USER
@@ -71,5 +72,8 @@ def scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 def points(spark: SparkSession, data_dir: str) -> UserPoints:
     """Every user in the standardized space of the segmentation inputs."""
-    behaviour = behaviour_features(summarize(table(spark, data_dir, "event_log")), moment(HISTORY_END))
+    # No segmentation input counts pages or devices, and blanking them keeps them out of scan and shuffle.
+    unused = dict.fromkeys(["page", "device"], F.lit(None).cast("string"))
+    events = table(spark, data_dir, "event_log").withColumns(unused)
+    behaviour = behaviour_features(summarize(events), moment(HISTORY_END))
     return user_points(materialize(behaviour.select(USER, *SEGMENT_INPUTS)))

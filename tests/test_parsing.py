@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 import re
 from datetime import date, datetime
 from itertools import product
@@ -93,6 +94,26 @@ def test_anything_but_one_object_is_a_row_of_nulls_and_blank_lines_give_none(spa
     assert {value for row in rows for value in row.values()} == {None}
 
 
+def test_damaged_lines_are_objects_exactly_when_the_standard_library_says_so(spark):
+    whole = '{"event_id":"a\\"b","page":{"p":[1,"x"]},"pages_viewed":[2],"revenue":"1","x":{"y":null},"device":-1.5}'
+    chance, lines = random.Random(0), set()
+    for _ in range(20_000):
+        line = whole
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(line) + 1)
+            line = line[:at] + chance.choice(["", *'{}[]",:\\\t x0']) + line[at + chance.choice([0, 1, 1, 3, 200]) :]
+        lines.add(line)
+
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    inspected = inspect_event_lines(lines_frame(spark, lines).repartition(8)).select("line", "defect").collect()
+    assert [line for line, defect in inspected if is_object(line) == (defect in ("blank", "not_json"))] == []
+
+
 def test_a_line_gets_its_first_defect(spark):
     expected = {
         " ": "blank",
