@@ -83,7 +83,7 @@ class RowBlocks(Generic[B]):
         while groups > 1 and (groups > _MERGE_FAN_IN or groups * measured_bytes > _MAX_COLLECTED_BYTES):
             groups = math.ceil(groups / _MERGE_FAN_IN)
             regrouped = totals.map(lambda item: ((item[0][0], item[0][1] // _MERGE_FAN_IN), item[1]))
-            tasks = min(groups * count, self._cores)
+            tasks = min(groups * count, max(self._cores, self.partitions))
             totals = regrouped.reduceByKey(merge, tasks, partitionFunc=lambda key: key[1] * count + key[0])
 
         if groups == 1:

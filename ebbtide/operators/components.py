@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.operators.frames import look_up
 from ebbtide.runtime import materialize, ship_package
 
 EDGES_PER_CHUNK = 1 << 20
@@ -22,9 +23,6 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     then joins the leader with the lowest random priority that any task found for it. That removes a
     constant share of the nodes per step, even on a long chain (Bögeholz, Brand and Todor, 2020), and
     nearly all of them where edges that are close in the graph are close in the table.
-
-    A giant component makes its leader a hot join key. Both sides of those joins are materialized, which
-    is the shape that adaptive execution needs to split a skewed partition.
     """
     spark = edges.sparkSession
     ship_package(spark)
@@ -39,22 +37,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         priorities = (F.xxhash64(F.lit(step), end).alias(f"{end}_priority") for end in ("a", "b"))
         stars = materialize(edges.select("a", "b", *priorities).mapInArrow(local_stars, star_schema))
         parents = materialize(stars.groupBy("node").agg(F.min_by("leader", "priority").alias("parent")))
-        membership = parents if membership is None else _follow(membership, "parent", parents)
-        links = stars.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        contracted = _follow(_follow(links, "a", parents).distinct(), "b", parents)
+        membership = parents if membership is None else materialize(_follow(membership, parents))
+        links = stars.join(parents, "node").select(F.col("parent").alias("a"), "leader").distinct()
+        contracted = links.join(parents.toDF("leader", "b"), "leader").select("a", "b")
         edges = materialize(contracted.where(F.col("a") != F.col("b")))
         if edges.isEmpty():
             break
-        membership = materialize(membership)
 
     names = membership.groupBy("parent").agg(F.min("node").alias("component"))
-    return membership.join(materialize(names), "parent").select("node", "component")
+    return look_up(membership, names, "parent", spread_by="node").select("node", "component")
 
 
-def _follow(frame: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their parents, where they have one."""
-    step = parents.select(F.col("node").alias(column), F.col("parent").alias("_next"))
-    return frame.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+def _follow(membership: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move each node on to its parent's parent, where that has one."""
+    followed = look_up(membership, parents.toDF("parent", "next"), "parent", spread_by="node")
+    return followed.select("node", F.coalesce("next", "parent").alias("parent"))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

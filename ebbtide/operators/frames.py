@@ -34,6 +34,17 @@ def without_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return frame.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 1024) -> DataFrame:
+    """Left-join ``table`` on a ``key`` that a large share of ``rows`` may have in common.
+
+    The rows of a key are dealt over up to ``salts`` tasks by a hash of ``spread_by``. A row of ``table`` is
+    copied only for the salts that occur with its key, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's parameters, as a local relation that needs no Python task to read."""
     fields = StructType.fromDDL(schema)

@@ -26,7 +26,8 @@ MODEL_INPUTS = [*_BEHAVIOUR, "subscription_tier_encoded"]
 
 
 def whole_days(start: str, end: str) -> str:
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
+    elapsed, day = f"(epoch_us({end}) - epoch_us({start}))", 86_400_000_000
+    return f"({elapsed} // {day} - ({elapsed} % {day} < 0)::INT)"
 
 
 def behaviour_of(events: str, as_of: str, keys: str = "user_id") -> str:

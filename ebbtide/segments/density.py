@@ -4,9 +4,6 @@ Space is cut into cells so small that all users of a cell are neighbours. A cell
 each of them a core user becomes one *crowd*; every other user is a *site* of their own. Only sites are
 paired up, and a site can have only so many others nearby, so the work stays linear even when a third of
 all users share one spot. A site is named after its least user id.
-
-Users meet their cell and their site in plain lookups of materialized tables, where adaptive execution
-splits a crowded key.
 """
 
 from __future__ import annotations
@@ -21,6 +18,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import USER
 from ebbtide.functions.sql import sum_of
 from ebbtide.operators.components import connected_components
+from ebbtide.operators.frames import look_up
 from ebbtide.runtime import materialize
 from ebbtide.segments.points import UserPoints
 
@@ -62,7 +60,7 @@ def density_segments(points: UserPoints, radius: float | None = None, min_neighb
         .agg(F.min("segment").alias("segment"))
     )
     roles = segments.withColumn("role", F.lit("core")).unionByName(borders.withColumn("role", F.lit("border")))
-    return members.join(materialize(roles), "site", "left").select(USER, "role", "segment").fillna({"role": "noise"})
+    return look_up(members, roles, "site", USER).select(USER, "role", "segment").fillna({"role": "noise"})
 
 
 class _Box(NamedTuple):
@@ -112,7 +110,7 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
     """Every user with their site, and every site with its bounding box and one ``anchor`` point."""
     point, axes = F.col("point"), range(grid.dimensions)
     in_cells = located.withColumn("cell", grid.cell(point))
-    crowds = materialize(
+    crowds = (
         in_cells.groupBy("cell")
         .agg(
             F.min(USER).alias("crowd"),
@@ -124,7 +122,7 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
         .where(F.col("size") >= min_neighbours)
     )
     members = materialize(
-        in_cells.join(crowds, "cell", "left").select(
+        look_up(in_cells, crowds, "cell", USER).select(
             USER,
             "point",
             F.coalesce("crowd", USER).alias("site"),

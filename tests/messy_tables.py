@@ -35,6 +35,8 @@ EVENTS = [
     event(event_id="edge 3", user_id="edges", event_timestamp=datetime(2025, 4, 1)),
     event(event_id="ahead", user_id="fast clock", event_timestamp=datetime(2025, 4, 1, 2)),
     event(event_id="behind", user_id="slow clock", event_timestamp=datetime(1969, 12, 31, 23, 59, 59)),
+    event(event_id="first day", user_id="broken clock", event_timestamp=datetime.min),
+    event(event_id="last day", user_id="broken clock", event_timestamp=datetime.max),
     event(event_id="same day as a delivery", user_id="edges", drop_date=date(2025, 4, 2)),
 ]
 

@@ -132,7 +132,9 @@ def test_a_line_gets_its_first_defect(spark):
 def test_a_line_is_parsed_once_however_it_is_filtered(spark):
     events = parse_event_lines(spark.range(1).select(F.col("id").cast("string").alias("line")))
     filtered = events.where("user_id IS NOT NULL AND event_date > DATE '2025-01-01'")
-    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    plan = filtered._jdf.queryExecution().optimizedPlan().toString()
+    # The call that reads only the closing flag is the syntax check, which runs for mistyped lines alone.
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["closed", "values"]
 
 
 def test_csv_fields_agree_with_the_standard_library_on_every_short_line(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.blocks import RowBlocks
 from ebbtide.operators.features import user_features
+from ebbtide.operators.frames import look_up
 from ebbtide.operators.merges import merge_events
 from ebbtide.operators.metrics import roc_auc
 from ebbtide.operators.splits import assign_folds
@@ -85,12 +86,21 @@ def test_ranking_one_large_group_is_spread_over_tasks(spark):
     assert largest_shuffle_partition(roc_auc(scores, ["model"])) < largest_shuffle_partition(scores.repartition(1)) / 2
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_lookup_spreads_a_key_that_most_rows_share(spark):
+    rows = spark.range(ROWS).selectExpr("md5(string(id)) AS user_id", "if(id < 10, id, -1) AS key")
+    names = spark.range(-1, 5).selectExpr("id AS key", "string(id) AS name")
+    found = look_up(rows, names, "key", spread_by="user_id")
+    assert largest_shuffle_partition(found) < largest_shuffle_partition(rows.join(names, "key", "left")) / 4
+    assert found.selectExpr("count(*)", "count_if(name = string(key))").first() == (ROWS, ROWS - 5)
+
+
 def test_scoring_prunes_columns_calls_python_once_and_limits_before_the_shuffle(spark, messy_dir):
     plan = plan_of(scoring.top_risk_users(spark, messy_dir))
     assert plan.count("ArrowEvalPython") == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert not re.search("drop_date|SinglePartition|NestedLoop|Cartesian|BatchEvalPython", plan)
-    assert "Python" not in plan_of(tables.features(spark, messy_dir))
+    assert "Python" not in plan_of(tables.features(spark, messy_dir, tables.HISTORY_END))
 
 
 def test_blocks_merge_in_several_steps_and_outlive_their_cache(spark, monkeypatch):
