@@ -48,6 +48,17 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return look_up(membership, names, "parent", spread_by="node").select("node", "component")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes`` - 1, the least one that the edges (``a``, ``b``) of one task connect it to."""
+    leader = np.arange(nodes)
+    while not np.array_equal(a, b):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+        a, b = leader[a], leader[b]
+    return leader
+
+
 def _follow(membership: DataFrame, parents: DataFrame) -> DataFrame:
     """Move each node on to its parent's parent, where that has one."""
     followed = look_up(membership, parents.toDF("parent", "next"), "parent", spread_by="node")
@@ -73,13 +84,6 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     priorities[ends.indices.to_numpy()] = np.concatenate([edges["a_priority"], edges["b_priority"]])
     by_priority = priorities.argsort()
     a, b = by_priority.argsort()[ends.indices.to_numpy()].reshape(2, -1)
-
-    leader = np.arange(len(by_priority))
-    while not np.array_equal(a, b):
-        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(leader, leader[leader]):
-            leader = leader[leader]
-        a, b = leader[a], leader[b]
-
+    leader = least_connected(a, b, len(by_priority))
     nodes = ends.dictionary.take(by_priority)
     return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "priority": priorities[by_priority][leader]})

@@ -10,6 +10,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -22,6 +23,8 @@ from ebbtide.sources.files import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -55,6 +58,54 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and a later read takes only the columns it needs."""
+    return _write_and_reread(frame, scratch_folder(frame.sparkSession, "staged"))
+
+
+class Workspace:
+    """A fresh scratch folder for the intermediate tables of one job, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._root = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        root = self._spark._jvm.org.apache.hadoop.fs.Path(self._root)
+        root.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(root, True)
+
+    def new_folder(self) -> str:
+        return f"{self._root}/{uuid.uuid4().hex[:12]}"
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        return _write_and_reread(frame, self.new_folder())
+
+
+def _write_and_reread(frame: DataFrame, path: str) -> DataFrame:
+    """The written table replaces the shuffles that made it, so Spark is told to free their files at once."""
+    spark = frame.sparkSession
+    with session_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, failing instead of truncating when it is not."""
     rows = frame.limit(limit + 1).collect()

@@ -76,7 +76,7 @@ def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
 
 
 def remove_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
-    """Delete the files that checkpointing this RDD wrote. The library deletes nothing else."""
+    """Delete the files that checkpointing this RDD wrote."""
     own_files = spark._jvm.org.apache.hadoop.fs.Path(checkpointed.getCheckpointFile())
     own_files.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_files, True)
 
