@@ -11,15 +11,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.decontamination import find_contamination
+from ebbtide.llm.jaccard_join import JaccardJoin, similarity_groups
+from ebbtide.llm.language_model import score_documents
+from ebbtide.llm.main_text import extract_main_text
 from ebbtide.llm.mixing import with_sampling_decisions, with_tokens_and_topic
 from ebbtide.llm.quality import with_host_verdicts, with_quality_signals
 from ebbtide.llm.secret_scan import with_secrets
+from ebbtide.llm.substring_dedup import remove_repeats
+from ebbtide.llm.url_filter import with_url_verdicts
+from ebbtide.llm.warc import normalise_archives, read_indexed_records, resolve_revisits, write_archives
+from ebbtide.operators.frames import small_table
+from ebbtide.runtime import Workspace
+
+# Verdict, host and path prefix.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which of ``URL_RULES``."""
+    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    judged = with_url_verdicts(corpus_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, and how many are live or mere examples. A source counts as an owner."""
     certain = ("assign", "access", "hex")
@@ -39,12 +63,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.9 over three-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return similarity_groups(docs, JaccardJoin(width=3, threshold=0.9)).drop("text_hash")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item such that the document has 80% or more of the item's five-word shingles."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).drop("text_hash")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, without its host's template or any other furniture."""
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept given its own and its source's record."""
     signals = with_quality_signals(corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
@@ -57,3 +93,30 @@ def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and draw in a half-size sample that evens out sources, languages and topics."""
     described = with_tokens_and_topic(corpus_table(spark, data_dir, "documents"))
     return with_sampling_decisions(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives hold of each page, once they are written, normalised and read back through their index."""
+    with Workspace(spark, "archives") as work:
+        monolithic = write_archives(corpus_table(spark, data_dir, "pages"), work.new_folder())
+        index = normalise_archives(monolithic, work.new_folder())
+        captures = resolve_revisits(read_indexed_records(index))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier strings of 100 bytes, and a digest of what remains."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model learned from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(corpus_table(spark, data_dir, "documents"), held_out)
