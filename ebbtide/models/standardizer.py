@@ -17,8 +17,7 @@ class Standardizer(SavedStage, Estimator, HasInputCols):
     """Centres the inputs and divides them by their population deviation; MLlib's uses the sample's."""
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        scale = fit_scale(dataset, self.getInputCols())
-        return StandardizerModel(inputCols=scale.inputs, centres=scale.centres, spreads=scale.spreads)
+        return StandardizerModel.of(fit_scale(dataset, self.getInputCols()))
 
 
 class StandardizerModel(SavedStage, Model, HasInputCols):
@@ -27,6 +26,10 @@ class StandardizerModel(SavedStage, Model, HasInputCols):
     centres = setting("centres", "what is subtracted from each input", TypeConverters.toListFloat)
     spreads = setting("spreads", "what each centred input is divided by", TypeConverters.toListFloat)
 
+    @classmethod
+    def of(cls, scale: Scale) -> StandardizerModel:
+        return cls(inputCols=scale.inputs, centres=scale.centres, spreads=scale.spreads)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         present = set(dataset.columns)
         missing = [name for name in self.getInputCols() if name not in present]

@@ -32,10 +32,11 @@ from ebbtide.models.boosting import (
 from ebbtide.models.ensemble import TreeEnsembleModel, apply_ensembles
 from ebbtide.models.naive_bayes import GaussianNaiveBayes
 from ebbtide.models.stages import require_both_classes
-from ebbtide.models.standardizer import Standardizer
-from ebbtide.operators.features import Categories, model_inputs
+from ebbtide.models.standardizer import Standardizer, StandardizerModel
+from ebbtide.operators.features import Categories, input_array, model_inputs
 from ebbtide.operators.frames import small_table, union_all, with_every_value
 from ebbtide.operators.metrics import classification_metrics, confusion_counts, f1_score, roc_auc
+from ebbtide.operators.scaling import Scale, fit_scale
 from ebbtide.operators.splits import assign_folds, is_holdout
 from ebbtide.runtime import in_parallel, materialize
 
@@ -92,9 +93,8 @@ class FoldFit(NamedTuple):
 def fit_folds(users: DataFrame, models: Mapping[str, Estimator], left_out: Sequence[int]) -> list[FoldFit]:
     """Fit every model once per left-out fold. Holdout users are never used.
 
-    Leaving out ``HOLDOUT`` therefore fits on all training users. Boosted models share their passes, and
-    also one scaler and one set of bins, neither of which looks at a label. Any other model is fitted fold
-    by fold with a scaler of its own.
+    Leaving out ``HOLDOUT`` therefore fits on all training users. Each fit sees its own users only, for its
+    scaler too. Boosted models share their passes, and any other model is fitted fold by fold.
     """
     training = users.where(~is_holdout())
     recipes = {name: model.recipe() for name, model in models.items() if isinstance(model, BoostedTrees)}
@@ -105,15 +105,19 @@ def fit_folds(users: DataFrame, models: Mapping[str, Estimator], left_out: Seque
         model = fit_model(training.where(F.col("fold") != fold), models[name])
         return FoldFit(name, fold, model, time.monotonic() - began)
 
-    others = [name for name in models if name not in recipes]
-    fits = in_parallel(users.sparkSession, fit_alone, product(others, left_out))
+    def own_scale(fold: int) -> Scale:
+        return fit_scale(training.where(F.col("fold") != fold), inputs)
+
+    spark, inputs = users.sparkSession, model_inputs(users)
+    fits = in_parallel(spark, fit_alone, product([name for name in models if name not in recipes], left_out))
+    scales = dict(zip(left_out, in_parallel(spark, own_scale, left_out if recipes else ())))
+    scalers = {fold: StandardizerModel.of(scale) for fold, scale in scales.items()}
     for max_bins in {recipe.max_bins for recipe in recipes.values()}:
         orders = [(name, fold) for name, fold in product(recipes, left_out) if recipes[name].max_bins == max_bins]
-        scaler = Standardizer(inputCols=model_inputs(users)).fit(training)
-        scaled = scaler.transform(with_label(training))
-        trained = fit_together(scaled, [(recipes[name], fold) for name, fold in orders])
+        unscaled = with_label(training).withColumn("inputs", input_array(inputs))
+        trained = fit_together(unscaled, [(recipes[name], fold) for name, fold in orders], scales)
         fits += [
-            FoldFit(name, fold, PipelineModel([scaler, model]), seconds)
+            FoldFit(name, fold, PipelineModel([scalers[fold], model]), seconds)
             for (name, fold), (model, seconds) in zip(orders, trained)
         ]
     return fits
@@ -202,7 +206,7 @@ def compare_models(
     if folds:
         rounded = {name: reported(name) for name in ("cv_f1_mean", "cv_f1_std")}
         table = table.join(fold_scores(predictions, folds).withColumns(rounded), "model", "left")
-    seconds = {name: round(max(fit.seconds for fit in fits if fit.name == name), 2) for name in models}
+    seconds = {name: round(sum(fit.seconds for fit in fits if fit.name == name), 2) for name in models}
     order = {name: place for place, name in enumerate(models, start=1)}
     table = materialize(table.withColumns({"model_order": _by_model(order), "training_time_s": _by_model(seconds)}))
 

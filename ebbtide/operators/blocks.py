@@ -7,52 +7,50 @@ query for each would cost more than the pass itself.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import islice
 from typing import Generic, TypeVar
 
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from ebbtide.runtime import checkpoint_root, ship_package
 from ebbtide.sources.files import remove_checkpoint
 
-# A block, a question, a measurement and an answer.
+# A block, a question and a measurement.
 B = TypeVar("B")
 Q = TypeVar("Q")
 M = TypeVar("M")
-A = TypeVar("A")
 
-_BLOCK_ROWS = 1 << 14
+_MIN_PARTITIONS = 2
 _MAX_PARTITION_ROWS = 1 << 20
 _MERGE_FAN_IN = 32
-_MAX_COLLECTED_BYTES = 4 << 20
+_MAX_COLLECTED_BYTES = 32 << 20
 
 
 class RowBlocks(Generic[B]):
     """The rows of a DataFrame, packed into NumPy blocks that stay cached on the executors.
 
     Blocks are checkpointed to shared storage, so a lost executor only has to read its share again.
-    The rows are spread over all cores, within two limits: a partition has at most about a million rows, and
-    at least ``min_partition_rows``, below which merging partial results costs more than computing them.
+    The rows are always split, and over as many cores as leaves each partition ``min_partition_rows``, below which
+    merging partial results costs more than computing them. No partition has more than about a million rows.
     """
 
-    def __init__(self, frame: DataFrame, rows: int, pack: Callable[[Sequence[Row]], B], min_partition_rows: int):
+    def __init__(self, frame: DataFrame, rows: int, pack: Callable[[pa.RecordBatch], B], min_partition_rows: int):
         self._spark = frame.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
-        cores_per_partition = math.ceil(self._cores / max(1, rows // min_partition_rows))
-        self.partitions = max(self._cores // cores_per_partition, math.ceil(rows / _MAX_PARTITION_ROWS))
+        worthwhile = self._cores // math.ceil(self._cores / max(1, rows // min_partition_rows))
+        self.partitions = max(_MIN_PARTITIONS, worthwhile, math.ceil(rows / _MAX_PARTITION_ROWS))
         checkpoint_root(self._spark)
         ship_package(self._spark)
 
-        def pack_partition(partition: Iterable[Row]) -> Iterator[B]:
-            remaining = iter(partition)
-            while block := list(islice(remaining, _BLOCK_ROWS)):
-                yield pack(block)
+        def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"block": [pickle.dumps(pack(batch))]}) for batch in batches if len(batch))
 
+        packed = frame.repartition(self.partitions).mapInArrow(pack_batches, "block binary")
         self._versions: list[RDD] = []
-        self._keep(frame.repartition(self.partitions).rdd.mapPartitions(pack_partition))
+        self._keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def __enter__(self) -> RowBlocks[B]:
         return self
@@ -65,18 +63,12 @@ class RowBlocks(Generic[B]):
         self._keep(self._versions[-1].map(change))
 
     def aggregate(
-        self,
-        questions: Sequence[Q],
-        measure: Callable[[Q, B], M],
-        merge: Callable[[M, M], M],
-        answer: Callable[[Q, M], A],
-        measured_bytes: int = 0,
-    ) -> list[A]:
-        """Answer all ``questions`` in one pass: measure every block, merge the measurements, conclude.
+        self, questions: Sequence[Q], measure: Callable[[Q, B], M], merge: Callable[[M, M], M], measured_bytes: int = 0
+    ) -> list[M]:
+        """Measure every block for all ``questions`` in one pass, and return each one's merged measurement.
 
         Measurements are merged on the executors, a bounded number at a time, until what is left is small
-        enough to collect; ``measured_bytes`` is their size for one partition, where that matters. Once a
-        question is down to one measurement it is answered on the executor that holds it.
+        enough to collect; ``measured_bytes`` is their size for one partition, where that matters.
         """
         count, groups = len(questions), self.partitions
         totals = self._measure(questions, measure, merge)
@@ -86,19 +78,13 @@ class RowBlocks(Generic[B]):
             tasks = min(groups * count, max(self._cores, self.partitions))
             totals = regrouped.reduceByKey(merge, tasks, partitionFunc=lambda key: key[1] * count + key[0])
 
-        if groups == 1:
-            answered = totals.map(lambda item: (item[0][0], answer(questions[item[0][0]], item[1]))).collectAsMap()
-            answers = [answered[number] for number in range(count)]
-        else:
-            collected = sorted(totals.collect(), key=lambda item: item[0])
-            answers = [
-                answer(question, reduce(merge, (total for (asked, _), total in collected if asked == number)))
-                for number, question in enumerate(questions)
-            ]
+        merged: dict[int, M] = {}
+        for (number, _), total in sorted(totals.collect(), key=lambda item: item[0]):
+            merged[number] = merge(merged[number], total) if number in merged else total
         if groups < self.partitions:
             totals.cleanShuffleDependencies()
         self._release(keep=1)
-        return answers
+        return [merged[number] for number in range(count)]
 
     def _measure(self, questions: Sequence[Q], measure: Callable[[Q, B], M], merge: Callable[[M, M], M]) -> RDD:
         """One measurement per (question number, partition). Cores beyond the partitions share the questions."""
@@ -114,16 +100,16 @@ class RowBlocks(Generic[B]):
                     totals[number] = merge(totals[number], part) if number in totals else part
             return (((number, partition), total) for number, total in totals.items())
 
-        if lanes == 1:
-            return current.mapPartitionsWithIndex(measure_partition)
-        if not current.isCheckpointed():
+        if lanes not in self._by_lanes:
             # Computed ahead, or the lanes of a partition would race to cache it.
             current.count()
-        return current.context.union([current] * lanes).mapPartitionsWithIndex(measure_partition)
+            self._by_lanes[lanes] = current.context.union([current] * lanes)
+        return self._by_lanes[lanes].mapPartitionsWithIndex(measure_partition)
 
     def _keep(self, blocks: RDD) -> None:
         blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._versions.append(blocks)
+        self._by_lanes = {1: blocks}
 
     def _release(self, keep: int) -> None:
         """Drop all but the latest ``keep`` versions of the blocks from the cache and from storage."""

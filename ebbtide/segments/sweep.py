@@ -39,8 +39,8 @@ def sweep_segment_counts(points: UserPoints, counts: Sequence[int], **kmeans_set
         with point_blocks(points) as blocks:
             fitted = best_centres(blocks, counts, **kmeans_settings)
             complete = [np.array(centres) for k, centres in fitted.items() if len(centres) == k]
-            clusters = blocks.aggregate(complete, _cluster_sums, operator.add, _as_clusters)
-            described = blocks.aggregate(clusters, _silhouette_sums, operator.add, _as_rows)
+            clusters = list(map(_as_clusters, complete, blocks.aggregate(complete, _cluster_sums, operator.add)))
+            described = map(_as_rows, clusters, blocks.aggregate(clusters, _silhouette_sums, operator.add))
     return small_table(points.users.sparkSession, (row for rows in described for row in rows), _SWEEP)
 
 

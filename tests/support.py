@@ -42,6 +42,8 @@ _PLAIN_EVENT = {
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -89,6 +91,10 @@ def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
