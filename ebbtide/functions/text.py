@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+# From the end of the last match, over strings and punctuation, to the next number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,7 +21,7 @@ _STRICT_JSON = {
 
 
 def is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    return ~line.rlike(r"(?U)\S")
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -48,13 +50,30 @@ def read_json_document(text: Column, value_type: DataType) -> Column:
     return F.from_json(enveloped, envelope, _STRICT_JSON)
 
 
-def json_value(document: Column) -> Column:
-    """The document's value, with mistyped fields as nulls; null unless the text was exactly one value."""
-    # The parser also steps over a bad escape as if it were a mistyped field. The few texts in which it
-    # stepped over anything are therefore read once more, skipping the value, which forgives nothing.
-    reread = F.from_json(document["mistyped"], "closed boolean", _STRICT_JSON)
-    is_well_formed = document["closed"] & (~is_mistyped(document) | reread["closed"])
-    return F.when(is_well_formed & (F.size(document["values"]) == 1), F.get(document["values"], 0))
+def json_value(text: Column, document: Column) -> Column:
+    """The value of the document read from ``text``, with mistyped fields as nulls; null unless it is just one."""
+    # The parser steps over a bad escape as if it were a mistyped field, and a text with a bracket may have closed
+    # the envelope itself. Those few are read once more as a plain member, where both are syntax errors.
+    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    is_suspect = is_mistyped(document) | text.contains("]")
+    is_confirmed = F.when(is_suspect, F.from_json(as_member, "closed boolean", _STRICT_JSON)["closed"]).otherwise(True)
+    return F.when(document["closed"] & is_confirmed & (F.size(document["values"]) == 1), F.get(document["values"], 0))
+
+
+def with_numbers_as_written(text: Column, record: Column, fields: StructType) -> Column:
+    """Mend the text fields of the ``record`` read from ``text``: the parser passes numbers through a double.
+
+    Only a text with a number in such a field is read again, with its numbers in quotes.
+    """
+    names = [field.name for field in fields if isinstance(field.dataType, StringType)]
+    quoted = F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), StructType([fields[name] for name in names]))
+
+    def mended(reread: Column) -> Column:
+        texts = {name: F.when(record[name].rlike(r"\A[\[{]"), record[name]).otherwise(reread[name]) for name in names}
+        return F.struct(*(texts.get(name, record[name]).alias(name) for name in fields.names))
+
+    has_number = record.isNotNull() & text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[\d-]')
+    return F.when(has_number, F.transform(F.array(quoted), mended)[0]).otherwise(record)
 
 
 def is_mistyped(document: Column) -> Column:

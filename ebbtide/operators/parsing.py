@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import LABEL
-from ebbtide.functions.text import ends_inside_quotes, is_blank, is_mistyped, json_value, read_json_document
+from ebbtide.functions.text import (
+    ends_inside_quotes,
+    is_blank,
+    is_mistyped,
+    json_value,
+    read_json_document,
+    with_numbers_as_written,
+)
 from ebbtide.functions.times import calendar_parts, parse_event_time
 from ebbtide.schemas import ACCOUNT, CALENDAR, EVENT, RAW_EVENT
 
@@ -20,14 +27,14 @@ def with_calendar_parts(events: DataFrame) -> DataFrame:
 
 def _decode_event_lines(lines: DataFrame) -> DataFrame:
     """Add the raw event fields of ``line``, plus ``is_object`` and ``is_mistyped``, keeping every row."""
-    document = F.col("_document")
-    parsed = lines.withColumn("_document", read_json_document(F.col("line"), RAW_EVENT))
-    decoded = F.struct(json_value(document).alias("_event"), is_mistyped(document).alias("is_mistyped"))
+    line, document, event = F.col("line"), F.col("_document"), F.col("_event")
+    parsed = lines.withColumn("_document", read_json_document(line, RAW_EVENT))
+    parsed = parsed.withColumn("_event", json_value(line, document))
+    exact = with_numbers_as_written(line, event, RAW_EVENT)
+    decoded = F.struct(exact.alias("_event"), is_mistyped(document).alias("is_mistyped"))
     # Filters cannot be pushed below a generator, where each of them would parse the line again.
     once = parsed.select(*lines.columns, F.inline(F.array(decoded)))
-    return once.select(
-        *lines.columns, "_event.*", F.col("_event").isNotNull().alias("is_object"), "is_mistyped"
-    )
+    return once.select(*lines.columns, "_event.*", event.isNotNull().alias("is_object"), "is_mistyped")
 
 
 def inspect_event_lines(lines: DataFrame) -> DataFrame:

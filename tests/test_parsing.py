@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.text import escape_name, unescape_name
 from ebbtide.functions.times import format_event_time, hour_start, parse_event_time, whole_days
+from ebbtide.operators.comparisons import parse_comparisons
 from ebbtide.operators.frames import small_table
 from ebbtide.operators.parsing import inspect_event_lines, parse_account_lines, parse_event_lines
 from ebbtide.schemas import ACCOUNT
@@ -89,11 +90,31 @@ def test_a_mistyped_field_is_null_and_the_rest_of_its_row_stays(spark):
 def test_anything_but_one_object_is_a_row_of_nulls_and_blank_lines_give_none(spark):
     record = '{"event_id": "a"}'
     broken = [record[:-1], record + "x", record * 2, f"{record},{record}", record + "]", f"[{record}]", "null", "1"]
-    rows = records(parse_event_lines(lines_frame(spark, [*broken, "", " \t"]).drop("line_id")))
+    rows = records(parse_event_lines(lines_frame(spark, [*broken, "", " \t", "\u00a0\u2003\u3000"]).drop("line_id")))
     assert len(rows) == len(broken)
     assert {value for row in rows for value in row.values()} == {None}
 
 
+def test_no_text_can_close_the_envelope_that_it_is_read_in(spark):
+    def escapes(record):
+        endings = ['],"x":[1', '],"closed":true} junk', f'],"values":[{record}', ',"closed":true}', ',"x":[1]']
+        return [record + ending for ending in endings] + [f'],"values":[{record}']
+
+    lines = lines_frame(spark, escapes('{"event_id":"a","user_id":"u"}'))
+    assert {row["event_id"] for row in records(parse_event_lines(lines))} == {None}
+    assert {row["defect"] for row in records(inspect_event_lines(lines))} == {"not_json"}
+    bodies = lines_frame(spark, escapes('{"model":{"f1":0.5}}')).withColumnRenamed("line", "body")
+    assert {row["models"] for row in records(parse_comparisons(bodies))} == {None}
+
+
+def test_a_number_in_a_text_field_keeps_its_own_text(spark):
+    numbers = ["12345678901234567890.5", "1e3", "-0", "1.10", "2E+999", "7"]
+    lines = [f'{{"page": "a\\"-1 \\\\", "event_id" : {number}, "device": [1], "revenue": 1e3}}' for number in numbers]
+    parsed = by_key(parse_event_lines(lines_frame(spark, lines)), "line_id")
+    assert [parsed[place]["event_id"] for place in range(len(lines))] == numbers
+    assert {(row["page"], row["device"], row["revenue"]) for row in parsed.values()} == {('a"-1 \\', "[1]", 1000)}
+
+
 def test_damaged_lines_are_objects_exactly_when_the_standard_library_says_so(spark):
     whole = '{"event_id":"a\\"b","page":{"p":[1,"x"]},"pages_viewed":[2],"revenue":"1","x":{"y":null},"device":-1.5}'
     chance, lines = random.Random(0), set()
@@ -133,8 +154,8 @@ def test_a_line_is_parsed_once_however_it_is_filtered(spark):
     events = parse_event_lines(spark.range(1).select(F.col("id").cast("string").alias("line")))
     filtered = events.where("user_id IS NOT NULL AND event_date > DATE '2025-01-01'")
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
-    # The call that reads only the closing flag is the syntax check, which runs for mistyped lines alone.
-    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["closed", "values"]
+    # The other two calls are the syntax check and the reading of numbers, which run for a few odd lines alone.
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["closed", "event_id", "values"]
 
 
 def test_csv_fields_agree_with_the_standard_library_on_every_short_line(spark):
