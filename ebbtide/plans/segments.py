@@ -58,10 +58,10 @@ def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int
     return clusters
 
 
-def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_silhouette(spark: SparkSession, data_dir: str, tolerance: float = silhouette.TOLERANCE) -> DataFrame:
     """How well separated each given segment is, as an estimate of its mean Euclidean silhouette."""
     space = points(spark, data_dir)
-    return silhouette.estimate_silhouettes(space, _given_centres(space, data_dir))
+    return silhouette.estimate_silhouettes(space, _given_centres(space, data_dir), tolerance)
 
 
 def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Space is cut into cells so small that all users of a cell are neighbours. A cell with enough users to make
 each of them a core user becomes one *crowd*; every other user is a *site* of their own. Only sites are
-paired up, and a site can have only so many others nearby, so the work stays linear even when a third of
-all users share one spot. A site is named after its least user id.
+paired up, so a third of all users may share one spot. A site is named after its least user id.
+
+Sites meet in tiles, and full tiles are split, so the pairs that are compared follow the pairs that are near.
+Pairs of single users are never stored: each step counts them, or reduces them to a spanning forest, as they arise.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import USER
-from ebbtide.functions.sql import sum_of
+from ebbtide.functions.sql import literal, sum_of
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.frames import look_up
 from ebbtide.runtime import materialize
 from ebbtide.segments.points import UserPoints
 
-# Sites meet in tiles of this many cells per axis. Larger tiles copy fewer sites but compare more.
-_CELLS_PER_TILE = 8
+# The widths of tiles, in cells per axis. Narrower ones compare fewer sites but copy more, so a tile is halved
+# only while its parts would hold more than a few sites on average.
+_TILE_WIDTHS = (8, 4, 2)
+_SITES_PER_TILE = 16
 # Keeps rounding errors in cell and tile numbers on the safe side of the radius.
 _MARGIN = 1e-9
 # A crowd's distinct points are dealt into shares of about this many, so no task gets a large crowd whole.
@@ -47,14 +51,24 @@ def density_segments(points: UserPoints, radius: float | None = None, min_neighb
     members, sites = _find_sites(located, grid, min_neighbours)
     share = F.pmod(F.xxhash64("point"), "shares").alias("share")
     crowd_points = members.where("is_crowd").groupBy("site", share, "point").agg(F.count("*").alias("users"))
-    pairs = materialize(_nearby_pairs(sites, grid))
-    reach = _reach(pairs, crowd_points, grid)
+    singles = sites.where(~F.col("is_crowd"))
+    near_crowds = materialize(_nearby_pairs(sites, sites.where("is_crowd"), grid))
+    in_crowds = materialize(_users_in_reach(near_crowds, crowd_points, grid))
+
+    def single_neighbours(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+        return _nearby_pairs(visitors, residents, grid).select("site", "other", F.lit(1).alias("users"))
+
+    neighbours = single_neighbours(singles, singles).union(in_crowds).groupBy("site").agg(F.sum("users").alias("users"))
+    core = materialize(neighbours.where(F.col("users") >= min_neighbours).select("site"))
+    core_singles = materialize(singles.join(core, "site", "left_semi"))
+    links = single_neighbours(core_singles, core_singles).where(F.col("site") <= F.col("other"))
+    links = links.union(in_crowds.join(core, "site", "left_semi")).select("site", "other").toDF("a", "b")
+    segments = materialize(connected_components(links).toDF("site", "segment"))
+    segments = _join_touching_crowds(segments, near_crowds, crowd_points, grid)
 
-    neighbours = reach.groupBy("site").agg(F.sum("users").alias("neighbours"))
-    core = materialize(neighbours.where(F.col("neighbours") >= min_neighbours).select("site"))
-    segments = _join_touching_crowds(_core_segments(reach, core), pairs, crowd_points, grid)
     borders = (
-        reach.join(core, "site", "left_anti")
+        single_neighbours(singles.join(core, "site", "left_anti"), core_singles)
+        .union(in_crowds.join(core, "site", "left_anti"))
         .join(segments.withColumnRenamed("site", "other"), "other")
         .groupBy("site")
         .agg(F.min("segment").alias("segment"))
@@ -71,6 +85,7 @@ class _Box(NamedTuple):
 
 
 _BOX = _Box("low[{0}]", "high[{0}]")
+_FLAT_BOX = _Box("low_{0}", "high_{0}")
 _OTHER_BOX = _Box("other_low[{0}]", "other_high[{0}]")
 _ANCHOR = _Box("anchor[{0}]", "anchor[{0}]")
 _POINT = _Box("point[{0}]", "point[{0}]")
@@ -93,12 +108,18 @@ class _Grid:
     def cell(self, point: Column) -> Column:
         return F.array(*(F.floor(point[axis] / self._side) for axis in range(self.dimensions)))
 
-    def tile(self, coordinate: Column) -> Column:
-        return F.floor(F.floor(coordinate / self._side) / _CELLS_PER_TILE)
+    def tile(self, coordinate: str, width: str) -> str:
+        """As SQL, the number of the tile of ``width`` cells that holds a coordinate."""
+        return f"floor(floor(({coordinate}) / {literal(self._side)}) / {width})"
+
+    def tiles_in_reach(self, axis: int, width: str) -> tuple[str, str]:
+        """The first and last tile that a box can have neighbours in."""
+        reach = literal(self.radius * (1 + _MARGIN))
+        return self.tile(f"low_{axis} - {reach}", width), self.tile(f"high_{axis} + {reach}", width)
 
-    def tiles_in_reach(self, low: Column, high: Column) -> Column:
-        reach = self.radius * (1 + _MARGIN)
-        return F.sequence(self.tile(low - reach), self.tile(high + reach))
+    def tile_box(self) -> _Box:
+        side, slack = f"width * {literal(self._side)}", literal(self.radius * 1e-6)
+        return _Box(f"(tile_{{0}} * {side} - {slack})", f"((tile_{{0}} + 1) * {side} + {slack})")
 
     def are_near(self, box: _Box, other: _Box) -> Column:
         """Whether two boxes come within the radius of each other."""
@@ -136,69 +157,66 @@ def _find_sites(located: DataFrame, grid: _Grid, min_neighbours: int) -> tuple[D
     return members, sites
 
 
-def _nearby_pairs(sites: DataFrame, grid: _Grid) -> DataFrame:
-    """Every site with each ``other``, itself included, whose box comes within the radius of its own.
+def _nearby_pairs(visitors: DataFrame, residents: DataFrame, grid: _Grid) -> DataFrame:
+    """Every visiting site with each ``other``, itself included, whose box comes within the radius of its own.
 
-    For two single users that already makes them neighbours. Where the other is a crowd its points have yet
-    to be looked at, so only those pairs keep their ``geometry``. A single user and a crowd are paired once,
-    in that order.
+    For two single users that already makes them neighbours. The points of a crowd have yet to be looked at.
     """
-    axes = range(grid.dimensions)
-    tiles = [f"tile_{axis}" for axis in axes]
-    # A join compares plain numbers several times faster than elements of arrays.
-    flat = sites.withColumns({f"{corner}_{axis}": F.col(corner)[axis] for corner in ("low", "high") for axis in axes})
-    visitors = flat
-    for axis, tile in enumerate(tiles):
-        visitors = visitors.withColumn(tile, F.explode(grid.tiles_in_reach(F.col("low")[axis], F.col("high")[axis])))
-    residents = flat.select(
-        *(grid.tile(F.col("low")[axis]).alias(tile) for axis, tile in enumerate(tiles)),
-        *(F.col(name).alias("other" if name == "site" else f"other_{name}") for name in flat.columns),
-    )
-    geometry = F.struct("is_crowd", "anchor", "shares", "low", "high", "other_shares", "other_low", "other_high")
-    return (
-        visitors.join(residents, tiles)
-        .where(grid.are_near(_Box("low_{0}", "high_{0}"), _Box("other_low_{0}", "other_high_{0}")))
-        .where(F.col("other_is_crowd") | ~F.col("is_crowd"))
-        .select("site", "other", F.when(F.col("other_is_crowd"), geometry).alias("geometry"))
-    )
+    geometry = "is_crowd", "anchor", "shares", "low", "high", "other_shares", "other_low", "other_high"
+    are_near = grid.are_near(_FLAT_BOX, _Box("other_low_{0}", "other_high_{0}"))
+    return _tile_mates(visitors, residents, grid).where(are_near).select("site", "other", *geometry)
 
 
-def _pairs_with_crowds(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.isnotnull("geometry")).select("site", "other", "geometry.*")
+def _tile_mates(visitors: DataFrame, residents: DataFrame, grid: _Grid) -> DataFrame:
+    """The pairs that have to be compared: a resident lives in one tile, and a visitor goes to all within reach.
 
-
-def _reach(pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
-    """How many ``users`` of the ``other`` site are neighbours of a site's anchor, where any are.
-
-    ``is_mutual`` marks the rows that also occur the other way round.
+    A *region* is a tile of the greatest width, and its number of residents decides the width of its own tiles.
     """
-    single_users = pairs.where(F.isnull("geometry")).selectExpr("site", "other", "1 AS users", "true AS is_mutual")
-    in_crowds = (
-        _pairs_with_crowds(pairs)
-        .where(grid.are_near(_ANCHOR, _OTHER_BOX))
+    axes, widest = range(grid.dimensions), _TILE_WIDTHS[0]
+    regions, tiles = ([f"{name}_{axis}" for axis in axes] for name in ("region", "tile"))
+    # A join compares plain numbers several times faster than elements of arrays.
+    corners = [f"{corner}[{axis}] AS {corner}_{axis}" for corner in ("low", "high") for axis in axes]
+
+    def places(names: list[str], width: str) -> list[str]:
+        return [f"{grid.tile(f'low_{axis}', width)} AS {name}" for axis, name in enumerate(names)]
+
+    def suits(width: int) -> Column:
+        return F.col("count") <= _SITES_PER_TILE * (widest / width) ** grid.dimensions
+
+    residents, visitors = residents.selectExpr("*", *corners), visitors.selectExpr("*", *corners)
+    others = [f"{name} AS {'other' if name == 'site' else f'other_{name}'}" for name in residents.columns]
+    residents = residents.selectExpr("*", *places(regions, str(widest)))
+    width = F.coalesce(*(F.when(suits(width), width) for width in _TILE_WIDTHS[:-1]), F.lit(_TILE_WIDTHS[-1]))
+    widths = materialize(residents.groupBy(regions).count().select(*regions, width.alias("width")))
+    residents = residents.join(widths, regions).selectExpr("width", *places(tiles, "width"), *others)
+
+    for axis, region in enumerate(regions):
+        first, last = grid.tiles_in_reach(axis, str(widest))
+        visitors = visitors.selectExpr("*", f"explode(sequence({first}, {last})) AS {region}")
+    visitors = visitors.join(widths, regions)
+    for axis, (region, tile) in enumerate(zip(regions, tiles)):
+        (first, last), parts = grid.tiles_in_reach(axis, "width"), f"({widest} div width)"
+        inside = f"greatest({first}, {region} * {parts}), least({last}, ({region} + 1) * {parts} - 1)"
+        visitors = visitors.selectExpr("*", f"explode(sequence({inside})) AS {tile}")
+    return visitors.where(grid.are_near(_FLAT_BOX, grid.tile_box())).join(residents, ["width", *tiles])
+
+
+def _users_in_reach(near_crowds: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
+    """How many ``users`` of the ``other`` site, a crowd, are neighbours of a site's anchor, where any are."""
+    return (
+        near_crowds.where(grid.are_near(_ANCHOR, _OTHER_BOX))
         .withColumn("share", _each_share("other_shares"))
         .join(crowd_points.withColumnRenamed("site", "other"), ["other", "share"])
         .where(grid.are_near(_ANCHOR, _POINT))
         .groupBy("site", "other")
-        .agg(F.sum("users").alias("users"), F.lit(False).alias("is_mutual"))
+        .agg(F.sum("users").alias("users"))
     )
-    return single_users.unionByName(materialize(in_crowds))
 
 
 def _each_share(shares: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(shares) - 1))
 
 
-def _core_segments(reach: DataFrame, core: DataFrame) -> DataFrame:
-    """Each core site with the least site that chains of ``reach`` connect it to."""
-    links = (
-        reach.where(~F.col("is_mutual") | (F.col("site") <= F.col("other")))
-        .join(core, "site", "left_semi")
-        .join(core.toDF("other"), "other", "left_semi")
-    )
-    return materialize(connected_components(links.select("site", "other").toDF("a", "b")).toDF("site", "segment"))
-
-
 def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: DataFrame, grid: _Grid) -> DataFrame:
     """Merge segments whose crowds touch somewhere else than at an anchor.
 
@@ -207,8 +225,7 @@ def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: D
     """
     other_segments = segments.toDF("other", "other_segment")
     undecided = materialize(
-        _pairs_with_crowds(pairs)
-        .where(F.col("is_crowd") & (F.col("site") < F.col("other")))
+        pairs.where(F.col("is_crowd") & (F.col("site") < F.col("other")))
         .join(segments, "site")
         .join(other_segments, "other")
         .where(F.col("segment") != F.col("other_segment"))
@@ -234,5 +251,5 @@ def _join_touching_crowds(segments: DataFrame, pairs: DataFrame, crowd_points: D
         .select(F.col("segment").alias("a"), F.col("other_segment").alias("b"))
         .distinct()
     )
-    merged = connected_components(touching).toDF("segment", "merged")
-    return segments.join(merged, "segment", "left").select("site", F.coalesce("merged", "segment").alias("segment"))
+    renamed = look_up(segments, connected_components(touching).toDF("segment", "merged"), "segment", spread_by="site")
+    return renamed.select("site", F.coalesce("merged", "segment").alias("segment"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,8 @@ from ebbtide.runtime import collect_at_most, ship_package
 from ebbtide.segments.kmeans import assign_segments
 from ebbtide.segments.points import Point, UserPoints
 
-_SMALLEST_PANEL = 100
+TOLERANCE = 0.05
+_STANDARD_ERRORS = 3
 _USERS_PER_CHUNK = 16
 
 
@@ -40,17 +42,19 @@ class _Panel(NamedTuple):
 
 
 def estimate_silhouettes(
-    points: UserPoints, centres: Mapping[int, Point], panel_size: int = 2000, seed: int = SEED
+    points: UserPoints, centres: Mapping[int, Point], tolerance: float = TOLERANCE, seed: int = SEED
 ) -> DataFrame:
     """Per segment with users: its exact size and an estimate of its mean Euclidean silhouette.
 
     Every user is measured against a random panel from each segment. The panel's mean distance to the
     segment's centre is compared with the exact one, and the difference is added back. What error remains
     is bounded by the user's own distance to that centre, so far outliers cannot distort the estimate by
-    being in or out of a panel. Segments no larger than a panel are measured exactly.
+    being in or out of a panel. A panel of n users thus leaves a standard error of about 1 / sqrt(n) at most, and n
+    is chosen so that three of those fit into ``tolerance``. Segments no larger than that are measured exactly.
     """
-    if panel_size < _SMALLEST_PANEL:
-        raise ValueError(f"A panel needs at least {_SMALLEST_PANEL} users")
+    if not 0.001 <= tolerance <= 0.3:
+        raise ValueError(f"The tolerance must be from 0.001 to 0.3, not {tolerance}")
+    panel_size = math.ceil((_STANDARD_ERRORS / tolerance) ** 2)
     spark = points.users.sparkSession
     assigned = assign_segments(points, centres)
     ship_package(spark)
