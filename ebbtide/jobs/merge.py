@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import USER
 from ebbtide.operators.merges import merge_accounts, merge_events
 from ebbtide.operators.parsing import with_calendar_parts
-from ebbtide.runtime import materialize
-from ebbtide.sources.keyed_table import KeyedTable
+from ebbtide.runtime import Workspace, materialize
+from ebbtide.sources.keyed_table import DatedTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -20,19 +20,20 @@ def merge_delivery(delivered: DataFrame, table_path: str, history: DataFrame | N
     """Upsert parsed events, with their ``drop_date`` and ``line_id``, into the merged event table.
 
     The first merge creates the table from ``history``, which may hold repeats. Later merges ignore
-    ``history``, read only the stored ids and write only the delivery's winners.
+    ``history``, look up the stored ids, and rewrite only the dates that the delivery touches.
     """
-    table = KeyedTable(delivered.sparkSession, table_path, ["event_id"], partition_by=["event_date"])
-    delivered = materialize(delivered)
-    offered = delivered.select("event_id")
-    if table.exists():
-        resent = table.read().select("event_id").join(offered.distinct(), "event_id", "left_semi")
-        table.upsert(with_calendar_parts(merge_events(resent, delivered)))
-    else:
-        history = offered.limit(0) if history is None else history
-        offered = offered.unionByName(history.select("event_id"))
-        table.replace(with_calendar_parts(merge_events(history, delivered)))
-    report = {"rows_without_event_id": offered.where(F.isnull("event_id")).count()}
+    table = DatedTable(delivered.sparkSession, table_path, ["event_id"], "event_date")
+    with Workspace(delivered.sparkSession, "merge") as work:
+        delivered = work.stage(delivered)
+        offered = delivered.select("event_id")
+        if table.exists():
+            resent = table.read().select("event_id").join(offered.distinct(), "event_id", "left_semi")
+            table.upsert(work.stage(with_calendar_parts(merge_events(resent, delivered))))
+        else:
+            history = offered.limit(0) if history is None else history
+            offered = offered.unionByName(history.select("event_id"))
+            table.replace(with_calendar_parts(merge_events(history, delivered)))
+        report = {"rows_without_event_id": offered.where(F.isnull("event_id")).count()}
     log.info("Merged a delivery into %s: %s", table_path, report)
     return report
 

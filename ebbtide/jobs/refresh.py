@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import USER
 from ebbtide.operators.features import (
     CATEGORIES,
-    SIGHTING,
+    DISTINCT_COUNTS,
     Categories,
+    distinct_counts,
     features_from_summaries,
     merge_summaries,
     sightings,
     summarize,
 )
-from ebbtide.runtime import collect_at_most
-from ebbtide.sources.events import MAX_DELIVERIES
+from ebbtide.runtime import Workspace, collect_at_most
+from ebbtide.sources.events import MAX_DELIVERIES, read_event_files, read_event_table
+from ebbtide.sources.files import Folder
+from ebbtide.sources.key_sets import KeySet
 from ebbtide.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -30,74 +33,87 @@ log = logging.getLogger(__name__)
 class FeatureState:
     """What later refreshes need to know per user: their summary, and the pages, devices and dates seen.
 
-    Sightings are stored as rows rather than as sets per user, so a very busy user is not one huge value.
-    A delivery is a ``drop_date`` of a named source. The deliveries taken in are noted in the same journal
-    entry as the summaries, so none is lost or counted twice when a run is stopped or repeated.
+    Sightings are stored as rows rather than as sets per user, so a very busy user is not one huge value. They lie
+    in ``buckets``, fixed by the first load, and a refresh shuffles only its own sightings to them. What a load took
+    in is noted in the same journal entry as the summaries, so nothing is lost or counted twice when a run is stopped
+    or repeated.
     """
 
-    def __init__(self, spark: SparkSession, path: str, categories: Categories = CATEGORIES):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, categories: Categories = CATEGORIES, buckets: int | None = None):
+        self.spark = spark
         self._path = path
         self._categories = categories
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
         self._summaries = KeyedTable(spark, f"{path}/summaries", [USER])
 
     def add(self, events: DataFrame, source: str = "events") -> list[date]:
-        """Take in the deliveries of ``events`` that are new, and return their dates."""
-        categories = [list(names) for names in astuple(self._categories)]
-        notes = {"deliveries": {}, "sightings": [], "categories": categories} | self._summaries.notes()
-        if notes["categories"] != categories:
-            raise ValueError(f"The feature state at {self._path} counts other event types or channels")
-        known = notes["deliveries"].get(source, [])
-        offered = collect_at_most(events.select("drop_date").distinct(), MAX_DELIVERIES, "deliveries")
-        if any(day is None for (day,) in offered):
+        """Take in the deliveries of ``events`` that are new, and return their dates.
+
+        A delivery is a ``drop_date`` of a named source, and has to be complete. One that comes again with another
+        number of rows is an error, since its new rows cannot be told from its old; ``add_files`` has no such limit.
+        """
+        notes = self._notes()
+        known = notes["deliveries"].get(source, {})
+        sizes = dict(collect_at_most(events.groupBy("drop_date").count(), MAX_DELIVERIES, "deliveries"))
+        if None in sizes:
             raise ValueError("Every event needs a drop_date to be taken in exactly once")
-        added = sorted(day for (day,) in offered if day.isoformat() not in known)
-        if not added and self._summaries.exists():
-            return []
-
-        fresh, folder = events.where(F.col("drop_date").isin(added)), uuid.uuid4().hex
-        first_sightings = self._store_first_sightings(fresh, notes["sightings"], folder)
-        changed = summarize(fresh, self._categories, first_sightings=first_sightings)
-        if self._summaries.exists():
-            earlier = self._summaries.read().join(fresh.select(USER).distinct(), USER, "left_semi")
-            changed = merge_summaries(earlier.unionByName(changed))
-        self._summaries.upsert(
-            changed,
-            deliveries=notes["deliveries"] | {source: known + [day.isoformat() for day in added]},
-            sightings=[*notes["sightings"], folder],
-            categories=categories,
-        )
-        log.info("Added %d deliveries of %s to %s", len(added), source, self._path)
+        offered = {day.isoformat(): rows for day, rows in sizes.items()}
+        if changed := sorted(day for day, rows in offered.items() if known.get(day, rows) != rows):
+            raise ValueError(f"These deliveries of {source} have changed since they were taken in: {changed}")
+
+        added = sorted(day for day in sizes if day.isoformat() not in known)
+        if added or not self._summaries.exists():
+            notes["deliveries"][source] = known | offered
+            self._take_in(events.where(F.col("drop_date").isin(added)), notes)
+        return added
+
+    def add_files(self, events_path: str) -> list[str]:
+        """Take in the files that a growing event table has gained, opening no other, and return their paths."""
+        notes, lists = self._notes(), Folder(self.spark, f"{self._path}/files")
+        known = {path for name in notes["file_lists"] for path in lists.read(name).decode().splitlines()}
+        present = set(read_event_table(self.spark, events_path).inputFiles())
+        if known - present:
+            raise ValueError(f"{events_path} has been rewritten, not added to; start a new feature state")
+
+        added = sorted(present - known)
+        if added or not self._summaries.exists():
+            notes["file_lists"].append(f"{uuid.uuid4().hex}.txt")
+            lists.write(notes["file_lists"][-1], "\n".join(added).encode())
+            self._take_in(read_event_files(self.spark, added), notes)
         return added
 
     def features(self, accounts: DataFrame, as_of: datetime) -> DataFrame:
         """The features of all users over everything taken in so far."""
         return features_from_summaries(self._summaries.read(), accounts, as_of, self._categories)
 
-    def _store_first_sightings(self, events: DataFrame, earlier_folders: list[str], folder: str) -> DataFrame:
-        seen, root = sightings(events), f"{self._path}/sightings"
-        reader = self._spark.read.schema(seen.schema)
-        earlier_paths = [f"{root}/{name}" for name in earlier_folders]
-        earlier = reader.parquet(*earlier_paths) if earlier_paths else seen.limit(0)
-        marked = seen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        verdicts = marked.groupBy(*SIGHTING).agg(F.bool_and("is_new").alias("is_new"))
-        verdicts.where("is_new").drop("is_new").write.parquet(f"{root}/{folder}")
-        return reader.parquet(f"{root}/{folder}")
-
-
-def refresh_feature_table(
-    state: FeatureState,
-    events: DataFrame,
-    accounts: DataFrame,
-    features_path: str,
-    as_of: datetime,
-    source: str = "events",
-) -> DataFrame:
-    """Take in the new deliveries of ``events`` and bring the feature table up to ``as_of``.
+    def _notes(self) -> dict:
+        categories = [list(names) for names in astuple(self._categories)]
+        first = {"deliveries": {}, "file_lists": [], "sightings": [], "buckets": self._buckets, "categories": categories}
+        notes = first | self._summaries.notes()
+        if notes["categories"] != categories:
+            raise ValueError(f"The feature state at {self._path} counts other event types or channels")
+        return notes
+
+    def _take_in(self, events: DataFrame, notes: dict) -> None:
+        location = Folder(self.spark, f"{self._path}/sightings").absolute()
+        seen = KeySet(self.spark, location, "sighting", notes["buckets"], notes["sightings"])
+        with Workspace(self.spark, "refresh") as work:
+            first_sightings = seen.unseen(sightings(events), work.stage)
+            novelties = first_sightings.groupBy(USER).agg(*distinct_counts())
+            unnamed = events.withColumns(dict.fromkeys(["page", "device"], F.lit(None).cast("string")))
+            changed = summarize(unnamed, self._categories).drop(*DISTINCT_COUNTS).join(novelties, USER, "left")
+            if self._summaries.exists():
+                earlier = self._summaries.read().join(events.select(USER).distinct(), USER, "left_semi")
+                changed = merge_summaries(earlier.unionByName(changed))
+            self._summaries.upsert(changed, **notes | {"sightings": seen.with_keys(first_sightings)})
+        log.info("Added a load of events to %s", self._path)
+
+
+def refresh_feature_table(state: FeatureState, accounts: DataFrame, features_path: str, as_of: datetime) -> DataFrame:
+    """Bring the feature table up to ``as_of`` from everything that ``state`` has taken in.
 
     All users are written, because recency moves on for those without new events too.
     """
-    state.add(events, source)
-    table = KeyedTable(events.sparkSession, features_path, [USER])
+    table = KeyedTable(state.spark, features_path, [USER])
     table.replace(state.features(accounts, as_of))
     return table.read()

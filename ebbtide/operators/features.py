@@ -27,12 +27,17 @@ from ebbtide.runtime import collect_at_most
 
 # Each distinct count, and the column of ``sightings`` that it counts.
 DISTINCT_COUNTS = {"unique_pages": "seen_page", "unique_devices": "seen_device", "days_active": "seen_date"}
-SIGHTING = (USER, *DISTINCT_COUNTS.values())
+
+# Every event type adds two columns and every channel one. Far more than this are rather ids than categories.
+MAX_CATEGORIES = 10_000
 
 # Columns that may be numeric but must never feed a model.
 NOT_MODEL_INPUTS = frozenset({USER, LABEL, "cluster", "fold", "churn_prediction", "churn_probability"})
 
 _MERGED_BY = {"max_session_duration": F.max, "first_event": F.min, "last_event": F.max}
+_TOTALLED = ("event_id", "event_type", "channel", "session_duration_s", "pages_viewed", "revenue", "event_timestamp")
+# Up to this many categories, testing each on every event is cheaper than shuffling counts by category.
+_MAX_TESTED_CATEGORIES = 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,7 @@ class Categories:
 CATEGORIES = Categories()
 
 
-def discover_categories(events: DataFrame, max_categories: int = 2000) -> Categories:
+def discover_categories(events: DataFrame, max_categories: int = MAX_CATEGORIES) -> Categories:
     """Every event type and channel of identified users, sorted. Fails if they are too many for columns."""
     values = events.where(F.isnotnull(USER)).unpivot([], ["event_type", "channel"], "field", "value")
     found = collect_at_most(values.dropna().distinct(), max_categories, "event types and channels")
@@ -92,13 +97,17 @@ def event_totals(categories: Categories) -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items()]
 
 
-def sightings(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Three rows per event, holding its page, its device and its date; the other two columns are null.
+def sightings(events: DataFrame) -> DataFrame:
+    """Three rows per event, for its page, its device and its date, for jobs that remember what they have seen.
 
-    Deduplicating these once yields all three distinct counts.
+    ``sighting`` is a digest of user and value, however long that is. The value's own flag out of ``seen_page``,
+    ``seen_device`` and ``seen_date`` is true and the others are null. A null value gives no row.
     """
-    rows = "stack(3, page, NULL, NULL, NULL, device, NULL, NULL, NULL, date(event_timestamp))"
-    return events.where(F.isnotnull(USER)).select(USER, *keep, F.expr(rows).alias(*DISTINCT_COUNTS.values()))
+    values = dict(zip(DISTINCT_COUNTS.values(), ["page", "device", F.col("event_timestamp").cast("date")]))
+    texts = events.where(F.isnotnull(USER)).select(USER, *values.values()).toDF(USER, *values)
+    seen = texts.unpivot(USER, [F.col(name).cast("string") for name in values], "kind", "value").dropna()
+    digest = F.unhex(F.sha2(F.to_json(F.array(USER, "kind", "value")), 256)).substr(1, 16)
+    return seen.select(USER, digest.alias("sighting"), *(F.when(seen.kind == name, True).alias(name) for name in values))
 
 
 def distinct_counts() -> list[Column]:
@@ -107,21 +116,73 @@ def distinct_counts() -> list[Column]:
 
 
 def summarize(
-    events: DataFrame,
-    categories: Categories = CATEGORIES,
-    by: Sequence[str] = (),
-    first_sightings: DataFrame | None = None,
+    events: DataFrame, categories: Categories = CATEGORIES, by: Sequence[str] = (), slice_by: str | None = None
 ) -> DataFrame:
-    """One summary row per identified user and combination of ``by``.
+    """One summary row per identified user and combination of ``by``, from one scan of the events.
+
+    ``slice_by`` cuts each history further, into ordered slices. A page, device or date then counts in the first
+    slice that has it, so that distinct counts add up over slices like everything else.
+
+    A long list of categories is counted in a second, narrow scan, whose work per event does not depend on its length.
+    """
+    keys = [*by, *([slice_by] if slice_by else [])]
+    events = events.where(F.isnotnull(USER))
+    if len(categories.event_types) + len(categories.channels) <= _MAX_TESTED_CATEGORIES:
+        return merge_summaries(_partial_summaries(events, categories, by, slice_by), keys)
+    summaries = merge_summaries(_partial_summaries(events, Categories((), ()), by, slice_by), keys)
+    return _with_category_counts(summaries, events, categories, [USER, *keys])
+
+
+def _partial_summaries(events: DataFrame, categories: Categories, by: Sequence[str], slice_by: str | None) -> DataFrame:
+    """Summaries of disjoint parts of each history: a row per page, a row per device and a row of totals.
 
-    When summarizing a slice of a longer history, pass the sightings that are new in this slice as
-    ``first_sightings``; distinct counts then add up over slices like everything else.
+    Dates are bits of a mask and ride with the totals, in one row for each block of 64 days, so that pages are the
+    only rows that are shuffled in numbers like those of the events. In a sliced history, each date has a first
+    slice of its own and so needs its own row.
     """
-    if first_sightings is None:
-        first_sightings = sightings(events, by).distinct()
-    totals = events.where(F.isnotnull(USER)).groupBy(USER, *by).agg(*event_totals(categories))
-    distinct = first_sightings.groupBy(USER, *by).agg(*distinct_counts())
-    return totals.join(distinct, [USER, *by], "left")
+    day, totals = "unix_date(date(event_timestamp))", {name: name for name in _TOTALLED}
+    parts = [{"_page": "page"}, {"_device": "device"}]
+    if slice_by:
+        parts += [{"_days": day, "_day": f"bigint({day} IS NOT NULL)"}, totals | {"_slice": slice_by}]
+    else:
+        parts += [totals | {"_days": f"shiftright({day}, 6)", "_day": f"shiftleft(1L, {day} & 63)"}]
+
+    own_values = (
+        f"if(_part = {number}, {value}, NULL) AS {name}"
+        for number, part in enumerate(parts)
+        for name, value in part.items()
+    )
+    sliced = [slice_by] if slice_by else []
+    keys = ["_page", "_device", "_days", *("_slice" for _ in sliced)]
+    return (
+        events.withColumn("_part", F.explode(F.lit(list(range(len(parts))))))
+        .selectExpr(USER, *by, *sliced, *own_values)
+        .groupBy(USER, *by, *keys)
+        .agg(
+            *(F.min(name).alias(name) for name in sliced),
+            *event_totals(categories),
+            F.bit_count(F.bit_or("_day")).alias("days_active"),
+        )
+        .selectExpr("*", "int(_page IS NOT NULL) AS unique_pages", "int(_device IS NOT NULL) AS unique_devices")
+        .drop(*keys)
+    )
+
+
+def _with_category_counts(summaries: DataFrame, events: DataFrame, categories: Categories, keys: list[str]) -> DataFrame:
+    """Count events by user and category, and spread the counts into columns only once per user."""
+    listed = {"event_type": ("count", categories.event_types), "channel": ("channel", categories.channels)}
+    values = events.where(F.isnotnull("event_id")).unpivot(keys, list(listed), "field", "value")
+    counts = values.where(F.isnotnull("value")).groupBy(*keys, "field", "value").count()
+    maps = (
+        F.map_from_entries(F.collect_list(F.when(counts.field == field, F.struct("value", "count")))).alias(field)
+        for field in listed
+    )
+    columns = (
+        f"coalesce({field}[{literal(name)}], 0) AS {_column(prefix, name)}"
+        for field, (prefix, names) in listed.items()
+        for name in names
+    )
+    return summaries.join(counts.groupBy(*keys).agg(*maps), keys, "left").selectExpr(*summaries.columns, *columns)
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -204,11 +265,11 @@ def input_array(inputs: Sequence[str]) -> Column:
     return array_of(f"double({identifier(name)})" for name in inputs)
 
 
-def feature_matrix(features: DataFrame) -> DataFrame:
+def feature_matrix(features: DataFrame, keep: Sequence[str] = (USER,)) -> DataFrame:
     """Each user's ``label`` and ``features`` array, whose ordered names are in the column's metadata."""
     inputs = model_inputs(features)
     values = input_array(inputs).alias("features", metadata={"inputs": inputs})
-    return features.select(USER, F.col(LABEL).alias("label"), values)
+    return features.select(*keep, F.col(LABEL).alias("label"), values)
 
 
 def feature_values(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from ebbtide.runtime import materialize
 
+BROADCAST_BYTES = 32 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -34,6 +36,12 @@ def without_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return frame.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor. It is measured as text, not as compressed files."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns) + 48
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 1024) -> DataFrame:
     """Left-join ``table`` on a ``key`` that a large share of ``rows`` may have in common.
 

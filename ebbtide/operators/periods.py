@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.times import moment
-from ebbtide.operators.features import (
-    CATEGORIES,
-    SIGHTING,
-    Categories,
-    behaviour_features,
-    merge_summaries,
-    sightings,
-    summarize,
-)
+from ebbtide.operators.features import CATEGORIES, Categories, behaviour_features, merge_summaries, summarize
 
 
 @dataclass(frozen=True)
@@ -49,21 +41,29 @@ class Period:
 def feature_snapshots(
     events: DataFrame, cutoffs: Sequence[date], categories: Categories = CATEGORIES
 ) -> DataFrame:
-    """Behaviour features at the midnight of each cutoff, from events that had happened and arrived by then.
-
-    Each event is summarized once, under the first cutoff that knows it. Only those summaries, not the
-    events, are repeated for the later cutoffs.
-    """
+    """Behaviour features at the midnight of each cutoff, from events that had happened and arrived by then."""
     if not cutoffs:
         raise ValueError("At least one cutoff is needed")
     cutoffs = sorted(set(cutoffs))
+    known = events.where((F.col("event_timestamp") < moment(cutoffs[-1])) & (F.col("drop_date") < cutoffs[-1]))
     known_after = F.greatest(F.col("event_timestamp").cast("date"), "drop_date")
-    known = events.where(
-        (F.col("event_timestamp") < moment(cutoffs[-1])) & (F.col("drop_date") < cutoffs[-1])
-    ).withColumn("cutoff", F.coalesce(*(F.when(known_after < cutoff, cutoff) for cutoff in cutoffs)))
+    first_cutoff = F.coalesce(*(F.when(known_after < cutoff, cutoff) for cutoff in cutoffs))
+    return _features_at_cutoffs(known, first_cutoff, F.lit(cutoffs), categories)
+
+
+def features_then_and_now(
+    events: DataFrame, then: datetime, now: datetime, categories: Categories = CATEGORIES
+) -> DataFrame:
+    """Behaviour features at the ``cutoff`` ``then``, from the deliveries before that day, and at ``now``, from all."""
+    if then >= now:
+        raise ValueError(f"{then} is not before {now}")
+    first_cutoff = F.when(F.col("drop_date") < then.date(), moment(then)).otherwise(moment(now))
+    return _features_at_cutoffs(events, first_cutoff, F.array(moment(then), moment(now)), categories)
+
 
-    first_sightings = sightings(known, ["cutoff"]).groupBy(*SIGHTING).agg(F.min("cutoff").alias("cutoff"))
-    additions = summarize(known, categories, ["cutoff"], first_sightings)
-    from_then_on = F.filter(F.lit(cutoffs), lambda cutoff: cutoff >= F.col("cutoff"))
+def _features_at_cutoffs(events: DataFrame, first_cutoff: Column, cutoffs: Column, categories: Categories) -> DataFrame:
+    """Each event is summarized once, under its first cutoff. Only those summaries are repeated for the later ones."""
+    additions = summarize(events.withColumn("cutoff", first_cutoff), categories, slice_by="cutoff")
+    from_then_on = F.filter(cutoffs, lambda cutoff: cutoff >= F.col("cutoff"))
     summaries = merge_summaries(additions.withColumn("cutoff", F.explode(from_then_on)), ["cutoff"])
     return behaviour_features(summaries, F.col("cutoff").cast("timestamp_ntz"), categories, ["cutoff"])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import LABEL, USER
 from ebbtide.functions.tiers import RISK_TIERS, UNKNOWN_RISK, RiskTiers
 from ebbtide.models.training import predict
-from ebbtide.operators.frames import union_all
+from ebbtide.operators.frames import small_table, union_all
+from ebbtide.operators.metrics import roc_auc
+from ebbtide.runtime import stage
 
 SCORE_COLUMNS = ("churn_prediction", "churn_probability", "risk_tier")
 
@@ -87,19 +91,40 @@ def tier_calibration(labelled: DataFrame, tiers: RiskTiers = RISK_TIERS) -> Data
     return per_tier.withColumns(ratios).drop("all_churners", "base_rate")
 
 
-def tier_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """How the users of a later scoring moved between tiers; those not scored earlier come from ``new``."""
-    before = earlier.select(
-        USER, F.col("risk_tier").alias("from_tier"), F.col("churn_probability").alias("earlier_probability")
+def backtest(scored: DataFrame, cutoffs: Sequence[date], tiers: RiskTiers = RISK_TIERS) -> DataFrame:
+    """Predicted against observed churn for every cutoff and tier, empty ones included, with the cutoff's AUC."""
+    scored = stage(scored.select("cutoff", "risk_tier", LABEL, "churn_probability"))
+    areas = roc_auc(scored.withColumn("probability", F.round("churn_probability", 9)), ["cutoff"])
+    outcomes = scored.groupBy("cutoff", "risk_tier").agg(
+        F.count("*").alias("users"), F.sum(LABEL).alias("churners"), F.avg("churn_probability").alias("mean_probability")
     )
+    cells = small_table(scored.sparkSession, product(set(cutoffs), tiers.names), "cutoff date, risk_tier string")
+    churn_rate = F.try_divide("churners", "users")
+    base_rate = F.try_divide(*(F.sum(name).over(Window.partitionBy("cutoff")) for name in ("churners", "users")))
+    return (
+        cells.join(outcomes, ["cutoff", "risk_tier"], "left")
+        .fillna(0, ["users", "churners"])
+        .withColumns({"churn_rate": churn_rate, "lift": F.try_divide(churn_rate, base_rate)})
+        .join(areas.select("cutoff", "roc_auc"), "cutoff", "left")
+    )
+
+
+def tier_migration(scored: DataFrame, is_later: Column) -> DataFrame:
+    """How the users of the later of two scorings moved between tiers; those not scored earlier come from ``new``."""
+
+    def of_scoring(chosen: Column, name: str) -> Column:
+        return F.max(F.when(chosen, F.col(name)))
+
     moves = (
-        later.join(before, USER, "left")
-        .fillna({"from_tier": "new"})
-        .groupBy("from_tier", F.col("risk_tier").alias("to_tier"))
+        scored.groupBy(USER)
         .agg(
-            F.count("*").alias("users"),
-            F.avg(F.col("churn_probability") - F.col("earlier_probability")).alias("mean_change"),
+            F.coalesce(of_scoring(~is_later, "risk_tier"), F.lit("new")).alias("from_tier"),
+            of_scoring(is_later, "risk_tier").alias("to_tier"),
+            (of_scoring(is_later, "churn_probability") - of_scoring(~is_later, "churn_probability")).alias("change"),
         )
+        .where(F.isnotnull("to_tier"))
+        .groupBy("from_tier", "to_tier")
+        .agg(F.count("*").alias("users"), F.avg("change").alias("mean_change"))
     )
     return moves.select("from_tier", "to_tier", "users", _share_of("from_tier").alias("from_share"), "mean_change")
 

@@ -13,12 +13,12 @@ from ebbtide.jobs.features import build_feature_table, write_snapshots
 from ebbtide.jobs.refresh import FeatureState, refresh_feature_table
 from ebbtide.operators import audits, feature_checks, sketches
 from ebbtide.operators import features as feature_operators
-from ebbtide.operators.features import Categories
+from ebbtide.operators.features import MAX_CATEGORIES, Categories
 from ebbtide.operators.parsing import parse_event_lines
 from ebbtide.operators.periods import Period
 from ebbtide.plans.ingestion import FIRST_LOAD_END
 from ebbtide.plans.tables import DELIVERIES_END, HISTORY_END, features, table, table_path
-from ebbtide.runtime import materialize, scratch_folder
+from ebbtide.runtime import scratch_folder, stage
 from ebbtide.sources.accounts import write_accounts_csv
 from ebbtide.sources.events import write_event_table
 from ebbtide.sources.models import read_scaler_table, scaler_from_table
@@ -35,13 +35,15 @@ def user_features(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_
     return build_feature_table(spark, events_path, accounts_path, scratch_folder(spark, "features"), as_of)
 
 
-def user_features_discovered(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+def user_features_discovered(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Features for every event type and channel in the data, stored wide and returned in long form."""
     events_path, accounts_path = scratch_folder(spark, "events"), scratch_folder(spark, "accounts")
     write_event_table(table(spark, data_dir, "event_log"), events_path)
     write_accounts_csv(table(spark, data_dir, "user_accounts"), accounts_path)
-    features_path = scratch_folder(spark, "features")
-    wide = build_feature_table(spark, events_path, accounts_path, features_path, as_of, categories=None)
+    paths = events_path, accounts_path, scratch_folder(spark, "features")
+    wide = build_feature_table(spark, *paths, as_of, categories=None, max_categories=max_categories)
     return feature_operators.feature_values(wide, [USER])
 
 
@@ -66,14 +68,16 @@ def refresh_user_features(spark: SparkSession, data_dir: str, as_of: datetime =
     """The feature table built from the history and then refreshed twice with new deliveries alone."""
     state, features_path = FeatureState(spark, scratch_folder(spark, "state")), scratch_folder(spark, "features")
     accounts = table(spark, data_dir, "user_accounts")
-    delivered = materialize(parse_event_lines(table(spark, data_dir, "event_lines")))
+    delivered = stage(parse_event_lines(table(spark, data_dir, "event_lines")))
     in_first_load = F.col("drop_date") <= FIRST_LOAD_END
     after_first_load = datetime.combine(FIRST_LOAD_END + timedelta(days=1), time())
 
-    history = table(spark, data_dir, "event_log")
-    refresh_feature_table(state, history, accounts, features_path, HISTORY_END, source="history")
-    refresh_feature_table(state, delivered.where(in_first_load), accounts, features_path, after_first_load)
-    return refresh_feature_table(state, delivered.where(~in_first_load), accounts, features_path, as_of)
+    state.add(table(spark, data_dir, "event_log"), source="history")
+    refresh_feature_table(state, accounts, features_path, HISTORY_END)
+    state.add(delivered.where(in_first_load))
+    refresh_feature_table(state, accounts, features_path, after_first_load)
+    state.add(delivered.where(~in_first_load))
+    return refresh_feature_table(state, accounts, features_path, as_of)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:

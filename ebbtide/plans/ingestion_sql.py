@@ -3,6 +3,7 @@
 EVENT_VALUES = "event_id, user_id, event_type, page, device, channel, session_duration_s, pages_viewed, revenue"
 EVENT_COLUMNS = f"{EVENT_VALUES}, event_timestamp"
 
+_BLANK = r"[[:space:]\pZ\x85]*"
 _ISO_TIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)\d*"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?$"
@@ -15,7 +16,7 @@ def _whole_number(field: str) -> str:
 
 PARSED_LINES = f"""
 WITH documents AS (
-    SELECT *, regexp_full_match(line, '[[:space:]]*') AS is_blank,
+    SELECT *, regexp_full_match(line, '{_BLANK}') AS is_blank,
            CASE WHEN json_valid(line) AND regexp_matches(line, '^[[:space:]]*[{{]') THEN line END AS doc
     FROM event_lines
 ), fields AS (
@@ -119,7 +120,7 @@ FROM event_log WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
 EXPORTED_EVENTS = f"""
 SELECT coalesce(event_timestamp::DATE, drop_date) AS folder_date, {EVENT_VALUES},
        replace(strftime(event_timestamp, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp
-FROM event_log
+FROM (SELECT * REPLACE (if(isfinite(revenue), revenue, NULL) AS revenue) FROM event_log)
 """
 
 _CSV_FIELD = ',("(?:[^"]|"")*"?|[^,]*)'
@@ -133,7 +134,7 @@ FROM (
            [nullif(if(raw[1] = '"', replace(regexp_extract(raw, '{_QUOTED_FIELD}', 1), '""', '"'), raw), '')
             FOR raw IN regexp_extract_all(',' || line, '{_CSV_FIELD}', 1)] AS fields
     FROM account_lines
-    WHERE NOT regexp_full_match(line, '[[:space:]]*')
+    WHERE NOT regexp_full_match(line, '{_BLANK}')
       AND line <> 'user_id,signup_date,subscription_tier,country,churned'
 )
 """

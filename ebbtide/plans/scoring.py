@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ebbtide.defaults import LABEL, USER
 from ebbtide.functions.tiers import RISK_TIERS, RiskTiers
+from ebbtide.functions.times import moment
 from ebbtide.jobs.score import build_scored_table, rescore_active_users, upsert_scores
 from ebbtide.operators import scoring
-from ebbtide.operators.features import labelled_only, user_features
+from ebbtide.operators.features import labelled_only, with_account_features
 from ebbtide.operators.parsing import parse_event_lines
+from ebbtide.operators.periods import features_then_and_now
 from ebbtide.plans.evaluation import MODEL_OF_RUN
 from ebbtide.plans.tables import DELIVERIES_END, HISTORY_END, features, scored, store_features, table
 from ebbtide.runtime import scratch_folder
@@ -56,12 +58,10 @@ def risk_tier_migration(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, days_between: int = 7
 ) -> DataFrame:
     """How users moved between risk tiers since the scoring of a week before."""
-    model, earlier = load_model(spark, data_dir), as_of - timedelta(days_between)
-    delivered_by_then = table(spark, data_dir, "event_log").where(F.col("drop_date") < earlier.date())
-    features_then = user_features(delivered_by_then, table(spark, data_dir, "user_accounts"), earlier)
-    return scoring.tier_migration(
-        scoring.score_users(features_then, model), scoring.score_users(features(spark, data_dir, as_of), model)
-    )
+    behaviour = features_then_and_now(table(spark, data_dir, "event_log"), as_of - timedelta(days_between), as_of)
+    users = with_account_features(behaviour, table(spark, data_dir, "user_accounts"))
+    both_scorings = scoring.score_users(users, load_model(spark, data_dir))
+    return scoring.tier_migration(both_scorings, is_later=F.col("cutoff") == moment(as_of))
 
 
 def top_risk_users(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END, count: int = 100) -> DataFrame:

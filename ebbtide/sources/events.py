@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,10 +14,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ebbtide.functions.text import line_position
 from ebbtide.functions.times import format_event_time
 from ebbtide.operators.parsing import parse_event_lines, with_calendar_parts
-from ebbtide.schemas import RAW_EVENT, STORED_EVENT
-from ebbtide.sources.files import Folder, replacing
+from ebbtide.schemas import EVENT, RAW_EVENT, STORED_EVENT
+from ebbtide.sources.files import Folder, literal_path, replacing
 from ebbtide.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 DELIVERY_FOLDERS = "date=*"
 DELIVERY_FILES = "*.{jsonl,json,txt}{,.gz,.bz2,.zst}"
 # There is one delivery a day, so more than this points to damaged dates.
@@ -53,13 +57,18 @@ def read_delivered_events(spark: SparkSession, raw_path: str) -> DataFrame:
     return parse_event_lines(read_delivery_lines(spark, raw_path).withColumn("line_id", line_position()))
 
 
-def write_daily_jsonl(events: DataFrame, raw_path: str) -> None:
-    """Replace ``raw_path`` by one delivery per event date. Events without a time go by ``drop_date``."""
-    time = F.col("event_timestamp")
-    raw = events.withColumn("timestamp", format_event_time(time)).select(
-        *RAW_EVENT.names, F.coalesce(time.cast("date"), "drop_date").alias("date")
-    )
+def write_daily_jsonl(events: DataFrame, raw_path: str) -> dict[str, int]:
+    """Replace ``raw_path`` by one delivery per event date. Events without a time go by ``drop_date``.
+
+    JSON has no NaN or infinity, so such revenues are written as null. Returns how many there were.
+    """
+    time, is_unwritable = F.col("event_timestamp"), F.isnan("revenue") | (F.abs("revenue") == math.inf)
+    writable = {"timestamp": format_event_time(time), "revenue": F.when(~is_unwritable, F.col("revenue"))}
+    raw = events.withColumns(writable).select(*RAW_EVENT.names, F.coalesce(time.cast("date"), "drop_date").alias("date"))
     replacing(raw, "date").json(raw_path)
+    report = {"non_finite_revenues": events.where(is_unwritable).count()}
+    log.info("Exported events to %s: %s", raw_path, report)
+    return report
 
 
 def read_daily_jsonl(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -95,6 +104,11 @@ def read_event_table(spark: SparkSession, path: str, schema: StructType = STORED
     return events.select(schema.names)
 
 
+def read_event_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The events in some files of an event table, named as ``inputFiles`` names them."""
+    return spark.read.schema(EVENT).parquet(*map(literal_path, files))
+
+
 def stream_event_table(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Stored events as their files land. ``options`` go to Spark's file source."""
     return spark.readStream.schema(STORED_EVENT).options(**options).parquet(path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
+from urllib.parse import unquote
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +24,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -65,6 +70,11 @@ class Folder:
             raise OSError(f"Could not move {source} to {target} in {self.path}")
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as Spark reports it, in the form that its readers take: decoded, and with no glob in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces a whole partitioned table, whichever overwrite mode the session has.
 

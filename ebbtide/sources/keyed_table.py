@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.operators.frames import first_per_key, union_all, without_keys
+from ebbtide.runtime import collect_at_most
 from ebbtide.sources.files import Folder, Journal
 
 _JOURNAL = "_versions"
+_DATED = "dated"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# More days than there are from year 1 to year 9999.
+_MAX_DATES = 4_000_000
 
 
 class KeyedTable:
@@ -26,18 +31,10 @@ class KeyedTable:
     which input it has applied.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        max_changes: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 8):
         self.spark = spark
         self.path = path
         self._keys = list(keys)
-        self._partition_by = list(partition_by)
         self._max_changes = max_changes
         self._journal = Journal(spark, f"{path}/{_JOURNAL}")
 
@@ -53,6 +50,8 @@ class KeyedTable:
         if not version:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(version["schema"])
+        if "date_column" in version:
+            return self._read_dates(version["folders"], schema)
         full_copy, *changes = (
             self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select(schema.names)
             for folder in version["folders"]
@@ -76,26 +75,64 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, which a retention job may remove while no writer runs."""
-        in_use = self._journal.latest().get("folders", [])
-        names = Folder(self.spark, self.path).names("rows-*")
+        in_use, folder = set(self._journal.latest().get("folders", [])), Folder(self.spark, self.path)
+        names = folder.names("rows-*") + folder.names(f"{_DATED}/*/*=*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
+    def _read_dates(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_DATED}")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+
     def _commit(self, rows: DataFrame, earlier_folders: list[str], notes: dict) -> None:
+        self._require_writable()
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._record(rows.schema, [*earlier_folders, folder], notes)
+
+    def _require_writable(self) -> None:
         if not self._keys:
             raise ValueError("A keyed table needs its key columns to be written")
         if Folder(self.spark, self.path).has("{*.parquet,*.csv,*=*}"):
             raise FileExistsError(f"{self.path} holds a plain table, which a keyed table would hide")
-        folder = f"rows-{uuid.uuid4().hex}"
-        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        laid_out.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
-        self._journal.record(
-            {
-                "keys": self._keys,
-                "schema": rows.schema.jsonValue(),
-                "folders": [*earlier_folders, folder],
-                "notes": self.notes() | notes,
-            }
-        )
+
+    def _record(self, schema: StructType, folders: list[str], notes: dict, **layout: str) -> None:
+        version = {"keys": self._keys, "schema": schema.jsonValue(), "folders": folders, "notes": self.notes() | notes}
+        self._journal.record(version | layout)
+
+
+class DatedTable(KeyedTable):
+    """A keyed table that is too large to reconcile on every read: the journal names one folder for each date.
+
+    An upsert rewrites the dates that gain a row or hold a replaced one, and leaves the files of all others.
+    Reading, by any ``KeyedTable``, is a plain scan in which filters on the date skip folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], date_column: str):
+        super().__init__(spark, path, keys)
+        self._date_column = date_column
+
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        """Insert or replace ``rows``, which hold each key once and are read three times."""
+        if not self.exists():
+            return self.replace(rows, **notes)
+        stored, delivered = self.read(), rows.select(self._keys)
+        replaced = stored.join(delivered, [stored[key].eqNullSafe(delivered[key]) for key in self._keys], "left_semi")
+        dates = replaced.select(self._date_column).union(rows.select(self._date_column)).distinct()
+        touched = {
+            f"{self._date_column}={day or _NULL_PARTITION}"
+            for (day,) in collect_at_most(dates.select(dates[0].cast("string")), _MAX_DATES, "dates")
+        }
+        folders = self._journal.latest()["folders"]
+        stale = [folder for folder in folders if folder.rpartition("/")[2] in touched]
+        survivors = without_keys(self._read_dates(stale, stored.schema), rows, self._keys)
+        self._commit(survivors.unionByName(rows), sorted(set(folders) - set(stale)), notes)
+
+    def _commit(self, rows: DataFrame, earlier_folders: list[str], notes: dict) -> None:
+        self._require_writable()
+        version = f"{_DATED}/version=v{uuid.uuid4().hex}"
+        rows.hint("rebalance", self._date_column).write.parquet(f"{self.path}/{version}", partitionBy=self._date_column)
+        written = Folder(self.spark, self.path).names(f"{version}/{self._date_column}=*")
+        self._record(rows.schema, earlier_folders + written, notes, date_column=self._date_column)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

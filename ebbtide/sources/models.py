@@ -39,6 +39,15 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def write_calibration(mappings: DataFrame, path: str) -> None:
+    """Store fitted probability mappings, replacing an older save, so that later scores can be corrected."""
+    mappings.write.parquet(path, "overwrite")
+
+
+def read_calibration(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def read_scaler_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCALER_SCHEMA).parquet(f"{path}/{SCALER_TABLE}")
 

@@ -31,9 +31,9 @@ def running_summaries(events: DataFrame, categories: Categories = CATEGORIES) ->
     """A stream of each user's summary over all their events so far.
 
     Only the first sighting of a page, device or date reaches the aggregation, which keeps distinct counts
-    exact with a state of fixed size per user. The sightings are remembered one by one, across all tasks.
+    exact with a state of fixed size per user. The sightings are remembered as digests, across all tasks.
     """
-    contributions = union_all([events.where(F.isnotnull(USER)), drop_repeats(sightings(events))])
+    contributions = union_all([events.where(F.isnotnull(USER)), drop_repeats(sightings(events), ["sighting"])])
     return contributions.groupBy(USER).agg(*event_totals(categories), *distinct_counts())
 
 

@@ -46,6 +46,8 @@ def _line(**fields) -> str:
 
 
 EVENT_LINES = [
+    "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}",
+    _line() + '],"x":[1',
     *("\t", "null", "7", '"text"', "[]", f"[{_line()}]", "{}", _line() + " trailing", _line() + _line()),
     _line().replace('"', "'"),
     f"  {_line(event_id='padded')}  ",
@@ -68,6 +70,15 @@ ACCOUNTS = [
     (" no events", "null", "NaN", "carriage\r\nreturn", 1),
 ]
 
+ACCOUNT_CHANGES = [
+    (None, datetime(2025, 1, 1), "basic", 0),
+    ("quirky", None, "basic", 1),
+    ("quirky", datetime.min, None, None),
+    ("quirky", SKIPPED_HOUR, "premium", 1),
+    ("quirky", SKIPPED_HOUR, "premium", 0),
+    ("quirky", datetime(2025, 3, 31), "premium", 1),
+]
+
 ACCOUNT_LINES = [
     *(" \t", "user_id,signup_date,subscription_tier,country,churned", ",,,,", "lonely", "#not,a,comment"),
     'quirky,2024,"never closed, 1',
@@ -102,6 +113,7 @@ def write_messy_tables(source: str, target: Path) -> None:
         "account_lines": list(enumerate(ACCOUNT_LINES, first_id)),
         "comparison_files": list(enumerate(COMPARISONS, first_id)),
         "model_predictions": PREDICTIONS,
+        "account_history": [(first_id + n, *change) for n, change in enumerate(ACCOUNT_CHANGES)],
         "saved_scaler": [],
         "saved_trees": [],
         "segment_centres": [],

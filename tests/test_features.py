@@ -15,53 +15,64 @@ from tests.support import accounts_frame, by_key, empty_event, event, events_fra
 AS_OF = datetime(2025, 4, 1)
 
 
-def test_two_users_worked_out_by_hand(spark):
-    types = ["page_view", "click", "purchase", "search", "add_to_cart"]
-    events = events_frame(
-        spark,
-        (
-            event(
-                event_id=f"e{n}",
-                user_id="early" if n < 10 else "late",
-                event_type=types[n % 5],
-                page=f"/{n % 2}",
-                device=["mobile", "desktop"][n % 2],
-                channel=["organic", "paid_search"][n % 2],
-                session_duration_s=100 + n,
-                revenue={18: 50.0, 19: 30.0}.get(n, 0.0),
-                event_timestamp=datetime(2024, 1, 1, n),
-            )
-            for n in range(20)
-        ),
-    )
-    accounts = accounts_frame(spark, [("early", None, "premium", None, 0), ("late", None, "free", None, 1)])
-    users = by_key(user_features(events, accounts, datetime(2024, 1, 3, 12), discover_categories(events)))
+def test_a_shopper_worked_out_by_hand(spark):
+    fields = "event_type", "page", "device", "channel", "session_duration_s", "pages_viewed", "revenue"
+    visits = {
+        datetime(2025, 2, 27, 22): ("search", "/find", "tablet", "social", 40, 1, 0.0),
+        datetime(2025, 3, 2, 6): ("review", "/kettle", "tablet", "email", 300, 4, 0.0),
+        datetime(2025, 3, 2, 8): ("purchase", "/kettle", "kiosk", "email", None, 7, 34.5),
+        datetime(2025, 3, 20, 12): ("review", "/returns", None, "email", 20, 2, -10.0),
+    }
+    rows = [event(user_id="shopper", event_timestamp=time, **dict(zip(fields, visit))) for time, visit in visits.items()]
+    events = events_frame(spark, [*rows, event(user_id="passer-by", event_type="search", channel="social")])
+    accounts = accounts_frame(spark, [("shopper", None, "basic", None, 1), ("silent", None, "premium", None, 0)])
+    users = by_key(user_features(events, accounts, AS_OF, discover_categories(events)))
 
     expected = {
-        "user_id": "late",
-        "total_events": 10,
-        "unique_pages": 2,
+        "user_id": "shopper",
+        "total_events": 4,
+        "unique_pages": 3,
         "unique_devices": 2,
-        "total_revenue": 80.0,
-        "avg_session_duration": 114.5,
-        "max_session_duration": 119,
-        "avg_pages_per_session": 2.0,
-        "days_active": 1,
-        **{f"count_{name}": 2 for name in sorted(types)},
-        **{f"ratio_{name}": 0.2 for name in sorted(types)},
-        "purchase_rate": 0.2,
-        "channel_organic": 5,
-        "channel_paid_search": 5,
-        "avg_hour": 14.5,
-        "std_hour": pytest.approx(3.027650),
-        "tenure_days": 0,
-        "recency_days": 1,
-        "subscription_tier": "free",
+        "total_revenue": 24.5,
+        "avg_session_duration": 120.0,
+        "max_session_duration": 300,
+        "avg_pages_per_session": 3.5,
+        "days_active": 3,
+        **{"count_purchase": 1, "count_review": 2, "count_search": 1},
+        **{"ratio_purchase": 0.25, "ratio_review": 0.5, "ratio_search": 0.25},
+        "purchase_rate": 0.25,
+        "channel_email": 3,
+        "channel_social": 1,
+        "avg_hour": 12.0,
+        "std_hour": pytest.approx(((10**2 + 6**2 + 4**2) / 3) ** 0.5),
+        "tenure_days": 20,
+        "recency_days": 11,
+        "subscription_tier": "basic",
         "churned": 1,
-        "subscription_tier_encoded": 0,
+        "subscription_tier_encoded": 1,
     }
-    assert list(users["late"].items()) == list(expected.items())
-    assert [users["early"][name] for name in ("recency_days", "avg_hour", "subscription_tier_encoded")] == [2, 4.5, 2]
+    assert list(users["shopper"].items()) == list(expected.items())
+    assert users.keys() == {"shopper", "passer-by"}
+    assert [users["passer-by"][name] for name in ("ratio_search", "std_hour", "churned")] == [1.0, 0.0, 0]
+
+
+def test_every_day_of_a_long_history_counts_once(spark):
+    days = [datetime(1969, 9, 1, hour) + timedelta(days) for days in range(300) for hour in (0, 23)]
+    events = events_frame(spark, [event(event_timestamp=time) for time in days])
+    assert user_features(events, accounts_frame(spark), AS_OF).first().days_active == 300
+
+
+def test_thousands_of_categories_all_get_their_columns(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("events", "accounts", "features")]
+    rows = [event(user_id=f"u{n % 2}", channel=f"partner {n:04d}") for n in [*range(2100), 7, 7]]
+    write_event_table(events_frame(spark, [*rows, empty_event(user_id="blank")]), paths[0])
+    write_accounts_csv(accounts_frame(spark), paths[1])
+    users = by_key(build_feature_table(spark, *paths, AS_OF, categories=None))
+    channels = {user: [row[f"channel_partner%20{n:04d}"] for n in range(2100)] for user, row in users.items()}
+    assert channels == {"u0": [1, 0] * 1050, "u1": [0, 1] * 3 + [0, 3] + [0, 1] * 1046, "blank": [0] * 2100}
+    assert (users["u1"]["count_click"], users["u1"]["ratio_click"]) == (1052, 1.0)
+    with pytest.raises(ValueError, match="more than 2000"):
+        build_feature_table(spark, *paths, AS_OF, categories=None, max_categories=2000)
 
 
 def test_missing_values_and_day_boundaries(spark):
@@ -124,6 +135,8 @@ def test_rerunning_a_cutoff_replaces_only_its_snapshot(spark, tmp_path):
     write_snapshots(events_frame(spark, [on_time, late]), str(tmp_path), [first, second])
     stored = write_snapshots(events_frame(spark, [on_time, late, late]), str(tmp_path), [second])
     assert sorted(stored.select("cutoff", "total_events", "unique_pages").collect()) == [(first, 1, 1), (second, 3, 2)]
+    emptied = write_snapshots(events_frame(spark, [late]), str(tmp_path), [first])
+    assert emptied.select("cutoff", "total_events").collect() == [(second, 3)]
 
 
 def test_drift_of_equal_and_of_empty_periods(spark):

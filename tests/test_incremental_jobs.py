@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ebbtide.jobs.ingest import append_new_deliveries, ingest_events, ingest_valid_events
 from ebbtide.jobs.merge import merge_delivery, upsert_accounts
@@ -13,9 +14,11 @@ from ebbtide.jobs.score import upsert_scores
 from ebbtide.models.baselines import GroupRateModel
 from ebbtide.operators.features import Categories, user_features
 from ebbtide.operators.frames import small_table
+from ebbtide.runtime import session_setting
 from ebbtide.schemas import EVENT
-from ebbtide.sources.accounts import read_account_export
+from ebbtide.sources.accounts import read_account_export, read_accounts_csv
 from ebbtide.sources.events import (
+    read_daily_jsonl,
     read_delivered_events,
     read_delivery_lines,
     read_event_table,
@@ -25,7 +28,16 @@ from ebbtide.sources.events import (
 )
 from ebbtide.sources.files import Folder, Journal
 from ebbtide.sources.keyed_table import KeyedTable, read_table
-from tests.support import accounts_frame, assert_same_rows, deliver, empty_event, event, events_frame, stopped_at
+from tests.support import (
+    accounts_frame,
+    assert_same_rows,
+    deliver,
+    empty_event,
+    event,
+    events_frame,
+    plan_of,
+    stopped_at,
+)
 
 
 def line(event_id, day=1, **fields):
@@ -77,6 +89,23 @@ def test_an_export_can_be_ingested_without_loss(spark, tmp_path):
     assert_same_rows(read_event_table(spark, str(tmp_path / "events"), EVENT), events.select(EVENT.names))
 
 
+def test_revenues_that_json_cannot_hold_are_exported_as_null_and_counted(spark, tmp_path):
+    events = events_frame(spark, [event(revenue=float(value)) for value in ("nan", "inf", "-inf", "1e308")])
+    assert write_daily_jsonl(events, str(tmp_path)) == {"non_finite_revenues": 3}
+    assert read_daily_jsonl(spark, str(tmp_path)).select("revenue").dropna().collect() == [(1e308,)]
+
+
+def test_only_a_csv_file_with_a_line_break_is_read_whole(spark, tmp_path):
+    header = "user_id,signup_date,subscription_tier,country,churned\n"
+    plain = "".join(f"u{n},,free,DE,0\n" for n in range(500))
+    (tmp_path / "plain.csv").write_text(header + plain)
+    (tmp_path / "with break.csv").write_text(header + plain.replace("DE", '"D\nE"'))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        accounts = read_accounts_csv(spark, str(tmp_path)).selectExpr("country", "spark_partition_id() AS task")
+        spread = accounts.groupBy("country").agg(F.count("*"), F.count_distinct("task") > 1).collect()
+    assert sorted(spread) == [("D\nE", 500, False), ("DE", 500, True)]
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "call"), [(Journal, "record", 1), (Folder, "move", 3)], ids=["staging", "publishing"]
 )
@@ -129,6 +158,25 @@ def test_merging_is_repeatable_and_survives_a_stop(spark, tmp_path):
     assert pages() == [("new", "/c"), ("old", "/b"), ("resent", "/a")]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_merge_rewrites_only_the_dates_it_touches_and_reading_is_a_plain_scan(spark, tmp_path):
+    table = str(tmp_path / "merged")
+
+    def merge(name, *lines):
+        deliver(tmp_path / name, "2025-04-09", lines)
+        merge_delivery(read_delivered_events(spark, str(tmp_path / name)), table)
+        return {path.split("/")[-2][-2:]: path for path in read_event_table(spark, table).inputFiles()}
+
+    assert merge("nothing") == {}
+    before = merge("first", line("stays", 1), line("moves", 2), line("dated later", timestamp=None), line("other", 3))
+    after = merge("second", line("moves", 3), line("dated later", 4))
+    assert after.keys() == {"01", "03", "04"} and after["01"] == before["01"] and after["03"] != before["03"]
+    assert stored_ids(spark, table) == ["dated later", "moves", "other", "stays"]
+    assert len(KeyedTable(spark, table).unused_folders()) == 3
+    plan = plan_of(read_event_table(spark, table).where("event_date = DATE '2025-04-03'"))
+    assert "Exchange" not in plan and "PartitionFilters: [isnotnull(event_date" in plan
+
+
 def test_applying_an_export_again_leaves_the_accounts_unchanged(spark, tmp_path):
     export, table = tmp_path / "users.csv", str(tmp_path / "accounts")
     export.write_text("a,,premium,,1\n,,free,,0\na,,basic,,\nb,,free,DE,0\n")
@@ -159,15 +207,37 @@ def test_refreshes_count_each_delivery_once(spark, tmp_path):
     ]
     everything, state = events_frame(spark, earlier + later), FeatureState(spark, str(tmp_path / "state"))
 
-    refresh_feature_table(state, events_frame(spark, earlier), accounts, out, datetime(2025, 4, 1))
+    state.add(events_frame(spark, earlier))
+    refresh_feature_table(state, accounts, out, datetime(2025, 4, 1))
     with stopped_at(Journal, "record"):
-        refresh_feature_table(state, everything, accounts, out, as_of)
+        state.add(everything)
     assert state.add(everything) == [date(2025, 4, 1), date(2025, 4, 2)]
-    refreshed = refresh_feature_table(state, everything, accounts, out, as_of)
+    assert state.add(everything) == []
+    refreshed = refresh_feature_table(state, accounts, out, as_of)
 
     assert_same_rows(refreshed, user_features(everything, accounts, as_of))
     with pytest.raises(ValueError, match="other event types"):
         FeatureState(spark, str(tmp_path / "state"), Categories(("click",), ())).add(everything)
+    with pytest.raises(ValueError, match="have changed.*2025-04-02"):
+        state.add(events_frame(spark, later + later[-1:]))
+
+
+def test_a_refresh_by_files_follows_a_day_that_keeps_growing_and_opens_no_old_file(spark, tmp_path):
+    as_of, accounts, table = datetime(2025, 5, 1), accounts_frame(spark), tmp_path / "the events"
+    state, rows = FeatureState(spark, str(tmp_path / "the state")), []
+    for arrivals in ([event()], [event(), event(page="/noon")], [event(page="/noon"), event(user_id="late")]):
+        events_frame(spark, arrivals).write.parquet(str(table), "append")
+        rows += arrivals
+        assert state.add_files(str(table)) and not state.add_files(str(table))
+        for taken_in in table.glob("*.parquet"):
+            # Made up for the test: reading this file again would fail the job.
+            taken_in.write_text("not Parquet")
+    assert_same_rows(state.features(accounts, as_of), user_features(events_frame(spark, rows), accounts, as_of))
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("ebbtide")]
+
+    events_frame(spark, rows).write.parquet(str(table), "overwrite")
+    with pytest.raises(ValueError, match="rewritten"):
+        state.add_files(str(table))
 
 
 def test_rescoring_keeps_the_previous_tier_however_often_it_runs(spark, tmp_path):

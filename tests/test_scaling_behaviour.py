@@ -18,16 +18,14 @@ from ebbtide.operators.merges import merge_events
 from ebbtide.operators.metrics import roc_auc
 from ebbtide.operators.splits import assign_folds
 from ebbtide.plans import scoring, tables
-from ebbtide.runtime import checkpoint_root, collect_at_most
-from tests.support import accounts_frame
+from ebbtide.runtime import Workspace, checkpoint_root, collect_at_most, session_setting, stage
+from ebbtide.sources.key_sets import KeySet
+from ebbtide.sources.replay import in_delivery_order
+from tests.support import accounts_frame, assert_same_rows, plan_of
 
 ROWS = 120_000
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_shuffle_partition(frame):
     """Run ``frame`` and return the size in bytes of the largest partition of any of its shuffles."""
     frame.collect()
@@ -103,17 +101,60 @@ def test_scoring_prunes_columns_calls_python_once_and_limits_before_the_shuffle(
     assert "Python" not in plan_of(tables.features(spark, messy_dir, tables.HISTORY_END))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_features_scan_the_events_once_even_for_two_scorings(spark, messy_dir):
+    for frame in tables.features(spark, messy_dir, tables.HISTORY_END), scoring.risk_tier_migration(spark, messy_dir):
+        assert len(re.findall(r"FileScan parquet \[[^]]*(?:page|event_id)", plan_of(frame))) == 1
+
+
+def test_rescoring_gives_the_same_rows_when_the_active_users_are_too_many_to_broadcast(spark, messy_dir, monkeypatch):
+    broadcast = scoring.rescore_new_activity(spark, messy_dir)
+    monkeypatch.setattr("ebbtide.operators.frames.BROADCAST_BYTES", 0)
+    assert_same_rows(scoring.rescore_new_activity(spark, messy_dir), broadcast)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_stored_keys_stay_where_they_are_when_new_ones_are_checked(spark, tmp_path):
+    def keys(start, end):
+        return spark.range(start, end).selectExpr("binary(string(id)) AS key")
+
+    def measure_and_store(frame):
+        shuffled.append(largest_shuffle_partition(frame))
+        return stage(frame)
+
+    shuffled = []
+    folders = KeySet(spark, str(tmp_path), "key", 3, []).with_keys(keys(0, ROWS // 2))
+    folders = KeySet(spark, str(tmp_path), "key", 3, folders).with_keys(keys(ROWS // 2, ROWS))
+    unseen = KeySet(spark, str(tmp_path), "key", 3, folders).unseen(keys(ROWS - 90, ROWS + 10), measure_and_store)
+    assert unseen.count() == 10 and max(shuffled) < 5000
+
+
+def test_a_single_day_is_replayed_in_several_waves(spark):
+    sizes = [wave.count() for wave in in_delivery_order(traffic(spark, hot=False), 3)]
+    assert sum(sizes) == ROWS and min(sizes) > ROWS / 4
+
+
+def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
+    with pytest.raises(RuntimeError), Workspace(spark, "test") as work:
+        (stored,) = (Path(urlparse(uri).path) for uri in work.stage(spark.range(0, 5, 1, 1)).inputFiles())
+        assert stored.exists()
+        raise RuntimeError
+    assert not stored.parent.parent.exists() and stored.parent.parent.parent.exists()
+
+
 def test_blocks_merge_in_several_steps_and_outlive_their_cache(spark, monkeypatch):
     monkeypatch.setattr("ebbtide.operators.blocks._MERGE_FAN_IN", 3)
     monkeypatch.setattr("ebbtide.operators.blocks._MAX_PARTITION_ROWS", 100)
-    monkeypatch.setattr("ebbtide.operators.blocks._BLOCK_ROWS", 30)
     checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(checkpoints.glob("rdd-*"))
 
     def power_sums(blocks):
-        return blocks.aggregate([0, 1], lambda power, block: (block**power).sum(), operator.add, lambda _, total: total)
+        return blocks.aggregate([0, 1], lambda power, block: (block**power).sum(), operator.add)
 
-    with RowBlocks(spark.range(1000), 1000, np.array, min_partition_rows=500) as blocks:
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "30"),
+        RowBlocks(spark.range(1000), 1000, lambda batch: np.array(batch["id"]), min_partition_rows=500) as blocks,
+    ):
         assert blocks.partitions == 10
         assert power_sums(blocks) == [1000, 499_500]
         blocks.update(lambda block: block + 1)
@@ -124,6 +165,11 @@ def test_blocks_merge_in_several_steps_and_outlive_their_cache(spark, monkeypatc
     assert set(checkpoints.glob("rdd-*")) == before
 
 
+def test_even_a_small_table_is_split_into_blocks_of_several_tasks(spark):
+    with RowBlocks(spark.range(100), 100, len, min_partition_rows=10**6) as blocks:
+        assert blocks.aggregate([None], lambda _, size: size, max)[0] < 60
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"

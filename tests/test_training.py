@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from ebbtide.jobs import end_to_end
-from ebbtide.jobs.report import report_on_folder
+from ebbtide.jobs.report import UNREADABLE, report_on_folder
 from ebbtide.jobs.score import build_scored_table
 from ebbtide.jobs.train import COMPARISON_METRICS, train_models
 from ebbtide.models.baselines import AboveMeanRule, MajorityClass
@@ -16,13 +16,15 @@ from ebbtide.models.boosting import DepthwiseBoosting
 from ebbtide.models.naive_bayes import GaussianNaiveBayes
 from ebbtide.models.stages import SingleClassError
 from ebbtide.models.training import compare_models, fit_model, predict, standard_models
+from ebbtide.operators.features import user_features
 from ebbtide.operators.frames import small_table
-from ebbtide.plans import training
+from ebbtide.plans import ingestion, training
 from ebbtide.plans.tables import table
 from ebbtide.sources.accounts import write_accounts_csv
 from ebbtide.sources.models import load_model, model_from_tables, save_model
 from ebbtide.sources.replay import deliver_lines
-from tests.support import assert_same_rows, by_key, data_dir, frame_of, stopped_at
+from tests.messy_tables import write_messy_tables
+from tests.support import assert_same_rows, by_key, data_dir, frame_of, pairwise_auc, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -127,8 +129,9 @@ def test_reports_hold_the_comparison_table_and_skip_unreadable_files(spark, tmp_
 
     reports = report_on_folder(spark, str(folder), str(tmp_path / "reports"))
 
-    assert [row.source.rpartition("/")[2] for row in reports.unreadable.collect()] == ["cut.json"]
-    assert "1 comparison files" in caplog.text and "are empty" in caplog.text
+    for unreadable in reports.unreadable, spark.read.json(str(tmp_path / "reports" / UNREADABLE)):
+        assert sorted(row.source.rpartition("/")[2] for row in unreadable.collect()) == ["cut.json", "empty.json"]
+    assert "2 comparisons are unreadable" in caplog.text
     report = json.loads("".join(path.read_text() for path in (tmp_path / "reports").glob("part-*")))
     assert report.pop("source").endswith("whole.json")
     assert report == {
@@ -169,10 +172,30 @@ def test_the_five_standard_models_learn_the_supplied_tables(spark):
     assert min(row["roc_auc"] for name, row in rows.items() if name != "naive_bayes") >= 0.7
 
 
-def test_raw_files_become_scored_users(spark, messy_dir):
-    users = training.churn_end_to_end(spark, messy_dir).toPandas()
+def test_raw_files_become_scored_users(spark, tmp_path):
+    folder, as_of = str(tmp_path), datetime(2025, 5, 1)
+    write_messy_tables(data_dir("sf0.01"), tmp_path)
+    result = training.churn_end_to_end(spark, folder)
+    users = result.toPandas()
     assert users.user_id.is_unique and not users.isna().any().any()
     assert set(users.cluster) == set(range(5))
     assert users.best_model.nunique() == 1 and users.best_model[0] in standard_models()
     assert users.groupby("churned").is_test.sum().eq((users.groupby("churned").size() / 5).round()).all()
     assert users.churn_prediction.eq(users.churn_probability > 0.5).all()
+    tiers = np.array(["low", "medium", "high", "critical"])[np.searchsorted([0.3, 0.6, 0.8], users.churn_probability)]
+    assert list(users.risk_tier) == list(tiers)
+
+    events, accounts = ingestion.ingest_events(spark, folder), table(spark, folder, "user_accounts")
+    own_events, by_user = events.toPandas().groupby("user_id"), users.set_index("user_id")
+    assert by_user.total_events.to_dict() == own_events.event_id.count().to_dict()
+    assert by_user.recency_days.to_dict() == (as_of - own_events.event_timestamp.max()).dt.days.fillna(0).to_dict()
+
+    def f1(labels, flags):
+        return round(2 * (labels & flags).sum() / (labels.sum() + flags.sum()), 4)
+
+    split = user_features(events, accounts, as_of).join(result.select("user_id", "is_test"), "user_id")
+    baseline = predict(fit_model(split.where("NOT is_test"), GaussianNaiveBayes()), split.where("is_test")).toPandas()
+    holdout = users[users.is_test]
+    assert f1(holdout.churned, holdout.churn_prediction) >= f1(baseline.churned, baseline.prediction)
+    area = pairwise_auc(holdout.churned.to_numpy(), holdout.churn_probability.to_numpy())
+    assert users.best_model[0] == "naive_bayes" or area >= 0.58
