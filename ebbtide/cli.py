@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 from ebbtide import defaults
 from ebbtide.functions.tiers import RiskTiers
 from ebbtide.functions.times import utc_now
-from ebbtide.jobs import end_to_end, features, ingest, merge, refresh, report, score, segment, train
-from ebbtide.models.training import standard_models
-from ebbtide.operators.features import Categories
+from ebbtide.jobs import end_to_end, features, ingest, merge, promote, refresh, report, score, segment, train
+from ebbtide.models.explanations import explain_scores
+from ebbtide.models.training import categories_of, standard_models
+from ebbtide.operators.features import MAX_CATEGORIES, Categories
+from ebbtide.operators.labels import labelled_features
 from ebbtide.plans.catalogue import ready_made_queries
+from ebbtide.runtime import Workspace
 from ebbtide.sources import accounts, events
 from ebbtide.sources.models import load_model
+from ebbtide.sources.user_tables import read_model_inputs, write_user_table
 from ebbtide.streaming import activity, inactivity, users
 from ebbtide.streaming.events import deduplicating_writer, ingest_writer
 from ebbtide.streaming.running import run_stream
@@ -32,6 +36,7 @@ _ARGUMENTS = {
     "quarantine": {"help": "folder for rejected lines"},
     "export": {"help": "CSV export of the users"},
     "accounts": {"help": "user dimension, as CSV or as a stored table"},
+    "changes": {"help": "Parquet table of the accounts' dated changes"},
     "state": {"help": "folder for what refreshes remember per user"},
     "features": {"help": "feature table"},
     "segments": {"help": "segmented table"},
@@ -52,7 +57,9 @@ _ARGUMENTS = {
     "--event-types": {"nargs": "+", "default": defaults.EVENT_TYPES, "metavar": "TYPE"},
     "--channels": {"nargs": "+", "default": defaults.CHANNELS, "metavar": "CHANNEL"},
     "--discover": {"action": "store_true", "help": "use every event type and channel in the data"},
+    "--max-categories": {"type": int, "default": MAX_CATEGORIES, "help": "fail if more than this are discovered"},
     "--trailing-days": {"type": int, "help": "use only the events of this many days"},
+    "--label-days": {"type": int, "default": defaults.LABEL_DAYS, "help": "how soon a churner leaves after a cutoff"},
     "--count": {"type": int, "default": defaults.SEGMENTS, "help": "number of segments"},
     "--inputs": {"nargs": "+", "default": defaults.SEGMENT_INPUTS, "metavar": "FEATURE"},
     "--models": {"nargs": "+", "choices": list(standard_models()), "default": list(standard_models())},
@@ -151,12 +158,13 @@ def _export_accounts(spark, args):
     accounts.write_accounts_csv(accounts.read_accounts(spark, args.accounts), args.export)
 
 
-@_command("features", "events accounts features --as-of --event-types --channels --discover --trailing-days")
+@_command(
+    "features", "events accounts features --as-of --event-types --channels --discover --max-categories --trailing-days"
+)
 def _features(spark, args):
     """Build the feature table."""
-    features.build_feature_table(
-        spark, args.events, args.accounts, args.features, args.as_of, _categories(args), args.trailing_days
-    )
+    paths = args.events, args.accounts, args.features
+    features.build_feature_table(spark, *paths, args.as_of, _categories(args), args.trailing_days, args.max_categories)
 
 
 @_command("snapshots", "events output --cutoffs --event-types --channels")
@@ -167,10 +175,11 @@ def _snapshots(spark, args):
 
 @_command("refresh", "events accounts state features --as-of --event-types --channels")
 def _refresh(spark, args):
-    """Bring the feature table up to date from new deliveries alone."""
+    """Bring the feature table up to date from the new files of the event table alone."""
     state = refresh.FeatureState(spark, args.state, _categories(args))
-    stored, dimension = events.read_event_table(spark, args.events), accounts.read_accounts(spark, args.accounts)
-    refresh.refresh_feature_table(state, stored, dimension, args.features, args.as_of or utc_now())
+    state.add_files(args.events)
+    dimension = accounts.read_accounts(spark, args.accounts)
+    refresh.refresh_feature_table(state, dimension, args.features, args.as_of or utc_now())
 
 
 @_command("segment", "features segments --count --inputs --seed")
@@ -207,6 +216,23 @@ def _rescore(spark, args):
     score.rescore_active_users(history, delivered, dimension, model, args.scores, args.as_of or utc_now())
 
 
+@_command("explain", "features model output")
+def _explain(spark, args):
+    """Rank the inputs that raise each high-risk user's score."""
+    reasons = explain_scores(read_model_inputs(spark, args.features), load_model(spark, args.model))
+    write_user_table(reasons, args.output)
+
+
+@_command("retrain", "events changes model output --cutoffs --label-days")
+def _retrain(spark, args):
+    """Train on the earlier cutoffs, test against the saved model on the last, and store the better one."""
+    stored, changes = events.read_event_table(spark, args.events), spark.read.parquet(args.changes)
+    categories = categories_of(load_model(spark, args.model))
+    with Workspace(spark, "retrain") as work:
+        snapshots = work.stage(labelled_features(stored, changes, args.cutoffs, args.label_days, categories))
+        promote.retrain_and_promote(snapshots, args.model, args.output, max(args.cutoffs), args.label_days)
+
+
 @_command("stream-ingest", "raw events checkpoint --interval")
 def _stream_ingest(spark, args):
     """Ingest delivery files as they land."""

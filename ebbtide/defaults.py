@@ -21,6 +21,9 @@ SEGMENT_INPUTS = (
 )
 SEGMENTS = 5
 
+# A user of a snapshot counts as a churner if they leave within this many days of it.
+LABEL_DAYS = 28
+
 HOLDOUT_FRACTION = 0.2
 FOLDS = 5
 # The fold number that marks holdout users.

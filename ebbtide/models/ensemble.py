@@ -49,7 +49,7 @@ class TreeEnsembleModel(SavedStage, Model):
 
         Each batch of users walks the ensemble once and yields one row of sums per tree.
         """
-        ensembles = _broadcast(dataset.sparkSession, [self])
+        ensembles = broadcast_ensembles(dataset.sparkSession, [self])
         tree_ids = self["treeIds"] or range(1, len(self["savedTrees"]) + 1)
 
         def sums_per_tree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,7 @@ class TreeEnsembleModel(SavedStage, Model):
 
 def apply_ensembles(dataset: DataFrame, models: Sequence[TreeEnsembleModel], choice: Column) -> DataFrame:
     """Add ``log_odds``, ``probability`` and ``prediction``, each row's under the model numbered ``choice``."""
-    ensembles = _broadcast(dataset.sparkSession, models)
+    ensembles = broadcast_ensembles(dataset.sparkSession, models)
 
     @F.arrow_udf("double")
     def sum_of_leaves(choices: pa.Array, inputs: pa.Array) -> pa.Array:
@@ -105,7 +105,8 @@ def apply_ensembles(dataset: DataFrame, models: Sequence[TreeEnsembleModel], cho
     return scored.withColumns({"probability": probability, "prediction": (probability > 0.5).cast("double")})
 
 
-def _broadcast(spark: SparkSession, models: Sequence[TreeEnsembleModel]) -> Broadcast:
+def broadcast_ensembles(spark: SparkSession, models: Sequence[TreeEnsembleModel]) -> Broadcast:
+    """Each model's intercept and trees, once their size has been checked."""
     ensembles = [(model["intercept"], model.trees()) for model in models]
     if sum(len(tree.left) for _, trees in ensembles for tree in trees) > MAX_NODES:
         raise ValueError(f"The trees have more than {MAX_NODES} nodes")

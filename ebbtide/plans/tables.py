@@ -4,6 +4,7 @@
 ``event_lines``        raw JSON lines of the deliveries that follow
 ``user_accounts``      the user dimension with the churn label
 ``account_lines``      raw CSV lines of the next user export
+``account_history``    dated changes of tier, departures and returns
 ``model_predictions``  the prediction log of past training runs
 ``comparison_files``   model comparisons of past experiments
 ``saved_scaler``, ``saved_trees``  the model in use
@@ -37,6 +38,9 @@ _SCHEMAS = {
     "event_lines": "line_id bigint, drop_date date, line string",
     "user_accounts": ACCOUNT,
     "account_lines": "line_id bigint, line string",
+    "account_history": (
+        "change_id bigint, user_id string, changed_at timestamp_ntz, subscription_tier string, churned int"
+    ),
     "model_predictions": (
         "run_id bigint, model string, model_order int, user_id string, fold int, churned int, prediction int, "
         "probability double"
