@@ -88,14 +88,16 @@ def _sketched_items(benchmark: DataFrame, width: int, share: Fraction) -> DataFr
         return F.floor(size.cast("long") * (share.denominator - share.numerator) / share.denominator).cast("int")
 
     size = F.size("shingles")
-    partition_bound = F.pow(2, F.length(F.bin(size))) - 1
+    # Partition p holds the items with 2^(p-1) to 2^p - 1 shingles.
+    partition, largest_size = F.length(F.bin(size)), F.pow(2, "partition") - 1
     return (
         benchmark.select("item_id", "text")
         .distinct()
         .withColumn("width", F.least(F.size(_words()), F.lit(width)))
         .where(F.col("width") > 0)
         .withColumns({"shingles": own_shingles(phrase), "hashes": F.sort_array(own_shingles(F.xxhash64))})
-        .withColumn("sketch", F.slice("hashes", 1, may_lack(partition_bound) + _SURE_HITS))
+        .withColumn("partition", partition)
+        .withColumn("sketch", F.slice("hashes", 1, may_lack(largest_size) + _SURE_HITS))
         .withColumns({"min_shared": size - may_lack(size), "min_hits": F.size("sketch") - may_lack(size)})
         .withColumn("item", F.monotonically_increasing_id())
         .drop("text", "hashes")

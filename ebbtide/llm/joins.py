@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.columns import columns_except, named
-from ebbtide.operators.frames import look_up
-
-BROADCAST_BYTES = 32 << 20
+from ebbtide.operators.frames import fits_broadcast, look_up
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column] | list[str], spread_by: str) -> DataFrame:
@@ -26,7 +24,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column] | list[str
         F.col(spread_by).alias("spread"),
     )
     right = table.select(F.struct(*keys).alias("key"), F.struct(*values).alias("found"))
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         joined = left.join(F.broadcast(right), "key", "left")
     else:
         joined = look_up(left, right, "key", "spread")
@@ -35,10 +33,4 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column] | list[str
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """One side of a plain join, marked for broadcast if measured to be small. Else Spark splits the hot keys."""
-    return F.broadcast(table) if _fits_broadcast(table) else table
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measures the rows as text, because the size of compressed files bounds nothing."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns) + 48
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+    return F.broadcast(table) if fits_broadcast(table) else table

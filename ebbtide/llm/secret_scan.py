@@ -63,9 +63,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add each text's secrets as an array, ordered by start and then by detector.
 
-    An entry has ``start`` and ``end`` (code points from 0, the end exclusive), ``kind``, the corpus-wide
-    ``n_owners`` and ``n_repositories`` of the secret, and a ``verdict``: ``example`` if it is widely copied, else
-    ``live`` if it looks random, else ``weak``. Spans of different kinds may overlap.
+    An entry has the ``start`` and ``end`` of its match (code points from 0, the end exclusive), the ``secret_start``
+    within it, its ``kind``, the corpus-wide ``n_owners`` and ``n_repositories`` of the secret, and a ``verdict``:
+    ``example`` if it is widely copied, else ``live`` if it looks random, else ``weak``. Kinds may overlap.
 
     A null text has no secrets. Null counts as one owner, and as one repository of an owner. Repeated rows get
     equal results and add no owner or repository.
@@ -77,7 +77,7 @@ def with_secrets(
         copied = (F.col("n_owners") >= ownership.min_owners) & (F.col("n_repositories") >= ownership.min_repositories)
         verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("weak")
         reported = spread.withColumn("verdict", verdict).where(~F.col("tentative") | (F.col("verdict") == "live"))
-        entry = F.struct("start", "detector", "end", "kind", "n_owners", "n_repositories", "verdict")
+        entry = F.struct("start", "detector", "end", "secret_start", "kind", "n_owners", "n_repositories", "verdict")
         entries = F.transform(F.sort_array(F.collect_set(entry)), lambda found: found.dropFields("detector"))
         per_document = stage(reported.groupBy(*key).agg(entries.alias(output)))
     return attach(docs, per_document, key, spread_by="doc_id").withColumn(output, F.coalesce(output, F.array()))
@@ -125,42 +125,44 @@ def _candidates(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detec
     matches = (
         docs.select(*named(place), F.inline(F.array(*searches)))
         .select("*", F.posexplode("matches").alias("number", "match"))
-        .withColumns({"step": F.col("match.step"), "length": F.length(secret), "looks_live": _looks_live(secret)})
-        .withColumn("secret_hash", F.unhex(F.sha2(secret, 256)))
+        .select("*", "match.gap", "match.whole", F.length(secret).alias("length"))
+        .withColumns({"secret_hash": F.unhex(F.sha2(secret, 256)), "looks_live": _looks_live(secret)})
         .drop("matches", "match")
         .distinct()
     )
-    end = F.sum("step").over(Window.partitionBy(*place, "detector").orderBy("number"))
-    spans = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    return spans.where(F.col("length") >= F.col("min_length")).drop("step", "number", "length", "min_length")
+    end = F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy(*place, "detector").orderBy("number"))
+    starts = {"start": F.col("end") - F.col("whole"), "secret_start": F.col("end") - F.col("length")}
+    spans = matches.withColumn("end", end).withColumns(starts).where(F.col("length") >= F.col("min_length"))
+    return spans.drop("gap", "whole", "number", "length", "min_length")
 
 
 def _matches(text: Column, detector: Detector) -> Column:
-    """Each match's ``secret``, and the ``step`` from the end of the match before to its own end; null if none."""
+    """Each match's ``secret``, with the lengths of the ``whole`` match and of the ``gap`` before it; null if none."""
 
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(detector.pattern), group)
 
     def describe(whole: Column) -> Column:
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(whole))
-        steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        described = F.zip_with(
-            steps, extract(detector.group), lambda step, secret: F.struct(step.alias("step"), secret.alias("secret"))
-        )
-        return F.when(F.size(whole) > 0, described)
+        described = F.arrays_zip(F.transform(gaps, _length), F.transform(whole, _length), extract(detector.group))
+        return F.when(F.size(whole) > 0, described.cast("array<struct<gap int, whole int, secret string>>"))
 
     return let(extract(0), describe)
 
 
+def _length(text: Column) -> Column:
+    return F.length(text)
+
+
 def _looks_live(secret: Column) -> Column:
     varied = F.size(F.array_distinct(F.split(secret, ""))) >= F.least(F.length(secret) / 2, F.lit(8))
     return varied & secret.rlike(r"\d|[a-z][A-Z]|^[A-Z]{20}") & ~secret.rlike(_PLACEHOLDER)
 
 
 def _edges(spans: Column) -> Column:
-    """The starts and ends of the spans' union, in order: where a covered position meets an uncovered one."""
+    """The starts and ends of the secrets' union, in order: where a covered position meets an uncovered one."""
     covered, after = (
-        F.flatten(F.transform(spans, lambda span: F.sequence(span["start"] + shift, span["end"] + shift - 1)))
+        F.flatten(F.transform(spans, lambda span: F.sequence(span["secret_start"] + shift, span["end"] + shift - 1)))
         for shift in (0, 1)
     )
     return F.sort_array(F.concat(F.array_except(covered, after), F.array_except(after, covered))).cast("array<int>")

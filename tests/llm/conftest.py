@@ -2,13 +2,13 @@ from __future__ import annotations
 
 import pytest
 
-from ebbtide.llm import joins
+from ebbtide.operators import frames
 
 
 @pytest.fixture
 def large_tables(monkeypatch, many_partitions):
     """Plan as if nothing were small enough to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
 
 
 @pytest.fixture(params=["broadcast", "salted"])
