@@ -1,9 +1,11 @@
-"""Cutting one page's HTML, however broken, into blocks of text."""
+"""Cutting one page's HTML, however broken, into blocks of text, and choosing those of its article."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -11,12 +13,13 @@ from typing import NamedTuple
 # Tokens that stand for tags begin with this, which is removed from all text.
 TAG_MARK = "\0"
 
-# Elements by how HTML treats them: those that break the text, have no end tag, or are ended by their next sibling.
+# Elements by how HTML treats them: those that break the text, hold paragraphs, have no end tag, or end at a sibling.
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -40,14 +43,33 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 
 
+# How much more a container's text counts towards being the article if it is marked as one, or follows the headline.
+_ARTICLE_WEIGHT = 4
+_LEAD_WEIGHT = 8
+
+
+@dataclass(eq=False, slots=True)
+class Container:
+    """One element that holds paragraphs. ``token`` tells its tag and classes."""
+
+    name: str = ""
+    token: str = ""
+    parent: Container | None = None
+
+    def is_like(self, other: Container) -> bool:
+        return self.parent is other.parent and self.token == other.token
+
+
 class Block(NamedTuple):
-    """``tags`` are the tokens of the block-level tags since the block before."""
+    """``tags`` are the block-level tags since the block before; ``furniture`` counts unwanted elements around it."""
 
     tags: str
     text: str
-    is_furniture: bool
-    in_article: bool
+    container: Container
+    article: Container | None
+    furniture: int
     in_main: bool
+    is_headline: bool
     is_links: bool
 
 
@@ -65,8 +87,9 @@ class _Tag(NamedTuple):
 class _Context(NamedTuple):
     name: str = ""
     block_name: str = ""
-    is_furniture: bool = False
-    in_article: bool = False
+    container: Container = Container()
+    article: Container | None = None
+    furniture: int = 0
     in_main: bool = False
     in_link: bool = False
     is_muted: bool = False
@@ -92,17 +115,62 @@ def token_stream(blocks: list[Block]) -> str:
     return " ".join(block.tags + block.text for block in blocks)
 
 
+def article_blocks(blocks: Sequence[Block], own_texts: Sequence[str]) -> list[int]:
+    """The places of the article's blocks, given what each block has besides its host's template.
+
+    An ``article`` element with a headline is taken at its word. Otherwise the article is the container with the
+    most text of its own that is not links, with its like siblings, from the headline to its last paragraph. Comments
+    and side boxes lose that contest because each has a container to itself.
+    """
+    content = _outside_furniture(blocks)
+    prose = [place for place in content if own_texts[place] and not blocks[place].is_links]
+    if titled := {blocks[place].article for place in content if blocks[place].is_headline} - {None}:
+        return [place for place in content if blocks[place].article in titled]
+    if not prose:
+        return [place for place in content if blocks[place].article]
+
+    body = _heaviest_container([blocks[place] for place in prose], [own_texts[place] for place in prose])
+    if marked := [place for place in content if blocks[place].article and blocks[place].article.is_like(body)]:
+        return marked
+
+    def belongs(container: Container) -> bool:
+        return container.is_like(body) or container.name in ("section", "td") and container.parent.is_like(body)
+
+    inside = [place for place in prose if belongs(blocks[place].container)]
+    first = max((place for place in prose if blocks[place].is_headline and place <= inside[0]), default=inside[0])
+    return [place for place in prose if first <= place <= inside[-1]]
+
+
+def _outside_furniture(blocks: Sequence[Block]) -> list[int]:
+    """If a headline and all prose lie in furniture, such as a form around the whole page, that is only a wrapper."""
+    has_prose = any(not block.furniture and not block.is_links for block in blocks)
+    wrappers = 0 if has_prose else min((block.furniture for block in blocks if block.is_headline), default=0)
+    content = [place for place, block in enumerate(blocks) if block.furniture <= wrappers]
+    return [place for place in content if blocks[place].in_main] or content
+
+
+def _heaviest_container(prose: Sequence[Block], texts: Sequence[str]) -> Container:
+    weights: Counter[Container] = Counter()
+    for block, text in zip(prose, texts):
+        weights[block.article or block.container] += len(text) * (_ARTICLE_WEIGHT if block.article else 1)
+    for lead in {block.article or block.container for before, block in zip(prose, prose[1:]) if before.is_headline}:
+        weights[lead] *= _LEAD_WEIGHT
+    return max(weights, key=weights.get)
+
+
 @lru_cache(maxsize=4096)
 def _parse_tag(source: str) -> _Tag:
     (name, _), *attributes = _ATTRIBUTE.findall(source.lower())
     values = {attribute: value.strip("\"'") for attribute, value in attributes}
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")))
-    hints = set() if name in ("html", "body") else set(re.findall("[a-z]+", names))
+    labels = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+    hints = set() if name in ("html", "body") else set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", labels)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    # Numbers in an id tell instances apart, not kinds of element.
+    kinds = values.get("class", "").split() + re.findall(r"[^\s\d]+", values.get("id", ""))
     closes = source.startswith("/")
     return _Tag(
         name=name,
-        token=TAG_MARK + "/" * closes + ".".join([name, *values.get("class", "").split()]) + " ",
+        token=TAG_MARK + "/" * closes + ".".join([name, *kinds]) + " ",
         closes=closes,
         is_empty=name in _VOID or source.endswith("/") and name not in _BLOCKS and name != "a",
         is_furniture=name in _FURNITURE_TAGS or is_hidden or not hints.isdisjoint(_FURNITURE_WORDS),
@@ -144,22 +212,28 @@ class _Page:
 
     def end_block(self) -> None:
         if text := self._pieces and " ".join("".join(self._pieces).split()):
-            inside, is_links = self._open[-1], 2 * self._link_chars > len(text)
-            is_links &= inside.block_name != "h1"
-            tags, self._tags = "".join(self._tags), []
-            self.blocks.append(Block(tags, text, inside.is_furniture, inside.in_article, inside.in_main, is_links))
+            inside, tags, self._tags = self._open[-1], "".join(self._tags), []
+            is_headline = inside.block_name == "h1"
+            is_links = 2 * self._link_chars > len(text) and not is_headline
+            setting = inside.container, inside.article, inside.furniture, inside.in_main
+            self.blocks.append(Block(tags, text, *setting, is_headline, is_links))
         self._pieces, self._link_chars = [], 0
 
     def _enter(self, tag: _Tag, is_block: bool) -> None:
         outer = self._open[-1]
-        unwanted = tag.is_furniture or tag.is_header and not (outer.in_article or outer.in_main)
+        # A header outside the content is the site's, and an article inside an article is a comment on it.
+        unwanted = tag.is_furniture or tag.is_header and not (outer.article or outer.in_main)
+        unwanted |= tag.is_article and outer.article is not None
+        is_container = tag.name in _CONTAINERS or tag.is_article
+        container = Container(tag.name, tag.token, outer.container) if is_container else outer.container
         self._depths[tag.name] += 1
         self._open.append(
             _Context(
                 tag.name,
                 tag.name if is_block else outer.block_name,
-                (outer.is_furniture or unwanted and is_block) and not tag.is_main,
-                outer.in_article or tag.is_article,
+                container,
+                container if tag.is_article else outer.article,
+                0 if tag.is_main else outer.furniture + (unwanted and is_block),
                 outer.in_main or tag.is_main,
                 outer.in_link or tag.name == "a",
                 outer.is_muted or unwanted and not is_block,

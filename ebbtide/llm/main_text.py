@@ -8,7 +8,8 @@ A large host is dealt over shards with an array each. What a share of all its pa
 some shard has too (Savasere, Omiecinski and Navathe, 1995), so shards only nominate, and doubtful phrases are then
 counted on every page of the host. The result does not depend on the sharding.
 
-Repetition cannot reveal what changes from page to page, such as adverts and comments. Those go by their markup.
+Repetition cannot reveal what changes from page to page, such as adverts and comments. Those go by their markup
+and their place in the page.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from ebbtide.llm.blocks import run_starts
 from ebbtide.llm.columns import or_empty, url_host
-from ebbtide.llm.html_page import Block, text_blocks, token_stream
+from ebbtide.llm.html_page import Block, article_blocks, text_blocks, token_stream
 from ebbtide.llm.joins import attach
 from ebbtide.llm.tokens import extended, hashed_words
 from ebbtide.runtime import Workspace, ship_package, stage
@@ -200,24 +201,25 @@ def _recount(pages: DataFrame, doubtful: DataFrame, rules: TemplateRules) -> Dat
 
 
 def _main_text(blocks: list[Block], template: np.ndarray | None, host_pages: int | None, rules: TemplateRules) -> str:
-    content = [place for place, block in enumerate(blocks) if not block.is_furniture]
-    article = [place for place in content if blocks[place].in_article]
-    prose = [place for place in content if not blocks[place].is_links]
-    chosen = article or [place for place in prose if blocks[place].in_main] or prose
+    own_texts = _without_template(blocks, template, rules)
+    chosen = article_blocks(blocks, own_texts)
     whole = "\n".join(blocks[place].text for place in chosen)
-    if template is None or article and host_pages < rules.trusted_pages:
-        return whole
-
-    phrases = _page_phrases(blocks, rules)
-    starts = template.take(np.searchsorted(template, phrases), mode="clip") == phrases
-    if not starts.any():
-        return whole
-    covered = np.convolve(starts, np.ones(rules.phrase_tokens, bool))
-    ends = np.cumsum([(block.tags + block.text).count(" ") + 1 for block in blocks])
-    remains = (_unique_runs(blocks[place].text, covered[: ends[place]], rules) for place in chosen)
-    cleaned = "\n".join(filter(None, remains))
+    cleaned = "\n".join(own_texts[place] for place in chosen if own_texts[place])
+    if cleaned == whole or not all(blocks[place].article for place in chosen):
+        return cleaned
     # A marked-up article that is mostly template is a page served under many addresses, not a frame around one.
-    return whole if article and 2 * len(cleaned) < len(whole) else cleaned
+    return whole if host_pages < rules.trusted_pages or 2 * len(cleaned) < len(whole) else cleaned
+
+
+def _without_template(blocks: list[Block], template: np.ndarray | None, rules: TemplateRules) -> list[str]:
+    if template is not None:
+        phrases = _page_phrases(blocks, rules)
+        starts = template.take(np.searchsorted(template, phrases), mode="clip") == phrases
+        if starts.any():
+            covered = np.convolve(starts, np.ones(rules.phrase_tokens, bool))
+            ends = np.cumsum([(block.tags + block.text).count(" ") + 1 for block in blocks])
+            return [_unique_runs(block.text, covered[:end], rules) for block, end in zip(blocks, ends)]
+    return [block.text for block in blocks]
 
 
 def _unique_runs(text: str, covered_so_far: np.ndarray, rules: TemplateRules) -> str:

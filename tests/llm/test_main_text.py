@@ -21,6 +21,14 @@ MARKUP_CASES = {
     "<form><main><p>a <button>press</button>b<p hidden>h</main><p>outside</form>": "a b",
     "<div><a href=/>Home</a> | <a href=/x>About us</a></div><p>See <a href=/y>this</a> page for more.": "See this page for more.",
     "<ul><li class=ad>x<li>a<li>b</ul></b></div><table><tr><td>c<td>d</table><p>cut <a hre": "a\nb\nc\nd\ncut",
+    "<div class=l>side box</div><div class=m><h1>T</h1><p>a<p>b</div><div class=r><div>c1</div><div>c2</div></div>": "T\na\nb",
+    "<div><h1>T</h1></div><div class=part>first part</div><div class=part>second</div><div class=z>other</div>": (
+        "T\nfirst part\nsecond"
+    ),
+    "<div><h1>T</h1><p>the story</div><article>a reply</article><article>another</article>": "T\nthe story",
+    "<article><h1>T</h1>a<article>a long reply</article></article><article><h2>teaser</h2>more</article>": "T\na",
+    "<form><div id=menu>m</div><div><h1>T</h1><p>a</div></form>": "T\na",
+    "<nav>only a menu</nav>": "",
     "plain": "plain",
     "<div>" * 5000 + "word " * 100_000: " ".join(["word"] * 100_000),
     "": "",
