@@ -3,18 +3,23 @@
 A row for every n-gram of a corpus costs many times its size to shuffle, and a common n-gram would fill one task.
 Here texts are stored once as compressed blocks. Each block sends its distinct keys, as packed arrays, to the
 buckets that own them, and gets their totals back. A key that is everywhere costs one entry for each block.
+
+With very many blocks, those arrays would shrink to single keys, and one entry per block is itself too much for a
+task. So no sender has more than ``MAX_FAN_OUT`` receivers: beyond that, groups of blocks send to relays, which
+combine what they get and pass it on. Every task then handles about one block's worth, at any size of corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbtide.llm.columns import document_key, named, or_empty
@@ -22,8 +27,12 @@ from ebbtide.operators.frames import union_all
 from ebbtide.runtime import ship_package
 
 BLOCK_BYTES = 4 << 20
+MAX_FAN_OUT = 1 << 15
 _ROW_OVERHEAD_BYTES = 64
 
+_REQUESTS = "bucket long, keys binary, counts binary, block long"
+_ANSWERS = "block long, bucket long, totals binary, n_keys long, n_counted long"
+
 Stage = Callable[[DataFrame], DataFrame]
 # From a block to its distinct, well-mixed 64-bit keys in ascending order, and what it counts for each.
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -49,23 +58,43 @@ class TextBlocks:
         frame = stage(texts.mapInArrow(pack, "texts binary").withColumn("block", F.monotonically_increasing_id()))
         return cls(frame, frame.count())
 
-    def totals(self, tally: Tally) -> DataFrame:
-        """The corpus-wide ``totals`` of each block's keys, in one row for each ``block`` and ``bucket``.
+    @property
+    def relays(self) -> int:
+        """Into how many groups the blocks fall. One group needs no relaying."""
+        return max(math.ceil(self.count / MAX_FAN_OUT), 1)
+
+    @property
+    def fan_out(self) -> int:
+        """The buckets that a block deals to. A relay deals its own bucket on to ``relays`` finer ones."""
+        return math.ceil(self.count / self.relays)
+
+    def by_relay(self, dealt: DataFrame) -> GroupedData:
+        """Rows grouped by their ``bucket`` and the group of the ``block`` that sent them, numbered as ``relay``."""
+        group = F.pmod(F.xxhash64("block"), F.lit(self.relays))
+        return dealt.withColumn("relay", F.col("bucket") * self.relays + group).groupBy("relay")
+
+    def totals(self, tally: Tally, stage: Stage) -> DataFrame:
+        """Store the corpus-wide ``totals`` of each block's keys, in one row for each ``block`` and ``bucket``.
 
         The sums of ``n_keys`` and ``n_counted`` over all rows are the keys with a positive total, and their total.
         """
-        buckets = self.count
+        buckets, fine_buckets = self.fan_out, self.fan_out * self.relays
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, texts in zip(batch["block"], batch["texts"]):
-                    keys, counts = tally(_decompress(texts))
-                    dealt = deal(bucket_of(keys, buckets), "bucket", keys=keys, counts=counts.astype(np.uint32))
-                    yield dealt.append_column("block", pa.repeat(block, len(dealt)))
+                    yield _request(block, *tally(_decompress(texts)), buckets)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            distinct, _, sums = _add_up(asked)
+            return pa.table(_request(asked["relay"][0], distinct, sums, fine_buckets))
 
-        asked = self.frame.mapInArrow(ask, "bucket long, keys binary, counts binary, block long")
-        schema = "block long, bucket long, totals binary, n_keys long, n_counted long"
-        return asked.groupBy("bucket").applyInArrow(_answer, schema)
+        requests = self.frame.mapInArrow(ask, _REQUESTS)
+        if self.relays == 1:
+            return stage(requests.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+        combined = self.by_relay(requests).applyInArrow(pass_on, _REQUESTS)
+        to_relays = stage(combined.groupBy("bucket").applyInArrow(_answer, _ANSWERS)).groupBy("block")
+        return stage(self.by_relay(requests).cogroup(to_relays).applyInArrow(_pass_back, _ANSWERS))
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *replies: DataFrame) -> DataFrame:
         """Call ``work(block_id, batch, *joined)`` once for every block.
@@ -141,20 +170,33 @@ def counting_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _request(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    dealt = deal(bucket_of(keys, buckets), "bucket", keys=keys, counts=counts.astype(np.int64))
+    return dealt.append_column("block", pa.repeat(sender, len(dealt)))
+
+
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some requests, the place of each asked key among them, and their summed counts."""
+    distinct, place = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
+    return distinct, place, np.bincount(place, unpack(asked["counts"], np.int64), len(distinct)).astype(np.int64)
+
+
 def _answer(asked: pa.Table) -> pa.Table:
-    packed, bounds = bytes_and_bounds(asked["keys"].combine_chunks())
-    distinct, place = np.unique(packed.view(np.uint64), return_inverse=True)
-    totals = np.bincount(place, unpack(asked["counts"], np.uint32), len(distinct)).astype(np.int64)
-    first_row = np.arange(len(asked)) == 0
-    return pa.table(
-        {
-            "block": asked["block"],
-            "bucket": asked["bucket"],
-            "totals": pack_slices(totals[place], bounds // 8),
-            "n_keys": first_row * np.int64(np.count_nonzero(totals)),
-            "n_counted": first_row * totals.sum(),
-        }
-    )
+    _, place, totals = _add_up(asked)
+    return _reply(asked, totals[place], np.count_nonzero(totals), totals.sum())
+
+
+def _pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    totals = unpack(answered.sort_by("bucket")["totals"], np.int64)
+    sums = (pc.sum(answered[name]).as_py() for name in ("n_keys", "n_counted"))
+    return _reply(asked, totals[_add_up(asked)[1]], *sums)
+
+
+def _reply(asked: pa.Table, totals: np.ndarray, n_keys: int, n_counted: int) -> pa.Table:
+    bounds = np.append(0, np.cumsum(pc.binary_length(asked["keys"]).to_numpy()) // totals.itemsize)
+    first_row = (np.arange(len(asked)) == 0).astype(np.int64)
+    sums = {"n_keys": first_row * n_keys, "n_counted": first_row * n_counted}
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "totals": pack_slices(totals, bounds), **sums})
 
 
 def _cut(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

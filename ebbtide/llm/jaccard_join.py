@@ -149,7 +149,7 @@ def _signed_rows(docs: DataFrame, join: JaccardJoin, work: Workspace) -> DataFra
     schema += "shingles array<long>, signatures array<long>, oddity double"
     with Workspace(docs.sparkSession, "shingles") as counting:
         blocks = TextBlocks.store(docs, counting.stage, join.block_bytes)
-        frequencies = counting.stage(blocks.totals(document_frequencies))
+        frequencies = blocks.totals(document_frequencies, counting.stage)
         return work.stage(blocks.apply_with_totals(partial(_sign_block, join), schema, frequencies))
 
 

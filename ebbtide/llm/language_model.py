@@ -51,7 +51,7 @@ def score_documents(
     with Workspace(docs.sparkSession, "ngrams") as work:
         blocks = TextBlocks.store(docs, work.stage, block_bytes, held_out=held_out)
         # The longest n-grams need the most room to shuffle, so they go before anything else is stored.
-        counts = [work.stage(blocks.totals(partial(_tally, size))) for size in range(order, 0, -1)][::-1]
+        counts = [blocks.totals(partial(_tally, size), work.stage) for size in range(order, 0, -1)][::-1]
         n_keys, n_counted = counts[0].agg(F.zeroifnull(F.sum("n_keys")), F.zeroifnull(F.sum("n_counted"))).first()
         # The start token is counted, once for each training text, but never predicted.
         n_texts = docs.where(~held_out).count()

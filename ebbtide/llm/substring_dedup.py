@@ -42,6 +42,7 @@ _SEGMENT = np.dtype(
     [("key", "u8"), ("doc_id", "i8"), ("block", "i8"), ("anchor", "i4"), ("nearest", "i2"), ("farthest", "i2")]
 )
 _CUT = np.dtype([("block", "i8"), ("start", "i4"), ("end", "i4")])
+_DEALT = "bucket long, segments binary, contexts binary, cuts binary, block long"
 
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 15
@@ -85,20 +86,25 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     the ``kept`` bytes. A cut may fall inside a character; ``make_valid_utf8`` mends that where text is needed.
     """
     blocks = TextBlocks.store(docs, stage, repeats.block_bytes)
+    fine_buckets = blocks.fan_out * blocks.relays
 
     def anchor_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys = [found["key"].copy() for found in _segments(*bytes_and_bounds(batch["text"]), repeats)]
         return np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
 
-    with Workspace(docs.sparkSession, "repeats") as work:
-        counts = work.stage(blocks.totals(anchor_counts))
-        schema = "bucket long, segments binary, contexts binary, cuts binary"
-        dealt = blocks.apply_with_totals(partial(_deal_block, repeats, blocks.count), schema, counts)
+    def thin_out(received: pa.Table) -> pa.Table:
+        return _dealt(*_sort_bucket(repeats, received), fine_buckets, received["relay"][0].as_py())
 
-        def sort_bucket(received: pa.Table) -> pa.Table:
-            return _sort_bucket(repeats, received)
+    def finish(received: pa.Table) -> pa.Table:
+        *_, found = _sort_bucket(repeats, received)
+        return pa.table(deal(found["block"], "block", cuts=found))
 
-        cuts = stage(dealt.groupBy("bucket").applyInArrow(sort_bucket, "block long, cuts binary"))
+    with Workspace(docs.sparkSession, "repeats") as work:
+        counts = blocks.totals(anchor_counts, work.stage)
+        dealt = blocks.apply_with_totals(partial(_deal_block, repeats, blocks.fan_out), _DEALT, counts)
+        if blocks.relays > 1:
+            dealt = blocks.by_relay(dealt).applyInArrow(thin_out, _DEALT)
+        cuts = stage(dealt.groupBy("bucket").applyInArrow(finish, "block long, cuts binary"))
     schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
     return blocks.apply(_cut_block, schema, cuts.selectExpr("block", "0", "cuts"))
 
@@ -181,7 +187,7 @@ class _Block:
 
 
 def _deal_block(repeats: Repeats, buckets: int, block_id: int, batch: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
-    """A block's open segments by bucket. The cuts that it found by itself ride along in one more row."""
+    """The segments that a block cannot settle by itself, by bucket."""
     data, bounds = bytes_and_bounds(batch["text"])
     segments = np.concatenate([np.empty(0, _SEGMENT), *_segments(data, bounds, repeats)])
     ids = batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -192,24 +198,30 @@ def _deal_block(repeats: Repeats, buckets: int, block_id: int, batch: pa.RecordB
     ordinary = block.settle(segments[(occurrences > 1) & ~too_common])
     split = block.settle(block.single_windows(block.settle(segments[too_common])))
     segments = np.concatenate([ordinary, split])
+    return _dealt(segments, block.contexts(segments), _merged(np.concatenate(block.cuts)), buckets, block_id)
+
 
-    contexts = block.contexts(segments).view(f"V{repeats.reach + repeats.length}").ravel()
-    dealt = deal(bucket_of(segments["key"], buckets), "bucket", segments=segments, contexts=contexts)
-    cuts = _merged(np.concatenate(block.cuts))
+def _dealt(segments: np.ndarray, contexts: np.ndarray, cuts: np.ndarray, buckets: int, sender: int) -> pa.Table:
+    """Open segments by the bucket of their key. The cuts found so far ride along in rows of their own."""
+    whole_rows = contexts.view(f"V{contexts.shape[1]}").ravel()
+    dealt = deal(bucket_of(segments["key"], buckets), "bucket", segments=segments, contexts=whole_rows)
     riding = deal(bucket_of(scrambled(cuts["block"].astype(np.uint64)), buckets), "bucket", cuts=cuts)
-    return pa.concat_tables([pa.table(dealt), pa.table(riding)], promote_options="default")
+    rows = pa.concat_tables([pa.table(dealt), pa.table(riding)], promote_options="default")
+    return rows.append_column("block", pa.repeat(sender, len(rows)))
 
 
-def _sort_bucket(repeats: Repeats, received: pa.Table) -> pa.Table:
+def _sort_bucket(repeats: Repeats, received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments that remain open with their contexts, and all cuts. Whole keys are sorted a few at a time."""
     segments = unpack(received["segments"].drop_null(), _SEGMENT)
     contexts = unpack(received["contexts"].drop_null(), np.uint8).reshape(-1, repeats.reach + repeats.length)
-    order = _key_and_age_order(segments)
+    order, spent = _key_and_age_order(segments), np.zeros(len(segments), bool)
     groups = np.flatnonzero(run_starts(segments["key"][order]))
     found = [unpack(received["cuts"].drop_null(), _CUT)]
     for first, end in pairwise([*groups[run_starts(groups // repeats.segments_at_once)], len(order)]):
-        found.append(_find_cuts(segments[order[first:end]], contexts[order[first:end]], repeats)[0])
-    cuts = np.concatenate(found)
-    return pa.table(deal(cuts["block"], "block", cuts=cuts))
+        some = order[first:end]
+        cuts, spent[some] = _find_cuts(segments[some], contexts[some], repeats)
+        found.append(cuts)
+    return segments[~spent], contexts[~spent], np.concatenate(found)
 
 
 def _key_and_age_order(segments: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from ebbtide.llm import blocks
 from ebbtide.operators import frames
 
 
@@ -15,3 +16,10 @@ def large_tables(monkeypatch, many_partitions):
 def either_join(request):
     if request.param == "salted":
         request.getfixturevalue("large_tables")
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_route(request, monkeypatch):
+    """Also run as if there were too many blocks for each to reach every bucket."""
+    if request.param == "relayed":
+        monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)

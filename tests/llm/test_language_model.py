@@ -43,7 +43,7 @@ def plain_scores(texts, held_out, order, smoothing=Smoothing()):
 
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 1 << 20), (4, 5000)])
-def test_the_automaton_gives_the_smoothed_probabilities(spark, order, block_bytes):
+def test_the_automaton_gives_the_smoothed_probabilities(spark, either_route, order, block_bytes):
     rng = random.Random(1)
     texts = [prose(rng, rng.randrange(600), rng.choice([3, 30, 30_000])) for _ in range(60)]
     texts += [*ODD_TEXTS, "W1 w1 É é", prose(rng, 255, 3), prose(rng, 256, 3), prose(rng, 40_000, 10), texts[1]]

@@ -32,7 +32,7 @@ def brute_force(rows, length):
     "repeats",
     [Repeats(), Repeats(100, max_anchor_group=5, block_bytes=9000), Repeats(13, 40, 30_000), Repeats(2, 1000, 50_000)],
 )
-def test_cuts_equal_brute_force(spark, repeats):
+def test_cuts_equal_brute_force(spark, either_route, repeats):
     rng = random.Random(1)
     passage, line = prose(rng, 80), prose(rng, 11)
     morse = "".join("ab"[bin(n).count("1") % 2] for n in range(3000))
