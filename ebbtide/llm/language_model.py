@@ -26,7 +26,9 @@ from ebbtide.runtime import Workspace, stage
 # No word has white space in it, so no text can spell these.
 _START, _END = (np.uint64(xxh3_64_intdigest(name)) for name in (b"start of text", b"end of text"))
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(

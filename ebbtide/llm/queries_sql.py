@@ -45,7 +45,8 @@ WITH items AS (
 ), found AS (
     SELECT DISTINCT doc_id, array_to_string(ahead[:width], ' ') AS shingle
     FROM (
-        SELECT doc_id, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) ahead
+        SELECT doc_id,
+               list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
         FROM placed
     ), (SELECT DISTINCT width FROM items)
 )

@@ -69,7 +69,10 @@ def write_archives(
     ship_package(pages.sparkSession)
     payload = or_empty("html").cast("binary")
     rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("sha1")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        payload.alias("payload"),
+        F.sha1(payload).alias("sha1"),
     )
     date = f"{(captured_at or datetime.now(UTC)):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -104,7 +107,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
         return _batches(entries, _INDEX)
 
     paths = archives.select("archive").dropna().distinct()
-    return stage(paths.repartitionByRange(max(paths.count(), 1), "archive").mapInArrow(rewrite, from_arrow_schema(_INDEX)))
+    one_per_task = paths.repartitionByRange(max(paths.count(), 1), "archive")
+    return stage(one_per_task.mapInArrow(rewrite, from_arrow_schema(_INDEX)))
 
 
 def read_indexed_records(index: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
@@ -119,7 +123,8 @@ def read_indexed_records(index: DataFrame, split_bytes: int = 8 << 20) -> DataFr
         by_archive = groupby(_rows(batches), key=lambda row: row["archive"])
         return _batches((record for path, rows in by_archive for record in _fetch(path, rows)), _RECORDS)
 
-    stretches = index.select("archive", "offset", "length").repartition("archive", F.floor(F.col("offset") / split_bytes))
+    stretch = F.floor(F.col("offset") / split_bytes)
+    stretches = index.select("archive", "offset", "length").repartition("archive", stretch)
     return stretches.sortWithinPartitions("archive", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -137,7 +142,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return resolved.withColumn("payload_bytes", F.coalesce("payload_bytes", "full_bytes")).drop("full_bytes")
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, sha1: str, original: int | None) -> bytes:
+def _page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, sha1: str, original: int | None
+) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page} {sha1}').urn}>"
 

@@ -19,9 +19,9 @@ MARKUP_CASES = {
     "<article>a</article><section id=comments><article>nice</article></section>": "a",
     '<body class="sidebar"><div class="has-sidebar"><p class=notice>n<p title="a>b">1 < 2</div>': "1 < 2",
     "<form><main><p>a <button>press</button>b<p hidden>h</main><p>outside</form>": "a b",
-    "<div><a href=/>Home</a> | <a href=/x>About us</a></div><p>See <a href=/y>this</a> page for more.": "See this page for more.",
+    "<div><a href=/>Home</a> | <a href=/x>About us</a></div><p>See <a href=/y>this</a> page.": "See this page.",
     "<ul><li class=ad>x<li>a<li>b</ul></b></div><table><tr><td>c<td>d</table><p>cut <a hre": "a\nb\nc\nd\ncut",
-    "<div class=l>side box</div><div class=m><h1>T</h1><p>a<p>b</div><div class=r><div>c1</div><div>c2</div></div>": "T\na\nb",
+    "<div class=l>side box</div><div class=m><h1>T</h1><p>a<p>b</div><div class=r><div>c1</div><div>c2": "T\na\nb",
     "<div><h1>T</h1></div><div class=part>first part</div><div class=part>second</div><div class=z>other</div>": (
         "T\nfirst part\nsecond"
     ),
@@ -76,7 +76,7 @@ def test_templates_equal_plain_counting_however_a_host_is_sharded(spark):
     counts = Counter(phrase for tokens in streams for phrase in set(zip(*(tokens[step:] for step in range(8)))))
 
     pages = pages_of(spark, [(n, "x://host/", html) for n, html in enumerate(htmls * 2)])
-    (whole,), (sharded,) = (records(host_templates(pages, TemplateRules(shard_bytes=size))) for size in (1 << 30, 20_000))
+    (whole,), (sharded,) = (records(host_templates(pages, TemplateRules(shard_bytes=n))) for n in (1 << 30, 20_000))
     assert whole == sharded
     assert (whole["n_pages"], len(whole["phrases"])) == (60, sum(count >= 30 for count in counts.values()))
 

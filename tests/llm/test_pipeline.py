@@ -22,8 +22,9 @@ def folder(spark, tmp_path):
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
     rng = random.Random(1)
     texts = [prose(rng, 100) for _ in range(200)]
+    texts += ["too short", texts[0], edited(rng, texts[1], 1), f"{prose(rng, 300)} {ITEM}"]
     # The password is made up for the test.
-    texts += ["too short", texts[0], edited(rng, texts[1], 1), f"{prose(rng, 300)} {ITEM}", f"{prose(rng, 30)} passwd=k3Zq81Lw"]
+    texts.append(f"{prose(rng, 30)} passwd=k3Zq81Lw")
     rows = [(n, text, "en", "small" if n % 5 == 0 else "large", len(text)) for n, text in enumerate(texts)]
     docs = small_table(spark, rows, DOCUMENTS)
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -29,7 +29,8 @@ def plain_signals(text):
 
 def test_signals_equal_their_definition(spark):
     rng = random.Random(1)
-    noise = ["".join(rng.choices(["a ", "b ", "\n", "\r", "#", "é\t"], [9, 9, 2, 1, 1, 1], k=k)) for k in range(0, 400, 5)]
+    pieces, weights = ["a ", "b ", "\n", "\r", "#", "é\t"], [9, 9, 2, 1, 1, 1]
+    noise = ["".join(rng.choices(pieces, weights, k=size)) for size in range(0, 400, 5)]
     texts = [*ODD_TEXTS, *noise, "a " * 8, "a " * 9, "x\n \n \nx\nx \nx", prose(rng, 60_000, 4), "la " * 50_000]
     measured = by_key(with_quality_signals(docs_of(spark, enumerate(texts))), "doc_id")
     for number, text in enumerate(texts):
@@ -63,7 +64,8 @@ def test_only_hosts_with_enough_evidence_are_blocked(spark, either_join):
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     rng = random.Random(4)
     sizes = [rng.randrange(1, 200) for _ in range(4000)]
-    hosts = [(size, sum(rng.random() < rate for _ in range(size))) for size in sizes for rate in [rng.betavariate(3, 12)]]
+    rates = [rng.betavariate(3, 12) for _ in sizes]
+    hosts = [(size, sum(rng.random() < rate for _ in range(size))) for size, rate in zip(sizes, rates)]
     assert fit_beta_prior(small_table(spark, hosts, "n_docs long, n_failed long")) == pytest.approx((3, 12), rel=0.1)
 
 

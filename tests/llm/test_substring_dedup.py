@@ -36,7 +36,8 @@ def test_cuts_equal_brute_force(spark, either_route, repeats):
     rng = random.Random(1)
     passage, line = prose(rng, 80), prose(rng, 11)
     morse = "".join("ab"[bin(n).count("1") % 2] for n in range(3000))
-    texts = [*ODD_TEXTS, "a" * 99, "a" * 100, "a" * 5000, "é\N{GRINNING FACE}" * 200, "\0" * 150, morse, *[passage] * 10]
+    texts = [*ODD_TEXTS, "a" * 99, "a" * 100, "a" * 5000, "é\N{GRINNING FACE}" * 200, "\0" * 150, morse]
+    texts += [passage] * 10
     texts += [f"{prose(rng, 20)}|{passage[rng.randrange(90) :][:size]}|{prose(rng, 5)}" for size in range(95, 160)]
     texts += [f"{prose(rng, 30, 3)} {line} {prose(rng, 30, 3)}" for _ in range(60)]
     texts += [edited(rng, passage, 3) for _ in range(30)] + [passage[:100] + passage[200:300]]

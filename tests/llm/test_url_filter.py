@@ -48,9 +48,10 @@ def test_verdicts_equal_trying_every_rule_and_need_no_join(spark):
 
     rules = [(rng.choice(["allow", "block"]), host(), path()) for _ in range(120)]
     rules += [("allow", "tie.net", "/"), ("block", "tie.net", "/"), ("allow", "x.io", "/"), ("block", "io", "/ab")]
-    urls = [f"https://{rng.choice([str, str.upper])(host())}{path()}{rng.choice(['', '?/x', '#/en'])}" for _ in range(900)]
-    urls += [None, "", "org/en", "://", "x://org?a://com/", "a://É.ORG/É", "x://org:80/", "x://.org/\n/", "x://tie.net/"]
-    urls += ["x://x.io/ab", "x://" + "a." * 50_000 + "org" + "/en" * 50_000]
+    cases, endings = [str, str.upper], ["", "?/x", "#/en"]
+    urls = [f"https://{rng.choice(cases)(host())}{path()}{rng.choice(endings)}" for _ in range(900)]
+    urls += [None, "", "org/en", "://", "x://org?a://com/", "a://É.ORG/É", "x://org:80/", "x://.org/\n/"]
+    urls += ["x://tie.net/", "x://x.io/ab", "x://" + "a." * 50_000 + "org" + "/en" * 50_000]
     judged = with_url_verdicts(pages_of(spark, [(n, url, None) for n, url in enumerate(urls)]), rules_of(spark, rules))
     found = by_key(judged, "page_id")
     for number, url in enumerate(urls):

@@ -19,7 +19,8 @@ def listing(spark, *paths):
 
 
 def round_trip(pages, folder, **options):
-    return read_indexed_records(normalise_archives(write_archives(pages, f"{folder}/in", **options), f"{folder}/out"), 2000)
+    index = normalise_archives(write_archives(pages, f"{folder}/in", **options), f"{folder}/out")
+    return read_indexed_records(index, split_bytes=2000)
 
 
 def test_every_record_becomes_a_member_that_the_sidecar_points_to(spark, tmp_path):
