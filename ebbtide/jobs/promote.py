@@ -65,7 +65,8 @@ def retrain_and_promote(
     comparison = comparison_documents(metrics, ["accuracy", "f1", "precision", "recall"])
     write_comparison_files(comparison, f"{output_path}/comparison")
     fields = "test_cutoff date, label_days int, saved_f1 double, new_f1 double, promoted boolean"
-    small_table(spark, [(test_cutoff, label_days, *outcome[1:])], fields).write.json(f"{output_path}/decision", "overwrite")
+    decision = small_table(spark, [(test_cutoff, label_days, *outcome[1:])], fields)
+    decision.write.json(f"{output_path}/decision", "overwrite")
     save_model(models["new" if outcome.promoted else "saved"], f"{output_path}/model")
     log.info("F1 at %s is %s; the new model is promoted: %s", test_cutoff, f1, outcome.promoted)
     return outcome

@@ -88,8 +88,8 @@ class FeatureState:
 
     def _notes(self) -> dict:
         categories = [list(names) for names in astuple(self._categories)]
-        first = {"deliveries": {}, "file_lists": [], "sightings": [], "buckets": self._buckets, "categories": categories}
-        notes = first | self._summaries.notes()
+        first = {"deliveries": {}, "file_lists": [], "sightings": [], "buckets": self._buckets}
+        notes = first | {"categories": categories} | self._summaries.notes()
         if notes["categories"] != categories:
             raise ValueError(f"The feature state at {self._path} counts other event types or channels")
         return notes

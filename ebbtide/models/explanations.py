@@ -36,13 +36,14 @@ def explain_scores(
     """
     explainer = _Explainer(users, model)
     scored = model.transform(users).withColumn("risk_tier", tiers.of(F.col("probability")))
-    ranked = F.transform(
+    sortable = F.transform(
         explainer.reasons(),
         lambda reason: F.struct((-F.round(reason["contribution"], _PLACES)).alias("negated"), reason.alias("reason")),
     )
+    ranked = F.sort_array(sortable)["reason"]
     return (
         scored.where(F.col("risk_tier").isin(*explained))
-        .select(USER, "risk_tier", "log_odds", F.posexplode_outer(F.sort_array(ranked)["reason"]).alias("place", "reason"))
+        .select(USER, "risk_tier", "log_odds", F.posexplode_outer(ranked).alias("place", "reason"))
         .select(
             *(USER, "reason.feature", "risk_tier", "log_odds", F.lit(explainer.base_value).alias("base_value")),
             *("reason.feature_value", "reason.contribution", (F.col("place") + 1).alias("reason_rank")),

@@ -107,7 +107,8 @@ def sightings(events: DataFrame) -> DataFrame:
     texts = events.where(F.isnotnull(USER)).select(USER, *values.values()).toDF(USER, *values)
     seen = texts.unpivot(USER, [F.col(name).cast("string") for name in values], "kind", "value").dropna()
     digest = F.unhex(F.sha2(F.to_json(F.array(USER, "kind", "value")), 256)).substr(1, 16)
-    return seen.select(USER, digest.alias("sighting"), *(F.when(seen.kind == name, True).alias(name) for name in values))
+    flags = (F.when(seen.kind == name, True).alias(name) for name in values)
+    return seen.select(USER, digest.alias("sighting"), *flags)
 
 
 def distinct_counts() -> list[Column]:
@@ -168,7 +169,9 @@ def _partial_summaries(events: DataFrame, categories: Categories, by: Sequence[s
     )
 
 
-def _with_category_counts(summaries: DataFrame, events: DataFrame, categories: Categories, keys: list[str]) -> DataFrame:
+def _with_category_counts(
+    summaries: DataFrame, events: DataFrame, categories: Categories, keys: list[str]
+) -> DataFrame:
     """Count events by user and category, and spread the counts into columns only once per user."""
     listed = {"event_type": ("count", categories.event_types), "channel": ("channel", categories.channels)}
     values = events.where(F.isnotnull("event_id")).unpivot(keys, list(listed), "field", "value")

@@ -96,7 +96,9 @@ def backtest(scored: DataFrame, cutoffs: Sequence[date], tiers: RiskTiers = RISK
     scored = stage(scored.select("cutoff", "risk_tier", LABEL, "churn_probability"))
     areas = roc_auc(scored.withColumn("probability", F.round("churn_probability", 9)), ["cutoff"])
     outcomes = scored.groupBy("cutoff", "risk_tier").agg(
-        F.count("*").alias("users"), F.sum(LABEL).alias("churners"), F.avg("churn_probability").alias("mean_probability")
+        F.count("*").alias("users"),
+        F.sum(LABEL).alias("churners"),
+        F.avg("churn_probability").alias("mean_probability"),
     )
     cells = small_table(scored.sparkSession, product(set(cutoffs), tiers.names), "cutoff date, risk_tier string")
     churn_rate = F.try_divide("churners", "users")

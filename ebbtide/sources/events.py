@@ -64,8 +64,8 @@ def write_daily_jsonl(events: DataFrame, raw_path: str) -> dict[str, int]:
     """
     time, is_unwritable = F.col("event_timestamp"), F.isnan("revenue") | (F.abs("revenue") == math.inf)
     writable = {"timestamp": format_event_time(time), "revenue": F.when(~is_unwritable, F.col("revenue"))}
-    raw = events.withColumns(writable).select(*RAW_EVENT.names, F.coalesce(time.cast("date"), "drop_date").alias("date"))
-    replacing(raw, "date").json(raw_path)
+    folder = F.coalesce(time.cast("date"), "drop_date").alias("date")
+    replacing(events.withColumns(writable).select(*RAW_EVENT.names, folder), "date").json(raw_path)
     report = {"non_finite_revenues": events.where(is_unwritable).count()}
     log.info("Exported events to %s: %s", raw_path, report)
     return report

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from ebbtide.cli import main
+from ebbtide.models.boosting import DepthwiseBoosting
 from ebbtide.sources.keyed_table import read_table
 from tests.support import deliver
 
@@ -42,7 +43,7 @@ def run(root, command):
         ("merge-events @raw OUT --history @events", 2 * USERS),
         ("store-hourly @events OUT --date 2025-04-02", USERS),
         ("upsert-accounts @users.csv OUT", USERS),
-        ("features @events @users.csv OUT --discover", USERS),
+        ("features @events @users.csv OUT --discover --max-categories 5", USERS),
         ("snapshots @events OUT --cutoffs 2025-04-02 2025-04-03", 2 * USERS),
         ("refresh @events @users.csv @state OUT", USERS),
         ("segment @features OUT --count 2", USERS),
@@ -72,6 +73,18 @@ def test_exports_feed_a_whole_run_and_its_report(spark, folder):
     assert spark.read.json(f"{folder}/report").first().best_model == "naive_bayes"
 
 
+def test_the_saved_model_is_explained_and_challenged(spark, folder, messy_dir, monkeypatch):
+    monkeypatch.setitem(DepthwiseBoosting.defaults, "numTrees", 3)
+    names = "event_log", "user_accounts", "account_history"
+    events, accounts, changes = (f"{messy_dir}/{name}.parquet" for name in names)
+    run(folder, f"features {events} {accounts} @real-features --as-of 2025-04-01")
+    run(folder, f"explain @real-features {messy_dir} @reasons")
+    assert read_table(spark, f"{folder}/reasons").select("reason_rank").distinct().count() == 36
+    run(folder, f"retrain {events} {changes} {messy_dir} @promotion --cutoffs 2025-03-03 2025-03-31")
+    run(folder, "score @features @promotion/model @rescored")
+    assert read_table(spark, f"{folder}/rescored").count() == USERS
+
+
 def test_a_ready_made_query_is_shown(folder, messy_dir, capsys):
     run(folder, f"query account_coverage {messy_dir}")
     assert "no_account" in capsys.readouterr().out

@@ -23,7 +23,7 @@ def test_a_shopper_worked_out_by_hand(spark):
         datetime(2025, 3, 2, 8): ("purchase", "/kettle", "kiosk", "email", None, 7, 34.5),
         datetime(2025, 3, 20, 12): ("review", "/returns", None, "email", 20, 2, -10.0),
     }
-    rows = [event(user_id="shopper", event_timestamp=time, **dict(zip(fields, visit))) for time, visit in visits.items()]
+    rows = [event(user_id="shopper", event_timestamp=at, **dict(zip(fields, visit))) for at, visit in visits.items()]
     events = events_frame(spark, [*rows, event(user_id="passer-by", event_type="search", channel="social")])
     accounts = accounts_frame(spark, [("shopper", None, "basic", None, 1), ("silent", None, "premium", None, 0)])
     users = by_key(user_features(events, accounts, AS_OF, discover_categories(events)))

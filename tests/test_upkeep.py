@@ -2,7 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -72,7 +72,8 @@ def test_contributions_and_importances_follow_from_exact_shapley_values(spark, n
 
     reasons = explain_scores(users, model, ["low", "medium", "high", "critical"]).toPandas()
     for name, wanted in ("contribution", expected), ("feature_value", inputs):
-        np.testing.assert_allclose(reasons.pivot(index="user_id", columns="feature", values=name)[INPUTS], wanted, atol=1e-12)
+        matrix = reasons.pivot(index="user_id", columns="feature", values=name)
+        np.testing.assert_allclose(matrix[INPUTS], wanted, atol=1e-12)
     assert reasons.base_value.to_numpy() == pytest.approx(reasons.log_odds.mean())
     for user, own in reasons.groupby("user_id"):
         ranked = sorted(zip(-expected[user].round(9), INPUTS))
@@ -118,7 +119,7 @@ def test_calibration_over_many_slices_is_exact_isotonic_regression(spark):
     names, probabilities = np.repeat(list(models), 900), np.concatenate(list(models.values()))
     log = frame_of(spark, model=names, probability=probabilities, churned=np.tile(labels, 4))
     probes = [None, 0.0, 0.3, 0.5000004567, 1.0, *random.random(50)]
-    later = small_table(spark, [(name, p) for name in [*models, "new"] for p in probes], "model string, probability double")
+    later = small_table(spark, product([*models, "new"], probes), "model string, probability double")
 
     calibrated = apply_calibration(later, fit_calibration(log, ["model"]), ["model"]).toPandas()
     assert dict(calibrated.groupby("model").size()) == dict.fromkeys(models, len(probes) - 1)
@@ -155,7 +156,8 @@ def test_labels_at_the_edges_of_their_period(spark):
         None: [joined],
     }
     rows = [(user, *change) for user, own in changes.items() for change in own]
-    remaining = remaining_accounts(small_table(spark, [(n, *row) for n, row in enumerate(rows)], CHANGES), [cutoff.date()])
+    history = small_table(spark, [(number, *row) for number, row in enumerate(rows)], CHANGES)
+    remaining = remaining_accounts(history, [cutoff.date()])
     assert {row["user_id"]: (row["subscription_tier"], row["churned_at"]) for row in records(remaining)} == {
         "leaves at once": ("free", cutoff),
         "leaves last": (None, end - tick),
@@ -172,7 +174,8 @@ def test_snapshots_backtest_and_challenge_agree_with_each_other(spark, messy_dir
     rows, codes = labelled.toPandas(), {"basic": 1, "premium": 2}
     known = {tuple(row[:2]): row[2:] for row in features.features_point_in_time(spark, messy_dir).collect()}
     for row in rows.itertuples():
-        assert list(row.features) == pytest.approx([*known[row.cutoff, row.user_id], codes.get(row.subscription_tier, 0)])
+        tier_code = codes.get(row.subscription_tier, 0)
+        assert list(row.features) == pytest.approx([*known[row.cutoff, row.user_id], tier_code])
     assert rows.label.eq(rows.churned_at.notna()).all() and rows.label.any()
 
     columns = np.ascontiguousarray(((np.stack(rows.features) - scaler["centres"]) / scaler["spreads"]).T)
@@ -183,7 +186,8 @@ def test_snapshots_backtest_and_challenge_agree_with_each_other(spark, messy_dir
     for cutoff, tier, *figures in cells:
         everyone, expected = rows[rows.cutoff == cutoff], [0, 0, None, None, None]
         if len(own := everyone[everyone.tier == tier]):
-            expected = [len(own), own.label.sum(), own.p.mean(), own.label.mean(), own.label.mean() / everyone.label.mean()]
+            rate = own.label.mean()
+            expected = [len(own), own.label.sum(), own.p.mean(), rate, rate / everyone.label.mean()]
         area = pairwise_auc(everyone.label.to_numpy(), everyone.p.round(9).to_numpy()) if len(everyone) else None
         assert figures == pytest.approx([*expected, area])
 
