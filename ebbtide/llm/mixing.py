@@ -2,7 +2,7 @@
 
 Weighting by source alone shifts the languages, and the other way round. Iterative proportional fitting (Deming and
 Stephan, 1940) rescales to one margin after another until all hold. It runs on the table of cells, one row for each
-combination of attributes that occurs, so documents are read once and never shuffled for it.
+combination of attributes that occurs, so documents are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -65,9 +65,8 @@ def with_sampling_decisions(
 
     ``docs`` needs ``doc_id``, ``n_tokens`` and the columns that ``targets`` names. The draw is a hash of seed, id
     and token count, so it does not depend on partitioning or retries, and repeated rows share their fate. A
-    document with no tokens, or a null count, has probability 0.
+    document with no tokens, or a null count, has probability 0. ``docs`` is read twice; stage it if it is narrow.
     """
-    docs = stage(docs)
     cells = rake(docs, targets, token_share).select(*targets, "probability")
     probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), 11) / 2**53

@@ -58,9 +58,10 @@ def with_host_verdicts(signals: DataFrame, host: Column | str = "source", max_fa
 
     A document is kept if it passes every rule and its host's shrunk failure rate is at most ``max_failure_rate``.
     Documents with a null host have no such rate and are judged on their own. Repeated rows count again.
+
+    ``signals`` is read twice. Stage it if it is narrow; with its texts, measuring again is cheaper than a copy.
     """
     host = F.col(host) if isinstance(host, str) else host
-    signals = stage(signals)
     rates = host_failure_rates(signals, host).select("host", "host_failure_rate")
     blocked = F.coalesce(F.col("host_failure_rate") > max_failure_rate, F.lit(False))
     judged = attach(signals, rates, {"host": host}, spread_by="doc_id")

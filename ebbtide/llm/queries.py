@@ -21,7 +21,7 @@ from ebbtide.llm.substring_dedup import remove_repeats
 from ebbtide.llm.url_filter import with_url_verdicts
 from ebbtide.llm.warc import normalise_archives, read_indexed_records, resolve_revisits, write_archives
 from ebbtide.operators.frames import small_table
-from ebbtide.runtime import Workspace
+from ebbtide.runtime import Workspace, stage
 
 # Verdict, host and path prefix.
 URL_RULES = (
@@ -86,13 +86,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = with_quality_signals(corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = ("base_failed", "kept", "host_failure_rate", "host_blocked")
-    return with_host_verdicts(signals.drop("text")).select("doc_id", *counts, *verdicts)
+    return with_host_verdicts(stage(signals.drop("text"))).select("doc_id", *counts, *verdicts)
 
 
 def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and draw in a half-size sample that evens out sources, languages and topics."""
     described = with_tokens_and_topic(corpus_table(spark, data_dir, "documents"))
-    return with_sampling_decisions(described.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return with_sampling_decisions(stage(described.select("doc_id", "source", "lang", "topic", "n_tokens")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
