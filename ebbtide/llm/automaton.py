@@ -86,6 +86,9 @@ class BackoffAutomaton:
         states, weights, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             labels = self._label(states[waiting], words[waiting])
+            # Ascending searches share most of their path through the arcs, and so stay in cache.
+            ascending = np.argsort(labels)
+            waiting, labels = waiting[ascending], labels[ascending]
             arcs = np.searchsorted(self._labels, labels)
             found = self._labels[arcs] == labels
             moving, arcs, waiting = waiting[found], arcs[found], waiting[~found]
