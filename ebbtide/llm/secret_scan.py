@@ -90,16 +90,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
     """
     column = unused_name(docs, "secrets")
     private = F.filter(column, lambda secret: secret["verdict"] != "example")
-    text = F.col("text")
-
-    def pieces_around(edges: Column) -> Column:
-        def piece(number: Column) -> Column:
-            start = F.zeroifnull(F.get(edges, 2 * number - 1))
-            return F.substr(text, start + 1, F.coalesce(F.get(edges, 2 * number), F.length(text)) - start)
-
-        return F.transform(F.sequence(F.lit(0), (F.size(edges) / 2).cast("int")), piece)
-
-    redacted = F.when(F.size(private) > 0, F.array_join(let(_edges(private), pieces_around), marker)).otherwise(text)
+    pieces = let(F.split("text", ""), lambda characters: let(_edges(private), lambda at: _between(characters, at)))
+    redacted = F.when(F.size(private) > 0, F.array_join(pieces, marker)).otherwise(F.col("text"))
     return with_secrets(docs, ownership, output=column).withColumn("text", redacted).drop(column)
 
 
@@ -166,3 +158,15 @@ def _edges(spans: Column) -> Column:
         for shift in (0, 1)
     )
     return F.sort_array(F.concat(F.array_except(covered, after), F.array_except(after, covered))).cast("array<int>")
+
+
+def _between(characters: Column, edges: Column) -> Column:
+    """The texts before, between and after the spans. ``substr`` would count from the start for every one."""
+
+    def piece(number: Column) -> Column:
+        start = F.zeroifnull(F.get(edges, 2 * number - 1))
+        end = F.coalesce(F.get(edges, 2 * number), F.size(characters))
+        own = F.transform(F.sequence(start, end - 1), lambda place: F.get(characters, place))
+        return F.when(start < end, F.array_join(own, "")).otherwise("")
+
+    return F.transform(F.sequence(F.lit(0), (F.size(edges) / 2).cast("int")), piece)

@@ -5,7 +5,7 @@ once and rewrites each record as a gzip member of its own. The result is still a
 offset index any record can be fetched alone and any number of tasks can share a file.
 
 Tasks write under names of their own, and the table that Spark commits lists the files that count. Whatever a lost
-or duplicated task leaves behind is in no such table. Folders are URIs that Arrow can open: file, hdfs, s3 or gs.
+or duplicated task leaves behind is in no such table. Arrow must know the file system: file, hdfs, s3 or gs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -36,6 +36,7 @@ from ebbtide.llm.columns import or_empty
 from ebbtide.llm.joins import attach
 from ebbtide.llm.warc_records import RECORD_END, format_record, inflate_member, read_records, write_member
 from ebbtide.runtime import Workspace, ship_package, stage
+from ebbtide.sources.files import Folder
 
 _BATCH_BYTES = 8 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -67,6 +68,7 @@ def write_archives(
     A task starts a new file after ``archive_bytes`` before compression.
     """
     ship_package(pages.sparkSession)
+    folder = Folder(pages.sparkSession, folder).absolute()
     payload = or_empty("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -101,6 +103,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
     paths are ignored and an empty archive has no rows. A damaged one fails the job by name rather than lose records.
     """
     ship_package(archives.sparkSession)
+    folder = Folder(archives.sparkSession, folder).absolute()
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for row in _rows(batches) for entry in _normalise(row["archive"], folder, level))
@@ -167,7 +170,7 @@ def _page_record(
 def _normalise(source: str, folder: str, level: int) -> Iterator[dict]:
     name = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
     target, offset = f"{folder}/{name}-{uuid.uuid4().hex[:12]}.warc.gz", 0
-    files, path = FileSystem.from_uri(source)
+    files, path = _locate(source)
     with _naming(source), files.open_input_stream(path, compression=None) as packed:
         with _new_file(f"{target}.idx") as sidecar, _new_file(target) as sink:
             for record in read_records(gzip.GzipFile(fileobj=packed, mode="rb")):
@@ -180,7 +183,7 @@ def _normalise(source: str, folder: str, level: int) -> Iterator[dict]:
 
 def _fetch(archive: str, entries: Iterable[dict]) -> Iterator[dict]:
     """Neighbouring members come out of one buffer, so a stretch costs few requests to remote storage."""
-    files, path = FileSystem.from_uri(archive)
+    files, path = _locate(archive)
     with _naming(archive), io.BufferedReader(files.open_input_file(path), 1 << 20) as packed:
         for entry in entries:
             packed.seek(entry["offset"])
@@ -213,6 +216,11 @@ def _hex_digest(stated: str) -> str | None:
     return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Spark's paths are not escaped, while Arrow expects that of a URI."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 @contextmanager
 def _naming(archive: str) -> Iterator[None]:
     try:
@@ -224,7 +232,7 @@ def _naming(archive: str) -> Iterator[None]:
 @contextmanager
 def _new_file(uri: str) -> Iterator[BinaryIO]:
     """A file that gets its name only once it is complete."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     folder, _, name = path.rpartition("/")
     files.create_dir(folder)
     with files.open_output_stream(f"{folder}/_{name}.draft", compression=None, buffer_size=1 << 20) as sink:
@@ -238,7 +246,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, 256).to_pylist()
 
 
-def _until(limit: int, items: Iterator, size) -> Iterator:
+def _until(limit: int, items: Iterator, size: Callable[..., int]) -> Iterator:
     """Take items until their sizes reach ``limit``, leaving the others in the iterator."""
     for item in items:
         yield item

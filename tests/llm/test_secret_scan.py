@@ -63,6 +63,7 @@ def test_redaction_blanks_private_secrets_only(spark, either_join):
     body = "Qm7Xr2Lk9Vt4Bn8W\ns5HdZp1Cy6Fg3Ju0\nAe+Ki/OoTq4Nw7Rb\n"
     cases = {
         f'é token = "{HEX}" end': 'é token = "[SECRET]" end',
+        f"é {HEX}" * 20_000: "é [SECRET]" * 20_000,
         f"{HEX}\n{HEX}": "[SECRET]\n[SECRET]",
         f"secret=x{HEX}z.{HEX} \N{GRINNING FACE}": "secret=[SECRET] \N{GRINNING FACE}",
         f"TEST PRIVATE KEY-----\n{body}-----END": "TEST PRIVATE KEY-----\n[SECRET]-----END",

@@ -19,7 +19,7 @@ def listing(spark, *paths):
 
 
 def round_trip(pages, folder, **options):
-    index = normalise_archives(write_archives(pages, f"{folder}/in", **options), f"{folder}/out")
+    index = normalise_archives(write_archives(pages, f"{folder}/as written", **options), f"{folder}/out")
     return read_indexed_records(index, split_bytes=2000)
 
 
@@ -35,7 +35,7 @@ def test_every_record_becomes_a_member_that_the_sidecar_points_to(spark, tmp_pat
     paths = [tmp_path / f"{name}.warc.gz" for name in ("whole", "cut", "empty", "whole")]
 
     index = normalise_archives(listing(spark, *paths, None), f"{tmp_path}/out")
-    archives = Counter(row["archive"] for row in records(index))
+    archives = Counter(row["archive"].removeprefix("file:") for row in records(index))
     assert list(archives.values()) == [4, 4]
     for archive in archives:
         packed, sidecar = Path(archive).read_bytes(), map(json.loads, Path(f"{archive}.idx").read_text().splitlines())
