@@ -199,11 +199,13 @@ def _cell_members(sets: DataFrame, work: Workspace) -> DataFrame:
     """Each ``node`` once for every ``cell`` that it is in, with the list of all its ``cells``.
 
     The pivot is the set with the fewest rare shingles, which among near copies is the one closest to all others.
+    The election combines before it shuffles. Its result is stored, so that Spark can split a crowded signature in
+    the join; salting would add two shuffles for the many signatures that have only two or three nodes.
     """
     postings = sets.select("node", "n_shingles", "oddity", F.explode("signatures").alias("signature"))
-    elected = postings.groupBy("signature").agg(F.min(F.struct("oddity", "node")).alias("pivot"), F.count("*").alias("n"))
-    pivots = work.stage(elected.where("n > 1").select("signature", F.col("pivot.node").alias("cell")))
-    placed = attach(postings, pivots, ["signature"], spread_by="node")
+    pivot = F.min(F.struct("oddity", "node"))["node"]
+    elected = postings.groupBy("signature").agg(pivot.alias("cell"), F.count("*").alias("nodes"))
+    placed = postings.join(work.stage(elected.where("nodes > 1").drop("nodes")), "signature")
     homes = placed.groupBy("node", "n_shingles").agg(F.collect_set("cell").alias("cells"))
     return work.stage(homes.select("*", F.explode("cells").alias("cell"), F.lit(False).alias("settled")))
 

@@ -42,7 +42,8 @@ def mixed_corpus():
 
 @pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize(
-    "join", [JaccardJoin(3, 0.9), JaccardJoin(5, 0.8, class_limits=(2, 8), slice_shingles=8000, block_bytes=20_000)]
+    "join",
+    [JaccardJoin(3, 0.9), JaccardJoin(class_limits=(2, 8), slice_shingles=8000, block_bytes=20_000)],
 )
 def test_groups_and_links_equal_brute_force(spark, join, count_links):
     texts = mixed_corpus()
