@@ -46,13 +46,23 @@ class TextBlocks:
     count: int
 
     @classmethod
-    def store(cls, docs: DataFrame, stage: Stage, block_bytes: int = BLOCK_BYTES, **extra: Column) -> TextBlocks:
-        """Cut ``docs`` into blocks where they lie. A block exceeds ``block_bytes`` by one document at most."""
+    def store(
+        cls,
+        docs: DataFrame,
+        stage: Stage,
+        block_bytes: int = BLOCK_BYTES,
+        prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+        **extra: Column,
+    ) -> TextBlocks:
+        """Cut ``docs`` into blocks where they lie. A block exceeds ``block_bytes`` by one document at most.
+
+        ``prepare`` may put each batch into a form that later passes would otherwise all have to compute.
+        """
         ship_package(docs.sparkSession)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _cut(batches, block_bytes):
-                yield pa.record_batch({"texts": pa.array([_compress(block)], pa.binary())})
+                yield pa.record_batch({"texts": pa.array([_compress(prepare(block))], pa.binary())})
 
         texts = docs.select(*named(document_key() | {"text": or_empty("text")} | extra))
         frame = stage(texts.mapInArrow(pack, "texts binary").withColumn("block", F.monotonically_increasing_id()))

@@ -7,9 +7,7 @@ backoff automaton, and walks its texts through it, with the same result as the w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ebbtide.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
-from ebbtide.llm.blocks import BLOCK_BYTES, TextBlocks, counting_within
-from ebbtide.llm.tokens import extended, hashed_words
+from ebbtide.llm.automaton import EMPTY_HISTORY, BackoffAutomaton, Ngrams, Smoothing
+from ebbtide.llm.blocks import BLOCK_BYTES, TextBlocks, counting_within, run_starts
+from ebbtide.llm.tokens import extended, numbered_words
 from ebbtide.runtime import Workspace, stage
 
 # No word has white space in it, so no text can spell these.
@@ -45,13 +43,13 @@ def score_documents(
     model (``base_score``) and under the whole one (``score``), with the latter's ``perplexity``.
 
     A null or empty text is just the end token. Repeated rows are counted, and scored, again. Without any training
-    row all tokens are the one unknown word, and scores are 0. N-grams are told apart by 64-bit hashes.
+    row all tokens are the one unknown word, and scores are 0. N-grams are told apart by 63-bit hashes.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     with Workspace(docs.sparkSession, "ngrams") as work:
-        blocks = TextBlocks.store(docs, work.stage, block_bytes, held_out=held_out)
+        blocks = TextBlocks.store(docs, work.stage, block_bytes, _tokenized, held_out=held_out)
         # The longest n-grams need the most room to shuffle, so they go before anything else is stored.
         counts = [blocks.totals(partial(_tally, size), work.stage) for size in range(order, 0, -1)][::-1]
         n_keys, n_counted = counts[0].agg(F.zeroifnull(F.sum("n_keys")), F.zeroifnull(F.sum("n_counted"))).first()
@@ -62,44 +60,62 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
+def _tokenized(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text as its ``tokens`` between a start and an end, encoded with a dictionary of hashes."""
+    vocabulary, words, n_words = numbered_words(pc.ascii_lower(batch["text"]))
+    start, end, bounds = len(vocabulary), len(vocabulary) + 1, np.append(0, np.cumsum(n_words + 2))
+    tokens = np.full(bounds[-1], end, np.int32)
+    tokens[bounds[:-1]] = start
+    tokens[np.repeat(bounds[:-1] + 1, n_words) + counting_within(n_words)] = words
+    dictionary = _key(np.append(vocabulary, [_START, _END]))
+    encoded = pa.ListArray.from_arrays(bounds, pa.DictionaryArray.from_arrays(tokens, dictionary))
+    return batch.select(["doc_id", "held_out"]).append_column("tokens", encoded)
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    """A key leaves its lowest bit free, so that a flag can be sorted along with it."""
+    return hashes & ~np.uint64(1)
+
+
 class _Sequences:
-    """The token hashes of a block's texts in a row, each text between a start and an end token."""
+    """The tokens of a block's texts in a row, as numbers of ``words`` in its ascending ``vocabulary``."""
 
-    def __init__(self, texts: pa.Array):
-        words, n_words = hashed_words(pc.ascii_lower(texts))
-        self.lengths = n_words + 2
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.tokens = np.full(self.lengths.sum(), _END)
-        self.tokens[self.starts] = _START
-        self.tokens[np.repeat(self.starts + 1, n_words) + counting_within(n_words)] = words
+    def __init__(self, batch: pa.RecordBatch):
+        tokens, bounds = batch["tokens"].values, batch["tokens"].offsets.to_numpy().astype(np.int64)
+        self.vocabulary, numbers = np.unique(tokens.dictionary.to_numpy(), return_inverse=True)
+        self.words = numbers.astype(np.int32)[tokens.indices.to_numpy()]
+        self.starts, self.lengths = bounds[:-1], np.diff(bounds)
 
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n = 1, 2 and so on: the places at which an n-gram of one text ends, and its hash."""
-        hashes, before, size = self.tokens, counting_within(self.lengths), 1
-        while True:
-            places = np.flatnonzero(before >= size - 1)
-            yield places, hashes[places]
-            hashes, size = extended(np.roll(hashes, 1), self.tokens), size + 1
+    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which ``size`` tokens of one text end, and their keys."""
+        hashes = tokens = self.vocabulary[self.words]
+        fits = np.ones(len(tokens), bool)
+        for step in range(1, size):
+            hashes = extended(hashes[:-1], tokens[step:])
+            fits[self.starts[self.lengths >= step] + step - 1] = False
+        return np.flatnonzero(fits), _key(hashes[fits[size - 1 :]])
 
 
 def _tally(size: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Held-out texts count 0 for their n-grams, which still fetches the totals."""
-    sequences = _Sequences(batch["text"])
-    places, hashes = next(islice(sequences.ngrams(), size - 1, None))
-    trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), sequences.lengths)[places]
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    return distinct, np.bincount(numbers[trains], minlength=len(distinct))
+    sequences = _Sequences(batch)
+    trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), sequences.lengths)
+    if size == 1:
+        return sequences.vocabulary, np.bincount(sequences.words[trains], minlength=len(sequences.vocabulary))
+    places, keys = sequences.ngrams(size)
+    flagged = np.sort(keys | trains[places])
+    firsts = np.flatnonzero(run_starts(_key(flagged)))
+    return _key(flagged[firsts]), np.add.reduceat(flagged & np.uint64(1), firsts)
 
 
 def _score_block(
     smoothing: Smoothing, n_tokens: int, n_distinct: int, _: int, batch: pa.RecordBatch, *counts: np.ndarray
 ) -> pa.Table:
-    sequences = _Sequences(batch["text"])
-    words, orders = _linked_ngrams(sequences, counts)
-    automaton = BackoffAutomaton(orders, smoothing, n_tokens, n_distinct)
+    sequences = _Sequences(batch)
+    automaton = BackoffAutomaton(_linked_ngrams(sequences, counts), smoothing, n_tokens, n_distinct)
 
     def per_text(of_word: np.ndarray) -> np.ndarray:
-        values = of_word[words]
+        values = of_word[sequences.words]
         values[sequences.starts] = 0
         return np.add.reduceat(values, sequences.starts)
 
@@ -111,25 +127,24 @@ def _score_block(
             "n_known": per_text(np.minimum(counts[0], 1)),
             "train_tokens": np.full(len(batch), n_tokens),
             "base_score": per_text(np.log10(smoothing.unigram(counts[0], n_tokens, n_distinct))),
-            "score": automaton.traverse(words, sequences.lengths, given=1),
+            "score": automaton.traverse(sequences.words, sequences.lengths, given=1),
         }
     )
 
 
-def _linked_ngrams(sequences: _Sequences, counts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[Ngrams]]:
-    """The tokens as word numbers, and the distinct n-grams of each order with their links to the order below."""
-    orders: list[Ngrams] = []
-    words = shorter = np.zeros(len(sequences.tokens), np.int32)
-    for totals, (places, hashes) in zip(counts, sequences.ngrams()):
-        numbers, example = np.zeros_like(shorter), np.empty(len(totals), np.int64)
-        numbers[places] = np.unique(hashes, return_inverse=True)[1]
-        example[numbers[places]] = places
+def _linked_ngrams(sequences: _Sequences, counts: tuple[np.ndarray, ...]) -> list[Ngrams]:
+    """The distinct n-grams of each order, with their links to the order below."""
+    empty = np.full(len(counts[0]), EMPTY_HISTORY)
+    orders, shorter = [Ngrams(counts[0], np.arange(len(empty)), empty, empty)], sequences.words
+    for size, totals in enumerate(counts[1:], start=2):
+        places, keys = sequences.ngrams(size)
+        ascending = np.argsort(keys)
+        places, is_first = places[ascending], run_starts(keys[ascending])
+        example = places[is_first]
         histories = shorter[example - 1]
-        if orders:
-            # Only a hash collision could make an n-gram more frequent than its history.
-            totals = np.minimum(totals, orders[-1].count[histories])
-        else:
-            words = numbers
-        orders.append(Ngrams(totals, words[example], histories, suffix=shorter[example]))
-        shorter = numbers
-    return words, orders
+        # Only a hash collision could make an n-gram more frequent than its history.
+        totals = np.minimum(totals, orders[-1].count[histories])
+        orders.append(Ngrams(totals, sequences.words[example], histories, suffix=shorter[example]))
+        shorter = np.zeros_like(shorter)
+        shorter[places] = np.cumsum(is_first, dtype=np.int32) - 1
+    return orders

@@ -10,6 +10,12 @@ from xxhash import xxh3_64_intdigest
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words between ASCII white space, text after text, and the number of words in each text."""
+    vocabulary, words, lengths = numbered_words(texts)
+    return vocabulary[words], lengths
+
+
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``hashed_words``, but as a vocabulary of hashes and each word's place in it."""
     split = pc.ascii_split_whitespace(texts)
     encoded = split.flatten().dictionary_encode()
     vocabulary = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -17,7 +23,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     entries = encoded.indices.to_numpy()
     is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[entries]
     owners = pc.list_parent_indices(split).to_numpy()[is_word]
-    return hashes[entries[is_word]], np.bincount(owners, minlength=len(texts))
+    return hashes, entries[is_word], np.bincount(owners, minlength=len(texts))
 
 
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
