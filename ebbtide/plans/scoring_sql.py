@@ -28,7 +28,8 @@ def reached_leaves(features: str) -> str:
     """
 
 
-def _scores_of(features: str) -> str:
+def scores_of(features: str) -> str:
+    """The query ``features`` with each user's scores under the saved trees."""
     return f"""
     SELECT *, (churn_probability > 0.5)::INT AS churn_prediction,
            {_risk_tier("churn_probability")} AS risk_tier
@@ -38,7 +39,7 @@ def _scores_of(features: str) -> str:
     """
 
 
-SCORED_FEATURES = _scores_of(USER_FEATURES)
+SCORED_FEATURES = scores_of(USER_FEATURES)
 
 USER_SCORES = f"""
 SELECT user_id, subscription_tier, churned, churn_prediction, churn_probability, risk_tier
@@ -47,7 +48,7 @@ FROM ({SCORED_FEATURES})
 
 RESCORED_USERS = f"""
 WITH earlier AS ({USER_SCORES}), rescored AS (
-    FROM ({_scores_of(REFRESHED_FEATURES)}) SEMI JOIN ({DELIVERED_EVENTS}) USING (user_id)
+    FROM ({scores_of(REFRESHED_FEATURES)}) SEMI JOIN ({DELIVERED_EVENTS}) USING (user_id)
 )
 SELECT user_id, DATE '2025-05-01' AS scored_as_of, r.churn_prediction, r.churn_probability, r.risk_tier,
        e.risk_tier AS previous_tier
@@ -94,7 +95,7 @@ SELECT from_tier, to_tier, count(*) AS users,
        count(*) / sum(count(*)) OVER (PARTITION BY from_tier) AS from_share, avg(change) AS mean_change
 FROM (SELECT coalesce(earlier.risk_tier, 'new') AS from_tier, later.risk_tier AS to_tier,
              later.churn_probability - earlier.churn_probability AS change
-      FROM ({USER_SCORES}) later LEFT JOIN ({_scores_of(_FEATURES_A_WEEK_EARLIER)}) earlier USING (user_id))
+      FROM ({USER_SCORES}) later LEFT JOIN ({scores_of(_FEATURES_A_WEEK_EARLIER)}) earlier USING (user_id))
 GROUP BY from_tier, to_tier
 """
 

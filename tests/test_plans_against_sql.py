@@ -17,6 +17,8 @@ from ebbtide.plans import (
     streams_sql,
     training,
     training_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -71,6 +73,8 @@ STATED_IN_SQL = {
     scoring.top_risk_users: scoring_sql.TOP_RISK_USERS,
     scoring.risk_by_account_group: scoring_sql.RISK_BY_ACCOUNT_GROUP,
     scoring.run_summary: scoring_sql.RUN_SUMMARY,
+    upkeep.labelled_snapshots: upkeep_sql.LABELLED_SNAPSHOTS,
+    upkeep.backtest_saved_model: upkeep_sql.BACKTEST,
     streams.stream_ingest_events: ingestion_sql.INGESTED_EVENTS,
     streams.stream_dedupe_events: streams_sql.DISTINCT_EVENT_VERSIONS,
     streams.stream_hourly_activity: streams_sql.HOURLY_ACTIVITY,
