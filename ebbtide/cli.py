@@ -98,10 +98,11 @@ def _models(args: argparse.Namespace) -> dict[str, Estimator]:
     return {name: standard_models()[name] for name in args.models}
 
 
-@_command("run", "raw accounts output --as-of --event-types --channels --discover --models")
+@_command("run", "raw accounts output --as-of --event-types --channels --discover --max-categories --models")
 def _run(spark, args):
     """Run every stage from raw files to scored users, resuming after the last finished one."""
-    end_to_end.run_all_stages(spark, args.raw, args.accounts, args.output, args.as_of, _categories(args), _models(args))
+    paths = args.raw, args.accounts, args.output
+    end_to_end.run_all_stages(spark, *paths, args.as_of, _categories(args), _models(args), args.max_categories)
 
 
 @_command("ingest", "raw events")
