@@ -38,6 +38,10 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Tags recur and are remembered, unless they are as long as an inlined image.
+_SHORT_TAG = 500
+# A decimal reference of eight digits is out of range already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -102,8 +106,8 @@ def text_blocks(html: str) -> list[Block]:
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
-        if markup["tag"]:
-            page.add_tag(_parse_tag(markup["tag"]))
+        if source := markup["tag"]:
+            page.add_tag(_parse_short_tag(source) if len(source) <= _SHORT_TAG else _parse_tag(source))
         position = markup.end()
     page.add_text(html[position:])
     page.end_block()
@@ -159,6 +163,10 @@ def _heaviest_container(prose: Sequence[Block], texts: Sequence[str]) -> Contain
 
 
 @lru_cache(maxsize=4096)
+def _parse_short_tag(source: str) -> _Tag:
+    return _parse_tag(source)
+
+
 def _parse_tag(source: str) -> _Tag:
     (name, _), *attributes = _ATTRIBUTE.findall(source.lower())
     values = {attribute: value.strip("\"'") for attribute, value in attributes}
@@ -193,7 +201,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         context = self._open[-1]
         if not context.is_muted:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += context.in_link and len(self._pieces[-1].strip())
 
     def add_tag(self, tag: _Tag) -> None:

@@ -29,6 +29,7 @@ MARKUP_CASES = {
     "<article><h1>T</h1>a<article>a long reply</article></article><article><h2>teaser</h2>more</article>": "T\na",
     "<form><div id=menu>m</div><div><h1>T</h1><p>a</div></form>": "T\na",
     "<nav>only a menu</nav>": "",
+    f"<img src='{'x' * 10_000}'>&#{'9' * 5000};&#{'0' * 5000}65;": "\N{REPLACEMENT CHARACTER}A",
     "plain": "plain",
     "<div>" * 5000 + "word " * 100_000: " ".join(["word"] * 100_000),
     "": "",
@@ -45,6 +46,17 @@ def test_markup_is_stripped_from_pages_without_a_template(spark):
     assert texts_of(spark, [(None, html) for html in MARKUP_CASES]) == list(MARKUP_CASES.values())
 
 
+def test_any_jumble_of_markup_gives_trimmed_blocks(spark):
+    rng = random.Random(0)
+    names = "p div article main h1 td li a nav form section script b span header".split()
+    parts = [f"<{mark}{name}{rest}>" for name in names for mark in ("", "/") for rest in ("", " class=ad", " id='x")]
+    parts += ["word ", "two words ", "<", ">", "&", "<!--", "-->", "\0", "\x1c", "\n", '"', "<span role=article>"] * 6
+    frame = f"<p>{prose(rng, 12)}"
+    texts = texts_of(spark, [("x://host/", frame + "".join(rng.choices(parts, k=40))) for _ in range(3000)])
+    assert all(block and block == " ".join(block.split()) for text in texts if text for block in text.split("\n"))
+    assert sum(map(bool, texts)) > 1000
+
+
 def test_an_unlabelled_template_goes_and_passages_of_a_few_pages_stay(spark, either_join):
     rng = random.Random(1)
     blurb, slogan, quote = prose(rng, 25), prose(rng, 12), prose(rng, 40)
