@@ -63,16 +63,20 @@ def json_value(text: Column, document: Column) -> Column:
 def with_numbers_as_written(text: Column, record: Column, fields: StructType) -> Column:
     """Mend the text fields of the ``record`` read from ``text``: the parser passes numbers through a double.
 
-    Only a text with a number in such a field is read again, with its numbers in quotes.
+    Only a text with a number, array or object in such a field is read again, with its numbers in quotes. They are
+    flanked by a digest of the text, which it cannot itself contain, so that just those quotes can be removed again.
     """
-    names = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    quoted = F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), StructType([fields[name] for name in names]))
+    names, mark = [field.name for field in fields if isinstance(field.dataType, StringType)], F.sha2(text, 256)
+    marking = F.concat(F.lit('$1"<'), mark, F.lit("$2>"), mark, F.lit('"'))
+    requoted = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), marking)
+    quoted = F.from_json(requoted, StructType([fields[name] for name in names]))
+    marked_number = F.concat(F.lit('"?<'), mark, F.lit("([^>]++)>"), mark, F.lit('"?'))
 
     def mended(reread: Column) -> Column:
-        texts = {name: F.when(record[name].rlike(r"\A[\[{]"), record[name]).otherwise(reread[name]) for name in names}
+        texts = {name: F.regexp_replace(reread[name], marked_number, F.lit("$1")) for name in names}
         return F.struct(*(texts.get(name, record[name]).alias(name) for name in fields.names))
 
-    has_number = record.isNotNull() & text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[\d-]')
+    has_number = record.isNotNull() & text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[\d\[{{-]')
     return F.when(has_number, F.transform(F.array(quoted), mended)[0]).otherwise(record)
 
 

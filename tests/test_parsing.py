@@ -115,6 +115,14 @@ def test_a_number_in_a_text_field_keeps_its_own_text(spark):
     assert {(row["page"], row["device"], row["revenue"]) for row in parsed.values()} == {('a"-1 \\', "[1]", 1000)}
 
 
+def test_numbers_nested_in_a_text_field_keep_their_own_text(spark):
+    values = ['[1e3,"1e3",-0]', '{"a":{"b":[12345678901234567890.5]},"7":"\\"2.50"}', "[1.10,2.20,true,null]", "{}"]
+    lines = [f'{{"page": {value}, "user_id": "[1.0]", "channel": false, "revenue": 2.50}}' for value in values]
+    parsed = by_key(parse_event_lines(lines_frame(spark, lines)), "line_id")
+    assert [parsed[place]["page"] for place in range(len(lines))] == values
+    assert {(row["user_id"], row["channel"], row["revenue"]) for row in parsed.values()} == {("[1.0]", "false", 2.5)}
+
+
 def test_damaged_lines_are_objects_exactly_when_the_standard_library_says_so(spark):
     whole = '{"event_id":"a\\"b","page":{"p":[1,"x"]},"pages_viewed":[2],"revenue":"1","x":{"y":null},"device":-1.5}'
     chance, lines = random.Random(0), set()
