@@ -5,7 +5,8 @@
 2. Documents with equal sets become one node.
 3. Each signature elects a pivot among its nodes, and all nodes of the pivot's signatures form a cell. So a set
    travels once for each of its few pivots, not once for each candidate pair.
-4. A cell is verified by one matrix product. A large cell is cut into slices, and each pair of slices is a tile
+4. The members of a large cell are first compared with its pivot, which settles most pairs of near copies.
+5. The rest is verified by matrix products. A large cell is cut into slices, and each pair of slices is a tile
    of its own. A tile reports link counts and a spanning forest, never its pairs.
 
 Shingles are compared by 64-bit hashes.
@@ -62,6 +63,14 @@ class JaccardJoin:
         """Whether sets of these sizes are similar enough, in whole numbers, for arrays and columns alike."""
         return shared * self.share.denominator >= (size + other_size - shared) * self.share.numerator
 
+    def is_close(self, shared, size, pivot_size):
+        """Whether a set is so like a pivot that it links with every other such set.
+
+        At worst two sets differ from the pivot in different shingles, so each may use up half of what a link allows.
+        """
+        lacking, added = pivot_size - shared, size - shared
+        return (pivot_size - 2 * lacking) * self.share.denominator >= (pivot_size + 2 * added) * self.share.numerator
+
 
 def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = True) -> DataFrame:
     """For every row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and, if asked, ``n_links``.
@@ -71,8 +80,8 @@ def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_
     ``n_links`` counts directly linked rows. A text without words, or null, links with nothing. Repeated rows link
     with each other. A null id links like any other but names no component.
 
-    Counting links takes a look at every pair of distinct sets in a cell. Without it, sets that link with the pivot
-    of a large cell are not compared with each other, which makes a huge group of near copies linear work.
+    A huge group of near copies is linear work as far as its pivot settles it. Sets that link with the pivot are in
+    one group without being compared. To count links too, they must be close enough to it to prove all of theirs.
     """
     with Workspace(docs.sparkSession, "jaccard") as work:
         return stage(_grouped_rows(docs, join, count_links, work).drop("component"))
@@ -108,12 +117,13 @@ def _grouped_rows(docs: DataFrame, join: JaccardJoin, count_links: bool, work: W
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _cell_members(sets, work)
-    if not count_links:
-        members = _settle_with_pivots(members, sets, join, work)
-    verified = work.stage(_verify_cells(members, sets, join, work))
+    if (compared := _compare_with_pivots(members, sets, join, work)) is None:
+        verified = work.stage(_verify_cells(members, sets, join, work))
+    else:
+        members, proven = (_settle_cliques if count_links else _settle_stars)(members, compared, join, work)
+        verified = work.stage(_verify_cells(members, sets, join, work)).unionByName(proven)
 
-    settled = members.where("settled").select("node", "cell")
-    edges = verified.select("node", "leader").union(settled).toDF("a", "b").where("a != b")
+    edges = verified.select("node", "leader").toDF("a", "b").where("a != b")
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = work.stage(
         sets.join(connected_components(edges), "node", "left")
@@ -214,19 +224,53 @@ def _weight() -> Column:
     return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
 
 
-def _settle_with_pivots(members: DataFrame, sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
-    """In cells of several slices, mark as ``settled`` the members that link with the pivot."""
+def _compare_with_pivots(members: DataFrame, sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame | None:
+    """The members of cells of several slices, with how many of their pivot's shingles are ``shared``; if any."""
     large = members.groupBy("cell").agg(F.sum(_weight()).alias("weight")).where(F.col("weight") > join.slice_shingles)
     pivots = sets.select(F.col("node").alias("cell"), F.col("shingles").alias("pivot"))
-    pivots = work.stage(pivots.join(large, "cell", "semi"))
+    pivots = work.stage(pivots.join(large, "cell"))
     if pivots.isEmpty():
-        return members
-    crowd = members.join(pivots, "cell", "semi").join(sets.select("node", "shingles"), "node")
-    shared = F.size(F.array_intersect("shingles", "pivot")).cast("long")
+        return None
+    crowd = members.join(pivots, "cell", "semi").join(sets.select("node", "copies", "shingles"), "node")
+    sizes = {"shared": F.size(F.array_intersect("shingles", "pivot")), "n_pivot": F.size("pivot")}
     compared = attach(crowd, pivots, ["cell"], spread_by="node")
-    settled = compared.where(join.links(shared, F.col("n_shingles"), F.size("pivot")))
-    marks = settled.select("cell", "node", F.lit(True).alias("settled"))
-    return work.stage(members.drop("settled").join(marks, ["cell", "node"], "left").fillna({"settled": False}))
+    return compared.withColumns({name: size.cast("long") for name, size in sizes.items()})
+
+
+def _settle_stars(
+    members: DataFrame, compared: DataFrame, join: JaccardJoin, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Mark as ``settled`` the members that link with their pivot. Also returns those edges, without link counts."""
+    linked = compared.where(join.links(F.col("shared"), F.col("n_shingles"), F.col("n_pivot")))
+    marks = linked.select("cell", "node", F.lit(True).alias("settled"))
+    members = work.stage(members.drop("settled").join(marks, ["cell", "node"], "left").fillna({"settled": False}))
+    return members, members.where("settled").selectExpr("node", "cell AS leader", "0L AS links")
+
+
+def _settle_cliques(
+    members: DataFrame, compared: DataFrame, join: JaccardJoin, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Mark as ``settled`` each cell's commonest clique. Also returns the edges and link counts within cliques.
+
+    A clique is sets that are close to one pivot, and so all link. A set joins that of its heaviest such cell. The
+    clique is listed as a cell before all real ones, so that no tile counts its links a second time.
+    """
+    close = compared.where(join.is_close(F.col("shared"), F.col("n_shingles"), F.col("n_pivot")))
+    heaviest = F.max(F.struct("weight", "cell"))["cell"]
+    cliques = work.stage(close.groupBy("node", "copies").agg(heaviest.alias("leader")))
+    sizes = work.stage(cliques.groupBy("leader").agg(F.sum("copies").alias("n_rows")))
+    sized = attach(cliques, sizes, ["leader"], spread_by="node")
+
+    placed = members.join(cliques.drop("copies"), "node", "left")
+    votes = placed.where(F.col("leader").isNotNull()).groupBy("cell", "leader").count()
+    commonest = work.stage(votes.groupBy("cell").agg(F.max(F.struct("count", "leader"))["leader"].alias("commonest")))
+    marked = attach(placed, commonest, ["cell"], spread_by="node").withColumns(
+        {
+            "settled": F.coalesce(F.col("leader") == F.col("commonest"), F.lit(False)),
+            "cells": F.array_compact(F.array_append("cells", -1 - F.col("leader"))),
+        }
+    )
+    return work.stage(marked.select(members.columns)), sized.selectExpr("node", "leader", "n_rows - copies AS links")
 
 
 def _verify_cells(members: DataFrame, sets: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ebbtide.llm import jaccard_join
 from ebbtide.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_groups
 from ebbtide.llm.prefixes import prefix_signatures
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_kept, cluttered, docs_of, edited, lower_words, prose
@@ -59,6 +60,44 @@ def test_one_document_of_each_group_stays_without_any_broadcast(spark, large_tab
     assert kept.keys() == {row["component_id"] for row in brute_force(texts, join)}
 
 
+def test_links_in_and_between_cliques_are_counted_once(spark, either_join):
+    rng, join = random.Random(5), JaccardJoin(3, 0.9, slice_shingles=8000)
+    first = prose(rng, 400)
+    second = edited(rng, first, 4)
+    texts = [first, second, *(edited(rng, rng.choice([first, second]), rng.randrange(1, 7)) for _ in range(250))]
+    texts += texts[:20]
+    found = by_key(similarity_groups(docs_of(spark, enumerate(texts)), join), "doc_id")
+    for number, expected in enumerate(brute_force(texts, join)):
+        assert {name: found[number][name] for name in expected} == expected
+
+
+def test_close_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    rng, verify, open_members = random.Random(6), jaccard_join._verify_cells, []
+
+    def watched(members, *others):
+        open_members.append(members.where("NOT settled").count())
+        return verify(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify_cells", watched)
+    original = prose(rng, 300)
+    texts = [original, *(edited(rng, original, 1) for _ in range(1500))]
+    groups = similarity_groups(docs_of(spark, enumerate(texts)), JaccardJoin(3, 0.9))
+    assert Counter((row["component_id"], row["n_links"]) for row in records(groups)) == {(0, 1500): 1501}
+    assert open_members == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1.0])
+def test_any_two_close_sets_link_however_they_differ(threshold):
+    join = JaccardJoin(threshold=threshold)
+    for pivot in range(1, 60):
+        changes = [(lacking, added) for lacking in range(pivot) for added in range(pivot)]
+        close = [(less, more) for less, more in changes if join.is_close(pivot - less, pivot - less + more, pivot)]
+        assert (0, 0) in close
+        lacking, added = np.array(close).T
+        sizes = pivot - lacking + added
+        assert join.links(pivot - lacking[:, None] - lacking, sizes[:, None], sizes).all()
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     rng = random.Random(2)
     words, long = prose(rng, 22).split(), prose(rng, 100_000)
