@@ -14,7 +14,9 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column] | list[str
 
     ``keys`` names the key columns of ``table``, with their expressions over ``rows`` where those differ. Its other
     columns replace any of the same name. A table measured to be small is broadcast, so that wide rows stay where
-    they are. Otherwise the rows of each key are salted by ``spread_by``, so that no key can fill one task.
+    they are. Otherwise the rows of each key are salted by ``spread_by``, so that no key can fill one task. If that
+    column is part of the key, a salt would split nothing and cost a second scan, so the join is a plain one, in
+    which adaptive execution splits the rows of a crowded key.
     """
     keys = keys if isinstance(keys, dict) else {name: F.col(name) for name in keys}
     values = [name for name in table.columns if name not in keys]
@@ -26,6 +28,8 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column] | list[str
     right = table.select(F.struct(*keys).alias("key"), F.struct(*values).alias("found"))
     if fits_broadcast(table):
         joined = left.join(F.broadcast(right), "key", "left")
+    elif spread_by in keys:
+        joined = left.join(right, "key", "left")
     else:
         joined = look_up(left, right, "key", "spread")
     return joined.select("row.*", "found.*")
