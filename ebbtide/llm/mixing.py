@@ -2,7 +2,8 @@
 
 Weighting by source alone shifts the languages, and the other way round. Iterative proportional fitting (Deming and
 Stephan, 1940) rescales to one margin after another until all hold. It runs on the table of cells, one row for each
-combination of attributes that occurs, so documents are never shuffled for it.
+combination of attributes that occurs, so documents are never shuffled for it. Cells that fit one task are swept
+there, several times in one job. More are summed and rescaled by joins, as one language may have most of them.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,16 +97,16 @@ def rake(
     with Workspace(docs.sparkSession, "raking") as work:
         cells = work.stage(counted.groupBy(*margins).agg(F.sum("tokens").alias("tokens")))
         n_cells, n_tokens = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-        fitted = cells.withColumn("weight", F.lit(float(token_share)))
+        fitted = cells.withColumns({"cell": F.xxhash64(*margins), "weight": F.lit(float(token_share))})
         for margin, target in zip(margins, targets.values()):
             goals = _goals(cells, margin, target, token_share * n_tokens)
             fitted = fitted.join(goals, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
         fitted = work.stage(fitted)
 
+        with_expected = _expected_in_one_task if n_cells <= _CELLS_PER_TASK else partial(_expected_by_join, work)
         for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
-            fitted = fitted.coalesce(n_cells // _CELLS_PER_TASK + 1)
             for _ in range(_SWEEPS_PER_JOB):
-                fitted = _sweep(fitted, margins)
+                fitted = _sweep(fitted, margins, with_expected)
             fitted = work.stage(fitted)
             gap = fitted.agg(F.zeroifnull(F.max("gap"))).first()[0]
             if gap <= tolerance:
@@ -142,12 +144,26 @@ def _goals(cells: DataFrame, margin: str, target: Target, budget: float) -> Data
         scale = needed
 
 
-def _sweep(cells: DataFrame, margins: list[str]) -> DataFrame:
+def _expected_tokens() -> Column:
+    return F.sum(F.col("tokens") * _probability())
+
+
+def _expected_in_one_task(cells: DataFrame, margin: str) -> DataFrame:
+    return cells.coalesce(1).withColumn("expected", _expected_tokens().over(Window.partitionBy(margin)))
+
+
+def _expected_by_join(work: Workspace, cells: DataFrame, margin: str) -> DataFrame:
+    cells = work.stage(cells)
+    totals = work.stage(cells.groupBy(margin).agg(_expected_tokens().alias("expected")))
+    return attach(cells, totals, [margin], spread_by="cell")
+
+
+def _sweep(cells: DataFrame, margins: list[str], with_expected: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Rescale the weights to each margin in turn. ``gap`` is the largest relative correction that this took."""
     cells = cells.withColumn("gap", F.lit(0.0))
     for margin in margins:
-        expected = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(margin))
-        cells = cells.withColumn("ratio", F.coalesce(F.try_divide(f"{margin}_goal", expected), F.lit(1.0)))
+        correction = F.coalesce(F.try_divide(f"{margin}_goal", "expected"), F.lit(1.0))
+        cells = with_expected(cells, margin).withColumn("ratio", correction)
         ratio = F.col("ratio")
         cells = cells.withColumns({"weight": F.col("weight") * ratio, "gap": F.greatest("gap", F.abs(ratio - 1))})
-    return cells.drop("ratio")
+    return cells.drop("expected", "ratio")
