@@ -15,6 +15,11 @@ from ebbtide.operators.frames import first_per_key
 from ebbtide.operators.periods import feature_snapshots
 
 
+def effective_changes(history: DataFrame) -> DataFrame:
+    """The changes that have a user and a time; of those at one time, the last entered."""
+    return first_per_key(history.dropna(subset=[USER, "changed_at"]), [USER, "changed_at"], [F.desc("change_id")])
+
+
 def remaining_accounts(history: DataFrame, cutoffs: Sequence[date], label_days: int = LABEL_DAYS) -> DataFrame:
     """Per ``cutoff``, the users who then have an account and have not left, with their tier and ``churned_at``.
 
@@ -23,7 +28,7 @@ def remaining_accounts(history: DataFrame, cutoffs: Sequence[date], label_days:
     """
     if label_days < 1:
         raise ValueError(f"A label needs at least one day, not {label_days}")
-    changes = first_per_key(history.dropna(subset=[USER, "changed_at"]), [USER, "changed_at"], [F.desc("change_id")])
+    changes = effective_changes(history)
     days_after = F.datediff(F.col("changed_at").cast("date"), "cutoff")
     leaves = days_after.between(0, label_days - 1) & (F.col(LABEL) == 1)
     return (

@@ -16,6 +16,8 @@ from ebbtide.functions.arithmetic import ratio_or_zero, reported
 from ebbtide.operators.frames import running_totals
 from ebbtide.operators.splits import is_holdout
 
+CAMPAIGN_PERCENTS = (1, 2, 5, *range(10, 101, 10))
+
 
 def confusion_counts() -> list[Column]:
     """Aggregates counting true and false positives and negatives."""
@@ -72,6 +74,36 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str = "probability") ->
     )
 
 
+def campaign_gains(rows: DataFrame, keys: Sequence[str], percents: Sequence[int] = CAMPAIGN_PERCENTS) -> DataFrame:
+    """The churners reached by contacting the ``percent`` of users with the highest probability, and the lift.
+
+    Users tied at the edge are taken pro rata, as a random choice among them would on average, so counts may be
+    fractional. Rows without a probability are left out. Without churners, recall and lift are null.
+    """
+    if not percents or not all(0 < percent <= 100 for percent in percents):
+        raise ValueError("Give at least one percentage, each above 0 and at most 100")
+    counts = class_counts(rows.where(F.isnotnull("probability")), keys, "probability")
+    counts = counts.withColumn("users", F.col("positives") + F.col("negatives"))
+    ranked = running_totals(counts, keys, F.desc("probability"), ["users", "positives"])
+    users, so_far, total = F.col("users"), F.col("users_so_far"), F.col("users_total")
+
+    def ends_here(percent: Column) -> Column:
+        return (100 * (so_far - users) < percent * total) & (percent * total <= 100 * so_far)
+
+    contacted = F.col("percent") * total / 100
+    reached = F.col("positives_so_far") - (so_far - contacted) * F.col("positives") / users
+    recall = F.try_divide(reached, "positives_total")
+    return ranked.withColumn("percent", F.explode(F.filter(F.lit(sorted(set(percents))), ends_here))).select(
+        *keys,
+        "percent",
+        contacted.alias("users_contacted"),
+        reached.alias("churners_reached"),
+        (reached / contacted).alias("precision"),
+        recall.alias("recall"),
+        (100 * recall / F.col("percent")).alias("lift"),
+    )
+
+
 def best_f1_threshold(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The probability cutoff with the best pooled cross-validation F1, and its F1 on the holdout.
 

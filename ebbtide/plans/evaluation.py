@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.report import write_reports
 from ebbtide.models.training import with_label
-from ebbtide.operators import comparisons, metrics
+from ebbtide.operators import comparisons, metrics, significance
 from ebbtide.operators.sketches import approximate_roc_auc
 from ebbtide.operators.splits import is_holdout
 from ebbtide.plans.tables import HISTORY_END, features, table
@@ -36,6 +36,22 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_roc_auc(table(spark, data_dir, "model_predictions"), [*MODEL_OF_RUN, "fold"])
 
 
+def auc_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Each model's holdout AUC with its confidence interval, to see whether the holdout is large enough to trust."""
+    holdout = table(spark, data_dir, "model_predictions").where(is_holdout())
+    return significance.auc_intervals(holdout, MODEL_OF_RUN, confidence)
+
+
+def winner_significance(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Each run's winner against its other models on the same users, to tell a real lead from luck."""
+    return significance.compare_with_winner(table(spark, data_dir, "model_predictions"), confidence)
+
+
+def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout churners that each model finds in its top 1% to 100% of users, to size a retention campaign."""
+    return metrics.campaign_gains(table(spark, data_dir, "model_predictions").where(is_holdout()), MODEL_OF_RUN)
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's F1-best probability cutoff in cross-validation, and how it does on the holdout."""
     return metrics.best_f1_threshold(table(spark, data_dir, "model_predictions"), MODEL_OF_RUN)
