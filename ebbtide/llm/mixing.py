@@ -13,12 +13,11 @@ import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.columns import let, or_empty, with_fields, words
+from ebbtide.llm.columns import let, named, or_empty, with_fields, words
 from ebbtide.llm.joins import attach
 from ebbtide.runtime import Workspace, stage
 
@@ -103,10 +102,12 @@ def rake(
             fitted = fitted.join(goals, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
         fitted = work.stage(fitted)
 
-        with_expected = _expected_in_one_task if n_cells <= _CELLS_PER_TASK else partial(_expected_by_join, work)
+        sweep = [_rescaling(margin, n_cells <= _CELLS_PER_TASK, work) for margin in margins]
         for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
             for _ in range(_SWEEPS_PER_JOB):
-                fitted = _sweep(fitted, margins, with_expected)
+                fitted = fitted.withColumn("gap", F.lit(0.0))
+                for rescale in sweep:
+                    fitted = rescale(fitted)
             fitted = work.stage(fitted)
             gap = fitted.agg(F.zeroifnull(F.max("gap"))).first()[0]
             if gap <= tolerance:
@@ -114,11 +115,7 @@ def rake(
         else:
             log.warning("The mixture misses a target by %.2f%% after %d sweeps", 100 * gap, max_sweeps)
         attributes = (F.col(margin).alias(name) for margin, name in zip(margins, targets))
-        return stage(fitted.select(*attributes, "tokens", _probability().alias("probability")))
-
-
-def _probability() -> Column:
-    return F.least("weight", F.lit(1.0))
+        return stage(fitted.select(*attributes, "tokens", F.least("weight", F.lit(1.0)).alias("probability")))
 
 
 def _goals(cells: DataFrame, margin: str, target: Target, budget: float) -> DataFrame:
@@ -144,26 +141,41 @@ def _goals(cells: DataFrame, margin: str, target: Target, budget: float) -> Data
         scale = needed
 
 
-def _expected_tokens() -> Column:
-    return F.sum(F.col("tokens") * _probability())
-
+def _margin_totals() -> dict[str, Column]:
+    """A value's tokens in ``full`` cells, those expected from ``open`` ones, and the least weight of a full cell."""
+    tokens, weight = F.col("tokens"), F.col("weight")
+    return {
+        "full": F.sum(F.when(weight >= 1, tokens).otherwise(0)),
+        "open": F.sum(F.when(weight < 1, tokens * weight).otherwise(0.0)),
+        "least_full": F.min(F.when(weight >= 1, weight)),
+    }
 
-def _expected_in_one_task(cells: DataFrame, margin: str) -> DataFrame:
-    return cells.coalesce(1).withColumn("expected", _expected_tokens().over(Window.partitionBy(margin)))
 
+def _correction(goal: Column) -> Column:
+    """The factor for a value's weights that brings it to its goal, or nearer, and never past it.
 
-def _expected_by_join(work: Workspace, cells: DataFrame, margin: str) -> DataFrame:
-    cells = work.stage(cells)
-    totals = work.stage(cells.groupBy(margin).agg(_expected_tokens().alias("expected")))
-    return attach(cells, totals, [margin], spread_by="cell")
-
+    Full cells do not respond until their weight falls below 1, so the open ones have to make up the whole
+    difference. The factor stays within twice the plain ratio, or contradictory targets would overflow the weights.
+    """
+    plain = F.coalesce(F.try_divide(goal, F.col("full") + F.col("open")), F.lit(1.0))
+    by_open_cells = F.coalesce(F.try_divide(goal - F.col("full"), "open"), plain)
+    downwards = F.least(plain, F.greatest(by_open_cells, 1 / F.col("least_full"), plain / 2))
+    return F.when(plain >= 1, F.least(F.greatest(by_open_cells, plain), 2 * plain)).otherwise(downwards)
+
+
+def _rescaling(margin: str, fits_one_task: bool, work: Workspace) -> Callable[[DataFrame], DataFrame]:
+    """The step that fits the cells' weights to one margin. It raises ``gap`` to the relative miss that it found."""
+    totals, goal = _margin_totals(), F.col(f"{margin}_goal")
+    windowed = {name: total.over(Window.partitionBy(margin)) for name, total in totals.items()}
+    miss = F.abs(F.try_divide(goal, F.col("full") + F.col("open")) - 1)
+    corrected = {"weight": F.col("weight") * _correction(goal), "gap": F.greatest("gap", miss)}
+
+    def rescale(cells: DataFrame) -> DataFrame:
+        if fits_one_task:
+            summed = cells.coalesce(1).withColumns(windowed)
+        else:
+            cells = work.stage(cells)
+            summed = attach(cells, work.stage(cells.groupBy(margin).agg(*named(totals))), [margin], spread_by="cell")
+        return summed.withColumns(corrected).drop(*totals)
 
-def _sweep(cells: DataFrame, margins: list[str], with_expected: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Rescale the weights to each margin in turn. ``gap`` is the largest relative correction that this took."""
-    cells = cells.withColumn("gap", F.lit(0.0))
-    for margin in margins:
-        correction = F.coalesce(F.try_divide(f"{margin}_goal", "expected"), F.lit(1.0))
-        cells = with_expected(cells, margin).withColumn("ratio", correction)
-        ratio = F.col("ratio")
-        cells = cells.withColumns({"weight": F.col("weight") * ratio, "gap": F.greatest("gap", F.abs(ratio - 1))})
-    return cells.drop("expected", "ratio")
+    return rescale
