@@ -4,8 +4,9 @@ Features are built in two steps. ``summarize`` reduces events to counts, sums an
 merged across periods, deliveries or stream batches. ``behaviour_features`` turns a summary into
 means, ratios and day spans as of a given time.
 
-No step gathers a user's events or pages in one place: sums are combined before the shuffle, and distinct
-values are shuffled by user *and* value. An account with a third of all traffic is spread like any other.
+Events are stored by time, so a task that reads them meets most users only once or twice, and summarizing there
+would only make them wider. They are shuffled first, as narrow rows, and summarized in parts of bounded size: an
+ordinary user's whole history, or a share of a busy one's. An account with a third of all traffic fills no task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -34,10 +35,14 @@ MAX_CATEGORIES = 10_000
 # Columns that may be numeric but must never feed a model.
 NOT_MODEL_INPUTS = frozenset({USER, LABEL, "cluster", "fold", "churn_prediction", "churn_probability"})
 
+_SEEN_VALUES = {"seen_page": "page", "seen_device": "device", "seen_date": "date(event_timestamp)"}
 _MERGED_BY = {"max_session_duration": F.max, "first_event": F.min, "last_event": F.max}
-_TOTALLED = ("event_id", "event_type", "channel", "session_duration_s", "pages_viewed", "revenue", "event_timestamp")
+_TOTALLED = ("_event_type", "_channel", "session_duration_s", "pages_viewed", "revenue", "event_timestamp")
 # Up to this many categories, testing each on every event is cheaper than shuffling counts by category.
 _MAX_TESTED_CATEGORIES = 32
+# A history with more events than this is split, into enough parts to load all tasks evenly.
+_MAX_PART_EVENTS = 10_000
+_MIN_SPLIT_PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -70,15 +75,36 @@ def discover_categories(events: DataFrame, max_categories: int = MAX_CATEGORIES)
     )
 
 
+def with_category_codes(events: DataFrame, categories: Categories) -> DataFrame:
+    """Add ``_event_type`` and ``_channel``, small numbers that are cheaper to shuffle and to test than text.
+
+    An unlisted value is 0, and so is a missing channel. Both are null for an event without an id, which is not counted.
+    """
+    places = {
+        field: F.array_position(array_of(map(literal, names)).cast("array<string>"), F.col(field))
+        for field, names in _coded_values(categories).items()
+    }
+    codes = {"_event_type": places["event_type"], "_channel": F.zeroifnull(places["channel"])}
+    return events.withColumns({name: F.when(F.isnotnull("event_id"), code) for name, code in codes.items()})
+
+
+def _coded_values(categories: Categories) -> dict[str, Sequence[str]]:
+    return {"event_type": ("purchase", *categories.event_types), "channel": categories.channels}
+
+
 def event_totals(categories: Categories) -> list[Column]:
-    """The aggregates of a summary, but for the distinct counts. A row of nulls changes none of them."""
+    """The aggregates of a summary, but for the distinct counts, over events ``with_category_codes``.
+
+    A row of nulls changes none of them.
+    """
+    coded = _coded_values(categories)
 
     def events_with(field: str, value: str) -> str:
-        return f"count_if(event_id IS NOT NULL AND {field} = {literal(value)})"
+        return f"count_if(_{field} = {coded[field].index(value) + 1})"
 
     totals = {
-        "total_events": "count(event_id)",
-        "typed_events": "count(event_id, event_type)",
+        "total_events": "count(_channel)",
+        "typed_events": "count(_event_type)",
         "purchases": events_with("event_type", "purchase"),
         "revenue_sum": "sum(nanvl(revenue, 0))",
         "duration_count": "count(session_duration_s)",
@@ -119,52 +145,90 @@ def distinct_counts() -> list[Column]:
 def summarize(
     events: DataFrame, categories: Categories = CATEGORIES, by: Sequence[str] = (), slice_by: str | None = None
 ) -> DataFrame:
-    """One summary row per identified user and combination of ``by``, from one scan of the events.
+    """One summary row per identified user and combination of ``by``.
+
+    The events are scanned once, after a count of their user ids that finds the busy users.
 
     ``slice_by`` cuts each history further, into ordered slices. A page, device or date then counts in the first
     slice that has it, so that distinct counts add up over slices like everything else.
 
     A long list of categories is counted in a second, narrow scan, whose work per event does not depend on its length.
     """
-    keys = [*by, *([slice_by] if slice_by else [])]
-    events = events.where(F.isnotnull(USER))
-    if len(categories.event_types) + len(categories.channels) <= _MAX_TESTED_CATEGORIES:
-        return merge_summaries(_partial_summaries(events, categories, by, slice_by), keys)
-    summaries = merge_summaries(_partial_summaries(events, Categories((), ()), by, slice_by), keys)
-    return _with_category_counts(summaries, events, categories, [USER, *keys])
+    return summarize_parts(history_parts(events, categories, by, slice_by), events, categories, by, slice_by)
 
 
-def _partial_summaries(events: DataFrame, categories: Categories, by: Sequence[str], slice_by: str | None) -> DataFrame:
-    """Summaries of disjoint parts of each history: a row per page, a row per device and a row of totals.
+def history_parts(
+    events: DataFrame, categories: Categories = CATEGORIES, by: Sequence[str] = (), slice_by: str | None = None
+) -> DataFrame:
+    """The totals of disjoint parts of each history, with the arrays ``seen_page``, ``seen_device`` and ``seen_date``.
 
-    Dates are bits of a mask and ride with the totals, in one row for each block of 64 days, so that pages are the
-    only rows that are shuffled in numbers like those of the events. In a sliced history, each date has a first
-    slice of its own and so needs its own row.
+    A part is a whole history, unless it ``is_split``: a busy user's events are dealt into many by their hash.
     """
-    day, totals = "unix_date(date(event_timestamp))", {name: name for name in _TOTALLED}
-    parts = [{"_page": "page"}, {"_device": "device"}]
-    if slice_by:
-        parts += [{"_days": day, "_day": f"bigint({day} IS NOT NULL)"}, totals | {"_slice": slice_by}]
-    else:
-        parts += [totals | {"_days": f"shiftright({day}, 6)", "_day": f"shiftleft(1L, {day} & 63)"}]
-
-    own_values = (
-        f"if(_part = {number}, {value}, NULL) AS {name}"
-        for number, part in enumerate(parts)
-        for name, value in part.items()
+    events = events.where(F.isnotnull(USER))
+    sizes = events.groupBy(USER).count().where(F.col("count") > _MAX_PART_EVENTS)
+    busy = sizes.selectExpr(USER, f"greatest({_MIN_SPLIT_PARTS}, count div {_MAX_PART_EVENTS}) AS _parts")
+    share = F.pmod(F.xxhash64("event_id", "event_timestamp", "page", "device"), "_parts")
+    tested = categories if _are_few(categories) else Categories((), ())
+    keys = [USER, "_share", *by]
+    sliced = [slice_by] if slice_by else []
+    dealt = (
+        with_category_codes(events, tested)
+        .join(F.broadcast(busy), USER, "left")
+        .withColumn("_share", share)
+        .select(*dict.fromkeys([*keys, *sliced, *_TOTALLED, "page", "device"]))
+        .repartition(USER, "_share")
     )
+    seen = (F.expr(f"collect_set({value}) AS {name}") for name, value in _SEEN_VALUES.items())
+    # A hash leads the keys because it sorts much faster than ids that begin alike.
+    parts = dealt.groupBy(F.xxhash64(USER, "_share").alias("_hash"), *keys, *sliced).agg(*event_totals(tested), *seen)
+    if slice_by:
+        earlier = Window.partitionBy("_hash", *keys).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumns(
+            {name: F.array_except(name, F.flatten(F.collect_list(name).over(earlier))) for name in _SEEN_VALUES}
+        )
+    return parts.withColumn("is_split", F.isnotnull("_share")).drop("_hash", "_share")
+
+
+def summarize_parts(
+    parts: DataFrame, events: DataFrame, categories: Categories, by: Sequence[str] = (), slice_by: str | None = None
+) -> DataFrame:
+    """``summarize``, given the ``history_parts`` of the events."""
     sliced = [slice_by] if slice_by else []
-    keys = ["_page", "_device", "_days", *("_slice" for _ in sliced)]
+    summaries = merge_summaries(_partial_summaries(parts, by, sliced), [*by, *sliced])
+    if _are_few(categories):
+        return summaries
+    return _with_category_counts(summaries, events.where(F.isnotnull(USER)), categories, [USER, *by, *sliced])
+
+
+def _are_few(categories: Categories) -> bool:
+    return len(categories.event_types) + len(categories.channels) <= _MAX_TESTED_CATEGORIES
+
+
+def _partial_summaries(parts: DataFrame, by: Sequence[str], sliced: Sequence[str]) -> DataFrame:
+    """Summaries that add up to those of each history.
+
+    A whole history's distinct counts are the sizes of its arrays. The parts of a split one may have values in common,
+    so each value gets a row of its own and is shuffled by user *and* value, to count once and in its first slice.
+    """
+    totals = [name for name in parts.columns if name not in (USER, *by, *sliced, "is_split", *_SEEN_VALUES)]
+    values = ", ".join(
+        f"transform({seen}, value -> struct('{name}' AS kind, string(value) AS value))"
+        for name, seen in DISTINCT_COUNTS.items()
+    )
+    sizes = (f"if(is_split, 0, size({seen})) AS {name}" for name, seen in DISTINCT_COUNTS.items())
+    of_part = {name: name for name in map(identifier, [*totals, *DISTINCT_COUNTS])} | dict(zip(["_slice"], sliced))
+    own_values = (f"if(_seen IS NULL, {value}, NULL) AS {name}" for name, value in of_part.items())
+    keys = ["_kind", "_value", *("_slice" for _ in sliced)]
     return (
-        events.withColumn("_part", F.explode(F.lit(list(range(len(parts))))))
-        .selectExpr(USER, *by, *sliced, *own_values)
+        parts.selectExpr("*", *sizes)
+        .selectExpr("*", f"explode(if(is_split, concat(array(NULL), {values}), array(NULL))) AS _seen")
+        .selectExpr(USER, *by, *sliced, "_seen.kind AS _kind", "_seen.value AS _value", *own_values)
         .groupBy(USER, *by, *keys)
         .agg(
             *(F.min(name).alias(name) for name in sliced),
-            *event_totals(categories),
-            F.bit_count(F.bit_or("_day")).alias("days_active"),
+            *(_merged(name).alias(name) for name in totals),
+            *(F.expr(f"if(_kind = '{name}', 1, sum({name})) AS {name}") for name in DISTINCT_COUNTS),
         )
-        .selectExpr("*", "int(_page IS NOT NULL) AS unique_pages", "int(_device IS NOT NULL) AS unique_devices")
         .drop(*keys)
     )
 
@@ -191,8 +255,11 @@ def _with_category_counts(
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the summaries of disjoint slices of events."""
     measures = [name for name in summaries.columns if name not in (USER, *by)]
-    merged = [_MERGED_BY.get(name, F.sum)(name).alias(name) for name in measures]
-    return summaries.groupBy(USER, *by).agg(*merged)
+    return summaries.groupBy(USER, *by).agg(*(_merged(name).alias(name) for name in measures))
+
+
+def _merged(measure: str) -> Column:
+    return _MERGED_BY.get(measure, F.sum)(measure)
 
 
 def behaviour_features(

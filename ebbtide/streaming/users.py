@@ -20,6 +20,7 @@ from ebbtide.operators.features import (
     event_totals,
     features_from_summaries,
     sightings,
+    with_category_codes,
 )
 from ebbtide.operators.frames import union_all
 from ebbtide.operators.scoring import score_users
@@ -33,7 +34,8 @@ def running_summaries(events: DataFrame, categories: Categories = CATEGORIES) ->
     Only the first sighting of a page, device or date reaches the aggregation, which keeps distinct counts
     exact with a state of fixed size per user. The sightings are remembered as digests, across all tasks.
     """
-    contributions = union_all([events.where(F.isnotnull(USER)), drop_repeats(sightings(events), ["sighting"])])
+    events = with_category_codes(events.where(F.isnotnull(USER)), categories)
+    contributions = union_all([events, drop_repeats(sightings(events), ["sighting"])])
     return contributions.groupBy(USER).agg(*event_totals(categories), *distinct_counts())
 
 
