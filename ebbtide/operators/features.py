@@ -258,6 +258,13 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summaries.groupBy(USER, *by).agg(*(_merged(name).alias(name) for name in measures))
 
 
+def running_summary(slices: DataFrame, slice_by: str) -> DataFrame:
+    """Merge into the summary of each slice those of the user's earlier slices."""
+    so_far = Window.partitionBy(USER).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, 0)
+    measures = [name for name in slices.columns if name not in (USER, slice_by)]
+    return slices.select(USER, slice_by, *(_merged(name).over(so_far).alias(name) for name in measures))
+
+
 def _merged(measure: str) -> Column:
     return _MERGED_BY.get(measure, F.sum)(measure)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import LABEL, LABEL_DAYS, USER
+from ebbtide.functions.sql import identifier
 from ebbtide.functions.tiers import encode_subscription
 from ebbtide.operators.features import CATEGORIES, Categories
 from ebbtide.operators.frames import first_per_key
@@ -51,9 +52,16 @@ def labelled_features(
     label_days: int = LABEL_DAYS,
     categories: Categories = CATEGORIES,
 ) -> DataFrame:
-    """The feature table of each cutoff's ``remaining_accounts``, labelled by whether they then left."""
+    """The feature table of each cutoff's ``remaining_accounts``, labelled by whether they then left.
+
+    The snapshots are already partitioned by user, so the accounts join them as one row per user and they stay put.
+    """
+    by_cutoff = F.map_from_entries(F.collect_list(F.struct("cutoff", F.struct("subscription_tier", "churned_at"))))
+    accounts = remaining_accounts(history, cutoffs, label_days).groupBy(USER).agg(by_cutoff.alias("_accounts"))
     snapshots = feature_snapshots(events, cutoffs, categories)
-    return snapshots.join(remaining_accounts(history, cutoffs, label_days), ["cutoff", USER]).withColumns(
+    joined = snapshots.join(accounts, USER).withColumn("_account", F.try_element_at("_accounts", "cutoff"))
+    remaining = joined.where(F.isnotnull("_account")).select(*map(identifier, snapshots.columns), "_account.*")
+    return remaining.withColumns(
         {
             LABEL: F.isnotnull("churned_at").cast("int"),
             "subscription_tier_encoded": encode_subscription(F.col("subscription_tier")),

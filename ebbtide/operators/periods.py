@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.defaults import USER
 from ebbtide.functions.times import moment
-from ebbtide.operators.features import CATEGORIES, Categories, behaviour_features, merge_summaries, summarize
+from ebbtide.operators.features import CATEGORIES, Categories, behaviour_features, running_summary, summarize
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,13 @@ def features_then_and_now(
 
 
 def _features_at_cutoffs(events: DataFrame, first_cutoff: Column, cutoffs: Column, categories: Categories) -> DataFrame:
-    """Each event is summarized once, under its first cutoff. Only those summaries are repeated for the later ones."""
+    """Each event is summarized once, under its first cutoff, and a user's summaries are added up in their order.
+
+    A sum stands for every cutoff until the user's next addition, and is repeated for those only after the last shuffle.
+    """
     additions = summarize(events.withColumn("cutoff", first_cutoff), categories, slice_by="cutoff")
-    from_then_on = F.filter(cutoffs, lambda cutoff: cutoff >= F.col("cutoff"))
-    summaries = merge_summaries(additions.withColumn("cutoff", F.explode(from_then_on)), ["cutoff"])
+    next_addition = F.lead("cutoff").over(Window.partitionBy(USER).orderBy("cutoff"))
+    sums = running_summary(additions, "cutoff").withColumn("_until", next_addition)
+    unchanged = F.filter(cutoffs, lambda at: (at >= F.col("cutoff")) & (F.isnull("_until") | (at < F.col("_until"))))
+    summaries = sums.withColumn("cutoff", F.explode(unchanged))
     return behaviour_features(summaries, F.col("cutoff").cast("timestamp_ntz"), categories, ["cutoff"])
