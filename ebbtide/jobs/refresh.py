@@ -16,10 +16,11 @@ from ebbtide.operators.features import (
     DISTINCT_COUNTS,
     Categories,
     distinct_counts,
+    distinct_sightings,
     features_from_summaries,
+    history_parts,
     merge_summaries,
-    sightings,
-    summarize,
+    summarize_parts,
 )
 from ebbtide.runtime import Workspace, collect_at_most
 from ebbtide.sources.events import MAX_DELIVERIES, read_event_files, read_event_table
@@ -98,12 +99,13 @@ class FeatureState:
         location = Folder(self.spark, f"{self._path}/sightings").absolute()
         seen = KeySet(self.spark, location, "sighting", notes["buckets"], notes["sightings"])
         with Workspace(self.spark, "refresh") as work:
-            first_sightings = seen.unseen(sightings(events), work.stage)
+            parts = work.stage(history_parts(events, self._categories))
+            first_sightings = seen.unseen(distinct_sightings(parts), work.stage, are_distinct=True)
             novelties = first_sightings.groupBy(USER).agg(*distinct_counts())
-            unnamed = events.withColumns(dict.fromkeys(["page", "device"], F.lit(None).cast("string")))
-            changed = summarize(unnamed, self._categories).drop(*DISTINCT_COUNTS).join(novelties, USER, "left")
+            totals = summarize_parts(parts, events, self._categories).drop(*DISTINCT_COUNTS)
+            changed = totals.join(novelties, USER, "left")
             if self._summaries.exists():
-                earlier = self._summaries.read().join(events.select(USER).distinct(), USER, "left_semi")
+                earlier = self._summaries.read().join(parts.select(USER).distinct(), USER, "left_semi")
                 changed = merge_summaries(earlier.unionByName(changed))
             self._summaries.upsert(changed, **notes | {"sightings": seen.with_keys(first_sightings)})
         log.info("Added a load of events to %s", self._path)

@@ -24,10 +24,10 @@ class KeySet:
     buckets: int
     folders: Sequence[str]
 
-    def unseen(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``store`` one row for each key of ``rows`` that is not in the set."""
+    def unseen(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame], are_distinct: bool = False) -> DataFrame:
+        """``store`` one row for each key of ``rows`` that is not in the set. ``are_distinct`` saves a shuffle."""
         # Stored, they have no partitioning of their own that Spark could prefer to the buckets.
-        candidates = store(rows.distinct())
+        candidates = store(rows if are_distinct else rows.distinct())
         if not self.folders:
             return candidates
         with self._catalog_entry() as table:
