@@ -8,19 +8,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_THINNED_BYTES = 32 << 20
+
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """The first row of every combination of ``keys``, all columns by default, across all batches.
 
     A streaming ``dropDuplicates`` has no map-side step and would send every copy of a hot key to one
-    task. So each Arrow batch is thinned out first, before the shuffle.
+    task. So rows are thinned out before the shuffle, some megabytes at a time, which also saves lookups in the state.
     """
     keys = list(keys or stream.columns)
 
     def first_in_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
         for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", pa.array(np.arange(len(batch)))))
+            held, size = [batch], batch.nbytes
+            while size < _THINNED_BYTES and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                size += batch.nbytes
+            rows = pa.Table.from_batches(held)
+            numbered = rows.select(keys).append_column("_row", pa.array(np.arange(len(rows))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+            yield from rows.take(firsts["_row_min"].to_numpy()).to_batches()
 
     return stream.mapInArrow(first_in_each, stream.schema).dropDuplicates(keys)

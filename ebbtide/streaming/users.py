@@ -19,6 +19,7 @@ from ebbtide.operators.features import (
     distinct_counts,
     event_totals,
     features_from_summaries,
+    flag_sightings,
     sightings,
     with_category_codes,
 )
@@ -32,10 +33,10 @@ def running_summaries(events: DataFrame, categories: Categories = CATEGORIES) ->
     """A stream of each user's summary over all their events so far.
 
     Only the first sighting of a page, device or date reaches the aggregation, which keeps distinct counts
-    exact with a state of fixed size per user. The sightings are remembered as digests, across all tasks.
+    exact with a state of fixed size per user. The sightings are remembered one by one, across all tasks.
     """
     events = with_category_codes(events.where(F.isnotnull(USER)), categories)
-    contributions = union_all([events, drop_repeats(sightings(events), ["sighting"])])
+    contributions = union_all([events, flag_sightings(drop_repeats(sightings(events)))])
     return contributions.groupBy(USER).agg(*event_totals(categories), *distinct_counts())
 
 
