@@ -7,13 +7,15 @@ means, ratios and day spans as of a given time.
 Events are stored by time, so a task that reads them meets most users only once or twice, and summarizing there
 would only make them wider. They are shuffled first, as narrow rows, and summarized in parts of bounded size: an
 ordinary user's whole history, or a share of a busy one's. An account with a third of all traffic fills no task.
+More events make more tasks, not larger ones, and only the parts of busy users are merged afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from ebbtide.functions.sql import array_of, identifier, literal
 from ebbtide.functions.text import escape_name, unescape_name
 from ebbtide.functions.tiers import encode_subscription
 from ebbtide.functions.times import moment, whole_days
-from ebbtide.runtime import collect_at_most
+from ebbtide.operators.frames import repartition_for, small_table, union_all
+from ebbtide.runtime import collect_at_most, stage
 
 # Each distinct count, and the flag of the sightings that it counts.
 DISTINCT_COUNTS = {"unique_pages": "seen_page", "unique_devices": "seen_device", "days_active": "seen_date"}
@@ -164,18 +167,29 @@ def distinct_counts() -> list[Column]:
 
 
 def summarize(
-    events: DataFrame, categories: Categories = CATEGORIES, by: Sequence[str] = (), slice_by: str | None = None
+    events: DataFrame,
+    categories: Categories = CATEGORIES,
+    by: Sequence[str] = (),
+    slice_by: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = stage,
 ) -> DataFrame:
-    """One summary row per identified user and combination of ``by``.
+    """One summary row per identified user and combination of ``by``, partitioned by user.
 
-    The events are scanned once, after a count of their user ids that finds the busy users.
+    The events are scanned once, after a count of their user ids that sizes the tasks and finds the busy users. That
+    count runs at once. If it finds any, the parts go to ``store``, so that theirs can be merged apart from the rest.
 
     ``slice_by`` cuts each history further, into ordered slices. A page, device or date then counts in the first
     slice that has it, so that distinct counts add up over slices like everything else.
 
     A long list of categories is counted in a second, narrow scan, whose work per event does not depend on its length.
     """
-    return summarize_parts(history_parts(events, categories, by, slice_by), events, categories, by, slice_by)
+    traffic, sliced = _count_traffic(events), [slice_by] if slice_by else []
+    parts = _with_distinct_counts(_parts_of(events, traffic, categories, by, sliced))
+    if traffic.parts_of_busy:
+        summaries = repartition_for(_merge_parts(store(parts), by, sliced), traffic.events, [USER])
+    else:
+        summaries = parts.drop("is_split", *_SEEN_VALUES)
+    return _with_category_counts(summaries, events, categories, [USER, *by, *sliced])
 
 
 def history_parts(
@@ -185,81 +199,100 @@ def history_parts(
 
     A part is a whole history, unless it ``is_split``: a busy user's events are dealt into many by their hash.
     """
-    events = events.where(F.isnotnull(USER))
-    sizes = events.groupBy(USER).count().where(F.col("count") > _MAX_PART_EVENTS)
-    busy = sizes.selectExpr(USER, f"greatest({_MIN_SPLIT_PARTS}, count div {_MAX_PART_EVENTS}) AS _parts")
-    share = F.pmod(F.xxhash64("event_id", "event_timestamp", "page", "device"), "_parts")
-    tested = categories if _are_few(categories) else Categories((), ())
-    keys = [USER, "_share", *by]
-    sliced = [slice_by] if slice_by else []
-    dealt = (
-        with_category_codes(events, tested)
-        .join(F.broadcast(busy), USER, "left")
-        .withColumn("_share", share)
-        .select(*dict.fromkeys([*keys, *sliced, *_TOTALLED, "page", "device"]))
-        .repartition(USER, "_share")
-    )
-    seen = (F.expr(f"collect_set({value}) AS {name}") for name, value in _SEEN_VALUES.items())
-    # A hash leads the keys because it sorts much faster than ids that begin alike.
-    parts = dealt.groupBy(F.xxhash64(USER, "_share").alias("_hash"), *keys, *sliced).agg(*event_totals(tested), *seen)
-    if slice_by:
-        earlier = Window.partitionBy("_hash", *keys).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, -1)
-        parts = parts.withColumns(
-            {name: F.array_except(name, F.flatten(F.collect_list(name).over(earlier))) for name in _SEEN_VALUES}
-        )
-    return parts.withColumn("is_split", F.isnotnull("_share")).drop("_hash", "_share")
+    return _parts_of(events, _count_traffic(events), categories, by, [slice_by] if slice_by else [])
 
 
 def summarize_parts(
     parts: DataFrame, events: DataFrame, categories: Categories, by: Sequence[str] = (), slice_by: str | None = None
 ) -> DataFrame:
-    """``summarize``, given the ``history_parts`` of the events."""
+    """The rows of ``summarize``, given the stored ``history_parts`` of the events."""
     sliced = [slice_by] if slice_by else []
-    summaries = merge_summaries(_partial_summaries(parts, by, sliced), [*by, *sliced])
-    if _are_few(categories):
-        return summaries
-    return _with_category_counts(summaries, events.where(F.isnotnull(USER)), categories, [USER, *by, *sliced])
+    summaries = _merge_parts(_with_distinct_counts(parts), by, sliced)
+    return _with_category_counts(summaries, events, categories, [USER, *by, *sliced])
+
+
+class _Traffic(NamedTuple):
+    """How many events have a user, and into how many parts each busy user's are split."""
+
+    events: int
+    parts_of_busy: list[tuple[str, int]]
+
+
+def _count_traffic(events: DataFrame) -> _Traffic:
+    """All ordinary users share one collected row, and each further row stands for over ``_MAX_PART_EVENTS`` events."""
+    sizes = events.where(F.isnotnull(USER)).groupBy(USER).count()
+    counted = sizes.groupBy(F.when(F.col("count") > _MAX_PART_EVENTS, F.col(USER))).sum("count").collect()
+    busy = [(user, max(_MIN_SPLIT_PARTS, count // _MAX_PART_EVENTS)) for user, count in counted if user is not None]
+    return _Traffic(sum(count for _, count in counted), busy)
+
+
+def _parts_of(
+    events: DataFrame, traffic: _Traffic, categories: Categories, by: Sequence[str], sliced: Sequence[str]
+) -> DataFrame:
+    tested = categories if _are_few(categories) else Categories((), ())
+    events = with_category_codes(events.where(F.isnotnull(USER)), tested)
+    part, is_split = [USER], F.lit(False)
+    if traffic.parts_of_busy:
+        fields = f"{events.select(USER).schema.toDDL()}, _parts bigint"
+        busy = small_table(events.sparkSession, traffic.parts_of_busy, fields)
+        share = F.pmod(F.xxhash64("event_id", "event_timestamp", "page", "device"), "_parts")
+        events = events.join(F.broadcast(busy), USER, "left").withColumn("_share", share)
+        part, is_split = [USER, "_share"], F.isnotnull("_share")
+    keys = [*part, *by]
+    narrow = events.select(*dict.fromkeys([*keys, *sliced, *_TOTALLED, "page", "device"]))
+    dealt = repartition_for(narrow, traffic.events, part)
+    seen = (F.expr(f"collect_set({value}) AS {name}") for name, value in _SEEN_VALUES.items())
+    # A hash leads the keys because it sorts much faster than ids that begin alike.
+    parts = dealt.groupBy(F.xxhash64(*part).alias("_hash"), *keys, *sliced).agg(*event_totals(tested), *seen)
+    if sliced:
+        earlier = Window.partitionBy("_hash", *keys).orderBy(*sliced).rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumns(
+            {name: F.array_except(name, F.flatten(F.collect_list(name).over(earlier))) for name in _SEEN_VALUES}
+        )
+    return parts.withColumn("is_split", is_split).drop("_hash", "_share")
 
 
 def _are_few(categories: Categories) -> bool:
     return len(categories.event_types) + len(categories.channels) <= _MAX_TESTED_CATEGORIES
 
 
-def _partial_summaries(parts: DataFrame, by: Sequence[str], sliced: Sequence[str]) -> DataFrame:
-    """Summaries that add up to those of each history.
+def _with_distinct_counts(parts: DataFrame) -> DataFrame:
+    """A whole history's distinct counts are the sizes of its arrays, which only the parts of a split one still need."""
+    sizes = {name: F.expr(f"bigint(if(is_split, 0, size({seen})))") for name, seen in DISTINCT_COUNTS.items()}
+    return parts.withColumns(sizes).withColumns({seen: F.when(F.col("is_split"), F.col(seen)) for seen in _SEEN_VALUES})
 
-    A whole history's distinct counts are the sizes of its arrays. The parts of a split one may have values in common,
-    so each value gets a row of its own and is shuffled by user *and* value, to count once and in its first slice.
+
+def _merge_parts(parts: DataFrame, by: Sequence[str], sliced: Sequence[str]) -> DataFrame:
+    """The summaries of stored parts ``_with_distinct_counts``. A whole history is its own summary.
+
+    The parts of a split one may have values in common, so each value gets a row of its own and is shuffled by user
+    *and* value, to count once and in its first slice.
     """
-    totals = [name for name in parts.columns if name not in (USER, *by, *sliced, "is_split", *_SEEN_VALUES)]
-    values = ", ".join(
-        f"transform({seen}, value -> struct('{name}' AS kind, string(value) AS value))"
-        for name, seen in DISTINCT_COUNTS.items()
-    )
-    sizes = (f"if(is_split, 0, size({seen})) AS {name}" for name, seen in DISTINCT_COUNTS.items())
-    of_part = {name: name for name in map(identifier, [*totals, *DISTINCT_COUNTS])} | dict(zip(["_slice"], sliced))
-    own_values = (f"if(_seen IS NULL, {value}, NULL) AS {name}" for name, value in of_part.items())
-    keys = ["_kind", "_value", *("_slice" for _ in sliced)]
-    return (
-        parts.selectExpr("*", *sizes)
-        .selectExpr("*", f"explode(if(is_split, concat(array(NULL), {values}), array(NULL))) AS _seen")
-        .selectExpr(USER, *by, *sliced, "_seen.kind AS _kind", "_seen.value AS _value", *own_values)
-        .groupBy(USER, *by, *keys)
-        .agg(
-            *(F.min(name).alias(name) for name in sliced),
-            *(_merged(name).alias(name) for name in totals),
-            *(F.expr(f"if(_kind = '{name}', 1, sum({name})) AS {name}") for name in DISTINCT_COUNTS),
-        )
-        .drop(*keys)
+    keys, is_split = [USER, *by, *sliced], F.col("is_split")
+    whole, split = (parts.where(chosen).drop("is_split", *_SEEN_VALUES) for chosen in (~is_split, is_split))
+    texts = [F.col(name).cast("array<string>") for name in _SEEN_VALUES]
+    arrays = parts.where(is_split).unpivot(keys, texts, "_kind", "_values")
+    flags = ((F.col("_kind") == seen).cast("bigint").alias(name) for name, seen in DISTINCT_COUNTS.items())
+    first_sightings = (
+        arrays.select(*keys, "_kind", F.explode("_values").alias("_value"))
+        .groupBy(USER, *by, "_kind", "_value")
+        .agg(*(F.min(name).alias(name) for name in sliced), *flags)
+        .drop("_kind", "_value")
     )
+    return whole.unionByName(merge_summaries(union_all([split, first_sightings]), [*by, *sliced]))
 
 
 def _with_category_counts(
     summaries: DataFrame, events: DataFrame, categories: Categories, keys: list[str]
 ) -> DataFrame:
-    """Count events by user and category, and spread the counts into columns only once per user."""
+    """Count events by user and category, and spread the counts into columns only once per user.
+
+    A short list of categories is among the totals already.
+    """
+    if _are_few(categories):
+        return summaries
     listed = {"event_type": ("count", categories.event_types), "channel": ("channel", categories.channels)}
-    values = events.where(F.isnotnull("event_id")).unpivot(keys, list(listed), "field", "value")
+    values = events.where(F.isnotnull(USER) & F.isnotnull("event_id")).unpivot(keys, list(listed), "field", "value")
     counts = values.where(F.isnotnull("value")).groupBy(*keys, "field", "value").count()
     maps = (
         F.map_from_entries(F.collect_list(F.when(counts.field == field, F.struct("value", "count")))).alias(field)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from ebbtide.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
+# A task sorts this many narrow rows in a few hundred megabytes.
+_TASK_ROWS = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +24,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def repartition_for(frame: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys``, finely enough that a task's share of ``rows`` does not grow with their number.
+
+    While the session's shuffle partitions are enough for that, Spark stays free to merge small ones.
+    """
+    needed = math.ceil(rows / _TASK_ROWS)
+    if needed <= int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return frame.repartition(*keys)
+    return frame.repartition(needed, *keys)
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in ``order``.
 

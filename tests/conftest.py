@@ -41,6 +41,13 @@ def many_partitions(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def short_parts(monkeypatch):
+    """Split every history of more than ten events."""
+    monkeypatch.setattr("ebbtide.operators.features._MAX_PART_EVENTS", 10)
+    monkeypatch.setattr("ebbtide.operators.features._MIN_SPLIT_PARTS", 3)
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     """The smallest data folder, with awkward rows added to every table that grows."""

@@ -62,6 +62,13 @@ def events_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, EVENT_LOG)
 
 
+def events_with_a_busy_user(spark: SparkSession, users: int, busy_events: int) -> DataFrame:
+    """One event for each of ``users``, and ``busy_events`` on five pages for one more user."""
+    ordinary = [event(user_id=f"u{number}") for number in range(users)]
+    busy = [event(user_id="kiosk", event_id=f"e{number}", page=f"/{number % 5}") for number in range(busy_events)]
+    return events_frame(spark, ordinary + busy)
+
+
 def accounts_frame(spark: SparkSession, rows: Iterable[tuple] = ()) -> DataFrame:
     return small_table(spark, rows, ACCOUNTS)
 

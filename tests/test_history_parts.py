@@ -1,9 +1,11 @@
 """Histories are summarized whole, or in parts if they are long, with the same result."""
 
+import pytest
+
 from ebbtide.operators.features import summarize
 from ebbtide.plans import tables
 from tests.plan_metrics import rows_out
-from tests.support import assert_same_rows, event, events_frame
+from tests.support import assert_same_rows, event, events_frame, events_with_a_busy_user
 
 
 def test_no_aggregation_holds_a_row_for_every_page_of_an_ordinary_user(spark):
@@ -19,3 +21,17 @@ def test_split_histories_give_the_summaries_of_whole_ones(spark, messy_dir, monk
     monkeypatch.setattr("ebbtide.operators.features._MIN_SPLIT_PARTS", 3)
     for variant, expected in zip(variants, whole):
         assert_same_rows(summarize(events, **variant), expected)
+
+
+@pytest.mark.usefixtures("short_parts")
+@pytest.mark.parametrize("busy_events, tasks", [(0, 10), (20, 12)])
+def test_more_events_make_more_tasks_than_the_session_has_partitions(spark, monkeypatch, busy_events, tasks):
+    monkeypatch.setattr("ebbtide.operators.frames._TASK_ROWS", 10, raising=False)
+    assert summarize(events_with_a_busy_user(spark, 100, busy_events)).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.usefixtures("short_parts")
+def test_only_the_parts_of_a_busy_user_are_merged(spark):
+    summaries = summarize(events_with_a_busy_user(spark, 100, 20))
+    assert max(rows_out(summaries, "Aggregate")) < 100
+    assert sorted((row.total_events, row.unique_pages) for row in summaries.collect()) == [(1, 1)] * 100 + [(20, 5)]
