@@ -10,6 +10,7 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -18,7 +19,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators.frames import small_table
-from ebbtide.runtime import materialize
+from ebbtide.runtime import materialize, scratch_folder
 
 EVENT_LOG = (
     "event_id string, user_id string, event_type string, page string, device string, channel string, "
@@ -98,6 +99,11 @@ def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The Parquet files in the session's scratch space."""
+    return set(Path(urlparse(scratch_folder(spark, "any")).path).parent.rglob("*.parquet"))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -4,11 +4,12 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from ebbtide.jobs.features import write_snapshots
 from ebbtide.operators.frames import small_table
 from ebbtide.operators.labels import labelled_features
 from ebbtide.operators.periods import feature_snapshots
 from tests.plan_metrics import rows_shuffled
-from tests.support import event, events_frame
+from tests.support import event, events_frame, events_with_a_busy_user, scratch_files
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -25,3 +26,13 @@ def test_cutoffs_without_new_events_shuffle_no_more_features(spark):
     for snapshots in feature_snapshots(events, cutoffs), labelled_features(events, history, cutoffs):
         assert rows_shuffled(snapshots, min_columns=30) == for_one_cutoff
         assert len(snapshots.collect()) == len(users) * len(cutoffs)
+
+
+@pytest.mark.usefixtures("many_partitions", "short_parts")
+def test_a_summary_is_shuffled_once_and_its_parts_do_not_outlast_the_job(spark, tmp_path):
+    events, cutoffs = events_with_a_busy_user(spark, 30, 20), [date(2025, 3, 17), date(2025, 3, 24)]
+    # The busy user's summary is shuffled once more, as a partial sum from each of a few tasks.
+    assert 31 <= rows_shuffled(feature_snapshots(events, cutoffs), min_columns=30) < 2 * 31
+    before = scratch_files(spark)
+    assert write_snapshots(events, str(tmp_path), cutoffs).count() == 2 * 31
+    assert scratch_files(spark) == before
