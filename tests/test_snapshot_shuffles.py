@@ -36,3 +36,15 @@ def test_a_summary_is_shuffled_once_and_its_parts_do_not_outlast_the_job(spark,
     before = scratch_files(spark)
     assert write_snapshots(events, str(tmp_path), cutoffs).count() == 2 * 31
     assert scratch_files(spark) == before
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_labels_reach_the_snapshots_in_the_tasks_that_summarized_them(spark, monkeypatch):
+    monkeypatch.setattr("ebbtide.operators.frames._TASK_ROWS", 3, raising=False)
+    events = events_with_a_busy_user(spark, 30, 0)
+    history = events.selectExpr(
+        "1L AS change_id", "user_id", "event_timestamp AS changed_at", "'basic' AS subscription_tier", "0 AS churned"
+    )
+    labelled = labelled_features(events, history, [date(2025, 3, 17), date(2025, 3, 24)])
+    assert rows_shuffled(labelled, min_columns=30) == 0
+    assert len(labelled.collect()) == 2 * 30
