@@ -3,7 +3,8 @@
 import pytest
 
 from ebbtide.jobs.features import build_feature_table
-from ebbtide.plans import tables
+from ebbtide.plans import scoring, tables
+from tests.plan_metrics import rows_shuffled
 from tests.support import assert_same_rows, plan_of, scratch_files
 
 
@@ -18,3 +19,9 @@ def test_a_feature_table_with_busy_users_leaves_no_parts_behind(spark, messy_dir
     stored = build_feature_table(spark, *sources, str(tmp_path), tables.HISTORY_END)
     assert scratch_files(spark) == before
     assert_same_rows(stored, tables.features(spark, messy_dir, tables.HISTORY_END))
+
+
+def test_both_scorings_of_a_migration_stay_in_the_task_that_summarized_them(spark, messy_dir):
+    migration = scoring.risk_tier_migration(spark, messy_dir)
+    assert "Broadcast" not in plan_of(migration)
+    assert rows_shuffled(migration, min_columns=30) == 0
