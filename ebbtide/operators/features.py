@@ -392,7 +392,7 @@ def user_features(
 
 def labelled_only(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """The users whose label is known rather than assumed."""
-    return users.join(accounts.where(F.isnotnull(LABEL)).select(USER), USER, "left_semi")
+    return join_accounts(users, accounts.where(F.isnotnull(LABEL)).select(USER), "left_semi")
 
 
 def model_inputs(features: DataFrame) -> list[str]:

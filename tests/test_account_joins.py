@@ -3,6 +3,7 @@
 import pytest
 
 from ebbtide.jobs.features import build_feature_table
+from ebbtide.operators.features import labelled_only
 from ebbtide.plans import scoring, tables
 from tests.plan_metrics import rows_shuffled
 from tests.support import assert_same_rows, plan_of, scratch_files
@@ -25,3 +26,10 @@ def test_both_scorings_of_a_migration_stay_in_the_task_that_summarized_them(spar
     migration = scoring.risk_tier_migration(spark, messy_dir)
     assert "Broadcast" not in plan_of(migration)
     assert rows_shuffled(migration, min_columns=30) == 0
+
+
+def test_picking_labelled_users_does_not_broadcast_the_accounts(spark, messy_dir):
+    accounts = tables.table(spark, messy_dir, "user_accounts")
+    labelled = labelled_only(accounts.select("user_id"), accounts)
+    assert "Broadcast" not in plan_of(labelled)
+    assert_same_rows(labelled, accounts.where("churned IS NOT NULL").select("user_id"))
