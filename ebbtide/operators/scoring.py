@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import LABEL, USER
 from ebbtide.functions.tiers import RISK_TIERS, UNKNOWN_RISK, RiskTiers
 from ebbtide.models.training import predict
+from ebbtide.operators.features import join_accounts
 from ebbtide.operators.frames import small_table, union_all
 from ebbtide.operators.metrics import roc_auc
 from ebbtide.runtime import stage
@@ -144,7 +145,7 @@ def top_risk_users(scored: DataFrame, group: str = "subscription_tier", count: i
 def risk_by_account_group(scored: DataFrame, accounts: DataFrame) -> DataFrame:
     """Predicted churners and revenue at risk per subscription tier and country."""
     return (
-        scored.join(accounts.select(USER, "country"), USER, "left")
+        join_accounts(scored, accounts.select(USER, "country"), "left")
         .groupBy("subscription_tier", "country")
         .agg(
             F.count("*").alias("users"),

@@ -33,3 +33,7 @@ def test_picking_labelled_users_does_not_broadcast_the_accounts(spark, messy_dir
     labelled = labelled_only(accounts.select("user_id"), accounts)
     assert "Broadcast" not in plan_of(labelled)
     assert_same_rows(labelled, accounts.where("churned IS NOT NULL").select("user_id"))
+
+
+def test_risk_by_account_group_broadcasts_neither_tiers_nor_countries(spark, messy_dir):
+    assert "Broadcast" not in plan_of(scoring.risk_by_account_group(spark, messy_dir))
