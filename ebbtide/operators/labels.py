@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import LABEL, LABEL_DAYS, USER
 from ebbtide.functions.sql import identifier
 from ebbtide.functions.tiers import encode_subscription
-from ebbtide.operators.features import CATEGORIES, Categories
+from ebbtide.operators.features import CATEGORIES, Categories, join_accounts
 from ebbtide.operators.frames import first_per_key
 from ebbtide.operators.periods import feature_snapshots
 
@@ -21,30 +21,53 @@ def effective_changes(history: DataFrame) -> DataFrame:
     return first_per_key(history.dropna(subset=[USER, "changed_at"]), [USER, "changed_at"], [F.desc("change_id")])
 
 
-def remaining_accounts(history: DataFrame, cutoffs: Sequence[date], label_days: int = LABEL_DAYS) -> DataFrame:
+def remaining_accounts(
+    history: DataFrame, cutoffs: Sequence[date], label_days: int = LABEL_DAYS, among: DataFrame | None = None
+) -> DataFrame:
     """Per ``cutoff``, the users who then have an account and have not left, with their tier and ``churned_at``.
 
     That is when they first leave within ``label_days`` from the cutoff, else null. Of changes at one time, the last
-    entered counts. Both steps combine before they shuffle, so an account that changes all the time fills no task.
+    entered counts. Given ``among``, a table of users at these cutoffs, its rows are picked and keep their columns.
+
+    An account is shuffled as one row, and read at each cutoff only afterwards.
     """
-    if label_days < 1:
-        raise ValueError(f"A label needs at least one day, not {label_days}")
-    changes = effective_changes(history)
-    days_after = F.datediff(F.col("changed_at").cast("date"), "cutoff")
-    leaves = days_after.between(0, label_days - 1) & (F.col(LABEL) == 1)
+    _check_label_days(label_days)
+    cutoffs = sorted(set(cutoffs))
+    timelines = _timelines(effective_changes(history), cutoffs, label_days)
+    if among is None:
+        dated, kept = timelines.withColumn("cutoff", F.explode(F.lit(cutoffs))), ["cutoff", USER]
+    else:
+        dated, kept = join_accounts(among, timelines, "inner"), among.columns
+    place = F.array_position(F.lit(cutoffs), F.col("cutoff")).cast("int")
+    churned_at = F.element_at("_departures", place).alias("churned_at")
     return (
-        changes.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-        .where((days_after < 0) | leaves)
-        .groupBy("cutoff", USER)
-        .agg(
-            F.max(F.when(days_after < 0, F.struct("changed_at", "subscription_tier", LABEL))).alias("state"),
-            F.min(F.when(leaves, F.col("changed_at"))).alias("churned_at"),
-        )
-        .where(F.isnotnull("state") & ~F.col("state")[LABEL].eqNullSafe(1))
-        .select("cutoff", USER, "state.subscription_tier", "churned_at")
+        dated.withColumn("_state", F.array_max(F.slice("_states", 1, place)))
+        .where(F.isnotnull("_state") & ~F.col("_state")[LABEL].eqNullSafe(1))
+        .select(*map(identifier, kept), "_state.subscription_tier", churned_at)
     )
 
 
+def _timelines(changes: DataFrame, cutoffs: Sequence[date], label_days: int) -> DataFrame:
+    """One row per user, with two arrays that have an entry, mostly null, for each of the ascending ``cutoffs``.
+
+    ``_states`` holds the last change since the cutoff before, and ``_departures`` the first time of leaving in the
+    label's period. Changes combine before they shuffle, so an account that changes all the time fills no task.
+    """
+    day, state = F.col("changed_at").cast("date"), F.struct("changed_at", "subscription_tier", LABEL)
+    states, departures = [], []
+    for previous, cutoff in zip([None, *cutoffs], cutoffs):
+        is_new = (day >= previous) & (day < cutoff) if previous else day < cutoff
+        leaves = F.datediff(day, F.lit(cutoff)).between(0, label_days - 1) & (F.col(LABEL) == 1)
+        states.append(F.max(F.when(is_new, state)))
+        departures.append(F.min(F.when(leaves, F.col("changed_at"))))
+    return changes.groupBy(USER).agg(F.array(*states).alias("_states"), F.array(*departures).alias("_departures"))
+
+
+def _check_label_days(label_days: int) -> None:
+    if label_days < 1:
+        raise ValueError(f"A label needs at least one day, not {label_days}")
+
+
 def labelled_features(
     events: DataFrame,
     history: DataFrame,
@@ -56,11 +79,8 @@ def labelled_features(
 
     The snapshots are already partitioned by user, so the accounts join them as one row per user and they stay put.
     """
-    by_cutoff = F.map_from_entries(F.collect_list(F.struct("cutoff", F.struct("subscription_tier", "churned_at"))))
-    accounts = remaining_accounts(history, cutoffs, label_days).groupBy(USER).agg(by_cutoff.alias("_accounts"))
-    snapshots = feature_snapshots(events, cutoffs, categories)
-    joined = snapshots.join(accounts, USER).withColumn("_account", F.try_element_at("_accounts", "cutoff"))
-    remaining = joined.where(F.isnotnull("_account")).select(*map(identifier, snapshots.columns), "_account.*")
+    _check_label_days(label_days)
+    remaining = remaining_accounts(history, cutoffs, label_days, among=feature_snapshots(events, cutoffs, categories))
     return remaining.withColumns(
         {
             LABEL: F.isnotnull("churned_at").cast("int"),
