@@ -105,7 +105,8 @@ def event_totals(categories: Categories) -> list[Column]:
     coded = _coded_values(categories)
 
     def events_with(field: str, value: str) -> str:
-        return f"count_if(_{field} = {coded[field].index(value) + 1})"
+        # With count_if, Spark would add each test to every event as a column before it sorts them.
+        return f"count(CASE WHEN _{field} = {coded[field].index(value) + 1} THEN 1 END)"
 
     totals = {
         "total_events": "count(_channel)",
@@ -242,8 +243,12 @@ def _parts_of(
     narrow = events.select(*dict.fromkeys([*keys, *sliced, *_TOTALLED, "page", "device"]))
     dealt = repartition_for(narrow, traffic.events, part)
     seen = (F.expr(f"collect_set({value}) AS {name}") for name, value in _SEEN_VALUES.items())
+    # Collecting sets by hashing would hold a task's events and all their summaries at once. Spark does not hash
+    # collated text, so with this empty key it sorts the events once and hands on each summary as it is finished.
+    by_sorting = F.collate(F.substring(USER, 1, 0), "UTF8_LCASE").alias("_by_sorting")
     # A hash leads the keys because it sorts much faster than ids that begin alike.
-    parts = dealt.groupBy(F.xxhash64(*part).alias("_hash"), *keys, *sliced).agg(*event_totals(tested), *seen)
+    grouped = dealt.groupBy(F.xxhash64(*part).alias("_hash"), *keys, *sliced, by_sorting)
+    parts = grouped.agg(*event_totals(tested), *seen).drop("_by_sorting")
     if sliced:
         earlier = Window.partitionBy("_hash", *keys).orderBy(*sliced).rowsBetween(Window.unboundedPreceding, -1)
         parts = parts.withColumns(

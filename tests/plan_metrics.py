@@ -31,3 +31,9 @@ def rows_shuffled(frame: DataFrame, min_columns: int = 0) -> int:
     shuffles = (node for node in executed_steps(frame) if node.nodeName() == "Exchange")
     wide = (node for node in shuffles if node.output().size() >= min_columns)
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+
+
+def steps_holding_rows(frame: DataFrame) -> list[str]:
+    """The names of the steps that take in a task's whole input before they give out a row."""
+    names = (node.nodeName() for node in executed_steps(frame))
+    return [name for name in names if name == "Sort" or name.endswith("HashAggregate")]
