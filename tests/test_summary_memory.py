@@ -1,10 +1,12 @@
 """A task that summarizes events holds them in one sort, and keeps no summaries beside them."""
 
+from datetime import date
+
 import pytest
 
 from ebbtide.operators.features import CATEGORIES, Categories, history_parts
 from tests.plan_metrics import executed_steps, steps_holding_rows
-from tests.support import events_with_a_busy_user
+from tests.support import event, events_frame, events_with_a_busy_user
 
 
 @pytest.mark.usefixtures("short_parts")
@@ -22,3 +24,14 @@ def test_more_categories_do_not_widen_the_sorted_events(spark):
 
     (without_categories,) = sorted_columns(Categories((), ()))
     assert sorted_columns(CATEGORIES) == [without_categories]
+
+
+def test_an_earlier_and_a_later_slice_of_a_history_share_the_sort(spark):
+    earlier, later = date(2025, 3, 10), date(2025, 3, 28)
+    visits = [(later, "/new"), (earlier, "/start"), (later, "/start"), (later, "/START")]
+    rows = [event(user_id=user, drop_date=day, page=page) for day, page in visits for user in ("u", "U")]
+    parts = history_parts(events_frame(spark, rows), slice_by="drop_date")
+    assert steps_holding_rows(parts) == ["Sort"]
+    assert sorted((part.user_id, part.drop_date, sorted(part.seen_page)) for part in parts.collect()) == [
+        (user, day, pages) for user in "Uu" for day, pages in [(earlier, ["/start"]), (later, ["/START", "/new"])]
+    ]
