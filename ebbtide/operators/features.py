@@ -136,13 +136,15 @@ def sightings(events: DataFrame) -> DataFrame:
     A null value gives no row.
     """
     texts = "page", "device", "string(unix_date(date(event_timestamp)))"
-    marked = (
-        f"concat('{kind}', if(octet_length({text}) < {_DIGEST_BYTES}, {text}, sha2({text}, 256)))"
-        for kind, text in enumerate(texts)
-    )
+    marked = (f"concat('{kind}', {_shortened(text)})" for kind, text in enumerate(texts))
     return events.select(USER, F.explode(array_of(marked)).alias("sighting")).dropna()
 
 
+def _shortened(text: str) -> str:
+    """SQL for a text or, if that is long, its digest, which tells it from other texts just as well."""
+    return f"if(octet_length({text}) < {_DIGEST_BYTES}, {text}, sha2({text}, 256))"
+
+
 def flag_sightings(seen: DataFrame) -> DataFrame:
     """Of ``seen_page``, ``seen_device`` and ``seen_date``, each sighting's own is true and the others are null."""
     flags = (F.when(seen.sighting.startswith(str(kind)), True).alias(name) for kind, name in enumerate(_SEEN_VALUES))
@@ -185,7 +187,9 @@ def summarize(
     A long list of categories is counted in a second, narrow scan, whose work per event does not depend on its length.
     """
     traffic, sliced = _count_traffic(events), [slice_by] if slice_by else []
-    parts = _with_distinct_counts(_parts_of(events, traffic, categories, by, sliced))
+    # Tasks are sized by their number of events, so a page or device, which is only counted, must not widen one.
+    shortened = events.withColumns({name: F.expr(_shortened(name)) for name in ("page", "device")})
+    parts = _with_distinct_counts(_parts_of(shortened, traffic, categories, by, sliced))
     if traffic.parts_of_busy:
         summaries = repartition_for(_merge_parts(store(parts), by, sliced), traffic.events, [USER])
     else:

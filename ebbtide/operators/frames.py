@@ -27,12 +27,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def repartition_for(frame: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys``, finely enough that a task's share of ``rows`` does not grow with their number.
 
-    While the session's shuffle partitions are enough for that, Spark stays free to merge small ones.
+    Spark merges partitions by their compressed size, down to one for each core. It stays free to do so only while
+    that many are enough.
     """
-    needed = math.ceil(rows / _TASK_ROWS)
-    if needed <= int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    spark, needed = frame.sparkSession, math.ceil(rows / _TASK_ROWS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
         return frame.repartition(*keys)
-    return frame.repartition(needed, *keys)
+    return frame.repartition(max(needed, partitions), *keys)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -1,13 +1,18 @@
 """A task that summarizes events holds them in one sort, and keeps no summaries beside them."""
 
-from datetime import date
+from datetime import date, datetime
+from hashlib import sha256
 
 import pytest
 
 from ebbtide.operators.features import CATEGORIES, Categories, history_parts
+from ebbtide.operators.periods import features_then_and_now
+from ebbtide.runtime import session_setting
 from tests.plan_metrics import executed_steps, steps_holding_rows
 from tests.support import event, events_frame, events_with_a_busy_user
 
+THEN, NOW = datetime(2025, 3, 25), datetime(2025, 4, 1)
+
 
 @pytest.mark.usefixtures("short_parts")
 @pytest.mark.parametrize("busy_events", [0, 20])
@@ -35,3 +40,37 @@ def test_an_earlier_and_a_later_slice_of_a_history_share_the_sort(spark):
     assert sorted((part.user_id, part.drop_date, sorted(part.seen_page)) for part in parts.collect()) == [
         (user, day, pages) for user in "Uu" for day, pages in [(earlier, ["/start"]), (later, ["/START", "/new"])]
     ]
+
+
+@pytest.mark.parametrize("field", ["page", "device"])
+def test_longer_texts_do_not_widen_the_sorted_events(spark, field):
+    def uncompressed_bytes(length):
+        events = events_frame(spark, [event(**{field: str(number).zfill(length)}) for number in range(20)])
+        steps = executed_steps(features_then_and_now(events, THEN, NOW))
+        return sum(step.metrics().apply("dataSize").value() for step in steps if step.nodeName() == "Exchange")
+
+    assert uncompressed_bytes(8000) == uncompressed_bytes(100) > 0
+
+
+@pytest.mark.usefixtures("short_parts")
+@pytest.mark.parametrize("copies", [1, 5])
+def test_long_texts_count_once_each_in_whole_and_split_histories(spark, copies):
+    text = "/" + "é" * 4000
+    earlier = [(date(2025, 3, 10), value) for value in (text, f"{text}a", "", None)]
+    later = [(date(2025, 3, 28), value) for value in (text, f"{text}A", sha256(text.encode()).hexdigest())]
+    rows = [
+        event(event_id=f"e{number}", drop_date=day, page=value, device=value)
+        for number, (day, value) in enumerate((earlier + later) * copies)
+    ]
+    features = features_then_and_now(events_frame(spark, rows), THEN, NOW).collect()
+    assert sorted((row.cutoff, row.unique_pages, row.unique_devices) for row in features) == [(THEN, 3, 3), (NOW, 5, 5)]
+
+
+@pytest.mark.usefixtures("short_parts")
+@pytest.mark.parametrize("busy_events", [0, 20])
+def test_partitions_that_compress_well_are_not_merged_into_too_few_tasks(spark, monkeypatch, busy_events):
+    monkeypatch.setattr("ebbtide.operators.frames._TASK_ROWS", 10)
+    needed = spark.sparkContext.defaultParallelism + 2
+    events = events_with_a_busy_user(spark, 10 * needed - busy_events, busy_events)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(2 * needed)):
+        assert features_then_and_now(events, THEN, NOW).rdd.getNumPartitions() == 2 * needed
